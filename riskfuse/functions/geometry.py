@@ -1,6 +1,7 @@
 """Measures and conversions of geometries, as :mod:`riskfuse.functions.wkb` defines them."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,10 +14,10 @@ def point(x: Column, y: Column) -> Column:
     return F.struct(x.alias("x"), y.alias("y"))
 
 
-def map_points(geometry: Column, convert: Callable[[Column], Column]) -> Column:
-    """The geometry with every point converted, keeping the order of polygons, rings and points."""
+def map_points(geometry: Column, *stages: Callable[[Column], Column]) -> Column:
+    """The geometry with every point passed through the stages, and all its parts in the same order."""
     return F.transform(
-        geometry, lambda polygon: F.transform(polygon, lambda ring: F.transform(ring, convert))
+        geometry, lambda polygon: F.transform(polygon, lambda ring: reduce(F.transform, stages, ring))
     )
 
 

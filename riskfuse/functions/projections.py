@@ -1,20 +1,199 @@
-"""Projected coordinates to longitude and latitude."""
+"""Projected coordinates to WGS 84 longitude and latitude, as Spark expressions.
+
+The formulas are those of IOGP Guidance Note 7-2. Every system goes through the same stages: scale to
+a unit sphere, undo the projection there, correct the latitude for the ellipsoid, and shift the datum.
+A system is therefore just a row of constants, and a layer may mix any number of them.
+"""
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskfuse.functions.geometry import point
+from riskfuse.functions.geometry import map_points, point
 
 # EPSG codes.
 LON_LAT, WEB_MERCATOR = 4326, 3857
 
-_WEB_MERCATOR_RADIUS = 6_378_137.0
+
+@dataclass(frozen=True)
+class Datum:
+    """An ellipsoid, and its position-vector shift to WGS 84: metres, arc seconds and parts per million."""
+
+    radius: float
+    inverse_flattening: float
+    shift: tuple[float, float, float, float, float, float, float] | None = None
+
+    @property
+    def e2(self) -> float:
+        """The squared eccentricity."""
+        return (2 - 1 / self.inverse_flattening) / self.inverse_flattening
+
+    @property
+    def n(self) -> float:
+        """The third flattening."""
+        return 1 / (2 * self.inverse_flattening - 1)
+
+    def parallel_radius(self, lat: float) -> float:
+        """The radius of the parallel at a latitude in radians."""
+        return self.radius * math.cos(lat) / math.sqrt(1 - self.e2 * math.sin(lat) ** 2)
+
+
+WGS84 = Datum(6_378_137.0, 298.257223563)
+
+
+@dataclass(frozen=True)
+class CoordinateSystem:
+    """The constants of one system. Make it with the function that is named after its projection."""
+
+    method: str
+    origin: tuple[float, float]
+    unit: tuple[float, float]
+    terms: tuple[float, ...]
+    central_lon: float
+    latitude_series: tuple[float, float, float]
+    radius: float
+    e2: float
+    shift: tuple[float, ...] | None
+
+
+SYSTEM_TYPE = (
+    "struct<method: string, origin: array<double>, unit: array<double>, terms: array<double>, central_lon: double,"
+    " latitude_series: array<double>, radius: double, e2: double, shift: array<double>>"
+)
+
+
+def _system(method, datum: Datum, lon: float, origin, unit, terms=(), series=None) -> CoordinateSystem:
+    n = datum.n
+    conformal = (2 * n - 2 * n**2 / 3 - 2 * n**3, 7 * n**2 / 3 - 8 * n**3 / 5, 56 * n**3 / 15)
+    numbers = [tuple(map(float, values)) for values in (origin, unit, terms, series or conformal, datum.shift or ())]
+    origin, unit, terms, series, shift = numbers
+    return CoordinateSystem(
+        method, origin, unit, terms, math.radians(lon), series, float(datum.radius), datum.e2, shift or None
+    )
+
+
+def geographic(datum: Datum) -> CoordinateSystem:
+    """Longitude and latitude in degrees, on any datum."""
+    return _system("geographic", datum, 0, (0, 0), (math.degrees(1),) * 2, series=(0, 0, 0))
+
+
+def mercator(datum: Datum) -> CoordinateSystem:
+    """The Mercator projection, true at the equator."""
+    return _system("mercator", datum, 0, (0, 0), (datum.radius,) * 2)
+
+
+def transverse_mercator(
+    datum: Datum, lat: float, lon: float, scale: float, easting: float, northing: float
+) -> CoordinateSystem:
+    """The projection of UTM and most national grids, by its origin, scale and false origin."""
+    n, phi = datum.n, math.radians(lat)
+    unit = scale * datum.radius / (1 + n) * (1 + n**2 / 4 + n**4 / 64)
+    rectifying = (-3 * n / 2 + 9 * n**3 / 16, 15 * n**2 / 16, -35 * n**3 / 48)
+    arc = phi + sum(term * math.sin(2 * k * phi) for k, term in enumerate(rectifying, 1))
+    kruger = (n / 2 - 2 * n**2 / 3 + 37 * n**3 / 96, n**2 / 48 + n**3 / 15, 17 * n**3 / 480)
+    return _system("transverse", datum, lon, (easting, northing - arc * unit), (unit, unit), kruger)
+
+
+def lambert_conic(
+    datum: Datum, lat: float, lon: float, parallels: tuple[float, float], easting: float, northing: float
+) -> CoordinateSystem:
+    """The Lambert conformal conic projection with two standard parallels."""
+
+    def isometric(phi: float) -> float:
+        e = math.sqrt(datum.e2)
+        return math.asinh(math.tan(phi)) - e * math.atanh(e * math.sin(phi))
+
+    first, second = map(math.radians, parallels)
+    cone = math.log(datum.parallel_radius(first) / datum.parallel_radius(second))
+    cone /= isometric(second) - isometric(first)
+    unit = datum.parallel_radius(first) * math.exp(cone * isometric(first)) / cone
+    apex = northing + unit * math.exp(-cone * isometric(math.radians(lat)))
+    return _system("conic", datum, lon, (easting, apex), (unit, -unit), (cone,))
+
+
+def lambert_azimuthal(datum: Datum, lat: float, lon: float, easting: float, northing: float) -> CoordinateSystem:
+    """The oblique Lambert equal-area projection, by its centre and false origin."""
+
+    def zone_area(sine: float) -> float:
+        e = math.sqrt(datum.e2)
+        return (1 - e**2) * (sine / (1 - (e * sine) ** 2) + math.atanh(e * sine) / e)
+
+    phi, e2 = math.radians(lat), datum.e2
+    centre = math.asin(zone_area(math.sin(phi)) / zone_area(1))
+    east = datum.parallel_radius(phi) / math.cos(centre)
+    unit = (east, datum.radius**2 * zone_area(1) / 2 / east)
+    authalic = (e2 / 3 + 31 * e2**2 / 180 + 517 * e2**3 / 5040, 23 * e2**2 / 360 + 251 * e2**3 / 3780, 761 * e2**3 / 45360)
+    return _system("azimuthal", datum, lon, (easting, northing), unit, (math.sin(centre), math.cos(centre)), authalic)
+
+
+def _mercator_latitude(isometric: Column) -> Column:
+    return 2 * F.atan(F.exp(isometric)) - math.pi / 2
+
+
+def _unproject(x: Column, y: Column, system: Column) -> Column:
+    """From the plane to the unit sphere, in radians from the central meridian."""
+    terms, method = system["terms"], system["method"]
+    along = y - sum(terms[k - 1] * F.sin(2 * k * y) * F.cosh(2 * k * x) for k in (1, 2, 3))
+    across = x - sum(terms[k - 1] * F.cos(2 * k * y) * F.sinh(2 * k * x) for k in (1, 2, 3))
+    transverse = point(F.atan2(F.sinh(across), F.cos(along)), F.asin(F.sin(along) / F.cosh(across)))
+    conic = point(F.atan2(x, y) / terms[0], math.pi / 2 - 2 * F.atan(F.pow(F.hypot(x, y), 1 / terms[0])))
+    depth, stretch = 1 - (x * x + y * y) / 2, F.sqrt(1 - (x * x + y * y) / 4)
+    azimuthal = point(
+        F.atan2(x * stretch, terms[1] * depth - terms[0] * y * stretch),
+        F.asin(terms[0] * depth + terms[1] * y * stretch),
+    )
+    return (
+        F.when(method == "mercator", point(x, _mercator_latitude(y)))
+        .when(method == "transverse", transverse)
+        .when(method == "conic", conic)
+        .when(method == "azimuthal", azimuthal)
+        .otherwise(point(x, y))
+    )
+
+
+def _geocentric(lon: Column, lat: Column, system: Column) -> Column:
+    normal = system["radius"] / F.sqrt(1 - system["e2"] * F.sin(lat) ** 2)
+    ring = normal * F.cos(lat)
+    return F.array(ring * F.cos(lon), ring * F.sin(lon), normal * (1 - system["e2"]) * F.sin(lat))
+
+
+def _helmert(xyz: Column, shift: Column) -> Column:
+    def moved(i: int, j: int, k: int) -> Column:
+        turned = xyz[i] + (shift[3 + j] * xyz[k] - shift[3 + k] * xyz[j]) * math.radians(1 / 3600)
+        return shift[i] + (1 + shift[6] / 1e6) * turned
+
+    return F.array(moved(0, 1, 2), moved(1, 2, 0), moved(2, 0, 1))
+
+
+def _on_wgs84(xyz: Column) -> Column:
+    # Bowring's formula, which needs no iteration this close to the surface.
+    ring, squash = F.hypot(xyz[0], xyz[1]), math.sqrt(1 - WGS84.e2)
+    reduced, focus = F.atan2(xyz[2], ring * squash), WGS84.e2 * WGS84.radius
+    lat = F.atan2(xyz[2] + focus / squash * F.sin(reduced) ** 3, ring - focus * F.cos(reduced) ** 3)
+    return point(F.atan2(xyz[1], xyz[0]), lat)
+
+
+def to_lon_lat(geometry: Column, system: Column) -> Column:
+    """A geometry in degrees on WGS 84, given its system as a column of ``SYSTEM_TYPE``."""
+
+    def scaled(p: Column) -> Column:
+        return point(*[(p[axis] - system["origin"][i]) / system["unit"][i] for i, axis in enumerate("xy")])
+
+    def on_ellipsoid(p: Column) -> Column:
+        correction = sum(system["latitude_series"][k - 1] * F.sin(2 * k * p["y"]) for k in (1, 2, 3))
+        return point(p["x"] + system["central_lon"], p["y"] + correction)
+
+    local = map_points(geometry, scaled, lambda p: _unproject(p["x"], p["y"], system), on_ellipsoid)
+    shifted = map_points(
+        local, lambda p: _geocentric(p["x"], p["y"], system), lambda p: _helmert(p, system["shift"]), _on_wgs84
+    )
+    radians = F.when(system["shift"].isNull(), local).otherwise(shifted)
+    return F.when(system.isNotNull(), map_points(radians, lambda p: point(F.degrees(p["x"]), F.degrees(p["y"]))))
 
 
 def from_web_mercator(metres: Column) -> Column:
-    """A Web Mercator point in degrees."""
-    lon = metres["x"] / _WEB_MERCATOR_RADIUS
-    lat = 2 * F.atan(F.exp(metres["y"] / _WEB_MERCATOR_RADIUS)) - math.pi / 2
+    """A Web Mercator point in degrees: the short way for by far the most common projection."""
+    lon, lat = metres["x"] / WGS84.radius, _mercator_latitude(metres["y"] / WGS84.radius)
     return point(F.degrees(lon), F.degrees(lat))

@@ -1,0 +1,42 @@
+"""Landed population rasters and GeoPackages to the tile table and the boundary table."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskfuse.lake import Lake, cached
+from riskfuse.plans.areas.layer import store_layer
+from riskfuse.plans.areas.national_grids import reprojected
+from riskfuse.sinks.files import append_parquet, not_yet_in, overwrite_parquet
+from riskfuse.sources import geotiff
+from riskfuse.sources.chunks import corrupt_files, intact_chunks
+from riskfuse.sources.geopackage import package_features
+
+
+def ingest_rasters(files: DataFrame, lake: Lake) -> DataFrame:
+    """Append the tiles of each new GeoTIFF, list the unreadable files, and return the tile table."""
+    processed, quarantine = lake.processed("population_tiles"), lake.quarantine("population_rasters")
+    rasters = files.where(F.col("object_key").endswith(geotiff.SUFFIX))
+    with cached(geotiff.decode_rasters(not_yet_in(rasters, "object_key", processed, quarantine))) as chunks:
+        append_parquet(corrupt_files(chunks), quarantine)
+        return append_parquet(geotiff.raster_tiles(intact_chunks(chunks)), processed)
+
+
+def convert_geopackages(files: DataFrame, lake: Lake) -> DataFrame:
+    """Replace the boundary table with the polygons of GeoPackages, in longitude and latitude.
+
+    A feature without an ``area_id`` gets one from its file and properties.
+    """
+    found = F.from_json("properties", "map<string, string>")
+    own_id = F.xxhash64("object_key", "layer", "properties")
+    with cached(package_features(files).hint("rebalance")) as features:
+        overwrite_parquet(features.where(F.isnull("layer")).select("object_key"), lake.quarantine("geopackages"))
+        areas = features.where(F.isnotnull("layer")).select(
+            F.coalesce(found["area_id"].try_cast("bigint"), own_id).alias("area_id"),
+            found["name"].alias("name"),
+            found["kind"].alias("kind"),
+            found["admin_level"].try_cast("int").alias("admin_level"),
+            found["flood_zone"].try_cast("int").alias("flood_zone"),
+            "srid",
+            "wkb",
+        )
+        return store_layer(reprojected(areas), lake)

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from riskfuse.functions.grid import Box
 from riskfuse.lake import Lake, cached, observed
+from riskfuse.operators.columns import ensure_columns
 from riskfuse.sinks.files import append_parquet, not_yet_in
-from riskfuse.sources.landing import OK
+from riskfuse.sources import osm_pbf
+from riskfuse.sources.chunks import corrupt_files, intact_chunks
+from riskfuse.sources.landing import OK, UNREADABLE, skip_reason
 from riskfuse.sources.osm_xml import MIN_EXTRACT_BYTES, located_nodes, node_elements, parse_map_files
 from riskfuse.sources.tables import read_table, spread
 
@@ -38,6 +41,19 @@ def ingest_xml_nodes(
         return append_parquet(located_nodes(node_elements(parsed), box), lake.processed(NODES))
 
 
+def ingest_pbf_nodes(
+    files: DataFrame, lake: Lake, box: Box | None = None, min_bytes: int = MIN_EXTRACT_BYTES
+) -> DataFrame:
+    """The same for binary extracts, given with a binary ``body`` or as the listing of their folder."""
+    sized = ensure_columns(_new_extracts(files, lake), {"bytes": F.octet_length("body").cast("bigint")})
+    judged = sized.withColumn("status", skip_reason(osm_pbf.SUFFIX, F.col("bytes"), min_bytes))
+    with cached(osm_pbf.decode_blocks(judged.where(F.isnull("status")))) as blocks:
+        corrupt = corrupt_files(blocks).withColumn("status", F.lit(UNREADABLE))
+        _report_skipped(corrupt.unionByName(judged.select(corrupt.columns)), lake)
+        nodes = located_nodes(osm_pbf.block_nodes(intact_chunks(blocks)), box)
+        return append_parquet(nodes, lake.processed(NODES))
+
+
 def map_nodes_ingest(
     spark: SparkSession,
     data_dir: str,

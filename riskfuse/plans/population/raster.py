@@ -10,7 +10,8 @@ from riskfuse.sources.tables import read_table
 
 def valid_pixels(tiles: DataFrame) -> DataFrame:
     """One row per ``pixel`` of a tile that has data: its centre, its ``value`` and its ``people``."""
-    pixels = tiles.dropDuplicates(["tile_id"]).select("*", F.posexplode("density").alias("pixel", "raw"))
+    once = tiles.dropDuplicates(["tile_id", "west", "north"])
+    pixels = once.select("*", F.posexplode("density").alias("pixel", "raw"))
     step, value = F.col("step"), F.col("raw").cast("double")
     lat = F.col("north") - (F.expr("pixel DIV width") + 0.5) * step
     lon = F.col("west") + (F.expr("pixel % width") + 0.5) * step

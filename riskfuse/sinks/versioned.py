@@ -22,11 +22,6 @@ from riskfuse.sources.tables import empty_frame
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def hash_bucket(buckets: int, *keys: Column | str) -> Column:
-    """A partition for tables without a natural one."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
-
-
 class VersionedTable:
     """A table with one writer at a time.
 

@@ -1,0 +1,61 @@
+"""Landed GeoPackage files, as the features of their vector layers."""
+
+import json
+import sqlite3
+from collections.abc import Iterator
+from contextlib import closing
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+SUFFIX = ".gpkg"
+
+_FEATURES = pa.schema(
+    {"object_key": pa.string(), "layer": pa.string(), "srid": pa.int32(), "properties": pa.string(), "blob": pa.binary()}
+)
+_FEATURES_PER_BATCH = 1024
+
+_LAYERS = """
+    SELECT table_name, column_name, iif(upper(organization) = 'EPSG', organization_coordsys_id, nullif(srs_id, 0))
+    FROM gpkg_geometry_columns LEFT JOIN gpkg_spatial_ref_sys USING (srs_id)
+"""
+
+# A stored geometry is a header, an envelope whose size the header's flags select, and then plain WKB.
+_HEADER_BYTES = 8
+_ENVELOPE_BYTES = [0, 32, 48, 48, 64]
+
+
+def _file_features(key: str, body: bytes) -> Iterator[dict]:
+    try:
+        with closing(sqlite3.connect(":memory:")) as package:
+            if body:
+                package.deserialize(body)
+            package.row_factory = sqlite3.Row
+            for layer, geometry, srid in package.execute(_LAYERS).fetchall():
+                for row in package.execute('SELECT * FROM "{}"'.format(layer.replace('"', '""'))):
+                    properties = {name: row[name] for name in row.keys() if not isinstance(row[name], bytes)}
+                    yield dict(zip(_FEATURES.names, (key, layer, srid, json.dumps(properties), row[geometry])))
+    except (sqlite3.DatabaseError, IndexError):
+        yield {"object_key": key}
+
+
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = (file.values() for batch in batches for file in batch.to_pylist())
+    features = (feature for file in files for feature in _file_features(*file))
+    while some := list(islice(features, _FEATURES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _FEATURES)
+
+
+def package_features(files: DataFrame) -> DataFrame:
+    """One row per feature: its file, ``layer`` and ``srid``, its ``properties`` as JSON, and its ``wkb``.
+
+    Where a file cannot be read, or read to its end, there is a row with a null ``layer``.
+    """
+    packages = files.where(F.col("object_key").endswith(SUFFIX)).select("object_key", "body")
+    flags = F.conv(F.hex(F.substring("blob", 4, 1)), 16, 10).cast("int")
+    envelope = F.get(F.lit(_ENVELOPE_BYTES), F.shiftright(flags, 1).bitwiseAND(7))
+    features = packages.mapInArrow(_features, from_arrow_schema(_FEATURES))
+    return features.withColumn("wkb", F.substr("blob", _HEADER_BYTES + envelope + 1)).drop("blob")

@@ -4,7 +4,7 @@ The parsers take such rows, whether they come from a folder of files or from a t
 one, and give each file one of the statuses below.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfuse import filesystem
@@ -19,22 +19,30 @@ BLANK = "blank"
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _as_landed(files: DataFrame, binary: bool) -> DataFrame:
-    return files.select(
-        F.col("path").alias("object_key"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("binary" if binary else "string").alias("body"),
-    )
+def skip_reason(suffix: str, size: Column, min_bytes: int) -> Column:
+    """Why a file is not even opened; null if it is."""
+    return F.when(~F.col("object_key").endswith(suffix), IGNORED).when(size < min_bytes, UNDERSIZED)
 
 
-def read_landing_folder(
-    spark: SparkSession, folder: str, pattern: str = "*", binary: bool = False
-) -> DataFrame:
-    """One row per non-empty file at any depth whose name matches; none if there is no folder."""
+def _as_landed(files: DataFrame, *columns: Column) -> DataFrame:
+    return files.select(F.col("path").alias("object_key"), F.col("modificationTime").alias("landed_at"), *columns)
+
+
+def _listing(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     if not filesystem.exists(spark, folder):
-        return _as_landed(empty_frame(spark, _FILE_LISTING), binary)
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return _as_landed(files, binary)
+        return empty_frame(spark, _FILE_LISTING)
+    return spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+
+
+def read_landing_folder(spark: SparkSession, folder: str, pattern: str = "*", binary: bool = False) -> DataFrame:
+    """One row per non-empty file at any depth whose name matches; none if there is no folder."""
+    body = F.col("content").cast("binary" if binary else "string")
+    return _as_landed(_listing(spark, folder, pattern), body.alias("body"))
+
+
+def list_landing_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The same files with their size in ``bytes`` in place of a body, for formats that are read by range."""
+    return _as_landed(_listing(spark, folder, pattern), F.col("length").alias("bytes"))
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -47,4 +55,4 @@ def stream_landing_folder(spark: SparkSession, folder: str, pattern: str = "*")
         recursiveFileLookup=True,
         maxFileAge="36500d",
     )
-    return _as_landed(files, binary=False)
+    return _as_landed(files, F.col("content").cast("string").alias("body"))

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from riskfuse.functions.grid import WORLD, Box
 from riskfuse.functions.numbers import whole_number
-from riskfuse.sources.landing import IGNORED, OK, UNDERSIZED, UNREADABLE
+from riskfuse.sources.landing import OK, UNREADABLE, skip_reason
 
 SUFFIX = ".osm"
 
@@ -60,20 +60,17 @@ def _check_documents(bodies: pa.Array) -> pa.Array:
     return pa.array([_parses(body.as_py()) for body in bodies], pa.bool_())
 
 
-def skip_reason(suffix: str, min_bytes: int) -> Column:
-    """Why an extract is not even opened; null if it is."""
-    return F.when(~F.col("object_key").endswith(suffix), IGNORED).when(
-        F.octet_length("body") < min_bytes, UNDERSIZED
-    )
+def _skip_reason(min_bytes: int) -> Column:
+    return skip_reason(SUFFIX, F.octet_length("body"), min_bytes)
 
 
 def _opened_body(min_bytes: int) -> Column:
-    return F.when(skip_reason(SUFFIX, min_bytes).isNull(), F.try_validate_utf8("body"))
+    return F.when(_skip_reason(min_bytes).isNull(), F.try_validate_utf8("body"))
 
 
 def _status(well_formed: Column, min_bytes: int) -> Column:
     verdict = F.when(well_formed, OK).otherwise(UNREADABLE)
-    return F.coalesce(skip_reason(SUFFIX, min_bytes), verdict).alias("status")
+    return F.coalesce(_skip_reason(min_bytes), verdict).alias("status")
 
 
 def classify_map_files(files: DataFrame, min_bytes: int = MIN_EXTRACT_BYTES) -> DataFrame:
@@ -88,7 +85,7 @@ def parse_map_files(files: DataFrame, min_bytes: int = MIN_EXTRACT_BYTES) -> Dat
     read = F.arrow_udf(_read_documents, from_arrow_type(_ELEMENTS)).asNondeterministic()
     return files.withColumn("elements", read(_opened_body(min_bytes))).select(
         "object_key",
-        F.octet_length("body").alias("bytes"),
+        F.octet_length("body").cast("bigint").alias("bytes"),
         _status(F.isnotnull("elements"), min_bytes),
         "elements",
     )
