@@ -22,6 +22,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # A key with this share of the rows is hot, so there are at most 500 hot keys.
 HOT_SHARE = 0.002
 
+# Salts are hashed to tasks, so with one per core they would collide and leave many cores idle.
+_SALTS_PER_CORE = 4
+
 JOIN_STRATEGIES = ("merge", "shuffle_hash", "salted")
 
 
@@ -80,8 +83,8 @@ def salted_join(
     """Join with each hot key of ``facts`` spread over many tasks. Only its side rows are copied."""
     key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
     hot = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    tasks = facts.sparkSession.sparkContext.defaultParallelism
-    salts = F.when(key_hash.isin(hot), tasks).otherwise(1)
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    salts = F.when(key_hash.isin(hot), _SALTS_PER_CORE * cores).otherwise(1)
     # Not random, so a rerun task salts as it did before; the partition tells copies apart.
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
     copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
