@@ -40,8 +40,6 @@ def _examples(cells: DataFrame, nodes: DataFrame, label: Column) -> tuple[DataFr
     )
     training_label = F.when(~F.col("held_out"), F.col("label").cast("double"))
     examples, found = materialize_measured(examples, mean=F.avg(training_label))
-    if found["mean"] is None:
-        log.warning("there are no cells to learn from; every estimate is 0")
     return examples, found["mean"]
 
 
@@ -53,6 +51,7 @@ def estimate_vulnerability(cells: DataFrame, nodes: DataFrame, folder: str) -> D
     """
     examples, baseline = _examples(cells, nodes, F.log1p("uvi"))
     if baseline is None:
+        log.warning("there are no cells to learn from, so every estimate is 0")
         return examples.select(*_EXAMPLE, F.lit(0.0).alias("prediction"))
     hazard = F.col("rainfall") * F.col("flood_zone")
     terms = [F.lit(1.0), F.log(hazard), F.log1p("nodes"), F.log1p("facilities")]
@@ -70,8 +69,9 @@ def estimate_high_risk(
 ) -> DataFrame:
     """Learn which cells reach ``min_uvi`` from rain and map alone, save the model, and score every cell."""
     examples, share = _examples(cells, nodes, F.col("uvi") >= min_uvi)
-    if share is None:
-        return examples.select(*_EXAMPLE, F.lit(0.0).alias("probability"))
+    if share in (None, 0.0, 1.0):
+        log.warning("the training cells do not show both classes, so no classifier is fitted")
+        return examples.select(*_EXAMPLE, F.lit(share or 0.0).alias("probability"))
     inputs = [F.asinh(100 * F.col("rainfall")), F.log1p("nodes"), F.log1p("facilities")]
     examples = with_features(examples, inputs).withColumn("target", F.col("label").cast("double"))
     estimator = LogisticRegression(labelCol="target", family="binomial", regParam=_RIDGE, tol=1e-4)

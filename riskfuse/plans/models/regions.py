@@ -69,8 +69,9 @@ def risk_profiles(features: DataFrame, profiles: int = 4) -> DataFrame:
         for name, (mean, spread) in sorted(scales.items())
     ]
     points = with_features(regions, standard)
-    model = KMeans(k=profiles, predictionCol="cluster", seed=1, maxIter=100, tol=0.005).fit(points)
-    members = model.transform(points)
+    # Unlike the block solver, the row solver copes with fewer distinct regions than profiles.
+    k_means = KMeans(k=profiles, predictionCol="cluster", seed=1, maxIter=100, tol=0.005, solver="row")
+    members = k_means.fit(points).transform(points)
 
     means = dict(members.groupBy("cluster").agg(F.array(*map(F.avg, standard))).collect())
     centre = F.coalesce(*[F.when(F.col("cluster") == cluster, F.lit(mean)) for cluster, mean in means.items()])

@@ -9,6 +9,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from typing import Any
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -30,7 +31,9 @@ Chunk = dict[str, Any]
 def _open(file: dict[str, Any]) -> pa.NativeFile:
     if "body" in file:
         return pa.BufferReader(file["body"])
-    system, path = pyarrow.fs.FileSystem.from_uri(file["object_key"].replace("s3a://", "s3://", 1))
+    # Spark lists paths unescaped, and under Hadoop's name for the S3 scheme.
+    uri = quote(file["object_key"].replace("s3a://", "s3://", 1), safe=":/@")
+    system, path = pyarrow.fs.FileSystem.from_uri(uri)
     return system.open_input_file(path)
 
 
