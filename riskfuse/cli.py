@@ -8,10 +8,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskfuse.functions.grid import GREATER_LONDON
 from riskfuse.jobs import JOBS, JOBS_BY_SUBJECT
-from riskfuse.lake import Lake
+from riskfuse.lake import Lake, discard_scratch
+from riskfuse.plans.areas.extracts import boundaries_from_extracts
 from riskfuse.plans.ingest.layers import convert_geopackages, ingest_rasters
-from riskfuse.plans.ingest.maps import ingest_pbf_nodes, ingest_xml_nodes
+from riskfuse.plans.ingest.maps import NODES, WAYS, ingest_pbf, ingest_xml
 from riskfuse.plans.ingest.weather import ingest_weather
 from riskfuse.plans.population.figures import clean_population_csv
 from riskfuse.plans.regional.daily import DailyInputs, write_daily_index
@@ -40,14 +42,14 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    lake, folder = Lake.at(spark, args.lake), args.landing
+    lake, folder, table = Lake.at(spark, args.lake), args.landing, WAYS if args.ways else NODES
     match args.format:
         case "weather-json":
             return ingest_weather(read_landing_folder(spark, folder, "*.json"), lake)
         case "osm-xml":
-            return ingest_xml_nodes(read_landing_folder(spark, folder, "*.osm"), lake, args.box)
+            return ingest_xml(read_landing_folder(spark, folder, "*.osm"), lake, table, args.box)
         case "osm-pbf":
-            return ingest_pbf_nodes(list_landing_folder(spark, folder, "*.osm.pbf"), lake, args.box)
+            return ingest_pbf(list_landing_folder(spark, folder, "*.osm.pbf"), lake, table, args.box)
         case "population-csv":
             return clean_population_csv(spark, folder, lake)
         case "geotiff":
@@ -78,6 +80,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
             return AlarmStream(lake).run(arriving("service_metrics"))
 
 
+def _boundaries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return boundaries_from_extracts(spark, Lake.at(spark, args.lake), args.box)
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     inputs = DailyInputs(args.weather, args.demographics, args.nodes, args.floods)
     return write_daily_index(spark, inputs, args.output)
@@ -113,8 +119,14 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("landing", help="the folder of landed files")
     ingest.add_argument("--lake", required=True)
     ingest.add_argument("--box", type=float, nargs=4, help="west south east north, for map extracts")
+    ingest.add_argument("--ways", action="store_true", help="take ways and relations in place of nodes")
     ingest.set_defaults(action=_ingest)
 
+    boundaries = commands.add_parser("boundaries", help="build the boundary table from ingested extracts")
+    boundaries.add_argument("--lake", required=True)
+    boundaries.add_argument("--box", type=float, nargs=4, help="west south east north")
+    boundaries.set_defaults(action=_boundaries, box=GREATER_LONDON)
+
     stream = commands.add_parser("stream", help="work through what has arrived since the last run")
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("data", help="the folder of growing tables; for weather-ingest, of landed files")
@@ -150,11 +162,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("riskfuse").setLevel(logging.INFO)
+    spark = build_session(f"riskfuse {args.command}")
     try:
-        result = args.action(build_session(f"riskfuse {args.command}"), args)
+        result = args.action(spark, args)
         if result is not None:
             result.show()
     except Exception:
         log.exception("riskfuse %s failed", args.command)
         return 1
+    finally:
+        discard_scratch(spark)
     return 0

@@ -1,5 +1,7 @@
 """Small-file access on whatever file system Spark is set up for: HDFS, an object store or local."""
 
+import json
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,12 +33,14 @@ def overlap(spark: SparkSession, first: str, second: str) -> bool:
     return one.startswith(other) or other.startswith(one)
 
 
-def read_text(spark: SparkSession, location: str) -> str:
-    """The content of a small UTF-8 file."""
-    system, path = _resolve(spark, location)
+def read_last_json(spark: SparkSession, folder: str) -> dict[str, Any] | None:
+    """The content of the small JSON file whose name sorts last in ``folder``, if there is one."""
+    if not (names := [name for name in list_names(spark, folder) if name.endswith(".json")]):
+        return None
+    system, path = _resolve(spark, f"{folder}/{names[-1]}")
     stream = system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
 
@@ -52,3 +56,9 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
     if system.exists(path) or not system.rename(draft, path):
         raise FileExistsError(f"{location} was written by another run")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run made, with all that is in it."""
+    system, path = _resolve(spark, folder)
+    system.delete(path, True)

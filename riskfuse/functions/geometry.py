@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 BOUNDS = ["min_lon", "min_lat", "max_lon", "max_lat"]
 
+_MAX_COORDINATE = 1e12
+_SIDES = "array<struct<a: struct<x: double, y: double>, b: struct<x: double, y: double>>>"
+
 
 def point(x: Column, y: Column) -> Column:
     """One point of a ring."""
@@ -38,14 +41,25 @@ def bounds(geometry: Column) -> dict[str, Column]:
     return dict(zip(BOUNDS, [F.array_min(x), F.array_min(y), F.array_max(x), F.array_max(y)]))
 
 
+def is_measurable() -> Column:
+    """Whether the ``BOUNDS`` columns are numbers that arithmetic can be done with."""
+    return F.greatest(*map(F.abs, BOUNDS)) < _MAX_COORDINATE
+
+
 def array_sum(values: Column) -> Column:
     """The sum of an array of doubles; 0 for an empty one."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def ring_sides(ring: Column) -> Column:
+    """The sides of a ring, each from ``a`` to ``b``, with one from its last point to its first."""
+    following = F.concat(F.slice(ring, 2, F.size(ring)), F.slice(ring, 1, 1))
+    return F.arrays_zip(ring, following).cast(_SIDES)
+
+
 def map_sides(ring: Column, describe: Callable[[Column, Column], Column]) -> Column:
-    """``describe(start, end)`` for each side of a ring, with one from its last point to its first."""
-    return F.transform(ring, lambda start, i: describe(start, ring[(i + 1) % F.size(ring)]))
+    """``describe(a, b)`` for each side of a ring."""
+    return F.transform(ring_sides(ring), lambda side: describe(side["a"], side["b"]))
 
 
 def signed_area(ring: Column) -> Column:

@@ -25,6 +25,10 @@ class Box(NamedTuple):
         """Whether the point is inside. Parquet scans can skip row groups by this condition."""
         return lat.between(self.south, self.north) & lon.between(self.west, self.east)
 
+    def meets(self, west: Column, south: Column, east: Column, north: Column) -> Column:
+        """Whether another box has a point in common with this one."""
+        return (west <= self.east) & (east >= self.west) & (south <= self.north) & (north >= self.south)
+
 
 WORLD = Box(-180.0, -90.0, 180.0, 90.0)
 GREATER_LONDON = Box(-0.489, 51.28, 0.236, 51.686)

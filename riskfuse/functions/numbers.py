@@ -4,18 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _matching_part(text: Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(text, rf"^\s*{pattern}\s*\z", 1), F.lit(""))
-
-
-def whole_number(text: Column, data_type: str = "bigint") -> Column:
-    """Optionally signed ASCII digits as a number; null for other text, or beyond the type."""
-    return _matching_part(text, "([+-]?[0-9]+)").try_cast(data_type)
-
-
 def truncated_int(text: Column) -> Column:
-    """Like :func:`whole_number` within 32 bits, but cutting off a fraction: '12.6' gives 12."""
-    return _matching_part(text, r"([+-]?[0-9]+)(?:\.[0-9]*)?").try_cast("int")
+    """Optionally signed ASCII digits within 32 bits, any fraction cut off: '12.6' gives 12."""
+    whole_part = F.regexp_extract(text, r"^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*\z", 1)
+    return F.nullif(whole_part, F.lit("")).try_cast("int")
 
 
 def floor_div(value: Column, divisor: Column | int) -> Column:

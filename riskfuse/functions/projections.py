@@ -6,6 +6,7 @@ A system is therefore just a row of constants, and a layer may mix any number of
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -45,32 +46,53 @@ WGS84 = Datum(6_378_137.0, 298.257223563)
 
 @dataclass(frozen=True)
 class CoordinateSystem:
-    """The constants of one system. Make it with the function that is named after its projection."""
+    """The constants of one system. Make it with the function that is named after its projection.
+
+    ``origin`` and ``unit`` scale the plane to a unit sphere, ``terms`` belong to the ``method``, and
+    ``latitude_series`` leads from the sphere's latitude to the ellipsoid's. The rest is the datum.
+    """
 
     method: str
-    origin: tuple[float, float]
-    unit: tuple[float, float]
+    origin: tuple[float, ...]
+    unit: tuple[float, ...]
     terms: tuple[float, ...]
     central_lon: float
-    latitude_series: tuple[float, float, float]
+    latitude_series: tuple[float, ...]
     radius: float
     e2: float
     shift: tuple[float, ...] | None
 
 
 SYSTEM_TYPE = (
-    "struct<method: string, origin: array<double>, unit: array<double>, terms: array<double>, central_lon: double,"
-    " latitude_series: array<double>, radius: double, e2: double, shift: array<double>>"
+    "struct<method: string, origin: array<double>, unit: array<double>, terms: array<double>, "
+    "central_lon: double, latitude_series: array<double>, radius: double, e2: double, shift: array<double>>"
 )
 
 
-def _system(method, datum: Datum, lon: float, origin, unit, terms=(), series=None) -> CoordinateSystem:
+def _system(
+    method: str,
+    datum: Datum,
+    lon: float,
+    origin: Sequence[float],
+    unit: Sequence[float],
+    terms: Sequence[float] = (),
+    series: Sequence[float] | None = None,
+) -> CoordinateSystem:
+    def doubles(values: Sequence[float]) -> tuple[float, ...]:
+        return tuple(map(float, values))
+
     n = datum.n
     conformal = (2 * n - 2 * n**2 / 3 - 2 * n**3, 7 * n**2 / 3 - 8 * n**3 / 5, 56 * n**3 / 15)
-    numbers = [tuple(map(float, values)) for values in (origin, unit, terms, series or conformal, datum.shift or ())]
-    origin, unit, terms, series, shift = numbers
     return CoordinateSystem(
-        method, origin, unit, terms, math.radians(lon), series, float(datum.radius), datum.e2, shift or None
+        method=method,
+        origin=doubles(origin),
+        unit=doubles(unit),
+        terms=doubles(terms),
+        central_lon=math.radians(lon),
+        latitude_series=doubles(series or conformal),
+        radius=float(datum.radius),
+        e2=datum.e2,
+        shift=datum.shift and doubles(datum.shift),
     )
 
 
@@ -124,8 +146,13 @@ def lambert_azimuthal(datum: Datum, lat: float, lon: float, easting: float, nort
     centre = math.asin(zone_area(math.sin(phi)) / zone_area(1))
     east = datum.parallel_radius(phi) / math.cos(centre)
     unit = (east, datum.radius**2 * zone_area(1) / 2 / east)
-    authalic = (e2 / 3 + 31 * e2**2 / 180 + 517 * e2**3 / 5040, 23 * e2**2 / 360 + 251 * e2**3 / 3780, 761 * e2**3 / 45360)
-    return _system("azimuthal", datum, lon, (easting, northing), unit, (math.sin(centre), math.cos(centre)), authalic)
+    authalic = (
+        e2 / 3 + 31 * e2**2 / 180 + 517 * e2**3 / 5040,
+        23 * e2**2 / 360 + 251 * e2**3 / 3780,
+        761 * e2**3 / 45360,
+    )
+    terms = math.sin(centre), math.cos(centre)
+    return _system("azimuthal", datum, lon, (easting, northing), unit, terms, authalic)
 
 
 def _mercator_latitude(isometric: Column) -> Column:

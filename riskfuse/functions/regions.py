@@ -16,5 +16,5 @@ def region_of(
     name: Column, regions: Mapping[str, str] = CORE_REGIONS, default: str | None = None
 ) -> Column:
     """The code of an exactly spelled name; ``default`` for any other name and for null."""
-    codes = F.create_map(*[F.lit(text) for pair in regions.items() for text in pair])
-    return F.coalesce(F.try_element_at(codes, name), F.lit(default))
+    codes = [F.when(name == known, code) for known, code in regions.items()]
+    return F.coalesce(*codes, F.lit(default).cast("string"))

@@ -7,17 +7,23 @@ EARTH_RADIUS_KM = 6371.0088
 KM_PER_DEGREE = 111.195
 
 
+def arc_km(chord_km: Column) -> Column:
+    """The distance over the surface between the ends of a straight chord."""
+    # Between antipodes the sine can come out a hair above 1, where asin has no value.
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(chord_km / (2 * EARTH_RADIUS_KM)), F.pi() / 2)
+
+
 def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """The haversine distance between two points given in degrees."""
     across = F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2)
     along = F.pow(F.sin(F.radians(lon2 - lon1) / 2), 2)
     half_chord = F.sqrt(across + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * along)
-    # Between antipodes the half chord can come out a hair above 1, where asin has no value.
-    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(half_chord), F.pi() / 2)
+    return arc_km(2 * EARTH_RADIUS_KM * half_chord)
 
 
-def position_km(lat: Column, lon: Column) -> list[Column]:
-    """The point's x, y and z from the Earth's centre: no seam at the date line or the poles."""
+def position_km(lat: Column, lon: Column) -> Column:
+    """The point's ``x``, ``y`` and ``z`` from the Earth's centre: no seam at the date line or the poles."""
     lat, lon = F.radians(lat), F.radians(lon)
     from_axis = EARTH_RADIUS_KM * F.cos(lat)
-    return [from_axis * F.cos(lon), from_axis * F.sin(lon), EARTH_RADIUS_KM * F.sin(lat)]
+    x, y, z = from_axis * F.cos(lon), from_axis * F.sin(lon), EARTH_RADIUS_KM * F.sin(lat)
+    return F.struct(x.alias("x"), y.alias("y"), z.alias("z"))

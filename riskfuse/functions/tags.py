@@ -1,24 +1,33 @@
-"""Map tags, which are stored as the text of a JSON object."""
+"""Map tags, which the column ``tags`` holds as the text of a JSON object."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+UNTAGGED = "{}"
 
-def tag_map(tags: str = "tags") -> Column:
-    """The tags as a map. Most nodes have only ``{}``, which gives null without being parsed."""
-    return F.when(F.col(tags) != "{}", F.from_json(tags, "map<string, string>"))
+
+def tag_map() -> Column:
+    """All tags as a map. Most nodes have none, and give null without being parsed."""
+    return F.when(F.col("tags") != UNTAGGED, F.from_json("tags", "map<string, string>"))
+
+
+def tags_text(tags: Column) -> Column:
+    """A map of tags, or null for none, as the text that is stored."""
+    return F.coalesce(F.to_json(tags), F.lit(UNTAGGED))
 
 
 def tag(key: str) -> Column:
-    """The value of one key of the ``tags`` column; null if it is absent."""
-    return tag_map()[key]
+    """The value of one key; null if it is absent."""
+    # Text that neither spells the key out nor could hide it behind an escape need not be parsed.
+    may_have_key = F.col("tags").contains(f'"{key}"') | F.col("tags").contains("\\")
+    return F.when(may_have_key, F.get_json_object("tags", f"$['{key}']"))
 
 
 def is_facility() -> Column:
-    """Whether the ``tags`` column has an amenity of any kind. Never null."""
+    """Whether there is an amenity of any kind. Never null."""
     return tag("amenity").isNotNull()
 
 
 def is_hospital() -> Column:
-    """Whether the ``tags`` column marks a hospital. Never null."""
+    """Whether the amenity is a hospital. Never null."""
     return tag("amenity").eqNullSafe("hospital")

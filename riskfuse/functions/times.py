@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 HOUR = 3_600
 DAY = 86_400
+MICROS = 1_000_000
 
 # The last second that nanosecond clocks can hold. Anything larger is milliseconds or noise.
 MAX_EPOCH_SECONDS = 9_223_372_036

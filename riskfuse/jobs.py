@@ -17,6 +17,7 @@ JOBS_BY_SUBJECT = {
     "Ingest": (
         weather.weather_ingest,
         maps.map_nodes_ingest,
+        maps.map_ways_ingest,
         audits.landing_file_audit,
         audits.weather_schema_census,
         audits.ingest_throughput,

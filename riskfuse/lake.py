@@ -9,6 +9,10 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from riskfuse import filesystem
+
+_RUN_ID = uuid4().hex
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -25,10 +29,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _own_folder(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark)}/riskfuse-{_RUN_ID}/{purpose}"
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused location in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/riskfuse-{application}/{purpose}-{uuid4().hex}"
+    """An unused location in this run's own part of the shared folder."""
+    return f"{_own_folder(spark, purpose)}/{uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch tables that this run made. Frames that read them stop working."""
+    filesystem.remove(spark, _own_folder(spark, "scratch"))
 
 
 @dataclass(frozen=True)

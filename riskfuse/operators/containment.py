@@ -1,150 +1,180 @@
-"""Which areas a point lies in, as two equi-joins with no geometry code outside the JVM.
-
-1. *Filter.* Each area is filed under the few tiles that its box touches, on a grid whose tile size
-   suits the area's own size. A point looks up one tile on each grid in use. A building and a
-   country thus cost the same handful of index rows, and neither floods the other's tiles.
-2. *Refine.* Each area's edges are filed under horizontal bands a few edges high. A candidate point
-   fetches the one band at its latitude and counts the edges to its east. An odd count is inside:
-   the even-odd rule, which also takes care of holes and exclaves.
+"""Which areas a point lies in, as one equi-join on square tiles.
+
+Each area is cut into one *piece* per tile that it reaches. A piece in the area's interior holds every
+point of its tile. A piece on the outline lists the few edges that pass through the tile, and knows
+whether the tile's south-east corner is inside. The way from a point to that corner leads east to the
+tile's side and then south along it; each edge that crosses it changes the answer. This is the
+even-odd rule, so holes, exclaves and self-crossing rings need no special care.
+
+The cost per point thus depends neither on an area's size nor on its number of edges. While an area is
+cut, coordinates are counted in tiles. Tile sizes are powers of two, so that conversion is exact.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskfuse.functions.geometry import BOUNDS, array_sum, map_sides
+from riskfuse.functions.geometry import BOUNDS, is_measurable, part_counts, ring_sides
+from riskfuse.functions.grid import Box
 from riskfuse.lake import materialize_measured
-from riskfuse.operators.columns import aliased, with_column_once
-from riskfuse.operators.joins import Lookup, join_lookup, row_bytes
-
-TILE = ["tile_size", "tile_x", "tile_y"]
-
-# Tile sizes are powers of 8 degrees, from 8^-3 (about 200 m) up. An area takes the smallest that is
-# at least half its extent, so its box touches at most 3 by 3 tiles.
-_TILE_RATIO, _FINEST_LEVEL, _MAX_TILES = 8.0, -3, 9
+from riskfuse.operators.columns import aliased
+from riskfuse.operators.joins import Lookup, join_lookup, total_bytes
 
-# A band is 4 mean edge heights high, so on average an edge is in at most 2.25 bands.
-_BAND_EDGE_HEIGHTS, _BAND_BYTES_PER_EDGE = 4, 2.25 * 48 + 16
+# A tile of level n is 2^n degrees wide. The finest is about a metre.
+_FINEST_LEVEL = -17
 
-_MAX_COORDINATE = 1e12
+# All areas share one level, so that a point is looked up once. Only those that would suit a level
+# this much coarser, such as a continent drawn with a few strokes, get a grid of their own.
+_LEVELS_APART = 5
 
+# Most pieces have no more edges than this.
+_FEW_EDGES = 6
 
-def step_number(value: Column | str, size: Column | str) -> Column:
-    """The number of the tile or band of the given size that a coordinate falls in."""
-    return F.floor(F.try_divide(value, size))
+# What lies further out cannot be in degrees, by any convention.
+_ANY_DEGREES = Box(-360, -360, 360, 360)
 
 
-def steps_between(low: Column | str, high: Column | str, size: Column | str) -> Column:
-    """One row per tile or band that the range touches."""
-    return F.explode(F.sequence(step_number(low, size), step_number(high, size)))
+def _suitable_level() -> Column:
+    """The level at which an area reaches about as many tiles as it has edges."""
+    width, height = F.expr("max_lon - min_lon"), F.expr("max_lat - min_lat")
+    edges = part_counts(F.col("geometry"))["points"]
+    size = F.greatest(F.sqrt(width * height / edges), 2 * (width + height) / edges)
+    return F.greatest(F.log2(size), F.lit(_FINEST_LEVEL))
 
 
-def box_tiles(boxes: DataFrame) -> DataFrame:
-    """One row per box and tile that it touches on the grid of its ``tile_size``."""
-    columns = boxes.withColumn("tile_x", steps_between("min_lon", "max_lon", "tile_size"))
-    return columns.withColumn("tile_y", steps_between("min_lat", "max_lat", "tile_size"))
+def _tile_key(row: str, column: str) -> Column:
+    """One number for a tile of the grid of ``level``, which is the fastest kind of key to join on."""
+    return F.expr(f"shiftleft(bigint(level), 56) + shiftleft({row}, 28) + {column}")
 
 
-def _sloping_edges(geometry: Column) -> Column:
-    """The edges that a parallel can cross: the latitudes they span, ``x`` in the south, ``slope``.
+def _x_at(edge: str, y: str) -> str:
+    """SQL for where a sloping edge is at the height ``y``."""
+    climbed = f"({y} - {edge}.south) / ({edge}.north - {edge}.south)"
+    return f"{edge}.south_x + {climbed} * ({edge}.north_x - {edge}.south_x)"
 
-    Both directions of an edge give the same numbers, so adjoining areas agree on their border.
-    """
-
-    def edge(a: Column, b: Column) -> Column:
-        return F.struct(
-            F.least(a["y"], b["y"]).alias("south"),
-            F.greatest(a["y"], b["y"]).alias("north"),
-            F.when(a["y"] < b["y"], a["x"]).otherwise(b["x"]).alias("x"),
-            F.try_divide(b["x"] - a["x"], b["y"] - a["y"]).alias("slope"),
-        )
 
-    edges = F.flatten(F.transform(F.flatten(geometry), lambda ring: map_sides(ring, edge)))
-    return F.filter(edges, lambda e: e["south"] < e["north"])
+def _edges(areas: DataFrame) -> DataFrame:
+    """One row per ``edge``. Both directions give the same numbers, so neighbours agree on a border."""
+    edge = """struct(
+        tiles_per_degree * least(a.y, b.y) AS south,
+        tiles_per_degree * greatest(a.y, b.y) AS north,
+        tiles_per_degree * if(a.y < b.y, a.x, b.x) AS south_x,
+        tiles_per_degree * if(a.y < b.y, b.x, a.x) AS north_x
+    )"""
+    rings = areas.withColumn("ring", F.explode(F.flatten("geometry")))
+    return rings.select("*", F.inline(ring_sides(F.col("ring")))).withColumn("edge", F.expr(edge))
 
 
-def _encloses(edges: Column, lat: Column, lon: Column) -> Column:
-    def passes_east(e: Column) -> Column:
-        spans = (e["south"] <= lat) & (lat < e["north"])
-        return spans & (lon < e["x"] + (lat - e["south"]) * e["slope"])
+def _edges_by_tile(areas: DataFrame) -> DataFrame:
+    """One row per ``edge`` and tile that it passes through, and whether it ``enters`` from the south.
 
-    return F.array_size(F.filter(edges, passes_east)) % 2 == 1
+    Where an edge leaves a tile on the east, the outline beyond hides every point above the edge's
+    outer end from the corner once more. That height is the edge's ``turn``.
+    """
+    columns = {
+        "first": F.expr(f"floor(if(edge.south < row, {_x_at('edge', 'row')}, edge.south_x))"),
+        "last": F.expr(f"floor(if(row + 1 <= edge.north, {_x_at('edge', 'row + 1')}, edge.north_x))"),
+    }
+    turn = "CASE WHEN first > column THEN edge.south WHEN last > column THEN edge.north ELSE double('inf') END"
+    return (
+        _edges(areas)
+        .withColumn("row", F.expr("explode(sequence(floor(edge.south), floor(edge.north)))"))
+        .withColumns(columns)
+        .withColumn("column", F.explode(F.sequence("first", "last")))
+        .withColumn("enters", F.expr("edge.south < row AND column = first"))
+        .withColumn("edge", F.col("edge").withField("turn", F.expr(turn)))
+    )
+
+
+def _pieces(areas: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """One row per area and ``tile`` that it reaches. Interior pieces have null ``edges``."""
+    eastward = Window.partitionBy("area_id", "row").orderBy("column")
+    corner_inside = F.sum("entries").over(eastward.rowsBetween(Window.unboundedPreceding, 0)) % 2 == 1
+    outline = (
+        _edges_by_tile(areas)
+        .repartition("area_id", "row")
+        .groupBy("area_id", "row", "column", "level", *attributes)
+        .agg(F.collect_list("edge").alias("edges"), F.count_if("enters").alias("entries"))
+        .withColumns({"corner_inside": corner_inside, "next": F.lead("column").over(eastward)})
+    )
+    # East of a corner that is inside, all tiles up to the next piece of outline are interior.
+    filled = F.expr("explode(sequence(column, if(corner_inside, next - 1, column)))")
+    return outline.withColumn("filled", filled).select(
+        _tile_key("row", "filled").alias("tile"),
+        "level",
+        "area_id",
+        *attributes,
+        "corner_inside",
+        F.expr("if(filled = column, edges, NULL) AS edges"),
+    )
+
+
+def _piece_holds(x: str, y: str) -> Column:
+    """Whether a piece holds the point, given in tiles."""
+
+    def crosses_way_to_corner(edge: str) -> str:
+        passes_east = f"{edge}.south <= {y} AND {y} < {edge}.north AND {x} < {_x_at(edge, y)}"
+        return f"({passes_east}) != ({edge}.turn <= {y})"
+
+    # Spark compiles expressions but interprets lambdas, so those are kept for a piece's further edges.
+    further = f"filter(slice(edges, {_FEW_EDGES + 1}, size(edges)), e -> {crosses_way_to_corner('e')})"
+    counts = [f"int({crosses_way_to_corner(f'get(edges, {at})')})" for at in range(_FEW_EDGES)]
+    counts.append(f"size({further})")
+    crossings = " + ".join(f"if(size(edges) > {at}, {count}, 0)" for at, count in enumerate(counts))
+    return F.expr(f"edges IS NULL OR corner_inside = (({crossings}) % 2 = 0)")
 
 
 @dataclass(frozen=True)
 class AreaIndex:
-    """Areas prepared for spatial joins. Build it once and use it for any number of them."""
+    """Areas prepared for spatial joins with points, which are given by ``lat`` and ``lon``.
 
+    ``areas`` are the rows that the index was built from, stored so that they need no second decoding.
+    """
+
+    areas: DataFrame
     attributes: Sequence[str]
-    boxes: DataFrame
-    tile_sizes: Sequence[float]
-    tiles: Lookup
-    bands: Lookup
+    levels: Sequence[int]
+    pieces: Lookup
 
     @classmethod
     def build(cls, areas: DataFrame, attributes: Sequence[str] = ()) -> "AreaIndex":
         """Index rows of a unique ``area_id``, a ``geometry`` and its bounds."""
-        width, height = F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat")
-        level = F.ceil(F.log(_TILE_RATIO, F.greatest(width, height) / 2))
-        climb = array_sum(F.transform("edges", lambda edge: edge["north"] - edge["south"]))
-        measures = {
-            "tile_size": F.pow(_TILE_RATIO, F.greatest(level, F.lit(_FINEST_LEVEL))),
-            "band_height": _BAND_EDGE_HEIGHTS * climb / F.size("edges"),
-            "edge_count": F.size("edges"),
-        }
-        finite = areas.where(F.greatest(*map(F.abs, BOUNDS)) < _MAX_COORDINATE)
-        shapes = (
-            with_column_once(finite, "edges", _sloping_edges(F.col("geometry")))
-            .where(F.size("edges") > 0)
-            .select("area_id", *attributes, *BOUNDS, *aliased(measures), "edges")
-        )
-        shapes, found = materialize_measured(
-            shapes,
-            tile_sizes=F.collect_set("tile_size"),
-            box_bytes=F.zeroifnull(F.sum(row_bytes(shapes.drop("edges").schema))),
-            edges=F.zeroifnull(F.sum("edge_count")),
-        )
-        bands = (
-            shapes.select("area_id", "band_height", F.explode("edges").alias("edge"))
-            .withColumn("band", steps_between("edge.south", "edge.north", "band_height"))
-            .groupBy("area_id", "band")
-            .agg(F.collect_list("edge").alias("edges"))
-        )
-        boxes = shapes.drop("edges")
-        return cls(
-            attributes,
-            boxes,
-            sorted(found["tile_sizes"]) or [1.0],
-            Lookup(box_tiles(boxes), _MAX_TILES * found["box_bytes"]),
-            Lookup(bands, int(_BAND_BYTES_PER_EDGE * found["edges"])),
-        )
+        usable = is_measurable() & _ANY_DEGREES.meets(*map(F.col, BOUNDS))
+        suitable, edges = _suitable_level(), F.when(usable, part_counts(F.col("geometry"))["points"])
+        areas, typical = materialize_measured(areas, level=F.ceil(F.sum(edges * suitable) / F.sum(edges)))
+        shared = typical["level"] or 0
+        level = shared + _LEVELS_APART * F.greatest(F.floor((suitable - shared) / _LEVELS_APART), F.lit(0))
+        grids = {"level": level, "tiles_per_degree": F.pow(2.0, -level)}
+        pieces = _pieces(areas.where(usable).withColumns(grids), attributes)
+
+        pieces, found = materialize_measured(pieces, levels=F.collect_set("level"), size=total_bytes(pieces))
+        lookup = Lookup(pieces.drop("level"), found["size"])
+        return cls(areas, attributes, sorted(found["levels"]) or [shared], lookup)
 
     def locate(self, points: DataFrame) -> DataFrame:
-        """One row per point, given by ``lat`` and ``lon``, and area around it."""
-        return self._matches(points, "inner").select(*points.columns, "area_id", *self.attributes)
+        """One row per point and area around it."""
+        return self._join(points, "inner").select(*points.columns, "area_id", *self.attributes)
+
+    def inside_any(self, points: DataFrame) -> DataFrame:
+        """The distinct points that lie in at least one area."""
+        inside = self._join(points, "semi").select(points.columns)
+        return inside.distinct() if len(self.levels) > 1 else inside
 
     def summarise(self, points: DataFrame, **aggregates: Column) -> DataFrame:
         """Every distinct point, with aggregates over the areas around it.
 
         The aggregates must ignore rows in which ``area_id`` and the attributes are null.
         """
-        inside = F.isnotnull("edges")
-        area = {name: F.when(inside, F.col(name)) for name in ("area_id", *self.attributes)}
-        matches = self._matches(points, "left").select(*points.columns, *aliased(area))
-        return matches.groupBy(points.columns).agg(*aliased(aggregates))
-
-    def _matches(self, points: DataFrame, how: str) -> DataFrame:
-        lat, lon = F.col("lat"), F.col("lon")
-        probes = points.withColumn("tile_size", F.explode(F.lit(list(self.tile_sizes)))).withColumns(
-            {"tile_x": step_number(lon, "tile_size"), "tile_y": step_number(lat, "tile_size")}
-        )
-        in_box = F.expr("lon BETWEEN min_lon AND max_lon AND lat BETWEEN min_lat AND max_lat")
-        candidates = join_lookup(probes, self.tiles, TILE, how, in_box)
-        # Points in no box take a band that matches nothing, rather than all sharing one null key.
-        band = F.coalesce(step_number(lat, "band_height"), F.xxhash64(lat, lon))
-        inside = _encloses(F.col("edges"), lat, lon)
-        return join_lookup(
-            candidates.withColumn("band", band), self.bands, ["area_id", "band"], how, inside
+        return self._join(points, "left").groupBy(points.columns).agg(*aliased(aggregates))
+
+    def _join(self, points: DataFrame, how: str) -> DataFrame:
+        grids = F.array(*[F.struct(F.lit(level), F.lit(2.0**-level)) for level in self.levels])
+        lat, lon, scale = F.col("lat"), F.col("lon"), F.col("tiles_per_degree")
+        probes = (
+            points.select("*", F.inline(grids).alias("level", "tiles_per_degree"))
+            .withColumns({"_x": lon * scale, "_y": lat * scale})
+            .withColumn("tile", F.when(_ANY_DEGREES.holds(lat, lon), _tile_key("floor(_y)", "floor(_x)")))
         )
+        return join_lookup(probes, self.pieces, ["tile"], how, _piece_holds("_x", "_y"))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from riskfuse.lake import materialize_measured
 
 BROADCAST_SETTING = "spark.riskfuse.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
 # A key with this share of the rows is hot, so there are at most 500 hot keys.
 HOT_SHARE = 0.002
@@ -40,12 +40,25 @@ def _splits_skew_itself(spark: SparkSession) -> bool:
     return all(spark.conf.get(setting).lower() == "true" for setting in settings)
 
 
-def row_bytes(schema: T.StructType) -> Column:
-    """About how much memory a row of flat columns takes in a hash table."""
-    if nested := [field.name for field in schema if not isinstance(field.dataType, T.AtomicType)]:
-        raise TypeError(f"cannot measure the nested column(s) {nested}")
-    texts = [f.name for f in schema if isinstance(f.dataType, T.StringType | T.BinaryType)]
-    return sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(24 + 8 * len(schema)))
+def _bytes_beyond_slot(value: Column, kind: T.DataType) -> Column | int:
+    match kind:
+        case T.StringType() | T.BinaryType():
+            return F.zeroifnull(F.octet_length(value))
+        case T.AtomicType():
+            return 0
+        case T.ArrayType(elementType=T.NumericType()):
+            return 16 + 8 * F.zeroifnull(F.array_size(value))
+        case T.ArrayType(elementType=T.StructType(fields=fields)) if all(
+            isinstance(field.dataType, T.NumericType) for field in fields
+        ):
+            return 16 + (16 + 8 * len(fields)) * F.zeroifnull(F.array_size(value))
+    raise TypeError(f"cannot measure a column of the type {kind.simpleString()}")
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """The aggregate of how much memory the rows would take in a hash table."""
+    beyond_slots = (_bytes_beyond_slot(F.col(field.name), field.dataType) for field in rows.schema)
+    return F.zeroifnull(F.sum(F.lit(sum(beyond_slots, 24 + 8 * len(rows.columns)))))
 
 
 @dataclass(frozen=True)
@@ -58,8 +71,13 @@ class Lookup:
     @classmethod
     def measure(cls, rows: DataFrame) -> "Lookup":
         """Compute the rows once, and measure them in the same pass."""
-        rows, measured = materialize_measured(rows, size=F.sum(row_bytes(rows.schema)))
-        return cls(rows, measured["size"] or 0)
+        rows, measured = materialize_measured(rows, size=total_bytes(rows))
+        return cls(rows, measured["size"])
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the session allows a broadcast of this size."""
+        return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
 
 
 def _equi_join(
@@ -100,13 +118,12 @@ def join_lookup(
     where: Column | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join on ``keys`` and, if given, the further condition."""
-    spark = facts.sparkSession
     lookup = lookup if isinstance(lookup, Lookup) else Lookup.measure(lookup)
-    if lookup.size_bytes <= broadcast_limit(spark):
+    if lookup.fits_broadcast:
         return _equi_join(facts, F.broadcast(lookup.rows), keys, how, where)
     # The hint stops the planner from broadcasting the lookup by its compressed size after all.
     shuffled = lookup.rows.hint("merge")
-    join = _equi_join if _splits_skew_itself(spark) else salted_join
+    join = _equi_join if _splits_skew_itself(facts.sparkSession) else salted_join
     return join(facts, shuffled, keys, how, where)
 
 

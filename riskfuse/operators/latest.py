@@ -1,25 +1,23 @@
-"""One current row per key."""
+"""One row per key: the latest, or the earliest.
 
-from collections.abc import Mapping, Sequence
+Spark keeps only each task's own winners before the shuffle, so a flood of copies or revisions of one
+key is folded where it is read. Name the key column with the most values first: sorts decide fastest
+by their first column.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfuse.operators.columns import aliased
+from riskfuse.operators.ranking import top_per_group
+
 
+def latest_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """Per key, the whole row that is greatest in the ``order`` columns. Rows that tie must be copies."""
+    return top_per_group(rows, keys, [F.desc(name) for name in order], 1, into="_place").drop("_place")
 
-def latest_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Column | str,
-    values: Mapping[str, Column | str] | None = None,
-) -> DataFrame:
-    """Per key, the ``values`` (by default all columns) of the row with the greatest ``order``.
 
-    Rows that tie must be copies; the winner is then taken whole, nulls included. Being an aggregate
-    rather than a window, this folds a flood of copies before the shuffle.
-    """
-    if values is None:
-        values = {name: name for name in rows.columns if name not in keys}
-    winners = {name: F.max_by(value, order) for name, value in values.items()}
-    return rows.groupBy(*keys).agg(*aliased(winners))
+def earliest_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """Per key, the whole row that is least in the ``order`` columns. Rows that tie must be copies."""
+    return top_per_group(rows, keys, order, 1, into="_place").drop("_place")

@@ -23,20 +23,19 @@ def merge_rows(
     name ``stored.<column>`` and ``incoming.<column>``. ``delete_absent`` also removes the keys that
     no incoming row has.
     """
-    pairs = stored.select(*keys, F.struct(*stored.drop(*keys)).alias("stored")).join(
-        incoming.select(*keys, F.struct(*incoming.drop(*keys)).alias("incoming")),
-        list(keys),
-        "right" if delete_absent else "full",
+    old, new = (
+        rows.withColumn(f"_{side}", F.lit(True)).alias(side)
+        for side, rows in (("stored", stored), ("incoming", incoming))
     )
-    updates = F.isnotnull("incoming") & F.lit(True if update_when is None else update_when)
-    pairs = pairs.withColumn(
-        "action", F.when(F.isnull("stored"), INSERTED).when(updates, UPDATED).otherwise(KEPT)
-    )
-    kept = F.col("action") == KEPT
+    pairs = old.join(new, list(keys), "right" if delete_absent else "full")
+    is_new = F.isnull("_stored")
+    updates = F.lit(True) if update_when is None else update_when.eqNullSafe(True)
+    applies = F.isnotnull("_incoming") & (is_new | updates)
     if delete_when is not None:
-        pairs = pairs.where(kept | ~delete_when.eqNullSafe(True))
+        pairs = pairs.where(~(applies & delete_when.eqNullSafe(True)))
 
     def merged(name: str) -> Column:
-        return F.when(kept, F.col("stored")[name]).otherwise(F.col("incoming")[name]).alias(name)
+        return F.when(applies, F.col(f"incoming.{name}")).otherwise(F.col(f"stored.{name}")).alias(name)
 
-    return pairs.select(*[c if c in keys else merged(c) for c in stored.columns], "action")
+    action = F.when(is_new, INSERTED).when(applies, UPDATED).otherwise(KEPT).alias("action")
+    return pairs.select(*[name if name in keys else merged(name) for name in stored.columns], action)

@@ -1,91 +1,94 @@
 """How much of each area is covered by others, exactly and with overlaps counted once.
 
-Spark pairs each target with the covers whose boxes meet its own, cuts the target into rectangular
-*windows* that each hold a limited number of edges, and gathers the edges of every window. A sweep
-in NumPy then cuts a window into trapezoids that no edge passes through, and adds them up.
+1. *Pair.* Each target meets the covers whose boxes overlap its own, in an equi-join on tiles.
+2. *Balance.* The target is cut into rectangular *windows* until each holds a limited number of edges.
+3. *Gather.* Each area's edges are filed under horizontal bands, and a window fetches those at its height.
+4. *Measure.* Each window is measured by itself, and the surfaces are summed per target.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from riskfuse.functions.geometry import BOUNDS
+from riskfuse.functions.geometry import BOUNDS, array_sum, is_measurable, map_sides
+from riskfuse.functions.trapezoids import TARGET_BIT, covered_surfaces
 from riskfuse.lake import materialize, materialize_measured
-from riskfuse.operators.columns import aliased
-from riskfuse.operators.containment import TILE, AreaIndex, box_tiles, step_number, steps_between
-from riskfuse.operators.joins import Lookup, join_lookup, row_bytes
+from riskfuse.operators.columns import aliased, with_column_once
+from riskfuse.operators.joins import Lookup, join_lookup, total_bytes
 
 # A window is cut smaller while more areas than this lie in it, and then into strips of so many edges.
 AREAS_PER_WINDOW = 256
 EDGES_PER_STRIP = 512
 
+_TILE = ["tile_size", "tile_x", "tile_y"]
 _FRAME = ["west", "south", "east", "north"]
 _WINDOW = ["target_id", *_FRAME]
 _MEETS_WINDOW = "min_lon < east AND west < max_lon AND min_lat < north AND south < max_lat"
 
-# Widths below this share of the coordinates are floating-point noise, not surface.
-_NOISE = 1e-13
-_MAX_CROSSINGS = 2_000_000
+# Tile sizes are powers of 8 degrees, from 8^-3 (about 200 m) up. An area takes the smallest that is
+# at least half its extent, so its box touches at most 3 by 3 tiles.
+_TILE_RATIO, _FINEST_LEVEL = 8.0, -3
 
-# Each edge's ``role`` has one bit for the window's frame, one for the target and one per layer.
-_FRAME_BIT, _TARGET_BIT, _FIRST_LAYER_BIT = 0, 1, 2
+# A band is 4 mean edge heights high, so on average an edge is in at most 2.25 bands.
+_BAND_EDGE_HEIGHTS, _BAND_BYTES_PER_EDGE = 4, 124
 
 
-def _sweep(edges: np.ndarray, cuts: np.ndarray, noise: float, layers: int) -> np.ndarray:
-    """The target's surface between the first and the last cut, and its part under each layer."""
-    south, north, x, slope, owner, role = edges.T
-    while True:
-        first, end = (np.searchsorted(cuts, np.clip(y, cuts[0], cuts[-1])) for y in (south, north))
-        spans = end - first
-        if spans.sum() > _MAX_CROSSINGS and len(cuts) > 2:
-            halves = cuts[: len(cuts) // 2 + 1], cuts[len(cuts) // 2 :]
-            return sum(_sweep(edges[spans > 0], half, noise, layers) for half in halves)
-
-        # One entry per edge and slab between two cuts that it crosses, from west to east.
-        edge = np.repeat(np.arange(len(spans)), spans)
-        slab = np.arange(len(edge)) + np.repeat(end - np.cumsum(spans), spans)
-        low, high = (x[edge] + (cuts[at] - south[edge]) * slope[edge] for at in (slab, slab + 1))
-        order = np.lexsort((low + high, slab))
-        edge, slab, below, above = edge[order], slab[order], np.diff(low[order]), np.diff(high[order])
-        heights = np.diff(cuts)[slab[:-1]]
-
-        # Neighbours that change places cross inside their slab, which is then cut there.
-        swap = (slab[:-1] == slab[1:]) & (np.minimum(below, above) < -noise)
-        crossings = cuts[slab[:-1][swap]] + heights[swap] * below[swap] / (below - above)[swap]
-        finer = np.union1d(cuts, np.clip(crossings, cuts[0], cuts[-1]))
-        if len(finer) == len(cuts):
-            break
-        cuts = finer
-
-    # Within a slab, the edges of one area enter and leave it in turn.
-    enters = np.ones(len(edge), np.int64)
-    enters[np.lexsort((owner[edge], slab))[1::2]] = -1
-    bits = role[edge].astype(np.int64) >> np.arange(_FIRST_LAYER_BIT + layers)[:, None] & 1
-    inside = np.cumsum(bits * enters, axis=1)[:, :-1] > 0
-    widths = (below + above) / 2
-    counted = inside[_FRAME_BIT] & inside[_TARGET_BIT] & (widths > noise)
-    return (inside[_TARGET_BIT:] * np.where(counted, widths * heights, 0.0)).sum(axis=1)
-
-
-def _surfaces(frames: pa.Array, edge_lists: pa.Array, layers: int) -> pa.Array:
-    *lines, owner, role = (np.asarray(field) for field in edge_lists.flatten().flatten())
-    edges = np.column_stack([*lines, np.unique(owner, return_inverse=True)[1], role])
-    ends = np.cumsum(edge_lists.value_lengths().to_numpy())
-    surfaces = []
-    for (west, south, east, north), inner in zip(frames.to_pylist(), np.split(edges, ends)):
-        sides = [[south, north, side, 0.0, -1, 1 << _FRAME_BIT] for side in (west, east)]
-        framed = np.vstack([inner, sides])
-        cuts = np.unique(np.clip(framed[:, :2], south, north))
-        noise = _NOISE * max(map(abs, (west, south, east, north)))
-        surfaces.append(_sweep(framed, cuts, noise, layers))
-    return pa.array(surfaces, pa.list_(pa.float64()))
-
-
-def _meeting_boxes(index: AreaIndex, targets: DataFrame, covers: DataFrame) -> DataFrame:
+def _step_number(value: Column | str, size: Column | str) -> Column:
+    """The number of the tile or band of the given size that a coordinate falls in."""
+    return F.floor(F.try_divide(value, size))
+
+
+def _steps_between(low: Column | str, high: Column | str, size: str) -> Column:
+    """One row per tile or band that the range touches."""
+    return F.explode(F.sequence(_step_number(low, size), _step_number(high, size)))
+
+
+def _shapes(areas: DataFrame) -> DataFrame:
+    """The areas that have a height, with their sloping ``edges`` and the sizes of tile and band to suit."""
+
+    def edge(a: Column, b: Column) -> Column:
+        return F.struct(
+            F.least(a["y"], b["y"]).alias("south"),
+            F.greatest(a["y"], b["y"]).alias("north"),
+            F.when(a["y"] < b["y"], a["x"]).otherwise(b["x"]).alias("x"),
+            F.try_divide(b["x"] - a["x"], b["y"] - a["y"]).alias("slope"),
+        )
+
+    edges = F.flatten(F.transform(F.flatten("geometry"), lambda ring: map_sides(ring, edge)))
+    sloping = F.filter(edges, lambda e: e["south"] < e["north"])
+    extent = F.expr("greatest(max_lon - min_lon, max_lat - min_lat)")
+    level = F.greatest(F.ceil(F.log(_TILE_RATIO, extent / 2)), F.lit(_FINEST_LEVEL))
+    climb = array_sum(F.transform("edges", lambda e: e["north"] - e["south"]))
+    measures = {
+        "tile_size": F.pow(_TILE_RATIO, level),
+        "band_height": _BAND_EDGE_HEIGHTS * climb / F.size("edges"),
+        "edge_count": F.size("edges"),
+    }
+    return (
+        with_column_once(areas.where(is_measurable()), "edges", sloping)
+        .where(F.size("edges") > 0)
+        .select("area_id", "role", *BOUNDS, *aliased(measures), "edges")
+    )
+
+
+def _bands(shapes: DataFrame) -> DataFrame:
+    """The ``edges`` of each area and ``band``."""
+    return (
+        shapes.select("area_id", "band_height", F.explode("edges").alias("edge"))
+        .withColumn("band", _steps_between("edge.south", "edge.north", "band_height"))
+        .groupBy("area_id", "band")
+        .agg(F.collect_list("edge").alias("edges"))
+    )
+
+
+def _box_tiles(boxes: DataFrame) -> DataFrame:
+    """One row per box and tile that it touches on the grid of its ``tile_size``."""
+    columns = boxes.withColumn("tile_x", _steps_between("min_lon", "max_lon", "tile_size"))
+    return columns.withColumn("tile_y", _steps_between("min_lat", "max_lat", "tile_size"))
+
+
+def _meeting_boxes(targets: DataFrame, covers: DataFrame, tile_sizes: list[float]) -> DataFrame:
     """Each target, as a window, with each cover whose box meets it.
 
     A pair is found on the grid of the larger of the two, in the one tile where their overlap starts.
@@ -93,25 +96,25 @@ def _meeting_boxes(index: AreaIndex, targets: DataFrame, covers: DataFrame) -> D
     frame = dict(zip(["area_id", *BOUNDS], _WINDOW))
     starts_here = F.expr(_MEETS_WINDOW)
     for tile, own, other in (("tile_x", "west", "min_lon"), ("tile_y", "south", "min_lat")):
-        starts_here &= F.col(tile) == step_number(F.greatest(own, other), "tile_size")
+        starts_here &= F.col(tile) == _step_number(F.greatest(own, other), "tile_size")
 
-    def on_grids(boxes: DataFrame, wanted) -> DataFrame:
-        sizes = F.filter(F.lit(list(index.tile_sizes)), lambda size: wanted(size, F.col("tile_size")))
-        return box_tiles(boxes.withColumn("tile_size", F.explode(sizes)))
+    def on_grids(boxes: DataFrame, wanted: Callable[[Column, Column], Column]) -> DataFrame:
+        sizes = F.filter(F.lit(tile_sizes), lambda size: wanted(size, F.col("tile_size")))
+        return _box_tiles(boxes.withColumn("tile_size", F.explode(sizes)))
 
     def pairs(target_tiles: DataFrame, cover_tiles: DataFrame) -> DataFrame:
-        windows = target_tiles.withColumnsRenamed(frame).select(*TILE, *_WINDOW)
-        return windows.join(cover_tiles, TILE).where(starts_here)
+        windows = target_tiles.withColumnsRenamed(frame).select(*_TILE, *_WINDOW)
+        return windows.join(cover_tiles, _TILE).where(starts_here)
 
-    smaller = pairs(box_tiles(targets), on_grids(covers, lambda size, own: size >= own))
-    larger = pairs(on_grids(targets, lambda size, own: size > own), box_tiles(covers))
+    smaller = pairs(_box_tiles(targets), on_grids(covers, lambda size, own: size >= own))
+    larger = pairs(on_grids(targets, lambda size, own: size > own), _box_tiles(covers))
     return smaller.unionByName(larger)
 
 
 def _cut(pieces: DataFrame, low: str, high: str, box: tuple[str, str], parts: Column) -> DataFrame:
     """Cut windows into equal parts along one axis, keeping each area in those that it meets."""
     start, size = F.col(low), (F.col(high) - F.col(low)) / parts
-    first, last = (step_number(F.col(side) - start, size) for side in box)
+    first, last = (_step_number(F.col(side) - start, size) for side in box)
     # One part more on either side allows for rounding; the exact test follows.
     near = F.sequence(F.greatest(first - 1, F.lit(0)), F.least(last + 1, parts - 1))
 
@@ -138,16 +141,29 @@ def _balanced(pieces: DataFrame, areas_per_window: int, edges_per_strip: int) ->
             F.ceil(F.sqrt((F.count_if(small) + 1) / areas_per_window)).alias("_sides"),
             F.ceil(F.sum(F.col("edge_count") * share) / edges_per_strip).alias("_strips"),
         )
-        loads, found = materialize_measured(
-            loads, sides=F.max("_sides"), size=F.sum(row_bytes(loads.schema))
-        )
-        pieces = join_lookup(pieces, Lookup(loads, found["size"] or 0), _WINDOW)
+        loads, found = materialize_measured(loads, sides=F.max("_sides"), size=total_bytes(loads))
+        pieces = join_lookup(pieces, Lookup(loads, found["size"]), _WINDOW)
         if (found["sides"] or 1) == 1:
             return _cut(pieces, "south", "north", upward, F.col("_strips"))
         pieces = _cut(pieces, "west", "east", across, F.col("_sides"))
         pieces = _cut(pieces, "south", "north", upward, F.col("_sides")).drop("_sides", "_strips")
 
 
+def _window_edges(pieces: DataFrame, bands: Lookup) -> DataFrame:
+    """One row per window, with the ``edges`` at its height of all the areas that it meets."""
+    lowest, highest = F.greatest("south", "min_lat"), F.least("north", "max_lat")
+    wanted = pieces.withColumn("band", _steps_between(lowest, highest, "band_height"))
+    # An edge lies in several bands, and is taken from the first that is in the window.
+    return (
+        join_lookup(wanted, bands, ["area_id", "band"])
+        .withColumn("edge", F.explode("edges"))
+        .where("edge.south < north AND south < edge.north")
+        .where(F.col("band") == _step_number(F.greatest("edge.south", "south"), "band_height"))
+        .groupBy(_WINDOW)
+        .agg(F.collect_list(F.struct("edge.*", "area_id", "role")).alias("edges"))
+    )
+
+
 def covered_shares(
     areas: DataFrame,
     is_target: Column,
@@ -160,42 +176,24 @@ def covered_shares(
     ``is_target`` and each layer are conditions on ``areas``. Surfaces follow the even-odd rule in
     plane degrees. A target without a surface has no row.
     """
-    role = sum(
-        F.when(member, 1 << bit).otherwise(0)
-        for bit, member in enumerate([is_target, *layers.values()], _TARGET_BIT)
+    members = enumerate([is_target, *layers.values()], TARGET_BIT)
+    role = sum(F.when(member, 1 << bit).otherwise(0) for bit, member in members)
+    shapes, found = materialize_measured(
+        _shapes(areas.withColumn("role", role).where("role > 0")),
+        tile_sizes=F.collect_set("tile_size"),
+        edges=F.zeroifnull(F.sum("edge_count")),
     )
-    index = AreaIndex.build(areas.withColumn("role", role).where("role > 0"), ["role"])
-    target_role = 1 << _TARGET_BIT
     targets, covers = (
-        index.boxes.withColumn("role", F.col("role").bitwiseAND(bits)).where("role > 0")
-        for bits in (target_role, ~target_role)
-    )
-    own = targets.withColumns(dict(zip(_WINDOW, map(F.col, ["area_id", *BOUNDS]))))
-    pieces = _meeting_boxes(index, targets, covers).select(own.columns)
-    pieces = pieces.unionByName(own.where(_MEETS_WINDOW))
-
-    # An edge lies in several bands, and is taken from the first that is in the window.
-    lowest, highest = F.greatest("south", "min_lat"), F.least("north", "max_lat")
-    wanted = _balanced(pieces, areas_per_window, edges_per_strip).withColumn(
-        "band", steps_between(lowest, highest, "band_height")
-    )
-    edges = (
-        join_lookup(wanted, index.bands, ["area_id", "band"])
-        .withColumn("edge", F.explode("edges"))
-        .where("edge.south < north AND south < edge.north")
-        .where(F.col("band") == step_number(F.greatest("edge.south", "south"), "band_height"))
-    )
-    count = len(layers)
-
-    @F.arrow_udf(T.ArrayType(T.DoubleType()))
-    def measure(frames: pa.Array, edge_lists: pa.Array) -> pa.Array:
-        return _surfaces(frames, edge_lists, count)
-
-    windows = (
-        edges.groupBy(_WINDOW)
-        .agg(F.collect_list(F.struct("edge.*", "area_id", "role")).alias("edges"))
-        .select("target_id", measure(F.array(*_FRAME), "edges").alias("surfaces"))
+        shapes.drop("edges").withColumn("role", F.col("role").bitwiseAND(bits)).where("role > 0")
+        for bits in (1 << TARGET_BIT, ~(1 << TARGET_BIT))
     )
-    whole, *parts = (F.sum(F.col("surfaces")[at]) for at in range(count + 1))
+    own = targets.withColumns(dict(zip(_WINDOW, map(F.col, ["area_id", *BOUNDS])))).where(_MEETS_WINDOW)
+    others = _meeting_boxes(targets, covers, sorted(found["tile_sizes"]) or [1.0]).select(own.columns)
+    pieces = _balanced(others.unionByName(own), areas_per_window, edges_per_strip)
+    windows = _window_edges(pieces, Lookup(_bands(shapes), _BAND_BYTES_PER_EDGE * found["edges"]))
+
+    surfaces = covered_surfaces(F.array(*_FRAME), F.col("edges"), len(layers))
+    measured = windows.select(F.col("target_id").alias("area_id"), surfaces.alias("surfaces"))
+    whole, *parts = (F.sum(F.col("surfaces")[at]) for at in range(len(layers) + 1))
     shares = {name: F.try_divide(part, whole) for name, part in zip(layers, parts)}
-    return windows.groupBy(F.col("target_id").alias("area_id")).agg(*aliased(shares)).dropna()
+    return measured.groupBy("area_id").agg(*aliased(shares)).dropna()

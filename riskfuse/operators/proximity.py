@@ -1,25 +1,27 @@
 """Points within a great-circle distance of other points, as an equi-join.
 
 Space is cut into cubes twice as wide as the reach, and each point is filed under the at most eight
-cubes that its reach touches. Cubes have no seam at the date line and no pinch at the poles.
+cubes that its reach touches. Cubes have no seam at the date line and no pinch at the poles. Candidates
+are compared by the straight chord between them, which needs no trigonometry.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfuse.functions.sphere import great_circle_km, position_km
+from riskfuse.functions.sphere import EARTH_RADIUS_KM, arc_km, great_circle_km, position_km
+from riskfuse.operators.columns import with_column_once
 from riskfuse.operators.joins import Lookup, join_lookup
 
-_CUBE = ["cube_x", "cube_y", "cube_z"]
-
 # Distances this close count as equal.
 TIE_KM = 1e-9
 
 
-def _distance() -> Column:
-    return great_circle_km(*map(F.col, ("lat", "lon", "point_lat", "point_lon")))
+def _chord_km() -> Column:
+    x, y, z = (F.col(f"place.{axis}") - F.col(f"point_{axis}") for axis in "xyz")
+    return F.sqrt(x * x + y * y + z * z)
 
 
 def _cube_number(coordinate: Column, reach_km: float) -> Column:
@@ -39,37 +41,42 @@ class PointIndex:
         """Index the points with all their columns."""
         if reach_km <= 0:
             raise ValueError(f"the reach must be positive, not {reach_km} km")
-        cubes = points
-        for axis, at in zip(_CUBE, position_km(F.col("point_lat"), F.col("point_lon"))):
-            first, last = (_cube_number(at + side * reach_km, reach_km) for side in (-1, 1))
-            cubes = cubes.withColumn(axis, F.explode(F.sequence(first, last)))
+        position = position_km(F.col("point_lat"), F.col("point_lon"))
+        cubes = points.withColumns({f"point_{axis}": position[axis] for axis in "xyz"})
+        for axis in "xyz":
+            at = F.col(f"point_{axis}")
+            first, last = _cube_number(at - reach_km, reach_km), _cube_number(at + reach_km, reach_km)
+            cubes = cubes.withColumn(f"cube_{axis}", F.explode(F.sequence(first, last)))
         return cls(points.columns, reach_km, Lookup.measure(cubes))
 
     def within_reach(self, places: DataFrame) -> DataFrame:
         """One row per place, given by ``lat`` and ``lon``, and point in reach, with ``distance_km``."""
-        return self._pairs(places, "inner", F.lit(self.reach_km))
+        pairs = self._pairs(places, "inner")
+        return pairs.select(*places.columns, *self.columns, arc_km(_chord_km()).alias("distance_km"))
 
     def nearest(self, places: DataFrame) -> DataFrame:
-        """Every distinct place with its nearest point in reach, or nulls.
+        """Each of the distinct places with its nearest point in reach and ``distance_km``, or nulls.
 
-        Ties go to the southernmost and then the westernmost point. Finding the least distance and
-        then the winner are both aggregates, so the candidates of a place are never gathered.
+        Ties go to the southernmost and then the westernmost point.
         """
-        least = (
-            self._pairs(places, "left", F.lit(self.reach_km))
-            .groupBy(places.columns)
-            .agg(F.min("distance_km").alias("_least"))
-        )
-        limit = F.least(F.col("_least") + TIE_KM, F.lit(self.reach_km))
-        winner = F.min_by(F.struct(*self.columns, "distance_km"), F.struct("point_lat", "point_lon"))
-        tied = self._pairs(least, "left", limit).groupBy(places.columns)
-        return tied.agg(winner.alias("_point")).select(*places.columns, "_point.*")
-
-    def _pairs(self, places: DataFrame, how: str, limit_km: Column) -> DataFrame:
-        position = position_km(F.col("lat"), F.col("lon"))
-        probes = places.withColumns(
-            {axis: _cube_number(at, self.reach_km) for axis, at in zip(_CUBE, position)}
-        )
-        distance = _distance()
-        pairs = join_lookup(probes, self.cubes, _CUBE, how, distance <= limit_km)
-        return pairs.select(*places.columns, *self.columns, distance.alias("distance_km"))
+        if self.cubes.fits_broadcast:
+            found = self._winners(places, "left")
+        else:
+            # Only in an inner join can a cube that is crowded with points be split between tasks.
+            found = places.join(self._winners(places.select("lat", "lon"), "inner"), ["lat", "lon"], "left")
+        distance = great_circle_km(*map(F.col, ("lat", "lon", "point_lat", "point_lon")))
+        return found.select(*places.columns, *self.columns, distance.alias("distance_km"))
+
+    def _winners(self, places: DataFrame, how: str) -> DataFrame:
+        """The least distance and then the winner are both aggregates, so no candidates are gathered."""
+        least = self._pairs(places, how).groupBy(places.columns).agg(F.min(_chord_km()).alias("_least"))
+        tied = self._pairs(least, how, F.col("_least") + TIE_KM)
+        winner = F.min_by(F.struct(*self.columns), F.struct("point_lat", "point_lon"))
+        return tied.groupBy(places.columns).agg(winner.alias("_point")).select(*places.columns, "_point.*")
+
+    def _pairs(self, places: DataFrame, how: str, longest_chord: Column | None = None) -> DataFrame:
+        probes = with_column_once(places, "place", position_km(F.col("lat"), F.col("lon")))
+        cubes = {f"cube_{axis}": _cube_number(F.col(f"place.{axis}"), self.reach_km) for axis in "xyz"}
+        half_angle = min(self.reach_km / EARTH_RADIUS_KM, math.pi) / 2
+        limit = F.least(F.lit(2 * EARTH_RADIUS_KM * math.sin(half_angle)), F.lit(longest_chord))
+        return join_lookup(probes.withColumns(cubes), self.cubes, list(cubes), how, _chord_km() <= limit)

@@ -1,7 +1,9 @@
 """Data quality: expectations, profiles and reconciliation, each in one pass over the rows."""
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -88,6 +90,11 @@ def enforce(report: DataFrame) -> None:
         raise QualityError("; ".join(failed))
 
 
+def breaks_any(rows: DataFrame, expectations: Sequence[Expectation]) -> Column:
+    """Whether a row breaks at least one of the expectations."""
+    return reduce(operator.or_, (rule.broken(rows) for rule in expectations), F.lit(False))
+
+
 def with_reasons(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
     """Add ``reasons``: the faults of the row, in order and joined by commas; empty if none."""
     faults = [F.when(rule.broken(rows), rule.fault) for rule in expectations]

@@ -57,11 +57,11 @@ def with_rank(rows: DataFrame, score: Column, keys: Sequence[str] = ()) -> DataF
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, into: str = "place"
 ) -> DataFrame:
-    """The first ``count`` rows of each group, numbered in ``place``.
+    """The first ``count`` rows of each group, numbered from 1 in the column ``into``.
 
     Spark keeps only each task's own best rows before the shuffle, so a large group is no burden.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+    return rows.withColumn(into, place).where(F.col(into) <= count)

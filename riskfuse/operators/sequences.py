@@ -36,13 +36,15 @@ def carry_forward(
     seeds = (
         rows.groupBy(*keys, "_block")
         .agg(F.max_by(value, known).alias("_last"))
-        .select(*keys, "_block", F.last("_last", True).over(earlier).alias("_seed"))
+        .select(*keys, "_block", F.last("_last", True).over(earlier).alias(value))
     )
-    so_far = Window.partitionBy(*keys, "_block").orderBy("_order")
+    # A block's seed has no order, and so comes first in it.
+    so_far = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first("_order"))
     return (
-        rows.join(seeds, [*keys, "_block"], "left")
-        .withColumn(into, F.coalesce(F.last(value, True).over(so_far), "_seed"))
-        .drop("_block", "_order", "_seed")
+        union_all([rows, seeds])
+        .withColumn(into, F.last(value, True).over(so_far))
+        .where(F.isnotnull("_order"))
+        .drop("_block", "_order")
     )
 
 

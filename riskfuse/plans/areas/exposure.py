@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from riskfuse.functions.geometry import plane_area
 from riskfuse.functions.sphere import KM_PER_DEGREE
-from riskfuse.functions.tags import is_facility, tag
 from riskfuse.lake import materialize
+from riskfuse.operators.columns import union_all
 from riskfuse.operators.containment import AreaIndex
 from riskfuse.operators.joins import join_lookup
 from riskfuse.operators.latest import latest_per_key
 from riskfuse.operators.overlay import covered_shares
 from riskfuse.plans.areas.layer import is_boundary, is_flood_area, standard_areas
-from riskfuse.plans.maps.nodes import current_nodes, infrastructure, infrastructure_counts, located
+from riskfuse.plans.maps.nodes import current_facilities, infrastructure, infrastructure_counts, located
 from riskfuse.plans.population.figures import current_figures
 from riskfuse.plans.population.raster import valid_pixels
+from riskfuse.plans.steps import side_by_side
 from riskfuse.sources.tables import read_table, read_tables
 
 HIGHEST_FLOOD_ZONE = 3
@@ -25,22 +26,26 @@ def flood_index(areas: DataFrame) -> AreaIndex:
     return AreaIndex.build(standard_areas(areas, is_flood_area()), ["flood_zone"])
 
 
-def with_flood_zone(points: DataFrame, areas: DataFrame) -> DataFrame:
+def boundary_index(areas: DataFrame, *attributes: str) -> AreaIndex:
+    """The boundaries of the polygon layer, with the named attributes, ready for spatial joins."""
+    return AreaIndex.build(standard_areas(areas, is_boundary()), attributes)
+
+
+def with_flood_zone(points: DataFrame, floods: AreaIndex) -> DataFrame:
     """Add to each distinct point the highest ``flood_zone`` that it lies in, or 0."""
-    return flood_index(areas).summarise(points, flood_zone=F.zeroifnull(F.max("flood_zone")))
+    return floods.summarise(points, flood_zone=F.zeroifnull(F.max("flood_zone")))
 
 
-def per_boundary(areas: DataFrame, points: DataFrame, *aggregates: Column) -> DataFrame:
+def per_boundary(boundaries: AreaIndex, points: DataFrame, *aggregates: Column) -> DataFrame:
     """Every boundary, with its geometry and aggregates over the points inside; null without any."""
-    boundaries = materialize(standard_areas(areas, is_boundary()))
-    totals = AreaIndex.build(boundaries).locate(points).groupBy("area_id").agg(*aggregates)
-    return boundaries.join(totals, "area_id", "left")
+    totals = boundaries.locate(points).groupBy("area_id").agg(*aggregates)
+    return boundaries.areas.join(totals, "area_id", "left")
 
 
 def infrastructure_per_boundary(nodes: DataFrame, areas: DataFrame) -> DataFrame:
     """How many current nodes, facilities and hospitals lie inside each boundary."""
     counts = ["nodes", "facilities", "hospitals"]
-    totals = per_boundary(areas, infrastructure(nodes), *infrastructure_counts())
+    totals = per_boundary(boundary_index(areas), infrastructure(nodes), *infrastructure_counts())
     return totals.select("area_id", "name", "admin_level", *counts).fillna(0, counts)
 
 
@@ -51,10 +56,9 @@ def _highest_then_first(level: str) -> Column:
 
 def flooded_facilities(nodes: DataFrame, areas: DataFrame) -> DataFrame:
     """The facilities inside flood areas, with their worst zone and the first area that has it."""
-    named = current_nodes(nodes, amenity=tag("amenity"), name=F.when(is_facility(), tag("name")))
     return (
         flood_index(areas)
-        .locate(named.where(F.isnotnull("amenity")))
+        .locate(current_facilities(nodes))
         .groupBy("id", "amenity", "name")
         .agg(
             F.max("flood_zone").alias("flood_zone"),
@@ -70,7 +74,7 @@ def finest_boundaries(reports: DataFrame, areas: DataFrame) -> DataFrame:
     A city is polled at the same few points for years, so only the distinct points are located.
     """
     fetches = reports.select("fetch_id", "coord.lat", "coord.lon")
-    boundaries = AreaIndex.build(standard_areas(areas, is_boundary()), ["name", "admin_level"])
+    boundaries = boundary_index(areas, "name", "admin_level")
     chosen = F.struct("area_id", F.col("name").alias("area_name"), "admin_level")
     places = (
         boundaries.locate(located(fetches.select("lat", "lon")).distinct())
@@ -87,12 +91,18 @@ def finest_boundaries(reports: DataFrame, areas: DataFrame) -> DataFrame:
 
 def people_per_boundary(tiles: DataFrame, areas: DataFrame) -> DataFrame:
     """The raster's people inside each boundary, and those of them in any flood area."""
+    pixels = valid_pixels(tiles)
+    floods, boundaries = side_by_side(
+        areas.sparkSession, lambda: flood_index(areas), lambda: boundary_index(areas)
+    )
+    # Flooded pixels go through a second time under another name, which spares grouping by pixel.
+    flooded = floods.inside_any(pixels).withColumnRenamed("people", "flooded_people")
     totals = per_boundary(
-        areas,
-        flood_index(areas).summarise(valid_pixels(tiles), flooded=F.count("area_id") > 0),
-        F.count("*").alias("pixels"),
+        boundaries,
+        union_all([pixels, flooded]),
+        F.count("people").alias("pixels"),
         F.sum("people").alias("people"),
-        F.sum(F.when(F.col("flooded"), F.col("people"))).alias("flooded_people"),
+        F.sum("flooded_people").alias("flooded_people"),
     )
     totals = totals.select("area_id", "name", "pixels", "people", "flooded_people").fillna(0)
     return totals.withColumn("flooded_share", F.try_divide("flooded_people", "people"))

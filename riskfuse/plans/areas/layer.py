@@ -9,11 +9,15 @@ from riskfuse.functions.projections import LON_LAT, WEB_MERCATOR, from_web_merca
 from riskfuse.functions.wkb import from_wkb, to_wkb
 from riskfuse.lake import Lake, cached
 from riskfuse.operators.columns import with_column_once
+from riskfuse.operators.partitioning import spread
 from riskfuse.sinks.files import overwrite_parquet
 from riskfuse.sources.tables import read_table
 
 ATTRIBUTES = ["area_id", "name", "kind", "admin_level", "flood_zone"]
 
+# How much stored geometry is worth a task of its own.
+_BYTES_PER_TASK = 2**20
+
 
 def is_boundary() -> Column:
     """Whether an area is an administrative one."""
@@ -32,10 +36,11 @@ def stated_srid() -> Column:
 
 def decoded(areas: DataFrame) -> DataFrame:
     """Add the ``stored`` geometry, in the area's own coordinates; null if it is unreadable."""
-    return areas.withColumn("stored", from_wkb(F.col("wkb")))
+    return spread(areas, _BYTES_PER_TASK).withColumn("stored", from_wkb(F.col("wkb")))
 
 
-def _converted(areas: DataFrame) -> DataFrame:
+def in_degrees(areas: DataFrame) -> DataFrame:
+    """The decoded areas with their ``geometry`` in degrees; null unless stored so or in Web Mercator."""
     stored = F.col("stored")
     geometry = F.when(stated_srid() == LON_LAT, stored).when(
         stated_srid() == WEB_MERCATOR, map_points(stored, from_web_mercator)
@@ -58,7 +63,7 @@ def _defect(known_srid: Column) -> Column:
 
 def standard_areas(areas: DataFrame, wanted: Column) -> DataFrame:
     """The wanted areas that can be read and placed, with their ``geometry`` in degrees and bounds."""
-    return _usable(_converted(areas.where(wanted)))
+    return _usable(in_degrees(areas.where(wanted)))
 
 
 def store_layer(converted: DataFrame, lake: Lake) -> DataFrame:
@@ -90,7 +95,7 @@ def audit_geometries(areas: DataFrame) -> DataFrame:
 
 def boundaries_reproject(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Convert the polygon layer from Web Mercator to degrees and store it as the boundary table."""
-    return store_layer(_converted(read_table(spark, data_dir, "map_areas")), Lake.at(spark, output_dir))
+    return store_layer(in_degrees(read_table(spark, data_dir, "map_areas")), Lake.at(spark, output_dir))
 
 
 def area_geometry_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Polygons out of the closed ways of the map."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfuse.functions.geometry import point
 from riskfuse.functions.grid import GREATER_LONDON, Box
 from riskfuse.functions.projections import LON_LAT
-from riskfuse.functions.tags import tag_map
+from riskfuse.functions.tags import tag
 from riskfuse.functions.wkb import to_wkb
 from riskfuse.lake import Lake
 from riskfuse.operators.columns import with_column_once
@@ -18,15 +18,15 @@ from riskfuse.sources.tables import read_tables
 LAYERS = ("boundary", "landuse", "natural", "leisure", "amenity", "building")
 
 
+def area_layer() -> Column:
+    """The first of ``LAYERS`` among the tags; null for something that is no area."""
+    return F.coalesce(*[F.when(tag(key).isNotNull(), key) for key in LAYERS])
+
+
 def area_ways(ways: DataFrame) -> DataFrame:
     """The ways that are tagged as areas, each once, with their ``layer`` and ``name``."""
-    layer = F.coalesce(*[F.when(F.map_contains_key("tag", key), key) for key in LAYERS])
-    return (
-        with_column_once(ways, "tag", tag_map())
-        .select("way_id", layer.alias("layer"), F.col("tag")["name"].alias("name"))
-        .where(F.isnotnull("layer"))
-        .distinct()
-    )
+    tagged = with_column_once(ways, "layer", area_layer()).where(F.isnotnull("layer"))
+    return tagged.select("way_id", "layer", tag("name").alias("name")).distinct()
 
 
 def outlines(ways: DataFrame, way_nodes: DataFrame, nodes: DataFrame, box: Box) -> DataFrame:

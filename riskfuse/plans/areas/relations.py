@@ -84,11 +84,12 @@ def _rings(lines: DataFrame) -> DataFrame:
             F.every(F.isnotnull("line")).alias("complete"),
         )
         .where("complete")
-        .select("relation_id", F.posexplode(chained).alias("number", "chain"))
-        .select("relation_id", "number", F.posexplode("chain").alias("step", "way"))
-        .select("relation_id", "number", "step", "way.*")
+        .select("relation_id", chained.alias("chains"))
+        .select("relation_id", F.size("chains").alias("rings"), F.posexplode("chains").alias("number", "chain"))
+        .select("relation_id", "rings", "number", F.posexplode("chain").alias("step", "way"))
+        .select("relation_id", "rings", "number", "step", "way.*")
         .join(lines, ["relation_id", "way_id"])
-        .groupBy("relation_id", F.concat_ws("/", "relation_id", "number").alias("ring_id"))
+        .groupBy("relation_id", "rings", F.concat_ws("/", "relation_id", "number").alias("ring_id"))
         .agg(F.flatten(_in_order(fresh_points, "step")).alias("ring"))
         .withColumn("size", signed_area(F.col("ring")))
     )
@@ -98,11 +99,12 @@ def _nested(rings: DataFrame) -> DataFrame:
     """Each relation's ``geometry``. A ring inside an odd number of others is a hole in the smallest."""
     ring, shape = F.col("ring"), F.array(F.array("ring"))
     around = {"area_id": "ring_id", "owner": "relation_id", "extent": F.abs("size"), "geometry": shape}
-    index = AreaIndex.build(rings.select(aliased(around | bounds(shape))), ["owner", "extent"])
+    several = rings.where("rings > 1")
+    index = AreaIndex.build(several.select(aliased(around | bounds(shape))), ["owner", "extent"])
     # The middle of a side, because rings may touch at their corners.
     lat, lon = ((F.get(ring, 0)[axis] + F.get(ring, 1)[axis]) / 2 for axis in "yx")
     holes = (
-        index.locate(rings.select("relation_id", "ring_id", "size", lat.alias("lat"), lon.alias("lon")))
+        index.locate(several.select("relation_id", "ring_id", "size", lat.alias("lat"), lon.alias("lon")))
         .where("owner = relation_id AND extent > abs(size)")
         .groupBy("ring_id")
         .agg(F.when(F.count("*") % 2 == 1, F.min_by("area_id", "extent")).alias("shell_id"))

@@ -7,10 +7,12 @@ from riskfuse.functions.grid import CELL, cell_centre
 from riskfuse.functions.scores import product_score
 from riskfuse.functions.times import utc_month
 from riskfuse.lake import Lake
+from riskfuse.operators.columns import with_column_once
 from riskfuse.operators.proximity import PointIndex
-from riskfuse.plans.areas.exposure import with_flood_zone
+from riskfuse.plans.areas.exposure import flood_index, with_flood_zone
 from riskfuse.plans.maps.nodes import located
 from riskfuse.plans.population.raster import populated_cells
+from riskfuse.plans.steps import side_by_side
 from riskfuse.plans.weather.reports import current_reports, rain_or_zero
 from riskfuse.sinks.files import overwrite_parquet
 from riskfuse.sources.tables import read_tables
@@ -27,26 +29,22 @@ def _at_points(reports: DataFrame, reading: str) -> DataFrame:
     return current.withColumnsRenamed({"lat": "point_lat", "lon": "point_lon"})
 
 
-def with_nearest_rainfall(cells: DataFrame, reports: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
-    """Add the nearest weather point in reach, its distance and its mean ``rainfall``; else nulls."""
+def rainfall_points(reports: DataFrame, reach_km: float = REACH_KM) -> PointIndex:
+    """The weather points with their mean ``rainfall``, ready for searches."""
     points = _at_points(reports, "rain_mm").groupBy(_POINT).agg(F.avg(rain_or_zero()).alias("rainfall"))
-    return PointIndex.build(points, reach_km).nearest(cells)
+    return PointIndex.build(points, reach_km)
 
 
 def monthly_temperatures(cells: DataFrame, reports: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
     """Per cell and calendar month, the points in reach weighted by inverse squared distance.
 
-    A point carries its twelve months as columns, so each distance is worked out once.
+    A point carries all its twelve months, so that it meets each cell once.
     """
-    months = range(1, 13)
-    means = [F.avg(F.when(F.col("month") == m, F.col("temp"))).alias(f"temp_{m}") for m in months]
+    months = F.array(*[F.avg(F.when(F.col("month") == month, F.col("temp"))) for month in range(1, 13)])
     readings = _at_points(reports, "temp").withColumn("month", utc_month(F.col("dt")))
-    pairs = PointIndex.build(readings.groupBy(_POINT).agg(*means), reach_km).within_reach(cells)
-    weighted = pairs.select(
-        *CELL,
-        F.pow(F.greatest("distance_km", F.lit(NEAREST_KM)), -2).alias("weight"),
-        F.array(*[f"temp_{m}" for m in months]).alias("temps"),
-    )
+    points = PointIndex.build(readings.groupBy(_POINT).agg(months.alias("temps")), reach_km)
+    weight = 1 / F.pow(F.greatest("distance_km", F.lit(NEAREST_KM)), 2)
+    weighted = with_column_once(points.within_reach(cells), "weight", weight)
     temp = F.sum(F.col("value") * F.col("weight")) / F.sum("weight")
     return (
         weighted.select("*", F.posexplode("temps").alias("place", "value"))
@@ -65,8 +63,10 @@ def scored_cells(
 ) -> DataFrame:
     """Every populated cell with ``uvi``: rainfall times flood zone times population density."""
     cells = populated_cells(tiles).drop("pixels")
-    rained_on = with_nearest_rainfall(cells, reports, reach_km).select(*cells.columns, "rainfall")
-    flooded = with_flood_zone(rained_on, areas)
+    points, floods = side_by_side(
+        tiles.sparkSession, lambda: rainfall_points(reports, reach_km), lambda: flood_index(areas)
+    )
+    flooded = with_flood_zone(points.nearest(cells).select(*cells.columns, "rainfall"), floods)
     return flooded.withColumn("uvi", product_score("rainfall", "flood_zone", "density"))
 
 
@@ -78,7 +78,7 @@ def stored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_nearest_weather(spark: SparkSession, data_dir: str, reach_km: float = REACH_KM) -> DataFrame:
     """Give each populated cell the rainfall of its nearest weather point."""
     tiles, reports = read_tables(spark, data_dir, "population_tiles", "weather_reports")
-    nearest = with_nearest_rainfall(populated_cells(tiles).select(*CELL, "lat", "lon"), reports, reach_km)
+    nearest = rainfall_points(reports, reach_km).nearest(populated_cells(tiles).select(*CELL, "lat", "lon"))
     return nearest.select(*cell_centre(), *_POINT, "distance_km", "rainfall")
 
 

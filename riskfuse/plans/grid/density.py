@@ -13,12 +13,12 @@ from riskfuse.functions.grid import CELL, CELLS_PER_DEGREE, cell_centre, cell_of
 from riskfuse.functions.scores import density_score
 from riskfuse.lake import Lake, cached, observed
 from riskfuse.operators.columns import union_all
-from riskfuse.plans.ingest.maps import NODES, ingest_xml_nodes
+from riskfuse.plans.ingest.maps import NODES, ingest_xml
 from riskfuse.plans.ingest.weather import ingest_weather
 from riskfuse.plans.maps.nodes import infrastructure, infrastructure_counts, located
-from riskfuse.plans.steps import run_steps
+from riskfuse.plans.steps import run_steps, side_by_side
 from riskfuse.sinks import files
-from riskfuse.sources.tables import read_tables, spread
+from riskfuse.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
@@ -103,15 +103,14 @@ def index_landed_files(
 
     The nodes are compacted into at most ``max_files``, by default one per core and ten at least.
     """
-    spark, compacted = weather_files.sparkSession, lake.processed(f"{NODES}_compact")
+    spark, compacted = weather_files.sparkSession, lake.processed(f"{NODES.name}_compact")
 
     def ingest() -> None:
-        ingest_weather(weather_files, lake)
-        ingest_xml_nodes(map_files, lake)
+        side_by_side(spark, lambda: ingest_weather(weather_files, lake), lambda: ingest_xml(map_files, lake))
 
     def compact() -> None:
         count = max_files or max(files.COMPACT_FILES, spark.sparkContext.defaultParallelism)
-        files.compact(spark, lake.processed(NODES), compacted, count)
+        files.compact(spark, lake.processed(NODES.name), compacted, count)
 
     def index() -> DataFrame:
         reports, nodes = map(spark.read.parquet, (lake.processed("weather"), compacted))
@@ -149,5 +148,5 @@ def landing_to_grid_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: str | None = None
 ) -> DataFrame | None:
     """Go from landed weather and map files to the curated density index in one restartable run."""
-    landed = map(spread, read_tables(spark, data_dir, "weather_files", "map_files"))
+    landed = read_tables(spark, data_dir, "weather_files", "map_files")
     return index_landed_files(*landed, Lake.at(spark, output_dir), stop_after=stop_after)

@@ -14,9 +14,9 @@ from riskfuse.operators.components import Graph, connected_components
 from riskfuse.operators.containment import AreaIndex
 from riskfuse.operators.joins import join_lookup
 from riskfuse.operators.ranking import top_per_group, with_rank
-from riskfuse.plans.areas.exposure import per_boundary
-from riskfuse.plans.areas.layer import is_boundary, standard_areas
+from riskfuse.plans.areas.exposure import boundary_index, per_boundary
 from riskfuse.plans.grid.cells import stored_cells
+from riskfuse.plans.steps import side_by_side
 from riskfuse.sinks.files import export_csv, export_geojson
 from riskfuse.sources.tables import read_table
 
@@ -89,23 +89,28 @@ def contiguous_zones(cells: DataFrame, min_uvi: float = HIGH_RISK_UVI) -> DataFr
     return join_lookup(places, zones, ["component"]).drop("component")
 
 
-def worst_cells(cells: DataFrame, areas: DataFrame, count: int = 5) -> DataFrame:
+def worst_cells(cells: DataFrame, boundaries: AreaIndex, count: int = 5) -> DataFrame:
     """The ``count`` cells at the greatest risk inside each boundary."""
-    inside = AreaIndex.build(standard_areas(areas, is_boundary())).locate(cells.where("uvi > 0"))
+    inside = boundaries.locate(cells.where("uvi > 0"))
     top = top_per_group(inside, ["area_id"], [F.desc("uvi"), *CELL], count)
     return top.select("area_id", "place", *cell_centre(), "uvi", "people")
 
 
-def export_boundary_scores(cells: DataFrame, areas: DataFrame, lake: Lake) -> DataFrame:
+def export_boundary_scores(cells: DataFrame, boundaries: AreaIndex, lake: Lake) -> DataFrame:
     """Replace the CSV and the GeoJSON layer of boundaries and their scores; return the features."""
     properties = ["area_id", "name", "cells", "people", "max_uvi", "weighted_uvi"]
-    layer = per_boundary(areas, _scored(cells), *_cell_totals()).fillna(0, ["cells", "people"])
+    layer = per_boundary(boundaries, _scored(cells), *_cell_totals()).fillna(0, ["cells", "people"])
     with cached(layer):
         export_csv(layer.select(properties), lake.export("boundary_index_csv"))
         shape = to_geojson(F.col("geometry"))
         return export_geojson(layer, lake.export("boundary_index_geojson"), shape, properties)
 
 
+def _cells_and_boundaries(spark: SparkSession, data_dir: str) -> list[DataFrame | AreaIndex]:
+    areas = read_table(spark, data_dir, "map_areas")
+    return side_by_side(spark, lambda: stored_cells(spark, data_dir), lambda: boundary_index(areas))
+
+
 def risk_classes(spark: SparkSession, data_dir: str, classes: int = 5) -> DataFrame:
     """Sort all grid cells into vulnerability classes of equal count, for a map legend."""
     return equal_count_classes(stored_cells(spark, data_dir), classes)
@@ -125,10 +130,10 @@ def high_risk_zones(spark: SparkSession, data_dir: str, min_uvi: float = HIGH_RI
 
 def top_risk_cells(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """List the most vulnerable cells of each administrative area, for planners."""
-    return worst_cells(stored_cells(spark, data_dir), read_table(spark, data_dir, "map_areas"), count)
+    return worst_cells(*_cells_and_boundaries(spark, data_dir), count)
 
 
 def boundary_index_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export administrative areas with their population-weighted vulnerability, for map tools."""
-    cells, areas = stored_cells(spark, data_dir), read_table(spark, data_dir, "map_areas")
-    return export_boundary_scores(cells, areas, Lake.at(spark, output_dir)).select("properties.*")
+    cells, boundaries = _cells_and_boundaries(spark, data_dir)
+    return export_boundary_scores(cells, boundaries, Lake.at(spark, output_dir)).select("properties.*")

@@ -8,10 +8,11 @@ from riskfuse.functions.times import HOUR, STAMP_PATTERN, parse_stamp, utc_date
 from riskfuse.lake import materialize
 from riskfuse.operators.columns import union_all
 from riskfuse.operators.joins import join_lookup
+from riskfuse.operators.partitioning import spread
 from riskfuse.sources import weather_json
 from riskfuse.sources.landing import OK
 from riskfuse.sources.osm_xml import classify_map_files
-from riskfuse.sources.tables import read_table, read_tables, spread
+from riskfuse.sources.tables import read_table, read_tables
 
 
 def _by_source(**folders: DataFrame) -> DataFrame:

@@ -1,57 +1,89 @@
-"""Landed map extracts to the processed node table."""
+"""Landed map extracts, in XML or PBF, to the processed tables of nodes and of ways and relations.
+
+A table and its list of skipped files are themselves the record of what was taken in, so a run that is
+repeated, or that died between its two writes, adds exactly what is missing.
+"""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfuse.functions.grid import Box
+from riskfuse.functions.grid import WORLD, Box
 from riskfuse.lake import Lake, cached, observed
 from riskfuse.operators.columns import ensure_columns
+from riskfuse.operators.partitioning import spread
 from riskfuse.sinks.files import append_parquet, not_yet_in
-from riskfuse.sources import osm_pbf
+from riskfuse.sources import osm_pbf, osm_xml
 from riskfuse.sources.chunks import corrupt_files, intact_chunks
-from riskfuse.sources.landing import OK, UNREADABLE, skip_reason
-from riskfuse.sources.osm_xml import MIN_EXTRACT_BYTES, located_nodes, node_elements, parse_map_files
-from riskfuse.sources.tables import read_table, spread
+from riskfuse.sources.landing import MIN_EXTRACT_BYTES, OK, UNREADABLE, skip_reason
+from riskfuse.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-NODES, SKIPPED_EXTRACTS = "map_nodes", "map_files"
 
+@dataclass(frozen=True)
+class MapTable:
+    """A processed table: the kinds of element that it takes, and what it keeps of them."""
+
+    name: str
+    kinds: list[str]
+    columns: list[str]
+
+    def new_files(self, files: DataFrame, lake: Lake) -> DataFrame:
+        """The files that were neither taken into the table nor skipped so far."""
+        return not_yet_in(files, "object_key", lake.processed(self.name), lake.quarantine(self.name))
 
-def _new_extracts(files: DataFrame, lake: Lake) -> DataFrame:
-    return not_yet_in(files, "object_key", lake.processed(NODES), lake.quarantine(SKIPPED_EXTRACTS))
+    def list_skipped(self, files: DataFrame, lake: Lake) -> None:
+        """Record the files whose ``status`` is not ok."""
+        folder = lake.quarantine(self.name)
+        skipped = files.where(F.col("status") != OK).select("object_key", "bytes", "status")
+        skipped, seen = observed(skipped.hint("rebalance"), files=F.count("*"))
+        append_parquet(skipped, folder)
+        log.info("%d skipped map file(s) listed in %s", seen.get["files"], folder)
 
+    def append(self, elements: DataFrame, lake: Lake, box: Box | None) -> DataFrame:
+        """Add the elements that have an id; nodes only with a valid location, inside ``box`` if given."""
+        lat, lon = F.col("lat"), F.col("lon")
+        rows = elements.where(F.isnotnull("id"))
+        if "lat" in self.columns:
+            rows = rows.where(WORLD.holds(lat, lon) & Box(*(box or WORLD)).holds(lat, lon))
+        return append_parquet(rows.select("object_key", *self.columns), lake.processed(self.name))
 
-def _report_skipped(files: DataFrame, lake: Lake) -> None:
-    folder = lake.quarantine(SKIPPED_EXTRACTS)
-    skipped = files.where(F.col("status") != OK).select("object_key", "bytes", "status")
-    skipped, seen = observed(skipped.hint("rebalance"), files=F.count("*"))
-    append_parquet(skipped, folder)
-    log.info("%d skipped map file(s) listed in %s", seen.get["files"], folder)
 
+NODES = MapTable("map_nodes", ["node"], ["id", "version", "lat", "lon", "tags"])
+WAYS = MapTable("map_ways", ["way", "relation"], ["kind", "id", "version", "deleted", "tags", "refs"])
 
-def ingest_xml_nodes(
-    files: DataFrame, lake: Lake, box: Box | None = None, min_bytes: int = MIN_EXTRACT_BYTES
+
+def ingest_xml(
+    files: DataFrame,
+    lake: Lake,
+    table: MapTable = NODES,
+    box: Box | None = None,
+    min_bytes: int = MIN_EXTRACT_BYTES,
 ) -> DataFrame:
-    """Append the nodes of each new XML extract, list the skipped files, and return the table."""
-    with cached(parse_map_files(_new_extracts(files, lake), min_bytes)) as parsed:
-        _report_skipped(parsed, lake)
-        return append_parquet(located_nodes(node_elements(parsed), box), lake.processed(NODES))
+    """Append the elements of each new XML extract, list the skipped files, and return the table."""
+    elements = osm_xml.read_elements(spread(table.new_files(files, lake)), table.kinds, min_bytes)
+    with cached(elements.select("object_key", "bytes", "status", *table.columns)) as parsed:
+        table.list_skipped(parsed, lake)
+        return table.append(parsed, lake, box)
 
 
-def ingest_pbf_nodes(
-    files: DataFrame, lake: Lake, box: Box | None = None, min_bytes: int = MIN_EXTRACT_BYTES
+def ingest_pbf(
+    files: DataFrame,
+    lake: Lake,
+    table: MapTable = NODES,
+    box: Box | None = None,
+    min_bytes: int = MIN_EXTRACT_BYTES,
 ) -> DataFrame:
     """The same for binary extracts, given with a binary ``body`` or as the listing of their folder."""
-    sized = ensure_columns(_new_extracts(files, lake), {"bytes": F.octet_length("body").cast("bigint")})
+    sized = ensure_columns(table.new_files(files, lake), {"bytes": F.octet_length("body").cast("bigint")})
     judged = sized.withColumn("status", skip_reason(osm_pbf.SUFFIX, F.col("bytes"), min_bytes))
-    with cached(osm_pbf.decode_blocks(judged.where(F.isnull("status")))) as blocks:
+    with cached(osm_pbf.decode_blocks(judged.where(F.isnull("status")), table.kinds)) as blocks:
         corrupt = corrupt_files(blocks).withColumn("status", F.lit(UNREADABLE))
-        _report_skipped(corrupt.unionByName(judged.select(corrupt.columns)), lake)
-        nodes = located_nodes(osm_pbf.block_nodes(intact_chunks(blocks)), box)
-        return append_parquet(nodes, lake.processed(NODES))
+        table.list_skipped(corrupt.unionByName(judged.select(corrupt.columns)), lake)
+        return table.append(osm_pbf.block_elements(intact_chunks(blocks)), lake, box)
 
 
 def map_nodes_ingest(
@@ -62,5 +94,14 @@ def map_nodes_ingest(
     min_bytes: int = MIN_EXTRACT_BYTES,
 ) -> DataFrame:
     """Turn landed map extracts into the processed node table, skipping small and broken files."""
-    files = spread(read_table(spark, data_dir, "map_files"))
-    return ingest_xml_nodes(files, Lake.at(spark, output_dir), box, min_bytes)
+    files = read_table(spark, data_dir, "map_files")
+    return ingest_xml(files, Lake.at(spark, output_dir), NODES, box, min_bytes)
+
+
+def map_ways_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_bytes: int = MIN_EXTRACT_BYTES
+) -> DataFrame:
+    """Take the ways and relations out of landed map extracts, for building roads and boundaries."""
+    files = read_table(spark, data_dir, "map_files")
+    stored = ingest_xml(files, Lake.at(spark, output_dir), WAYS, min_bytes=min_bytes)
+    return stored.withColumn("refs", F.array_size("refs"))

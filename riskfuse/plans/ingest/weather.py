@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfuse.lake import Lake, cached, observed
+from riskfuse.operators.partitioning import spread
 from riskfuse.sinks.files import append_parquet, not_yet_in
-from riskfuse.sources.tables import read_table, spread
+from riskfuse.sources.tables import read_table
 from riskfuse.sources.weather_json import accepted_reports, parse_weather_files, refused_files
 
 log = logging.getLogger(__name__)
@@ -20,7 +21,7 @@ def ingest_weather(files: DataFrame, lake: Lake) -> DataFrame:
     that died between its writes, adds exactly what is missing.
     """
     processed, quarantine = lake.processed("weather"), lake.quarantine("weather")
-    new_files = not_yet_in(files, "object_key", processed, quarantine)
+    new_files = spread(not_yet_in(files, "object_key", processed, quarantine))
     with cached(parse_weather_files(new_files)) as parsed:
         refused, seen = observed(refused_files(parsed).hint("rebalance"), files=F.count("*"))
         append_parquet(refused, quarantine)
@@ -47,5 +48,5 @@ def report_overview(processed: DataFrame) -> DataFrame:
 
 def weather_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn landed weather files into the processed weather table, surviving bad files."""
-    files = spread(read_table(spark, data_dir, "weather_files"))
+    files = read_table(spark, data_dir, "weather_files")
     return report_overview(ingest_weather(files, Lake.at(spark, output_dir)))

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from riskfuse.functions.grid import GREATER_LONDON, WORLD, Box
 from riskfuse.functions.tags import is_facility, is_hospital, tag
 from riskfuse.lake import Lake
+from riskfuse.operators.columns import aliased
 from riskfuse.operators.latest import latest_per_key
+from riskfuse.operators.partitioning import spread
 from riskfuse.sinks.versioned import VersionedTable
-from riskfuse.sources.osm_xml import MIN_EXTRACT_BYTES, node_elements, parse_map_files
-from riskfuse.sources.tables import read_table, spread
+from riskfuse.sources.landing import MIN_EXTRACT_BYTES
+from riskfuse.sources.osm_xml import read_elements
+from riskfuse.sources.tables import read_table
 
 
 def located(points: DataFrame) -> DataFrame:
@@ -22,7 +25,21 @@ def current_nodes(nodes: DataFrame, **traits: Column) -> DataFrame:
 
     Traits are worked out before the shuffle, so that the tag text need not travel.
     """
-    return located(latest_per_key(nodes, ["id"], "version", {"lat": "lat", "lon": "lon", **traits}))
+    versions = nodes.select("id", "version", "lat", "lon", *aliased(traits))
+    return located(latest_per_key(versions, ["id"], "version")).drop("version")
+
+
+def current_facilities(nodes: DataFrame) -> DataFrame:
+    """``id``, ``lat``, ``lon``, ``amenity`` and ``name`` of each node whose newest version is a facility.
+
+    Few nodes are, so of the others only id and version are shuffled.
+    """
+    newest = nodes.groupBy("id").agg(F.max("version").alias("newest"))
+    labels = {key: tag(key) for key in ("amenity", "name")}
+    versions = located(nodes).where(is_facility()).select("id", "version", "lat", "lon", *aliased(labels))
+    # An equality would become a second join key, and cost both sides another shuffle.
+    current = latest_per_key(versions, ["id"], "version").join(newest, "id").where("version >= newest")
+    return current.drop("version", "newest")
 
 
 def infrastructure(nodes: DataFrame) -> DataFrame:
@@ -47,10 +64,10 @@ def node_store(spark: SparkSession, lake: Lake) -> VersionedTable:
 def merge_extracts(store: VersionedTable, files: DataFrame, min_bytes: int = MIN_EXTRACT_BYTES) -> DataFrame:
     """Apply each node's newest version in the extracts, deletions too, if it is news to the store."""
     usable = F.isnotnull("version") & (F.col("deleted") | WORLD.holds(F.col("lat"), F.col("lon")))
-    elements = node_elements(parse_map_files(files, min_bytes)).where(usable)
-    incoming = latest_per_key(elements, ["id"], F.struct("version", "object_key", "position"))
+    elements = read_elements(spread(files), ["node"], min_bytes).where(F.isnotnull("id") & usable)
+    incoming = latest_per_key(elements, ["id"], "version", "object_key", "position")
     return store.merge(
-        incoming.drop("object_key", "position"),
+        incoming.select("id", "version", "lat", "lon", "tags", "deleted"),
         ["id"],
         update_when=F.col("incoming.version") > F.col("stored.version"),
         delete_when=F.col("incoming.deleted"),
@@ -70,5 +87,5 @@ def map_nodes_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     store = node_store(spark, Lake.at(spark, output_dir))
     if not store.version:
         store.replace(latest_per_key(read_table(spark, data_dir, "map_nodes"), ["id"], "version"))
-    merged = merge_extracts(store, spread(read_table(spark, data_dir, "map_files")))
+    merged = merge_extracts(store, read_table(spark, data_dir, "map_files"))
     return merged.select("id", "version", "lat", "lon", tag("amenity").alias("amenity"), "action")

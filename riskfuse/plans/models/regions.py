@@ -1,6 +1,9 @@
 """Models of regions: next year's flood risk, and a few risk profiles to plan by."""
 
 import logging
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.regression import LinearRegression
@@ -9,48 +12,74 @@ from pyspark.sql import functions as F
 
 from riskfuse.functions.regions import REGION_YEAR
 from riskfuse.lake import Lake, materialize, materialize_measured
-from riskfuse.operators.columns import aliased
+from riskfuse.operators.columns import aliased, union_all
 from riskfuse.plans.models.training import root_mean_square, with_features
 from riskfuse.plans.regional.features import stored_features
+from riskfuse.plans.steps import side_by_side
+from riskfuse.sources.tables import empty_frame
 
 log = logging.getLogger(__name__)
 
 CLIMATE = ["mean_temp", "mean_humidity", "mean_clouds", "rainfall"]
 MIN_TRAINING_ROWS = 10
 
+_FORECASTS = "region_code string, year int, trained_on bigint, flood_risk double, prediction double"
+
+
+class _History(NamedTuple):
+    """The labelled rows from before a year: how many there are, and their mean risk."""
+
+    year: int
+    rows: int
+    mean_risk: float
+
+
+def _histories(examples: DataFrame) -> Iterator[_History]:
+    """The history of each year that has enough of one to learn from."""
+    yearly = examples.groupBy("year").agg(F.count("flood_risk"), F.zeroifnull(F.sum("flood_risk")))
+    rows, total_risk = 0, 0.0
+    for year, labelled, risk in sorted(yearly.collect()):
+        if rows >= MIN_TRAINING_ROWS:
+            yield _History(year, rows, total_risk / rows)
+        rows, total_risk = rows + labelled, total_risk + risk
+
+
+def _forecast_year(examples: DataFrame, history: _History, folder: str) -> DataFrame:
+    """Fit and save one year's model, and return its predictions for that year."""
+    year = F.col("year")
+    # The ridge steadies the first, short histories and fades as they grow.
+    estimator = LinearRegression(labelCol="flood_risk", regParam=0.5 / history.rows)
+    model = estimator.fit(examples.where((year < history.year) & F.isnotnull("flood_risk")))
+    model.write().overwrite().save(f"{folder}/year={history.year}")
+    return model.transform(examples.where(year == history.year)).select(
+        *REGION_YEAR,
+        F.lit(history.rows).cast("bigint").alias("trained_on"),
+        "flood_risk",
+        F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)).alias("prediction"),
+        F.lit(history.mean_risk).alias("baseline"),
+    )
+
 
 def forecast_flood_risk(features: DataFrame, folder: str) -> DataFrame:
     """Predict each year's flood risk from its climate, by a model of the years before it.
 
     Each year's model is saved in a folder of its own under ``folder``, beside the earlier ones.
     """
-    rows = with_features(materialize(features.select(*REGION_YEAR, *CLIMATE, "flood_risk").dropna(subset=CLIMATE)), CLIMATE)
-    year = F.col("year")
-    forecast, known, known_total = F.lit(None).cast("struct<trained_on: long, mean: double, risk: double>"), 0, 0.0
-    for current, count, total in sorted(rows.groupBy(year).agg(F.count("flood_risk"), F.sum("flood_risk")).collect()):
-        if known >= MIN_TRAINING_ROWS:
-            # The ridge steadies the first, short histories and fades as they grow.
-            estimator = LinearRegression(labelCol="flood_risk", regParam=0.5 / known)
-            model = estimator.fit(rows.where((year < current) & F.isnotnull("flood_risk")))
-            model.write().overwrite().save(f"{folder}/year={current}")
-            risk = model.intercept + sum(w * F.col(name) for w, name in zip(model.coefficients.tolist(), CLIMATE))
-            version = {"trained_on": F.lit(known), "mean": F.lit(known_total / known), "risk": risk}
-            forecast = F.when(year == current, F.struct(*aliased(version))).otherwise(forecast)
-        known, known_total = known + count, known_total + (total or 0.0)
-
-    predicted = (
-        rows.withColumn("forecast", forecast)
-        .where(F.isnotnull("forecast"))
-        .withColumn("prediction", F.least(F.greatest("forecast.risk", F.lit(0.0)), F.lit(1.0)))
-    )
-    errors = [root_mean_square(F.col("flood_risk") - F.col(name)) for name in ("prediction", "forecast.mean")]
-    for outcome in sorted(predicted.groupBy(year).agg(*errors).collect()):
+    spark = features.sparkSession
+    complete = features.select(*REGION_YEAR, *CLIMATE, "flood_risk").dropna(subset=CLIMATE)
+    examples = with_features(materialize(complete), CLIMATE)
+    if not (fits := [partial(_forecast_year, examples, history, folder) for history in _histories(examples)]):
+        return empty_frame(spark, _FORECASTS)
+    forecasts = union_all(side_by_side(spark, *fits))
+
+    errors = [root_mean_square(F.col("flood_risk") - F.col(name)) for name in ("prediction", "baseline")]
+    for outcome in sorted(forecasts.groupBy("year").agg(*errors).collect()):
         log.info("flood risk model of %d: RMSE %s; of the training mean: %s", *outcome)
-    return predicted.select(*REGION_YEAR, "forecast.trained_on", "flood_risk", "prediction")
+    return forecasts.drop("baseline")
 
 
 def risk_profiles(features: DataFrame, profiles: int = 4) -> DataFrame:
-    """Each region's k-means ``cluster`` by standardised traits, and its ``distance`` from the cluster's mean."""
+    """Each region's k-means ``cluster`` by standardised traits, and its ``distance`` from that mean."""
     traits = {
         "warmth": F.avg("mean_temp"),
         "rain": F.avg("rainfall"),
@@ -62,7 +91,7 @@ def risk_profiles(features: DataFrame, profiles: int = 4) -> DataFrame:
         **{name: F.array(F.avg(name), F.stddev_pop(name)) for name in traits},
     )
     if scales["size"][0] is None:
-        return regions.select("region_code", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+        return empty_frame(features.sparkSession, "region_code string, cluster int, distance double")
     # A spread that is only rounding noise means that the trait is constant.
     standard = [
         (F.col(name) - mean) / spread if spread > 1e-12 * abs(mean) else F.lit(0.0)
@@ -73,15 +102,17 @@ def risk_profiles(features: DataFrame, profiles: int = 4) -> DataFrame:
     k_means = KMeans(k=profiles, predictionCol="cluster", seed=1, maxIter=100, tol=0.005, solver="row")
     members = k_means.fit(points).transform(points)
 
-    means = dict(members.groupBy("cluster").agg(F.array(*map(F.avg, standard))).collect())
-    centre = F.coalesce(*[F.when(F.col("cluster") == cluster, F.lit(mean)) for cluster, mean in means.items()])
+    # The model's centres are those of the last step but one, so the members' means are taken anew.
+    means = members.groupBy("cluster").agg(F.array(*map(F.avg, standard))).collect()
+    centre = F.coalesce(*[F.when(F.col("cluster") == cluster, F.lit(mean)) for cluster, mean in means])
     distance = F.sqrt(sum((value - centre[axis]) ** 2 for axis, value in enumerate(standard)))
     return members.select("region_code", "cluster", distance.alias("distance"))
 
 
 def flood_risk_retrain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Retrain the flood risk model year by year and predict ahead, also where no figure exists."""
-    return forecast_flood_risk(stored_features(spark, data_dir), Lake.at(spark, output_dir).model("flood_risk"))
+    folder = Lake.at(spark, output_dir).model("flood_risk")
+    return forecast_flood_risk(stored_features(spark, data_dir), folder)
 
 
 def region_risk_clusters(spark: SparkSession, data_dir: str, profiles: int = 4) -> DataFrame:

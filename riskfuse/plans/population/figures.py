@@ -102,7 +102,7 @@ def apply_population_lines(demographics: DataFrame, lake: Lake) -> DataFrame:
         {"first_population": F.col("population"), "revisions": F.lit(0).cast("bigint")}
     )
     store = VersionedTable(demographics.sparkSession, lake.processed("population"))
-    store.update(spans, _apply_lines)
+    store.replace(_apply_lines(store.read_or_empty(spans.schema), spans))
     return store.read()
 
 

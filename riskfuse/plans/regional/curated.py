@@ -12,6 +12,7 @@ from riskfuse.lake import Lake, materialize
 from riskfuse.operators.joins import join_lookup
 from riskfuse.operators.quality import row_counts
 from riskfuse.plans.population.alignment import aligned_population, recorded_years, yearly_coverage
+from riskfuse.plans.steps import side_by_side
 from riskfuse.sinks.files import overwrite_parquet
 from riskfuse.sources.tables import read_tables, table_path
 
@@ -74,12 +75,19 @@ def vulnerability_index(spark: SparkSession, data_dir: str, output_dir: str | No
     """Fuse weather, gap-filled population and boundaries into the curated vulnerability table."""
     reports, demographics, areas = curated_inputs(spark, data_dir)
     counts = row_counts({"weather": reports, "demographics": demographics, "areas": areas})
-    log.info("input rows: %s", dict(counts.collect()))
-    aligned = materialize(aligned_population(demographics, recorded_years(reports)))
-    for year in sorted(yearly_coverage(aligned).collect()):
+    counted, aligned = side_by_side(
+        spark, counts.collect, lambda: materialize(aligned_population(demographics, recorded_years(reports)))
+    )
+    log.info("input rows: %s", dict(counted))
+    lake = Lake.at(spark, output_dir)
+    coverage, curated = side_by_side(
+        spark,
+        yearly_coverage(aligned).collect,
+        lambda: write_curated(score_reports(reports, aligned, areas), lake),
+    )
+    for year in sorted(coverage):
         log.info("population coverage: %s", year.asDict())
-    rows = score_reports(reports, aligned, areas)
-    return write_curated(rows, Lake.at(spark, output_dir)).select(INDEX_COLUMNS)
+    return curated.select(INDEX_COLUMNS)
 
 
 def index_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

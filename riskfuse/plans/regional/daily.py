@@ -4,6 +4,7 @@ It runs on whatever inputs exist, under any of the column names that they have h
 """
 
 import math
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from riskfuse.operators.joins import star_join
 from riskfuse.operators.quality import row_counts
 from riskfuse.operators.sampling import stable_sample
 from riskfuse.plans.population.figures import clean_lines
+from riskfuse.plans.steps import side_by_side
 from riskfuse.schemas import TABLES
 from riskfuse.sinks.files import overwrite_parquet
 from riskfuse.sources.tables import read_or_empty, read_tables, table_path
@@ -144,8 +146,9 @@ def dev_sample(
     """
     sample_dir = Lake.at(spark, output_dir).processed("sample")
     tables = dict(zip(INPUT_TABLES, read_tables(spark, data_dir, *INPUT_TABLES)))
-    samples = {
-        name: overwrite_parquet(stable_sample(table, rows), table_path(sample_dir, name))
+    writes = [
+        partial(overwrite_parquet, stable_sample(table, rows), table_path(sample_dir, name))
         for name, table in tables.items()
-    }
+    ]
+    samples = dict(zip(tables, side_by_side(spark, *writes)))
     return row_counts(tables, "input_rows").join(row_counts(samples, "sample_rows"), "source")

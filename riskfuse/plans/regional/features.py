@@ -1,7 +1,7 @@
 """Climate, population and flood risk of every coded region and year, and the indices made of them.
 
-Names meet their codes in a plain join: the planner broadcasts ``city_codes`` while its files are
-small, and adaptive execution splits a hot name when they are not.
+Reports are summed per name before names meet their codes, so a city with a third of all reports is
+no larger a join key than any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -54,16 +54,26 @@ def yearly_features(
     reports: DataFrame, city_codes: DataFrame, demographics: DataFrame, floods: DataFrame
 ) -> DataFrame:
     """One row per region and year with reports: its mean climate, population and flood risk."""
+    readings = {
+        "mean_temp": F.col("temp"),
+        "mean_humidity": F.col("humidity").cast("double"),
+        "mean_clouds": F.col("clouds_all").cast("double"),
+        "rainfall": rain_or_zero(),
+    }
     climate = (
         current_reports(reports, "name", "fetched_at", "temp", "humidity", "clouds_all", "rain_mm")
-        .join(city_codes, "name")
-        .groupBy("region_code", utc_year(F.col("dt")).alias("year"))
+        .groupBy("name", utc_year(F.col("dt")).alias("year"))
         .agg(
             F.count("*").alias("reports"),
-            F.avg("temp").alias("mean_temp"),
-            F.avg("humidity").alias("mean_humidity"),
-            F.avg("clouds_all").alias("mean_clouds"),
-            F.avg(rain_or_zero()).alias("rainfall"),
+            *[F.sum(reading).alias(f"{name}_sum") for name, reading in readings.items()],
+            *[F.count(reading).alias(f"{name}_count") for name, reading in readings.items()],
+            F.max("fetched_at").alias("fetched_at"),
+        )
+        .join(city_codes, "name")
+        .groupBy(REGION_YEAR)
+        .agg(
+            F.sum("reports").alias("reports"),
+            *[F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name) for name in readings],
             F.max("fetched_at").alias("last_fetched_at"),
         )
     )
@@ -133,18 +143,24 @@ def anomaly_scores(
 def person_days_of_heat(
     reports: DataFrame, city_codes: DataFrame, demographics: DataFrame, hot_kelvin: float = HOT_KELVIN
 ) -> DataFrame:
-    """Per region and year, the days on which any of its cities was hot, times its population."""
+    """Per region and year, the days on which any of its cities was hot, times its population.
+
+    The days of a month travel as the bits of one number, which a region's cities then combine.
+    """
+    day = utc_date(F.col("dt"))
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth(day))
+    hot = F.col("temp") >= hot_kelvin
+    days = {"observed_days": day_bit, "hot_days": F.when(hot, day_bit).otherwise(0)}
     years = (
         current_reports(reports, "name", "temp")
         .where(F.isnotnull("temp"))
+        .groupBy("name", F.year(day).alias("year"), F.month(day).alias("month"))
+        .agg(*[F.bit_or(bit).alias(name) for name, bit in days.items()])
         .join(city_codes, "name")
-        .groupBy("region_code", utc_date(F.col("dt")).alias("day"))
-        .agg(F.max("temp").alias("high"))
-        .groupBy("region_code", F.year("day").alias("year"))
-        .agg(
-            F.count("*").cast("int").alias("observed_days"),
-            F.count_if(F.col("high") >= hot_kelvin).cast("int").alias("hot_days"),
-        )
+        .groupBy(*REGION_YEAR, "month")
+        .agg(*[F.bit_count(F.bit_or(name)).alias(name) for name in days])
+        .groupBy(REGION_YEAR)
+        .agg(*[F.sum(name).cast("int").alias(name) for name in days])
     )
     person_days = F.col("hot_days").cast("bigint") * F.col("population")
     return with_population(years, demographics).withColumn("person_days", person_days)

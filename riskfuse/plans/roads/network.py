@@ -10,7 +10,7 @@ from riskfuse.operators.columns import with_column_once
 from riskfuse.operators.components import Graph, connected_components
 from riskfuse.operators.sequences import chained_blocks
 from riskfuse.operators.shortest_paths import distances_to_sources
-from riskfuse.plans.areas.exposure import HIGHEST_FLOOD_ZONE, with_flood_zone
+from riskfuse.plans.areas.exposure import HIGHEST_FLOOD_ZONE, flood_index, with_flood_zone
 from riskfuse.plans.maps.nodes import current_nodes
 from riskfuse.sources.tables import read_table, read_tables
 
@@ -59,7 +59,8 @@ def _network(stretches: DataFrame, src: Column, dst: Column) -> tuple[Graph, Dat
 def flooded_lengths(points: DataFrame, areas: DataFrame) -> DataFrame:
     """Each road's length, and how much of it is in segments that have an end in a flood zone."""
     zone = F.greatest("a.flood_zone", "b.flood_zone")
-    roads = segments(with_flood_zone(points, areas), "flood_zone").groupBy("way_id", "highway")
+    zoned = with_flood_zone(points, flood_index(areas))
+    roads = segments(zoned, "flood_zone").groupBy("way_id", "highway")
     return roads.agg(
         F.count("*").cast("int").alias("segments"),
         F.sum("length").alias("length_km"),
@@ -72,7 +73,8 @@ def dry_islands(points: DataFrame, areas: DataFrame, flooded_zone: int = HIGHEST
     """The pieces of the road network that stay dry when ``flooded_zone`` and above is under water."""
     a, b = F.col("a"), F.col("b")
     a_dry, b_dry = a["flood_zone"] < flooded_zone, b["flood_zone"] < flooded_zone
-    stretches = segments(with_flood_zone(points, areas), "flood_zone", "hospital").where(a_dry | b_dry)
+    zoned = with_flood_zone(points, flood_index(areas))
+    stretches = segments(zoned, "flood_zone", "hospital").where(a_dry | b_dry)
     # A segment with one dry end shrinks to a loop at that end, which keeps the node in the graph.
     graph, hospitals = _network(stretches, F.when(a_dry, a).otherwise(b), F.when(b_dry, b).otherwise(a))
     return (

@@ -1,11 +1,13 @@
-"""Jobs made of several steps, each of which is safe to repeat."""
+"""Jobs made of several steps: one after the other, or side by side."""
 
 import json
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from riskfuse import filesystem
@@ -15,6 +17,13 @@ log = logging.getLogger(__name__)
 Step = Callable[[], Any]
 
 
+def side_by_side(spark: SparkSession, *steps: Step) -> list[Any]:
+    """Run independent steps at once, so that their Spark jobs share the cluster; return their results."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def _attempt(step: Step, retries: int) -> Any:
     for _ in range(retries):
         try:
@@ -24,32 +33,46 @@ def _attempt(step: Step, retries: int) -> Any:
     return step()
 
 
+def _steps_done(notice: dict[str, Any] | None, names: list[str]) -> int:
+    """How many steps the run that left this notice completed, if that run is unfinished."""
+    if not notice or notice["status"] == "success":
+        return 0
+    return min(names.index(notice["step"]) + (notice["status"] == "stopped"), len(names) - 1)
+
+
 def run_steps(
-    spark: SparkSession, steps: Sequence[Step], notices: str, retries: int = 0, stop_after: str | None = None
+    spark: SparkSession,
+    steps: Sequence[Step],
+    notices: str,
+    retries: int = 0,
+    stop_after: str | None = None,
+    resume: bool = False,
 ) -> Any:
     """Run the steps in order, then leave a notice of the outcome as JSON in the folder ``notices``.
 
-    Steps go by their function's name. One that still fails after its retries ends the run with its
-    error. The result is that of the last step, or None if ``stop_after`` ended the run early.
+    Steps go by their function's name and must be safe to repeat. One that still fails after its
+    retries ends the run with its error. ``resume`` skips the steps that the last run completed before
+    it failed or was stopped. The result is that of the last step, or None after ``stop_after``.
     """
     names = [step.__name__ for step in steps]
     if stop_after not in (None, *names):
         raise ValueError(f"cannot stop after {stop_after!r}; the steps are {names}")
 
-    def notify(status: str, step: str, error: str | None = None) -> None:
+    def notify(status: str, step: Step, error: str | None = None) -> None:
         now = datetime.now(UTC)
-        notice = json.dumps({"status": status, "step": step, "error": error, "at": now.isoformat()})
+        notice = json.dumps({"status": status, "step": step.__name__, "error": error, "at": now.isoformat()})
         filesystem.publish_text(spark, f"{notices}/{now:%Y%m%dT%H%M%S.%f}Z.json", notice)
         log.info("%s: %s", notices, notice)
 
-    for name, step in zip(names, steps):
+    done = _steps_done(filesystem.read_last_json(spark, notices), names) if resume else 0
+    for step in steps[done:]:
         try:
             result = _attempt(step, retries)
         except Exception as error:
-            notify("failure", name, str(error))
+            notify("failure", step, str(error))
             raise
-        if name == stop_after:
-            notify("stopped", name)
+        if step.__name__ == stop_after:
+            notify("stopped", step)
             return None
-    notify("success", names[-1])
+    notify("success", steps[-1])
     return result

@@ -9,10 +9,11 @@ from pyspark.sql.types import StructType
 from riskfuse.functions.regions import REGION_YEAR
 from riskfuse.functions.times import utc_year
 from riskfuse.lake import Lake, materialize
+from riskfuse.operators.joins import join_lookup
 from riskfuse.operators.quality import QualityError
 from riskfuse.plans.regional import daily
 from riskfuse.plans.regional.features import with_product_score
-from riskfuse.plans.steps import run_steps
+from riskfuse.plans.steps import run_steps, side_by_side
 from riskfuse.sinks.versioned import VersionedTable
 from riskfuse.sinks.warehouse import Warehouse
 
@@ -31,13 +32,14 @@ def check_load(written: DataFrame, loaded: DataFrame, schema: StructType) -> Non
     for rows in (written, loaded):
         if rows.schema.simpleString() != schema.simpleString():
             raise QualityError(f"expected {schema.simpleString()}, found {rows.schema.simpleString()}")
-    if (expected := written.count()) != (found := loaded.count()):
+    expected, found = side_by_side(written.sparkSession, written.count, loaded.count)
+    if expected != found:
         raise QualityError(f"{expected} rows were written, but the table holds {found}")
 
 
 def coded_reports(reports: DataFrame, city_codes: DataFrame) -> DataFrame:
     """The dated reports of coded places, with the ``region_code`` and ``year`` they are loaded by."""
-    coded = reports.where(F.isnotnull("dt")).join(city_codes, "name")
+    coded = join_lookup(reports.where(F.isnotnull("dt")), city_codes, ["name"])
     return coded.withColumn("year", utc_year(F.col("dt")))
 
 
@@ -65,23 +67,24 @@ def daily_warehouse_load(
     output_dir: str | None = None,
     retries: int = 1,
     stop_after: str | None = None,
+    resume: bool = False,
 ) -> DataFrame | None:
     """The nightly run: transform, load the analytics table, validate and notify.
 
-    Every step replaces its output, so a retry or a restart doubles nothing. The result summarises
-    the loaded table per region and year.
+    Every step replaces its output, so a retry or a restart doubles nothing; with ``resume`` a restart
+    also skips what is done. The result summarises the loaded table per region and year.
     """
     lake, schema = Lake.at(spark, output_dir), StructType.fromDDL(daily.SCHEMA)
-    folder = lake.curated(daily.CURATED_NAME)
+    folder, warehouse = lake.curated(daily.CURATED_NAME), Warehouse(spark, lake)
 
     def transform() -> None:
         daily.write_daily_index(spark, daily.DailyInputs.under(data_dir), folder)
 
     def load() -> None:
-        Warehouse(spark, lake).replace(ANALYTICS_DAILY, spark.read.schema(schema).parquet(folder))
+        warehouse.replace(ANALYTICS_DAILY, spark.read.schema(schema).parquet(folder))
 
     def validate() -> DataFrame:
-        loaded = spark.table(ANALYTICS_DAILY)
+        loaded = warehouse.open(ANALYTICS_DAILY)
         check_load(spark.read.parquet(folder), loaded, schema)
         return loaded.groupBy("region", utc_year(F.unix_seconds("timestamp")).alias("year")).agg(
             F.count("*").alias("row_count"),
@@ -91,7 +94,7 @@ def daily_warehouse_load(
         )
 
     notices = lake.notices("daily_warehouse_load")
-    return run_steps(spark, [transform, load, validate], notices, retries, stop_after)
+    return run_steps(spark, [transform, load, validate], notices, retries, stop_after, resume)
 
 
 def staging_load_check(

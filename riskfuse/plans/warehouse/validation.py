@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfuse.lake import Lake
-from riskfuse.operators.quality import Expectation, enforce, failures, profile, validate, with_reasons
+from riskfuse.operators.quality import (
+    Expectation,
+    breaks_any,
+    enforce,
+    failures,
+    profile,
+    validate,
+    with_reasons,
+)
 from riskfuse.plans.regional.curated import (
     CURATED_NAME,
     INDEX_COLUMNS,
@@ -15,6 +23,7 @@ from riskfuse.plans.regional.curated import (
     curated_rows,
     write_curated,
 )
+from riskfuse.plans.steps import side_by_side
 from riskfuse.sinks.files import overwrite_parquet
 
 log = logging.getLogger(__name__)
@@ -41,9 +50,12 @@ def publish(
     """
     if strict:
         enforce(validate(rows, rules))
-    judged, passes = with_reasons(rows, rules), F.col("reasons") == ""
-    refused = overwrite_parquet(judged.where(~passes), lake.quarantine(CURATED_NAME))
-    passed = overwrite_parquet(judged.where(passes).drop("reasons"), lake.curated("published"))
+    faulty = breaks_any(rows, rules)
+    refused, passed = side_by_side(
+        rows.sparkSession,
+        lambda: overwrite_parquet(with_reasons(rows.where(faulty), rules), lake.quarantine(CURATED_NAME)),
+        lambda: overwrite_parquet(rows.where(~faulty), lake.curated("published")),
+    )
     passed = passed.withColumns({"reasons": F.lit(""), "destination": F.lit("published")})
     return passed.unionByName(refused.withColumn("destination", F.lit("quarantined")))
 

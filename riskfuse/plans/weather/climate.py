@@ -7,7 +7,7 @@ run over the calendar, which is the same size for a city polled every second as
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskfuse.functions.times import DAY, HOUR, date_of_day, period_number, utc_month, utc_year
+from riskfuse.functions.times import DAY, HOUR, date_of_day, period_number, utc_date, utc_month, utc_year
 from riskfuse.operators.sequences import consecutive_runs
 from riskfuse.plans.weather.reports import current_reports, rain_or_zero
 from riskfuse.sources.tables import read_table
@@ -23,9 +23,12 @@ def departure(value: Column, baseline: Column) -> Column:
 
 def daily_climate(reports: DataFrame) -> DataFrame:
     """One row per city and day. Rain counts once per clock hour, however often it was reported."""
+    # A city has at most one current report a second, so both aggregates can share a shuffle by day.
     hours = (
         current_reports(reports, "temp", "humidity", "wind_speed", "rain_mm")
-        .groupBy("id", period_number(F.col("dt"), HOUR).alias("hour"))
+        .withColumn("day", utc_date(F.col("dt")))
+        .repartition("id", "day")
+        .groupBy("id", "day", period_number(F.col("dt"), HOUR).alias("hour"))
         .agg(
             F.count("*").alias("reports"),
             F.min("temp").alias("temp_low"),
@@ -38,7 +41,7 @@ def daily_climate(reports: DataFrame) -> DataFrame:
             F.max(rain_or_zero()).alias("rain_mm"),
         )
     )
-    return hours.groupBy("id", date_of_day(period_number(F.col("hour"), 24)).alias("day")).agg(
+    return hours.groupBy("id", "day").agg(
         F.sum("reports").alias("reports"),
         F.min("temp_low").alias("temp_low"),
         F.try_divide(F.sum("temp_sum"), F.sum("temps")).alias("temp_mean"),

@@ -9,12 +9,14 @@ from riskfuse.functions.times import event_time, utc_year
 from riskfuse.lake import Lake
 from riskfuse.operators.columns import aliased, ensure_columns
 from riskfuse.operators.latest import latest_per_key
+from riskfuse.operators.partitioning import spread
 from riskfuse.schemas import WEATHER_READINGS
 from riskfuse.sinks.versioned import VersionedTable
-from riskfuse.sources.tables import read_batches, read_table, spread
+from riskfuse.sources.tables import read_batches, read_table
 from riskfuse.sources.weather_json import accepted_reports, parse_weather_files
 
-OBSERVATION = ["id", "dt"]
+# What identifies an observation. The time comes first because it sorts faster, having more values.
+OBSERVATION = ["dt", "id"]
 
 # Short names for the nested readings that jobs ask for.
 READINGS = {
@@ -25,6 +27,7 @@ READINGS = {
     "temp_max": "main.temp_max",
     "humidity": "main.humidity",
     "wind_speed": "wind.speed",
+    "wind_deg": "wind.deg",
     "clouds_all": "clouds.all",
     "rain_mm": "rain.mm_1h",
     "conditions": "weather.main",
@@ -45,7 +48,8 @@ def observations(reports: DataFrame) -> DataFrame:
 
 def current_reports(reports: DataFrame, *fields: str) -> DataFrame:
     """``id``, ``dt`` and the named fields of the latest fetch of each observation."""
-    return latest_per_key(observations(reports), OBSERVATION, "fetch_id", report_fields(*fields))
+    fetches = observations(reports).select("id", "dt", "fetch_id", *aliased(report_fields(*fields)))
+    return latest_per_key(fetches, OBSERVATION, "fetch_id").drop("fetch_id")
 
 
 def rain_or_zero() -> Column:
@@ -55,8 +59,8 @@ def rain_or_zero() -> Column:
 
 def flatten_reports(reports: DataFrame) -> DataFrame:
     """The dated, located reports with their readings, and chief condition, as plain columns."""
-    nested = {"clouds": ["all"], "main": ["temp", "temp_min", "temp_max", "humidity"], "wind": ["speed", "deg"]}
-    readings = {f"{group}_{field}": f"{group}.{field}" for group in nested for field in nested[group]}
+    paths = report_fields("clouds_all", "temp", "temp_min", "temp_max", "humidity", "wind_speed", "wind_deg")
+    readings = {path.replace(".", "_"): path for path in paths.values()}
     chief = F.get("weather", 0)
     return reports.where(F.isnotnull("dt") & F.isnotnull("coord")).select(
         "fetch_id",
@@ -73,17 +77,15 @@ def flatten_reports(reports: DataFrame) -> DataFrame:
 
 def deduplicate_reports(reports: DataFrame) -> DataFrame:
     """The latest fetch of each observation, with how many rows and fetches it stands for."""
-    fields = report_fields("name", "temp", "humidity")
-    return (
-        observations(reports)
-        .groupBy("id", event_time(reports).alias("dt"))
-        .agg(
-            F.max("fetch_id").alias("fetch_id"),
-            *[F.max_by(path, "fetch_id").alias(name) for name, path in fields.items()],
-            F.count("*").alias("rows_seen"),
-            F.count_distinct("fetch_id").alias("fetches"),
-        )
+    fields = report_fields("fetch_id", "name", "temp", "humidity")
+    fetches = observations(reports).groupBy(*OBSERVATION, *aliased(fields)).count()
+    # Structs compare by their first field, so the greatest is the latest fetch.
+    current = fetches.groupBy(OBSERVATION).agg(
+        F.max(F.struct(*fields)).alias("latest"),
+        F.sum("count").alias("rows_seen"),
+        F.count("*").alias("fetches"),
     )
+    return current.select("id", event_time(reports).alias("dt"), "latest.*", "rows_seen", "fetches")
 
 
 def unify_batches(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
@@ -101,8 +103,8 @@ def report_store(spark: SparkSession, lake: Lake) -> VersionedTable:
 
 def merge_landed_reports(store: VersionedTable, files: DataFrame) -> DataFrame:
     """Let the last file that landed for each observation replace, or add, its report."""
-    landed = observations(accepted_reports(parse_weather_files(files)))
-    incoming = latest_per_key(landed, OBSERVATION, F.struct("landed_at", "object_key"))
+    landed = observations(accepted_reports(parse_weather_files(spread(files))))
+    incoming = latest_per_key(landed, OBSERVATION, "landed_at", "object_key")
     return store.merge(incoming.select(_STORED_COLUMNS), OBSERVATION)
 
 
@@ -126,5 +128,5 @@ def weather_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
         archive = observations(read_table(spark, data_dir, "weather_reports"))
         current = latest_per_key(archive.withColumn("dt", event_time(archive)), OBSERVATION, "fetch_id")
         store.replace(current.select(_STORED_COLUMNS))
-    merged = merge_landed_reports(store, spread(read_table(spark, data_dir, "weather_files")))
+    merged = merge_landed_reports(store, read_table(spark, data_dir, "weather_files"))
     return merged.select("id", "dt", "name", "main.temp", "main.humidity", "action")

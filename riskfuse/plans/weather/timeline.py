@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskfuse.functions.times import DAY, HOUR, period_number
-from riskfuse.operators.latest import latest_per_key
 from riskfuse.operators.sequences import with_neighbours
 from riskfuse.plans.weather.reports import current_reports, observations
 from riskfuse.sources.tables import read_table
@@ -48,7 +47,8 @@ def hourly_temperatures(reports: DataFrame, max_age_hours: int = 6) -> DataFrame
     relieved = F.lead("due").over(Window.partitionBy("id").orderBy("due"))
     hour_start = F.col("hour") * HOUR
     return (
-        latest_per_key(due, ["id", "due"], "dt")
+        due.groupBy("id", "due")
+        .agg(F.max("dt").alias("dt"), F.max_by("temp", "dt").alias("temp"))
         .withColumn("until", F.least(relieved, F.col("due") + max_age_hours))
         .where("until > due")
         .withColumn("hour", F.explode(F.sequence("due", F.col("until") - 1)))

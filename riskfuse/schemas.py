@@ -1,5 +1,13 @@
 """The declared schemas of the input tables. Nothing is inferred from text."""
 
+# RFC 4180 quoting, with the spaces around values kept.
+CSV_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 LANDED_FILES = "object_key string, landed_at timestamp, body string"
 
 # The nested readings of a weather response. Temperatures are kelvin, rain is millimetres.

@@ -18,6 +18,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job of many stages, or the batches of a stream, would overrun the default of 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Isolation serves shared servers. It gives each stream a class loader of its own, to compile all anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

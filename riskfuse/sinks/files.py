@@ -6,14 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfuse import filesystem
-
-# RFC 4180 quoting, with the spaces around values kept.
-CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from riskfuse.schemas import CSV_DIALECT
 
 COMPACT_FILES = 10
 

@@ -1,12 +1,13 @@
 """A Parquet table that can be merged into without ever being half-written.
 
-An update writes the partitions it touches to a new folder and then publishes a small manifest that
+A change writes the partitions it touches to a new folder and then publishes a small manifest that
 says which folder holds each partition. Until then readers see the previous version in full, so a
-job that stops midway loses nothing. Superseded folders are left to the storage's retention rules.
+job that stops midway loses nothing. Superseded folders are left in place for readers that are still
+at work; :meth:`VersionedTable.folders` tells a retention job which ones are current.
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 from uuid import uuid4
 
@@ -15,28 +16,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskfuse import filesystem
-from riskfuse.lake import materialize_measured, observed
+from riskfuse.lake import materialize_measured
+from riskfuse.operators.columns import union_all
+from riskfuse.operators.joins import Lookup, join_lookup, total_bytes
 from riskfuse.operators.merge import KEPT, merge_rows
 from riskfuse.sources.tables import empty_frame
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 class VersionedTable:
     """A table with one writer at a time.
 
     ``partition`` is a non-null whole number computed from the key, with at most some thousands of
-    values. Without it every update rewrites the table. ``notes`` are small values, such as the
+    values. Without it every merge rewrites the table. ``notes`` are small values, such as the
     last batch applied, that are published together with the rows.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition: Column | None = None):
-        self._spark, self._root, self._partition = spark, root, partition
-        self._manifest = {"version": 0, "folders": {}, "notes": {}}
-        names = filesystem.list_names(spark, f"{root}/_versions")
-        if published := [name for name in names if name.endswith(".json")]:
-            latest = filesystem.read_text(spark, f"{root}/_versions/{published[-1]}")
-            self._manifest = json.loads(latest)
+        self._spark, self._root = spark, root
+        self._part = F.lit(0) if partition is None else partition
+        unwritten = {"version": 0, "folders": {}, "notes": {}}
+        self._manifest = filesystem.read_last_json(spark, f"{root}/_versions") or unwritten
 
     @property
     def version(self) -> int:
@@ -63,53 +62,58 @@ class VersionedTable:
             return empty_frame(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*folders)
 
+    def read_or_empty(self, schema: StructType) -> DataFrame:
+        """The current rows, or no rows of ``schema`` if the table does not exist yet."""
+        return self.read() if self.version else empty_frame(self._spark, schema)
+
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make the rows the table's whole content."""
         self._publish(rows, {}, notes)
 
-    def update(self, changes: DataFrame, combine: Combine, **notes: Any) -> None:
-        """Replace the partitions that the changes fall into by ``combine(their rows, changes)``.
-
-        A table that does not exist yet counts as empty, with the columns of the changes.
+    def merge(
+        self,
+        incoming: DataFrame,
+        keys: Sequence[str],
+        update_when: Column | None = None,
+        delete_when: Column | None = None,
+        delete_absent: bool = False,
+    ) -> DataFrame:
+        """Apply :func:`merge_rows` and return the table, with what this merge did as ``action``.
+
+        Only the stored rows whose keys come in are joined. While those keys fit a broadcast, the
+        other rows of the touched partitions go from their old files to the new ones unshuffled.
         """
-        if not self.version:
-            self.replace(combine(empty_frame(self._spark, changes.schema), changes), **notes)
-        elif self._partition is None:
-            self.replace(combine(self.read(), changes), **notes)
+        if not self.version or delete_absent:
+            matched, bystanders, kept = self.read_or_empty(incoming.schema), [], {}
         else:
-            changes, touched = materialize_measured(changes, parts=F.collect_set(self._part()))
-            current = self._manifest["folders"]
-            kept = {part: current[part] for part in current.keys() - touched["parts"]}
-            self._publish(combine(self.read(touched["parts"]), changes), kept, notes)
-
-    def merge(self, incoming: DataFrame, keys: Sequence[str], **rules: Any) -> DataFrame:
-        """Apply :func:`merge_rows` and return the table, with what this merge did as ``action``."""
-        version = self.version + 1
-
-        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            merged = merge_rows(stored.drop("action", "merged_in"), changes, keys, **rules)
-            return merged.withColumn("merged_in", F.lit(version))
-
-        self.update(incoming, combine)
-        action = F.when(F.col("merged_in") == version, F.col("action")).otherwise(KEPT)
+            key_bytes, parts = total_bytes(incoming.select(*keys)), F.collect_set(self._part.cast("string"))
+            incoming, found = materialize_measured(incoming, key_bytes=key_bytes, parts=parts)
+            arriving = Lookup(incoming.select(*keys), found["key_bytes"])
+            touched = self.read(found["parts"])
+            matched = join_lookup(touched, arriving, keys, "semi")
+            bystanders = [join_lookup(touched, arriving, keys, "anti")]
+            kept = {part: at for part, at in self._manifest["folders"].items() if part not in found["parts"]}
+
+        stored = matched.drop("action", "merged_in")
+        merged = merge_rows(stored, incoming, keys, update_when, delete_when, delete_absent=True)
+        stamped = merged.withColumn("merged_in", F.lit(self.version + 1))
+        self._publish(union_all([stamped, *bystanders]), kept, {})
+        action = F.when(F.col("merged_in") == self.version, F.col("action")).otherwise(KEPT)
         return self.read().withColumn("action", action).drop("merged_in")
 
-    def _part(self) -> Column:
-        return (F.lit(0) if self._partition is None else self._partition).cast("string")
-
     def _publish(self, rows: DataFrame, kept: dict[str, str], notes: dict[str, Any]) -> None:
         version = self.version + 1
         folder = f"v{version}-{uuid4().hex}"
-        parted = rows.withColumn("part", self._part())
-        if self._partition is not None:
-            # Gathers each partition into few files, and splits one that is too large for a task.
-            parted = parted.hint("rebalance", "part")
-        parted, written = observed(parted, parts=F.collect_set("part"))
-        parted.write.parquet(f"{self._root}/{folder}", partitionBy="part")
+        rows.withColumn("part", self._part).write.parquet(f"{self._root}/{folder}", partitionBy="part")
+        written = {
+            name.removeprefix("part="): f"{folder}/{name}"
+            for name in filesystem.list_names(self._spark, f"{self._root}/{folder}")
+            if name.startswith("part=")
+        }
         manifest = {
             "version": version,
             "schema": rows.schema.jsonValue(),
-            "folders": kept | {part: f"{folder}/part={part}" for part in written.get["parts"]},
+            "folders": kept | written,
             "notes": notes,
         }
         location = f"{self._root}/_versions/{version:012d}.json"

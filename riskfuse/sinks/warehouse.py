@@ -53,6 +53,11 @@ class Warehouse:
         self._spark.catalog.refreshTable(table)
         return self._spark.table(table)
 
+    def open(self, table: str) -> DataFrame:
+        """A table that was loaded earlier, perhaps by another session, with the columns its files have."""
+        folder = self._lake.warehouse(table)
+        return self.register(table, folder, self._spark.read.parquet(folder).schema)
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Load the rows in place of what the table held, so that a repeated load doubles nothing."""
         folder = self._lake.warehouse(table)

@@ -1,4 +1,8 @@
-"""Landed GeoPackage files, as the features of their vector layers."""
+"""Landed GeoPackage files, as the features of their vector layers.
+
+A GeoPackage is an SQLite file and cannot be split, so each is read by one task. Only its rows are
+listed there; geometries are decoded and converted after a shuffle.
+"""
 
 import json
 import sqlite3
@@ -14,12 +18,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 SUFFIX = ".gpkg"
 
 _FEATURES = pa.schema(
-    {"object_key": pa.string(), "layer": pa.string(), "srid": pa.int32(), "properties": pa.string(), "blob": pa.binary()}
+    {
+        "object_key": pa.string(),
+        "layer": pa.string(),
+        "srid": pa.int32(),
+        "properties": pa.string(),
+        "blob": pa.binary(),
+    }
 )
 _FEATURES_PER_BATCH = 1024
 
 _LAYERS = """
-    SELECT table_name, column_name, iif(upper(organization) = 'EPSG', organization_coordsys_id, nullif(srs_id, 0))
+    SELECT table_name, column_name,
+           iif(upper(organization) = 'EPSG', organization_coordsys_id, nullif(srs_id, 0))
     FROM gpkg_geometry_columns LEFT JOIN gpkg_spatial_ref_sys USING (srs_id)
 """
 
@@ -37,7 +48,8 @@ def _file_features(key: str, body: bytes) -> Iterator[dict]:
             for layer, geometry, srid in package.execute(_LAYERS).fetchall():
                 for row in package.execute('SELECT * FROM "{}"'.format(layer.replace('"', '""'))):
                     properties = {name: row[name] for name in row.keys() if not isinstance(row[name], bytes)}
-                    yield dict(zip(_FEATURES.names, (key, layer, srid, json.dumps(properties), row[geometry])))
+                    source = {"object_key": key, "layer": layer, "srid": srid}
+                    yield source | {"properties": json.dumps(properties), "blob": row[geometry]}
     except (sqlite3.DatabaseError, IndexError):
         yield {"object_key": key}
 

@@ -67,7 +67,8 @@ def _first_directory(stream: pa.NativeFile) -> tuple[str, dict[str, Any]]:
         number, kind, count, elsewhere = unpack(f"HH2{pointer}", at)
         if number in _TAGS:
             values = f"{count}{_FIELD_TYPES[kind]}"
-            tags[_TAGS[number]] = unpack(values, at + 4 + size if struct.calcsize(values) <= size else elsewhere)
+            fits_entry = struct.calcsize(values) <= size
+            tags[_TAGS[number]] = unpack(values, at + 4 + size if fits_entry else elsewhere)
     return order, tags
 
 

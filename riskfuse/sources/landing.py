@@ -16,6 +16,9 @@ UNDERSIZED = "undersized"
 UNREADABLE = "unreadable"
 BLANK = "blank"
 
+# Smaller downloads of map extracts are error pages or empty.
+MIN_EXTRACT_BYTES = 50_000
+
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 

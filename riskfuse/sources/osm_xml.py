@@ -1,11 +1,12 @@
 """Landed map extracts in OpenStreetMap XML.
 
-Documents are tokenised by expat in Arrow batches. Spark's ``from_xml`` takes three times as long on
-these files and accepts text after the root element, such as a second, cut-off download. All typing
-and filtering is left to Spark.
+Documents are parsed in Arrow batches, because Spark's ``from_xml`` is several times slower on these
+files and accepts text after the root element, such as a second, cut-off download. The parser only
+lists the attributes that ``ELEMENT`` declares; typing and filtering are left to Spark.
 """
 
-from xml.parsers import expat
+from collections.abc import Sequence
+from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,51 +14,43 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type
 
-from riskfuse.functions.grid import WORLD, Box
-from riskfuse.functions.numbers import whole_number
-from riskfuse.sources.landing import OK, UNREADABLE, skip_reason
+from riskfuse.functions.tags import tags_text
+from riskfuse.sources.landing import MIN_EXTRACT_BYTES, OK, UNREADABLE, skip_reason
 
 SUFFIX = ".osm"
 
-# Smaller downloads are error pages or empty extracts.
-MIN_EXTRACT_BYTES = 50_000
+# A node, way or relation. ``refs`` are the nodes of a way, or the member ways of a relation.
+ELEMENT = pa.struct(
+    dict.fromkeys(["kind", "id", "version", "visible", "lat", "lon"], pa.string())
+    | {"tags": pa.map_(pa.string(), pa.string()), "refs": pa.list_(pa.string())}
+)
 
-_ATTRIBUTES = ("id", "version", "visible", "lat", "lon")
-_TAGS = pa.map_(pa.string(), pa.string())
-_ELEMENTS = pa.list_(pa.struct([*((name, pa.string()) for name in _ATTRIBUTES), ("tags", _TAGS)]))
 
-
-def _parses(body: str | None, on_start=None, on_end=None) -> bool:
-    parser = expat.ParserCreate()
-    parser.StartElementHandler, parser.EndElementHandler = on_start, on_end
+def _root(body: pa.StringScalar) -> ElementTree.Element | None:
     try:
-        parser.Parse(body or "", True)
-    except expat.ExpatError:
-        return False
-    return True
-
-
-def _node_elements(body: str | None) -> list[tuple] | None:
-    nodes, open_tags = [], [None]
+        return ElementTree.fromstring(body.as_py() or "")
+    except ElementTree.ParseError:
+        return None
 
-    def start(name: str, attributes: dict[str, str]) -> None:
-        tags = None
-        if name == "node":
-            tags = {}
-            nodes.append((*map(attributes.get, _ATTRIBUTES), tags))
-        elif name == "tag" and open_tags[-1] is not None and "k" in attributes:
-            open_tags[-1][attributes["k"]] = attributes.get("v", "")
-        open_tags.append(tags)
 
-    return nodes if _parses(body, start, lambda name: open_tags.pop()) else None
+def _record(element: ElementTree.Element) -> dict:
+    tags, refs = {}, []
+    for child in element:
+        if child.tag == "tag" and "k" in child.attrib:
+            tags[child.get("k")] = child.get("v", "")
+        elif child.tag == "nd" or child.get("type") == "way":
+            refs.append(child.get("ref"))
+    return element.attrib | {"kind": element.tag, "tags": tags or None, "refs": refs}
 
 
-def _read_documents(bodies: pa.Array) -> pa.Array:
-    return pa.concat_arrays([pa.array([_node_elements(b.as_py())], _ELEMENTS) for b in bodies])
+def _elements(body: pa.StringScalar, kinds: Sequence[str]) -> pa.Array:
+    root = _root(body)
+    records = None if root is None else [_record(element) for kind in kinds for element in root.iter(kind)]
+    return pa.array([records], pa.list_(ELEMENT))
 
 
-def _check_documents(bodies: pa.Array) -> pa.Array:
-    return pa.array([_parses(body.as_py()) for body in bodies], pa.bool_())
+def _well_formed(bodies: pa.Array) -> pa.Array:
+    return pa.array([_root(body) is not None for body in bodies], pa.bool_())
 
 
 def _skip_reason(min_bytes: int) -> Column:
@@ -75,39 +68,38 @@ def _status(well_formed: Column, min_bytes: int) -> Column:
 
 def classify_map_files(files: DataFrame, min_bytes: int = MIN_EXTRACT_BYTES) -> DataFrame:
     """Add each file's ``status``: ignored, undersized, unreadable or ok."""
-    well_formed = F.arrow_udf(_check_documents, T.BooleanType())(_opened_body(min_bytes))
+    well_formed = F.arrow_udf(_well_formed, T.BooleanType())(_opened_body(min_bytes))
     return files.select("*", _status(well_formed, min_bytes))
 
 
-def parse_map_files(files: DataFrame, min_bytes: int = MIN_EXTRACT_BYTES) -> DataFrame:
-    """One row per file, with its size, its ``status`` and, if that is ok, its node ``elements``."""
+def read_elements(files: DataFrame, kinds: Sequence[str], min_bytes: int = MIN_EXTRACT_BYTES) -> DataFrame:
+    """One typed row per element of the given kinds, with its file's size in ``bytes`` and ``status``.
+
+    A file without such elements, as every file that is not ok, gives one row with a null ``id``.
+    """
+
+    @F.arrow_udf(T.ArrayType(from_arrow_type(ELEMENT)))
+    def parse(bodies: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_elements(body, kinds) for body in bodies])
+
     # Otherwise the optimizer would parse once more for each filter on the result.
-    read = F.arrow_udf(_read_documents, from_arrow_type(_ELEMENTS)).asNondeterministic()
-    return files.withColumn("elements", read(_opened_body(min_bytes))).select(
+    parsed = files.withColumn("elements", parse.asNondeterministic()(_opened_body(min_bytes))).select(
         "object_key",
         F.octet_length("body").cast("bigint").alias("bytes"),
         _status(F.isnotnull("elements"), min_bytes),
         "elements",
     )
-
-
-def node_elements(parsed: DataFrame) -> DataFrame:
-    """One typed row per node element with a whole-number id, deletions included."""
-    elements = parsed.select("object_key", F.posexplode("elements").alias("position", "node"))
-    return elements.select(
+    return parsed.select("*", F.posexplode_outer("elements").alias("position", "element")).select(
         "object_key",
+        "bytes",
+        "status",
         "position",
-        whole_number(F.col("node.id")).alias("id"),
-        whole_number(F.col("node.version"), "int").alias("version"),
-        F.col("node.lat").try_cast("double").alias("lat"),
-        F.col("node.lon").try_cast("double").alias("lon"),
-        F.to_json("node.tags").alias("tags"),
-        F.col("node.visible").eqNullSafe("false").alias("deleted"),
-    ).where(F.isnotnull("id"))
-
-
-def located_nodes(elements: DataFrame, box: Box | None = None) -> DataFrame:
-    """The processed nodes: those with a valid location, and inside ``box`` if one is given."""
-    lat, lon = F.col("lat"), F.col("lon")
-    wanted = WORLD.holds(lat, lon) & Box(*(box or WORLD)).holds(lat, lon)
-    return elements.where(wanted).select("object_key", "id", "version", "lat", "lon", "tags")
+        "element.kind",
+        F.col("element.id").try_cast("bigint").alias("id"),
+        F.col("element.version").try_cast("int").alias("version"),
+        F.col("element.visible").eqNullSafe("false").alias("deleted"),
+        F.col("element.lat").try_cast("double").alias("lat"),
+        F.col("element.lon").try_cast("double").alias("lon"),
+        tags_text(F.col("element.tags")).alias("tags"),
+        F.col("element.refs").try_cast("array<bigint>").alias("refs"),
+    )

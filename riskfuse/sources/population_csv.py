@@ -1,15 +1,36 @@
 """The landed population feed: CSV files with a header."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskfuse.lake import materialize
 from riskfuse.operators.columns import require_columns
-from riskfuse.schemas import TABLES
-from riskfuse.sinks.files import CSV_DIALECT
+from riskfuse.operators.joins import join_lookup
+from riskfuse.schemas import CSV_DIALECT, TABLES
+
+REQUIRED_COLUMNS = ["region_code", "year", "population"]
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add ``line_id``, counting from 1 through the files in the order of their names.
+
+    Only one summary per file split is sorted; the lines themselves stay where they were read.
+    """
+    split = ["file_path", "file_block_start"]
+    serial = F.monotonically_increasing_id().alias("serial")
+    placed = materialize(lines.select(*REQUIRED_COLUMNS, *[f"_metadata.{name}" for name in split], serial))
+    lines_so_far = F.sum("lines").over(Window.partitionBy(F.lit(0)).orderBy(split))
+    offsets = (
+        placed.groupBy(split)
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+        .select(*split, (lines_so_far - F.col("last")).alias("offset"))
+    )
+    return join_lookup(placed, offsets, split).withColumn("line_id", F.col("serial") + F.col("offset"))
 
 
 def read_population_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """The feed's lines, with the figures still as text.
+    """The feed's lines, with the figures still as text. A feed without a ``line_id`` is given one.
 
     Columns are found by name, further ones are ignored, and a file whose header differs from the
     others fails the read. ``multiline`` allows line breaks inside quotes; Spark then cannot split
@@ -17,6 +38,7 @@ def read_population_csv(spark: SparkSession, path: str, multiline: bool = False)
     """
     declared = T.StructType.fromDDL(TABLES["demographics"])
     reader = spark.read.options(**CSV_DIALECT, multiLine=multiline)
-    header = require_columns(reader.csv(path), declared.names, f"the population CSV at {path}")
-    fields = [declared[f.name] if f.name in declared.names else f for f in header.schema]
-    return reader.csv(path, T.StructType(fields), enforceSchema=False).select(declared.names)
+    header = require_columns(reader.csv(path), REQUIRED_COLUMNS, f"the population CSV at {path}")
+    fields = [declared[field.name] if field.name in declared.names else field for field in header.schema]
+    lines = reader.csv(path, T.StructType(fields), enforceSchema=False)
+    return (lines if "line_id" in lines.columns else _numbered(lines)).select(declared.names)

@@ -62,12 +62,3 @@ def read_batches(spark: SparkSession, folders: Sequence[str], time_column: str =
         batch.withColumns({"batch": F.lit(number), time_column: event_time(batch, time_column)})
         for number, batch in enumerate(batches, start=1)
     )
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of costly parsing.
-
-    A large input has splits enough and is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

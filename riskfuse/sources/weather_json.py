@@ -10,32 +10,52 @@ from riskfuse.sources.landing import BLANK, IGNORED, OK, UNREADABLE
 
 SUFFIX = ".json"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_RESPONSE = f"id bigint, name string, dt variant, {WEATHER_READINGS_DDL}, weather array<string>"
+# The members that are read. A member of the wrong type becomes null and leaves the others intact.
+RESPONSE = f"id bigint, name string, dt variant, {WEATHER_READINGS_DDL}, weather array<string>"
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+
+
+def _seal() -> Column:
+    return F.xxhash64("body").cast("string")
 
-def classify_weather_files(files: DataFrame) -> DataFrame:
-    """Add each file's ``status``: ignored, unreadable, blank or ok.
+
+def _sealed_parse(item_type: str) -> Column:
+    """The body as the first of two ``items``, and a ``fault`` unless all of it was of that type.
 
     Spark's parser stops after the first value and would overlook text that follows it. So the body
     is parsed inside a list, ahead of a seal made from its own hash: only a body that is exactly
-    one object leaves the seal in second place.
+    one value leaves the seal in second place.
     """
-    seal = F.xxhash64("body").cast("string")
-    envelope = F.from_json(
-        F.concat(F.lit('{"items":['), "body", F.lit(',{"seal":"'), seal, F.lit('"}]}')),
-        "items array<map<string, string>>, fault string",
-        {**_STRICT_JSON, "columnNameOfCorruptRecord": "fault"},
-    )
-    members, trailer = F.get("envelope.items", 0), F.get("envelope.items", 1)
-    intact = F.isnull("envelope.fault") & members.isNotNull() & trailer["seal"].eqNullSafe(seal)
+    envelope = F.concat(F.lit('{"items":['), "body", F.lit(',{"seal":"'), _seal(), F.lit('"}]}'))
+    return F.from_json(envelope, f"items array<{item_type}>, fault string", _STRICT_JSON)
+
+
+def _is_one_object(parse: Column) -> Column:
+    content, trailer = F.get(parse["items"], 0), F.get(parse["items"], 1)
+    return parse["fault"].isNull() & content.isNotNull() & trailer["seal"].eqNullSafe(_seal())
+
+
+def _with_status(files: DataFrame, known_good: Column) -> DataFrame:
+    untyped = F.col("untyped")
     status = (
         F.when(~F.col("object_key").endswith(SUFFIX), IGNORED)
-        .when(~intact, UNREADABLE)
-        .when(F.array_max(F.map_values(members)).isNull(), BLANK)
+        .when(known_good, OK)
+        .when(~_is_one_object(untyped), UNREADABLE)
+        .when(F.array_max(F.map_values(untyped["items"][0])).isNull(), BLANK)
         .otherwise(OK)
     )
-    return with_column_once(files, "envelope", envelope).select(*files, status.alias("status"))
+    parsed = with_column_once(files, "untyped", F.when(~known_good, _sealed_parse("map<string, string>")))
+    return with_column_once(parsed, "status", status).drop("untyped")
+
+
+def classify_weather_files(files: DataFrame) -> DataFrame:
+    """Add each file's ``status``: ignored, unreadable, blank or ok."""
+    return _with_status(files, F.lit(False))
 
 
 def _observation_time(dt: Column) -> Column:
@@ -46,20 +66,20 @@ def _observation_time(dt: Column) -> Column:
 
 
 def parse_weather_files(files: DataFrame) -> DataFrame:
-    """One row per file, with its ``status`` and, if that is ok, its report.
+    """One row per file, with its ``status`` and, if that is ok, its report. Else its ``body`` is kept.
 
-    A member of the wrong type becomes null and leaves the others intact. ``body`` is kept only for
-    files that gave no report.
+    An ordinary response is parsed once. Only one that does not fit ``RESPONSE`` is looked at again.
     """
-    usable = F.col("status") == OK
-    response = F.when(usable, F.from_json("body", _RESPONSE, _STRICT_JSON))
+    typed = with_column_once(files, "typed", _sealed_parse(f"struct<{RESPONSE}, seal string>"))
+    responses = typed.withColumn("response", F.get("typed.items", 0))
+    ordinary = _is_one_object(F.col("typed")) & F.isnotnull("response.id")
     stamp = F.regexp_extract("object_key", rf"({STAMP_PATTERN})\.json\z", 1)
     conditions = F.transform("response.weather", lambda item: F.from_json(item, WEATHER_CONDITION))
-    return with_column_once(classify_weather_files(files), "response", response).select(
+    return _with_status(responses, ordinary).select(
         "object_key",
         "landed_at",
         "status",
-        F.when(~usable, F.col("body")).alias("body"),
+        F.when(F.col("status") != OK, F.col("body")).alias("body"),
         parse_stamp(stamp).alias("fetched_at"),
         "response.id",
         "response.name",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskfuse.functions.numbers import floor_div
+from riskfuse.functions.times import MICROS
 from riskfuse.lake import Lake, materialize_measured
 from riskfuse.operators.alarms import (
     PERIOD_SECONDS,
@@ -23,11 +24,11 @@ from riskfuse.operators.alarms import (
     evaluate,
     watched_points,
 )
+from riskfuse.operators.columns import aliased
 from riskfuse.sinks.versioned import VersionedTable
 from riskfuse.streaming.runner import read_written, run_available, write_batch
 
 _ALARMS = "resource string, metric string, period_start timestamp, statistic double"
-_MICROS = 1_000_000
 _BEFORE_ALL_PERIODS = -(2**62)
 
 
@@ -55,28 +56,25 @@ class AlarmStream:
 
     def _last_closed_at(self, arrival: Column) -> Column:
         """The last period for which a point that arrives then is late."""
-        overdue = F.unix_micros(arrival) - self.max_delay_seconds * _MICROS - 1
-        return floor_div(overdue, self.period_seconds * _MICROS) - 1
+        overdue = F.unix_micros(arrival) - self.max_delay_seconds * MICROS - 1
+        return floor_div(overdue, self.period_seconds * MICROS) - 1
 
     def _take_in(self, points: DataFrame, batch: int) -> None:
         state = VersionedTable(points.sparkSession, self.lake.progress("alarm_periods"))
         if state.notes.get("batch") == batch:
             return
         closed = state.notes.get("closed", _BEFORE_ALL_PERIODS)
-        points = points.withColumn("closed", F.greatest(self._last_closed_at(F.col("received_at")), F.lit(closed)))
-        late = F.col("period") <= F.col("closed")
-        write_batch(points.where(late).drop("period", "closed"), self.lake.quarantine("late_metrics"), batch)
+        on_arrival = F.greatest(self._last_closed_at(F.col("received_at")), F.lit(closed))
+        late = F.col("period") <= on_arrival
+        write_batch(points.where(late).drop("period"), self.lake.quarantine("late_metrics"), batch)
 
         parts = points.where(~late).select(
-            *SERIES, "period", "closed", F.lit(1).alias("points"), F.col("value").alias("total")
-        )
-        totals = (
-            (parts.unionByName(state.read()) if state.version else parts)
-            .groupBy(*SERIES, "period")
-            .agg(F.max("closed").alias("closed"), F.sum("points").alias("points"), F.sum("total").alias("total"))
+            *SERIES, "period", *aliased({"closed": on_arrival, "points": F.lit(1), "total": "value"})
         )
+        sums = {"closed": F.max("closed"), "points": F.sum("points"), "total": F.sum("total")}
+        known = parts.unionByName(state.read_or_empty(parts.schema))
         totals, reached = materialize_measured(
-            totals,
+            known.groupBy(*SERIES, "period").agg(*aliased(sums)),
             closed=F.greatest(F.max("closed"), F.lit(closed)),
             latest=F.greatest(F.max("period"), F.lit(closed)),
         )

@@ -12,12 +12,13 @@ from riskfuse.lake import Lake
 from riskfuse.operators.joins import Lookup, join_lookup
 from riskfuse.plans.grid.density import INDEX_COLUMNS, density_index
 from riskfuse.plans.population.figures import figure_stands, standing_figures
+from riskfuse.plans.steps import side_by_side
 from riskfuse.sinks.versioned import VersionedTable
 from riskfuse.sources.tables import empty_frame
 from riskfuse.streaming.runner import read_written, run_available, write_batch
 
-# The stored density index is partitioned into squares of ten degrees.
-_CELLS_PER_PARTITION_SIDE = 1000
+# The stored density index is partitioned into bands of ten degrees of longitude.
+_CELLS_PER_PARTITION_BAND = 1000
 
 
 def score_report_stream(
@@ -28,7 +29,9 @@ def score_report_stream(
     The static tables are prepared and measured once per run, not once per batch.
     """
     spark, output = reports.sparkSession, lake.curated("report_scores")
-    codes, figures = Lookup.measure(city_codes), Lookup.measure(standing_figures(demographics))
+    codes, figures = side_by_side(
+        spark, lambda: Lookup.measure(city_codes), lambda: Lookup.measure(standing_figures(demographics))
+    )
 
     def scored(arrived: DataFrame) -> DataFrame:
         dated = arrived.where(F.isnotnull("dt")).withColumn("year", utc_year(epoch_seconds(arrived)))
@@ -50,16 +53,11 @@ def track_grid_density(reports: DataFrame, nodes: DataFrame, lake: Lake) -> Data
     The stream's state is two counts per cell, where a join of the streams would have to keep every
     row. Each batch emits the new totals of the cells that changed, so a replay stores the same rows.
     """
-    spark, root = reports.sparkSession, lake.curated("grid_density_current")
-    row, col = (floor_div(F.col(axis), _CELLS_PER_PARTITION_SIDE) for axis in CELL)
-
-    def replace_cells(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return changed.unionByName(stored.join(changed, CELL, "anti"))
+    root, index = lake.curated("grid_density_current"), density_index(reports, nodes)
+    band = floor_div(F.col("cell_col"), _CELLS_PER_PARTITION_BAND)
 
     def upsert(changed: DataFrame, _batch: int) -> None:
-        VersionedTable(changed.sparkSession, root, row * 100 + col).update(changed, replace_cells)
+        VersionedTable(changed.sparkSession, root, band).merge(changed, CELL)
 
-    index = density_index(reports, nodes)
     run_available(index, upsert, lake.progress("grid_density"), "update")
-    table = VersionedTable(spark, root)
-    return (table.read() if table.version else empty_frame(spark, index.schema)).select(INDEX_COLUMNS)
+    return VersionedTable(reports.sparkSession, root).read_or_empty(index.schema).select(INDEX_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from riskfuse import filesystem
 from riskfuse.schemas import TABLES
+from riskfuse.sinks.files import overwrite_parquet
 from riskfuse.sources.tables import empty_frame
 
 
@@ -29,14 +30,13 @@ def run_available(
     writer.start(outputMode=output_mode, checkpointLocation=progress).awaitTermination()
 
 
-def write_batch(rows: DataFrame, folder: str, batch: int) -> None:
+def write_batch(rows: DataFrame, folder: str, batch: int) -> DataFrame:
     """Add a batch's rows to a Parquet folder, in a partition that a replay of the batch replaces."""
-    rows.write.parquet(f"{folder}/batch={batch}", "overwrite")
+    return overwrite_parquet(rows, f"{folder}/batch={batch}")
 
 
-def read_written(spark: SparkSession, folder: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """The batches written to the folder so far, or only those numbered below ``before``."""
+def read_written(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The batches written to the folder so far."""
     if not filesystem.exists(spark, folder):
         return empty_frame(spark, schema)
-    rows = spark.read.schema(StructType(schema.fields.copy()).add("batch", "long")).parquet(folder)
-    return (rows if before is None else rows.where(rows["batch"] < before)).drop("batch")
+    return spark.read.schema(schema).parquet(folder).select(schema.names)

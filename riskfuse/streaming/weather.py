@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfuse.functions.times import DAY, event_time
-from riskfuse.lake import Lake, cached, materialize_measured
+from riskfuse.functions.times import DAY, MICROS, event_time
+from riskfuse.lake import Lake, cached, observed
 from riskfuse.operators.columns import aliased
-from riskfuse.operators.latest import latest_per_key
+from riskfuse.operators.latest import earliest_per_key, latest_per_key
+from riskfuse.operators.partitioning import spread
 from riskfuse.plans.weather.reports import OBSERVATION, observations, report_fields
 from riskfuse.sinks.versioned import VersionedTable
-from riskfuse.sources.tables import empty_frame
 from riskfuse.sources.weather_json import accepted_reports, parse_weather_files, refused_files
 from riskfuse.streaming.runner import read_written, run_available, write_batch
 
@@ -18,36 +18,37 @@ def ingest_weather_stream(files: DataFrame, lake: Lake) -> DataFrame:
     """Parse landed files as they arrive, quarantine the bad ones, and return the processed table."""
     processed, quarantine = lake.processed("weather_stream"), lake.quarantine("weather_stream")
 
-    def store(parsed: DataFrame, batch: int) -> None:
-        with cached(parsed):
+    def store(arrived: DataFrame, batch: int) -> None:
+        with cached(parse_weather_files(spread(arrived))) as parsed:
             write_batch(accepted_reports(parsed), processed, batch)
             write_batch(refused_files(parsed), quarantine, batch)
 
-    stream = parse_weather_files(files)
-    run_available(stream, store, lake.progress("weather_ingest"))
-    return read_written(files.sparkSession, processed, accepted_reports(stream).schema)
+    run_available(files, store, lake.progress("weather_ingest"))
+    return read_written(files.sparkSession, processed, accepted_reports(parse_weather_files(files)).schema)
 
 
 def deduplicate_stream(reports: DataFrame, lake: Lake, max_delay_seconds: int = 7 * DAY) -> DataFrame:
     """Append the first fetch of each observation, set too late ones aside, and return the output.
 
-    ``dropDuplicates`` would keep an arbitrary fetch of a batch, and under a watermark one report
-    dated in the future would make it drop good ones. So the output itself is the memory: a batch
-    is checked against only the stretch of time that it spans, which Parquet statistics find.
+    Reports must come in the order of their fetching. ``dropDuplicates`` would keep an arbitrary fetch
+    of a batch, and under a watermark one report dated in the future would make it drop good ones. So
+    the observations seen are kept in a table, each until any further fetch of it would be too late.
     """
     output, late_folder = lake.processed("weather_once"), lake.quarantine("late_reports")
-    delay = F.unix_micros("fetched_at") - F.unix_micros("dt")
-    too_late = delay > max_delay_seconds * 1_000_000
     stream = observations(reports).withColumn("dt", event_time(reports))
+    fetched, deadline = F.unix_micros("fetched_at"), F.unix_micros("dt") + max_delay_seconds * MICROS
 
     def pass_on(arrived: DataFrame, batch: int) -> None:
-        write_batch(arrived.where(too_late), late_folder, batch)
-        first = F.min_by(F.struct("*"), F.struct("fetched_at", "fetch_id")).alias("first")
-        firsts = arrived.where(~too_late).groupBy(OBSERVATION).agg(first).select("first.*")
-        firsts, span = materialize_measured(firsts, start=F.min(F.unix_seconds("dt")))
-        seen = read_written(arrived.sparkSession, output, firsts.select(OBSERVATION).schema, before=batch)
-        recent = seen.where(F.col("dt") >= F.timestamp_seconds(F.lit(span["start"] or 0)))
-        write_batch(firsts.join(recent, OBSERVATION, "anti"), output, batch)
+        memory = VersionedTable(arrived.sparkSession, lake.progress("seen_observations"))
+        if memory.notes.get("batch") == batch:
+            return
+        watched, clock = observed(arrived, now=F.max(fetched))
+        write_batch(watched.where(fetched > deadline), late_folder, batch)
+        seen = memory.read_or_empty(arrived.select(OBSERVATION).schema)
+        firsts = earliest_per_key(arrived.where(fetched <= deadline), OBSERVATION, "fetched_at", "fetch_id")
+        passed = write_batch(firsts.join(seen, OBSERVATION, "anti").select(arrived.columns), output, batch)
+        still_open = deadline >= (clock.get["now"] or 0)
+        memory.replace(seen.unionByName(passed.select(OBSERVATION)).where(still_open), batch=batch)
 
     run_available(stream, pass_on, lake.progress("weather_once"))
     return read_written(reports.sparkSession, output, stream.schema)
@@ -58,16 +59,14 @@ def track_latest_weather(reports: DataFrame, lake: Lake) -> DataFrame:
 
     Taking the newest is the same whether done once or twice, so a replayed batch is harmless.
     """
-    spark, root = reports.sparkSession, lake.curated("city_weather")
+    root = lake.curated("city_weather")
     fields = report_fields("fetch_id", "name", "temp", "humidity", "rain_mm")
     stream = observations(reports).select("id", event_time(reports).alias("dt"), *aliased(fields))
 
-    def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return latest_per_key(arrived.unionByName(stored), ["id"], F.struct("dt", "fetch_id"))
-
     def upsert(arrived: DataFrame, _batch: int) -> None:
-        VersionedTable(arrived.sparkSession, root).update(arrived, newest)
+        cities = VersionedTable(arrived.sparkSession, root)
+        known = arrived.unionByName(cities.read_or_empty(arrived.schema))
+        cities.replace(latest_per_key(known, ["id"], "dt", "fetch_id"))
 
     run_available(stream, upsert, lake.progress("city_weather"))
-    table = VersionedTable(spark, root)
-    return table.read() if table.version else empty_frame(spark, stream.schema)
+    return VersionedTable(reports.sparkSession, root).read_or_empty(stream.schema)

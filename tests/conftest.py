@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         "spark.driver.host": "127.0.0.1",
         "spark.driver.bindAddress": "127.0.0.1",
     }
-    session = build_session("riskfuse-tests", "local[4]", settings)
+    # Four cores, and a second attempt for a task that fails.
+    session = build_session("riskfuse-tests", "local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

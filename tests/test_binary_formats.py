@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from riskfuse.plans.ingest.layers import convert_geopackages, ingest_rasters
-from riskfuse.plans.ingest.maps import ingest_pbf_nodes
+from riskfuse.plans.ingest.maps import WAYS, ingest_pbf
 from riskfuse.plans.population.raster import valid_pixels
 from riskfuse.sources.landing import list_landing_folder, read_landing_folder
 from tests.builders import polygon, rectangle
@@ -48,6 +48,10 @@ def zigzag(number: int) -> int:
     return 2 * number if number >= 0 else -2 * number - 1
 
 
+def deltas(*numbers: int) -> bytes:
+    return varints(*map(zigzag, numbers))
+
+
 def message(*fields: tuple[int, int | bytes]) -> bytes:
     return b"".join(
         varints(number * 8, value) if isinstance(value, int) else varints(number * 8 + 2, len(value)) + value
@@ -61,9 +65,6 @@ def framed(kind: bytes, blob: bytes) -> bytes:
 
 
 def test_pbf_nodes_are_read_in_both_encodings_and_broken_files_give_none(spark, land, lake):
-    def deltas(*numbers):
-        return varints(*map(zigzag, numbers))
-
     words = message((1, b""), (1, b"name"), (1, "Café".encode()))
     dense = message(
         (1, deltas(2**40, 1, -3)),
@@ -88,17 +89,29 @@ def test_pbf_nodes_are_read_in_both_encodings_and_broken_files_give_none(spark,
     }
     for _ in range(2):
         assert_rows(
-            ingest_pbf_nodes(land(bodies), lake, min_bytes=50).drop("object_key"),
+            ingest_pbf(land(bodies), lake, min_bytes=50).drop("object_key"),
             [
                 (2**40, 1, 51.5000001, -0.1, "{}"),
                 (2**40 + 1, None, -51.5, 0.0, '{"name":"Café"}'),
                 (-7, None, -0.5, 1.5, '{"Café":"name"}'),
             ],
         )
-    skipped = file_names(spark.read.parquet(lake.quarantine("map_files")).drop("bytes"))
+    skipped = file_names(spark.read.parquet(lake.quarantine("map_nodes")).drop("bytes"))
     assert_rows(skipped, zip(list(bodies)[1:], ["unreadable"] * 3 + ["undersized"]))
 
 
+def test_pbf_ways_have_their_nodes_and_relations_their_ways(land, lake):
+    way = message((1, 7), (2, varints(1)), (3, varints(2)), (4, message((1, 3))), (8, deltas(10, 2, -5)))
+    relation = message((1, 7), (8, varints(0, 0, 0)), (9, deltas(7, 3, -2)), (10, varints(1, 0, 1)))
+    words = message((1, b""), (1, b"highway"), (1, b"path"))
+    block = message((1, words), (2, message((3, way))), (2, message((4, relation))))
+    files = land({"roads.osm.pbf": framed(b"OSMData", message((1, block)))})
+    assert_rows(
+        ingest_pbf(files, lake, WAYS, min_bytes=0).select("kind", "id", "version", "tags", "refs"),
+        [("way", 7, 3, '{"highway":"path"}', [10, 12, 7]), ("relation", 7, None, "{}", [7, 8])],
+    )
+
+
 def lzw(data: bytes) -> bytes:
     """Compress as TIFF 6.0 describes: codes widen once entry 511, 1023 or 2047 has been made."""
     fresh = {bytes([octet]): octet for octet in range(256)}
@@ -145,7 +158,10 @@ def geotiff(pixels: np.ndarray, compression=1, predictor=1, tile=None, big=False
     lengths = [len(chunk) for chunk in chunks]
     offsets = [16 + sum(lengths[:number]) for number in range(len(chunks))]
     whole = {256: [width], 257: [height], 258: [8 * size], 259: [compression], 317: [predictor]}
-    whole |= {322: [tile], 323: [tile], 324: offsets, 325: lengths} if tile else {273: offsets, 278: [down], 279: lengths}
+    if tile:
+        whole |= {322: [tile], 323: [tile], 324: offsets, 325: lengths}
+    else:
+        whole |= {273: offsets, 278: [down], 279: lengths}
     whole |= {339: [3 if pixels.dtype.kind == "f" else 2], 34735: [1, 1, 0, 1, 1024, 0, 1, model]}
     fields = {tag: (4, "I", values) for tag, values in whole.items()}
     fields |= {33550: (12, "d", [0.25, 0.25, 0]), 33922: (12, "d", [2, 4, 0, -0.5, 51, 0]), 42113: (2, "B", b"7\0")}
@@ -157,7 +173,8 @@ def geotiff(pixels: np.ndarray, compression=1, predictor=1, tile=None, big=False
         if len(packed) > room:
             packed, body = struct.pack(order + pointer, 16 + len(body)), body + packed
         directory += struct.pack(f"{order}HH{pointer}{room}s", tag, kind, len(values), packed)
-    start = struct.pack(order + "HHHQ", 43, 8, 0, 16 + len(body)) if big else struct.pack(order + "HI8x", 42, 16 + len(body))
+    end = 16 + len(body)
+    start = struct.pack(order + "HHHQ", 43, 8, 0, end) if big else struct.pack(order + "HI8x", 42, end)
     return (b"II" if order == "<" else b"MM") + start + body + directory + bytes(room)
 
 

@@ -60,7 +60,8 @@ def test_an_outline_must_be_closed_complete_and_touch_the_box(spark, tables):
         barrier={6: [1, 2, 3, 1]},
     )
     wkb = multipolygon(polygon([(1, 1), (5, 1), (5, 5), (1, 1)])).hex().upper()
-    assert_rows(boundaries_from_map(spark, tables(map_nodes=nodes, **tagged), box=(0, 0, 1, 1)), [(1, "building", None, 4, wkb)])
+    layer = boundaries_from_map(spark, tables(map_nodes=nodes, **tagged), box=(0, 0, 1, 1))
+    assert_rows(layer, [(1, "building", None, 4, wkb)])
 
 
 def test_relations_are_chained_nested_and_wound(spark, tables, lake):

@@ -20,7 +20,7 @@ def test_a_job_takes_parameters_and_saves_its_result(spark, tables, tmp_path):
 def test_landed_files_go_through_to_the_daily_index(spark, lake, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "London.json").write_text('{"name": "London", "dt": 1757680000}')
-    (tmp_path / "people.csv").write_text("line_id,region_code,year,population\n1,LON,2025,8900\n")
+    (tmp_path / "people.csv").write_text("region_code,year,population\nLON,2025,8900\n")
     places = {name: lake.processed(name) for name in ("weather", "demographics", "nodes", "floods")}
     commands = [
         ["stream", "weather-ingest", str(tmp_path / "inbox"), "--lake", lake.root],
@@ -34,6 +34,30 @@ def test_landed_files_go_through_to_the_daily_index(spark, lake, tmp_path):
     assert spark.read.parquet(lake.processed("weather_stream")).count() == 1
 
 
+def test_a_landed_extract_goes_through_to_the_boundary_table(spark, lake, tmp_path):
+    corners = {1: (0, 0), 2: (0, 4), 3: (4, 4), 4: (4, 0), 5: (7, 7), 6: (7, 8), 7: (8, 8)}
+    nodes = "".join(f'<node id="{at}" lat="{lat}" lon="{lon}"/>' for at, (lat, lon) in corners.items())
+    others = """
+        <way id="1"><nd ref="1"/><nd ref="2"/><nd ref="3"/></way>
+        <way id="2"><nd ref="1"/><nd ref="4"/><nd ref="3"/></way>
+        <way id="3"><nd ref="1"/><nd ref="2"/><nd ref="4"/><nd ref="1"/><tag k="landuse" v="grass"/></way>
+        <way id="4"><nd ref="5"/><nd ref="6"/><nd ref="7"/><nd ref="5"/></way>
+        <relation id="1">
+            <member type="way" ref="1"/><member type="node" ref="4"/><member type="way" ref="2"/>
+            <tag k="boundary" v="administrative"/><tag k="name" v="London"/><tag k="admin_level" v="8"/>
+        </relation>
+        <relation id="2"><member type="way" ref="4"/><tag k="boundary" v="far away"/></relation>
+        <relation id="3"><member type="way" ref="1"/><tag k="boundary" v="left open"/></relation>
+    """
+    (tmp_path / "city.osm").write_text(f"<osm>{nodes}{others}</osm>".ljust(50_000))
+    ingest = ["ingest", "osm-xml", str(tmp_path / "city.osm"), "--lake", lake.root]
+    commands = [ingest, [*ingest, "--ways"], ["boundaries", "--lake", lake.root, "--box", "0", "0", "1", "1"]]
+    assert [main(command) for command in commands] == [0, 0, 0]
+    stored = spark.read.parquet(lake.processed("boundaries")).select("area_id", "name", "kind", "admin_level", "points")
+    assert_rows(stored, [(3, "London", "boundary", 8, 5), (6, None, "landuse", None, 4)])
+    assert_rows(spark.read.parquet(lake.quarantine("map_areas")).select("area_id", "status"), [(7, "missing")])
+
+
 def test_a_failed_write_gives_a_failure_status(empty_data, tmp_path):
     (tmp_path / "file").write_text("")
     assert main(["run", "regional_index", empty_data, "--lake", str(tmp_path / "file")]) == 1

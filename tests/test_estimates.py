@@ -33,7 +33,9 @@ def root_mean_square(errors) -> float:
 
 
 def test_score_quantiles_are_within_a_percent_in_rank(spark, medium_data):
-    groups = f"SELECT region_code, year, list(uvi ORDER BY uvi) FROM ({CURATED_ROWS}) WHERE uvi IS NOT NULL GROUP BY ALL"
+    groups = f"""
+        SELECT region_code, year, list(uvi ORDER BY uvi) FROM ({CURATED_ROWS}) WHERE uvi IS NOT NULL GROUP BY ALL
+    """
     found = sorted(rows_of(index_quantiles_approx(spark, medium_data)))
     for row, (*key, scores) in zip(found, sorted(sql_rows(medium_data, groups)), strict=True):
         assert row[:3] == (*key, len(scores))
@@ -85,7 +87,9 @@ def test_the_classifier_ranks_high_risk_cells_first(spark, medium_data):
 
 
 @pytest.mark.parametrize("estimate", [cells.estimate_vulnerability, cells.estimate_high_risk])
-@pytest.mark.parametrize("ids", [range(20), range(1, 2), range(1)], ids=["some of each", "none held out", "all held out"])
+@pytest.mark.parametrize(
+    "ids", [range(20), range(1, 2), range(1)], ids=["some of each", "none held out", "all held out"]
+)
 def test_held_out_labels_never_reach_a_model(spark, lake, estimate, ids):
     scored = spark.range(ids.start, ids.stop).selectExpr(
         "id cell_row", "0L cell_col", "1D rainfall", "1 flood_zone", "if(id % 5 = 0, 999D, 0D) uvi"
@@ -125,5 +129,7 @@ def test_risk_profiles_are_tight_and_measured_from_their_means(spark, medium_dat
 
 @pytest.mark.parametrize("count", [1, 3])
 def test_identical_regions_form_one_profile(spark, count):
-    same = spark.range(count).selectExpr("string(id) region_code", "280.1D mean_temp", "0D rainfall", ".1D flood_risk", "9 population")
+    same = spark.range(count).selectExpr(
+        "string(id) region_code", "280.1D mean_temp", "0D rainfall", ".1D flood_risk", "9 population"
+    )
     assert_rows(regions.risk_profiles(same).select("distance"), [(0.0,)] * count)

@@ -1,7 +1,6 @@
 """Column expressions."""
 
 import math
-import random
 import struct
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from riskfuse.functions import geometry, grid, numbers, scores, times
 from riskfuse.functions.regions import region_of
 from riskfuse.functions.sphere import EARTH_RADIUS_KM, great_circle_km
+from riskfuse.functions.tags import tag
 from riskfuse.functions.wkb import from_wkb, to_wkb
 from tests.builders import at, multipolygon, polygon, rectangle
 from tests.support import rows_of, settings
@@ -58,6 +58,17 @@ def test_only_exact_names_have_a_region(apply):
     assert apply(lambda name: region_of(name, default="UNK"), "string", names)[3:] == ["UNK"] * 3
 
 
+def test_a_tag_is_found_by_its_exact_key_however_that_is_written(spark):
+    found = {
+        '{"amenity": "caf\\u00e9 \\"\\ud83d\\ude00\\""}': 'café "😀"',
+        '{"\\u0061menity":""}': "",
+        '{"a": "b", "amenity": "null"}': "null",
+    }
+    absent = ['{"note": "amenity"}', '{"Amenity": "x", "amenity ": "y", "amenity.old": "z"}', "{}", None]
+    rows = spark.createDataFrame(list(zip([*found, *absent])), "tags string")
+    assert dict(rows_of(rows.select("tags", tag("amenity")))) == found | dict.fromkeys(absent)
+
+
 def test_weighted_scores_treat_nulls_by_their_terms(spark):
     row = spark.sql("SELECT null temp_anomaly, 8900 population_density, 1.0 infra_exposure, null flood_risk")
     strict = [scores.Term("population_density", 1), scores.Term("flood_risk", 1)]

@@ -47,7 +47,8 @@ def test_shortest_paths_are_exact_however_the_network_is_cut(spark, edges_per_ta
     islands = [(1000, 1001), (1001, 1000), (1001, 1001), (2000, 2001)]
     edges = [(*edge, chance.choice([0.0, chance.random(), 9 * chance.random()])) for edge in streets + islands]
     sources = [3, 207, 1000, 5555]
-    graph = Graph.of(spark.createDataFrame([(*e, e[0]) for e in edges], "src long, dst long, length double, place long"))
+    rows = spark.createDataFrame(edges, "src long, dst long, length double")
+    graph = Graph.of(rows.withColumn("place", rows["src"]))
     found = distances_to_sources(graph, spark.createDataFrame(list(zip(sources)), "node long"), edges_per_task)
     assert_rows(found, brute_force.distances(edges, sources).items())
 
@@ -94,7 +95,8 @@ def test_zones_agree_with_one_search_of_all_cells(spark, data_dir):
 
 
 def test_zones_join_at_corners_but_not_across_the_date_line(spark):
-    scored = [(-1, 0, 250.0), (0, -1, 300.0), (0, 1, 249.9), (0, 2, 900.0), (1, 1, None), (5, -18_000, 250.0), (5, 18_000, 250.0)]
+    scored = [(-1, 0, 250.0), (0, -1, 300.0), (0, 1, 249.9), (0, 2, 900.0), (1, 1, None)]
+    scored += [(5, -18_000, 250.0), (5, 18_000, 250.0)]
     cells = spark.createDataFrame(scored, "cell_row long, cell_col long, uvi double").selectExpr(
         "*", "cell_row / 100 AS lat", "cell_col / 100 AS lon", "1D AS people"
     )

@@ -4,6 +4,7 @@ import json
 import logging
 import random
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,9 +16,9 @@ from riskfuse.plans.population.figures import LINES_PER_BLOCK, apply_population_
 from riskfuse.plans.population.sql import CURRENT_FIGURES
 from riskfuse.plans.regional import curated, daily
 from riskfuse.plans.regional.features import stored_features
-from riskfuse.plans.steps import run_steps
+from riskfuse.plans.steps import run_steps, side_by_side
 from riskfuse.plans.warehouse import catalog, loads, validation
-from riskfuse.sources.tables import read_table, read_tables
+from riskfuse.sources.tables import read_table
 from tests.builders import area, node, report
 from tests.support import assert_matches_sql, assert_rows, rows_of
 
@@ -70,7 +71,8 @@ def test_two_reports_and_three_nodes_are_six_pairs(spark, tables, caplog):
 def test_the_daily_index_takes_other_column_names_and_undated_weather(spark, lake):
     inputs = daily.DailyInputs(*map(lake.processed, daily.DailyInputs._fields))
     spark.sql("SELECT 'London' name").write.parquet(inputs.weather)
-    spark.sql("SELECT 'LON' region_code, 2025 pop_year, 8900 population_density, 1 population").write.parquet(inputs.demographics)
+    people = spark.sql("SELECT 'LON' region_code, 2025 pop_year, 8900 population_density, 1 population")
+    people.write.parquet(inputs.demographics)
     assert_rows(daily.write_daily_index(spark, inputs, lake.curated("uvi")), [("LON", None, 2.67)])
     spark.range(5).write.parquet(inputs.nodes)
     assert_rows(daily.write_daily_index(spark, inputs, lake.curated("uvi")), [("LON", None, 2.87)])
@@ -80,7 +82,8 @@ def test_the_daily_index_runs_on_its_own_sample(spark, small_data, lake):
     counts = rows_of(daily.dev_sample(spark, small_data, lake.root, rows=100))
     assert [min(whole, 100) for _, whole, _ in counts] == [sampled for *_, sampled in counts]
     for name in daily.INPUT_TABLES:
-        assert read_table(spark, lake.processed("sample"), name).exceptAll(read_table(spark, small_data, name)).isEmpty()
+        sample = read_table(spark, lake.processed("sample"), name)
+        assert sample.exceptAll(read_table(spark, small_data, name)).isEmpty()
     assert daily.regional_index(spark, lake.processed("sample")).count() >= 100
 
 
@@ -111,7 +114,8 @@ def test_a_refresh_leaves_the_files_of_other_partitions_alone(spark, london, lak
     before = set(Path(lake.root).rglob("*.parquet"))
     for _ in range(2):
         partitions = catalog.refresh_curated(reports.where("fetch_id = 2025"), reports, *others, lake)
-        assert_rows(partitions.select("year", "row_count", "rewritten"), [(2023, 1, False), (2024, 1, False), (2025, 1, True)])
+        expected = [(2023, 1, False), (2024, 1, False), (2025, 1, True)]
+        assert_rows(partitions.select("year", "row_count", "rewritten"), expected)
     assert before < set(Path(lake.root).rglob("*.parquet"))
 
 
@@ -125,9 +129,10 @@ def test_staging_is_merged_into_analytics(spark, london, lake):
     assert_rows(loads.load_product_index(later.limit(0), lake), [])
 
 
-def test_a_restarted_nightly_run_doubles_nothing(spark, london, lake):
+@pytest.mark.parametrize("resume", [False, True])
+def test_a_restarted_nightly_run_doubles_nothing(spark, london, lake, resume):
     loads.daily_warehouse_load(spark, london, lake.root, stop_after="load")
-    loads.daily_warehouse_load(spark, london, lake.root)
+    loads.daily_warehouse_load(spark, london, lake.root, resume=resume)
     assert spark.table("analytics.uvi").count() == 3
     assert notices(lake.notices("daily_warehouse_load")) == [("stopped", "load"), ("success", "validate")]
 
@@ -155,3 +160,28 @@ def test_a_step_is_retried_and_a_lasting_failure_stops_the_run(spark, lake):
         run_steps(spark, [flaky, broken, flaky], lake.root, retries=1)
     assert calls == ["flaky", "flaky", "broken", "broken"]
     assert notices(lake.root) == [("failure", "broken")]
+
+
+def test_a_resumed_run_starts_at_the_step_that_failed(spark, lake):
+    calls = []
+
+    def first():
+        calls.append("first")
+
+    def second():
+        calls.append("second")
+        if len(calls) == 2:
+            raise OSError("once")
+
+    with pytest.raises(OSError):
+        run_steps(spark, [first, second], lake.root, resume=True)
+    for _ in range(2):
+        run_steps(spark, [first, second], lake.root, resume=True)
+    assert calls == ["first", "second", "second", "first", "second"]
+
+
+def test_steps_side_by_side_run_at_once_and_pass_errors_on(spark):
+    meeting = Barrier(2, timeout=30)
+    assert sorted(side_by_side(spark, meeting.wait, meeting.wait)) == [0, 1]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, spark.range(3).count, lambda: 1 / 0)

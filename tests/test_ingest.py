@@ -9,20 +9,20 @@ import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import settings as budget
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
+from pyspark import TaskContext
 
 from riskfuse.plans.grid.density import landing_to_grid_index
 from riskfuse.plans.ingest.audits import ingest_throughput, landing_file_audit, weather_schema_census
-from riskfuse.plans.ingest.maps import ingest_xml_nodes, map_nodes_ingest
+from riskfuse.plans.ingest.maps import ingest_xml, map_nodes_ingest, map_ways_ingest
 from riskfuse.plans.ingest.sql import INGESTED_REPORTS
 from riskfuse.plans.ingest.weather import ingest_weather, weather_ingest
 from riskfuse.plans.maps.nodes import map_nodes_upsert
 from riskfuse.plans.population.figures import clean_population_csv
 from riskfuse.schemas import LANDED_FILES
 from riskfuse.sources.landing import read_landing_folder
-from riskfuse.sources.weather_json import classify_weather_files
+from riskfuse.sources.weather_json import classify_weather_files, parse_weather_files
 from tests.builders import at, landed, node, read_rows
-from tests.support import assert_rows, rows_of, sql_rows
+from tests.support import assert_rows, settings, sql_rows
 
 
 def extract(content: str, size: int = 50_000) -> str:
@@ -65,11 +65,14 @@ def map_elements(data_dir: str):
 
 def assert_statuses(spark, bodies):
     files = spark.createDataFrame(landed({f"{n}.json": body for n, body in enumerate(bodies)}), LANDED_FILES)
-    assert_rows(classify_weather_files(files).select("body", "status"), [(b, weather_status(b)) for b in bodies])
+    expected = [(f"{n}.json", weather_status(body)) for n, body in enumerate(bodies)]
+    for judge in (classify_weather_files, parse_weather_files):
+        assert_rows(judge(files).select("object_key", "status"), expected)
 
 
-def test_every_small_corruption_of_a_response_is_judged_as_a_strict_parser_does(spark):
-    body = '{"a": {"b": [1, -2.5e3, {"c": "x\\n"}], "d": true}, "e": null}'
+@pytest.mark.parametrize("known", ["", '"id": 7, "main": {"temp": 1.5}, "weather": [{"main": "Rain"}], "dt": 9, '])
+def test_every_small_corruption_of_a_response_is_judged_as_a_strict_parser_does(spark, known):
+    body = "{" + known + '"a": {"b": [1, -2.5e3, {"c": "x\\n"}], "d": true}, "e": null}'
     cuts = range(len(body) + 1)
     bodies = [body[:at] for at in cuts] + [body[:at] + body[at + 1 :] for at in cuts]
     bodies += [body[:at] + extra + body[at:] for at in cuts for extra in "{}[],:\"'0\n/"]
@@ -113,7 +116,8 @@ def test_only_whole_seconds_are_an_observation_time(spark, tables):
     times |= {"9223372036": at("2262-04-11 23:47:16")}
     times |= dict.fromkeys(["9223372037", "1757680000000", "1.5", '"-1"', '" 1"', '"soon"', "true", "[1]", "1" * 30])
     data_dir = tables(weather_files=landed({f"{dt}.json": f'{{"dt": {dt}}}' for dt in times}))
-    assert_rows(weather_ingest(spark, data_dir).select("object_key", "dt"), [(f"{k}.json", v) for k, v in times.items()])
+    expected = [(f"{written}.json", instant) for written, instant in times.items()]
+    assert_rows(weather_ingest(spark, data_dir).select("object_key", "dt"), expected)
 
 
 def test_each_landed_weather_file_is_taken_once(spark, lake, tmp_path):
@@ -133,6 +137,16 @@ def test_each_landed_weather_file_is_taken_once(spark, lake, tmp_path):
     assert_rows(spark.read.parquet(lake.quarantine("weather")).select("status", "body"), [("unreadable", "<html>")])
 
 
+def test_tasks_that_die_and_are_run_again_double_no_report(spark, lake):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost an executor")
+
+    files = spark.createDataFrame(landed({f"{n}.json": f'{{"id": {n}}}' for n in range(50)}), LANDED_FILES)
+    assert_rows(ingest_weather(files.mapInArrow(die_once, LANDED_FILES), lake).select("id"), zip(range(50)))
+
+
 def test_the_census_tells_every_json_type_apart(spark, tables):
     bodies = {"a.json": '{"A": [[1, 3.0], {"b": null}], "A": true, "c": "", "d": 1e2}', "b.json": '{"c": NaN}'}
     paths = {"A": ["array", "boolean"], "A[]": ["array", "object"], "A[][]": ["integer", "float"]}
@@ -164,14 +178,25 @@ def test_extracts_give_their_valid_nodes_or_nothing(spark, tables, lake):
     expected = [("good.osm", 1, None, 90.0, -180.0, '{"b":"é & \\""," A":""}'), ("good.osm", 2, 3, 1.0, 2.0, "{}")]
     for _ in range(2):
         assert_rows(map_nodes_ingest(spark, data_dir, lake.root), expected)
-    skipped = spark.read.parquet(lake.quarantine("map_files")).select("object_key", "status")
+    skipped = spark.read.parquet(lake.quarantine("map_nodes")).select("object_key", "status")
     assert_rows(skipped, zip(list(bodies)[1:], ["undersized", "ignored", "unreadable", "unreadable"]))
     assert_rows(map_nodes_ingest(spark, data_dir, box=(2, 1, 3, 2)), expected[1:])
 
 
+def test_ways_agree_with_a_tree_parser(spark, medium_data, lake):
+    expected = [
+        (file["object_key"], int(way.get("id")), [int(entry.get("ref")) for entry in way.iter("nd")])
+        for file in read_rows(medium_data, "map_files")
+        if file["object_key"].endswith(".osm") and map_status(file["body"]) == "ok"
+        for way in ElementTree.fromstring(file["body"]).iter("way")
+    ]
+    assert map_ways_ingest(spark, medium_data, lake.root).count() == len(expected) > 0
+    assert_rows(spark.read.parquet(lake.processed("map_ways")).select("object_key", "id", "refs"), expected)
+
+
 def test_a_landed_extract_that_is_not_text_is_unreadable(spark, lake, tmp_path):
     (tmp_path / "noise.osm").write_bytes(b"\xff\xfe<osm/>" * 10_000)
-    assert_rows(ingest_xml_nodes(read_landing_folder(spark, str(tmp_path), "*.osm"), lake), [])
+    assert_rows(ingest_xml(read_landing_folder(spark, str(tmp_path), "*.osm"), lake), [])
 
 
 def test_nodes_agree_with_a_tree_parser(spark, medium_data):
@@ -200,7 +225,11 @@ def test_merged_nodes_agree_with_applying_each_element(spark, medium_data):
         amenity = json.loads(row["tags"] or "{}").get("amenity")
         stored[row["id"]] = row["version"], row["lat"], row["lon"], amenity, "kept"
     elements = sorted(map_elements(medium_data), key=lambda element: element[2])
-    newest = {id_: (version, place, tags, visible) for _, id_, version, place, tags, visible in elements if place or not visible}
+    newest = {
+        id_: (version, place, tags, visible)
+        for _, id_, version, place, tags, visible in elements
+        if place or not visible
+    }
     for id_, (version, place, tags, visible) in newest.items():
         if id_ not in stored or version > stored[id_][0]:
             action = "updated" if stored.pop(id_, None) else "inserted"
@@ -227,8 +256,8 @@ def test_a_stopped_run_from_landing_to_index_finishes_like_an_unbroken_one(spark
     def cell(place):
         return tuple(float(Decimal(repr(value)).quantize(Decimal("0.01"), ROUND_HALF_UP)) for value in place)
 
-    places = sql_rows(medium_data, f"SELECT lat, lon FROM ({INGESTED_REPORTS}) WHERE dt IS NOT NULL AND lat + lon IS NOT NULL")
-    reports = Counter(map(cell, places))
+    places = f"SELECT lat, lon FROM ({INGESTED_REPORTS}) WHERE dt IS NOT NULL AND lat + lon IS NOT NULL"
+    reports = Counter(map(cell, sql_rows(medium_data, places)))
     nodes = Counter(cell(element[3]) for element in map_elements(medium_data) if element[3])
     expected = [(*c, reports[c], nodes[c], reports[c] * nodes[c], reports[c] * nodes[c] * 0.1) for c in reports & nodes]
 
@@ -239,9 +268,20 @@ def test_a_stopped_run_from_landing_to_index_finishes_like_an_unbroken_one(spark
 def test_the_population_csv_is_read_by_column_name(spark, lake, tmp_path):
     feed = tmp_path / "feed.csv"
     feed.write_text(
-        'population,note,year,region_code,line_id\n" 12.6 ",,2020,007,1\n"1,200",,mid-2021, lon ,2\n,,2020,LON,3\n5,,2020,"",4\n'
+        'population,note,year,region_code,line_id\n'
+        '" 12.6 ",,2020,007,1\n"1,200",,mid-2021, lon ,2\n,,2020,LON,3\n5,,2020,"",4\n'
     )
     assert_rows(clean_population_csv(spark, str(feed), lake), [(1, "007", 2020, 12), (2, " lon ", None, None)])
     feed.write_text("line_id,region_code,year\n1,LON,2020\n")
     with pytest.raises(ValueError, match=r"lacks the required column\(s\) \['population'\]"):
         clean_population_csv(spark, str(feed), lake)
+
+
+def test_a_feed_without_line_numbers_is_numbered_in_file_order(spark, lake, tmp_path):
+    (tmp_path / "feed").mkdir()
+    for name, figures in {"2024.csv": range(1, 100), "2025.csv": range(100, 700)}.items():
+        lines = ["region_code,year,population", *(f"LON,2020,{figure}" for figure in figures)]
+        (tmp_path / "feed" / name).write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
+        cleaned = clean_population_csv(spark, str(tmp_path / "feed"), lake)
+    assert_rows(cleaned.select("line_id", "population"), [(number, number) for number in range(1, 700)])

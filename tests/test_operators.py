@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskfuse.operators import columns, joins, quality, ranking, sequences
-from riskfuse.operators.latest import latest_per_key
+from riskfuse.operators.latest import earliest_per_key, latest_per_key
 from riskfuse.operators.merge import merge_rows
 from riskfuse.operators.quality import Expectation
 from riskfuse.operators.sampling import stable_sample
@@ -20,7 +20,8 @@ NO_ADAPTATION = NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}
 @pytest.fixture
 def facts(spark):
     """Half of the rows are copies with one key, and some have none."""
-    return spark.range(400, numPartitions=8).selectExpr("if(id % 2 = 0, 1, nullif(id % 7, 0)) AS key", "id % 2 * id AS fact")
+    numbers = spark.range(400, numPartitions=8)
+    return numbers.selectExpr("if(id % 2 = 0, 1, nullif(id % 7, 0)) AS key", "id % 2 * id AS fact")
 
 
 @pytest.fixture
@@ -78,7 +79,9 @@ def test_schema_adjustments_respect_existing_columns(side):
 
 
 def test_the_latest_row_wins_with_its_nulls(spark):
-    rows = spark.createDataFrame([(1, 1, "old", 5), (1, 2, None, 6), (1, 2, None, 6)], "key int, v int, a string, b int")
+    versions = [(1, 1, "old", 5), (1, 2, None, 6), (1, 2, None, 6)]
+    rows = spark.createDataFrame(versions, "key int, v int, a string, b int")
+    assert rows_of(earliest_per_key(rows, ["key"], "v")) == [(1, 1, "old", 5)]
     assert rows_of(latest_per_key(rows, ["key"], "v")) == [(1, 2, None, 6)]
 
 
@@ -141,7 +144,11 @@ def test_a_sample_does_not_depend_on_row_order(series):
 def test_expectations_include_their_bounds_and_skip_nulls(spark):
     values = [1000.0, 999.0, 2e7, None, float("nan")]
     rows = spark.createDataFrame([(value,) for value in values], "people double")
-    rules = [Expectation("between", "people", 1000, 2e7), Expectation("not_null", "people"), Expectation("exists", "year")]
+    rules = [
+        Expectation("between", "people", 1000, 2e7),
+        Expectation("not_null", "people"),
+        Expectation("exists", "year"),
+    ]
     report = quality.validate(rows, rules)
     assert physical_plan(report).count("Scan") == 1
     assert rows_of(report) == [

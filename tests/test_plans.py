@@ -3,8 +3,12 @@
 import pytest
 
 from riskfuse.jobs import JOBS
+from riskfuse.operators.joins import BROADCAST_SETTING
+from riskfuse.operators.partitioning import spread
+from riskfuse.plans.areas.exposure import boundary_index
 from riskfuse.plans.grid.density import density_index
 from riskfuse.plans.regional import curated, daily
+from riskfuse.plans.weather.reports import current_reports
 from riskfuse.sources.tables import read_table, read_tables
 from riskfuse.sources.weather_json import accepted_reports, parse_weather_files
 from tests.support import physical_plan, settings
@@ -47,7 +51,30 @@ def test_filters_do_not_parse_a_response_again(spark, small_data):
     assert plan.count("from_json") == 2
 
 
-@pytest.mark.parametrize("name", ["boundary_infrastructure", "cell_temperature_surface", "road_flood_exposure", "risk_classes"])
+def test_copies_are_folded_before_the_shuffle(spark, small_data):
+    plan = physical_plan(current_reports(read_table(spark, small_data, "weather_reports"), "name", "temp"))
+    assert shuffles(plan) == 1 and "Partial" in plan.split("Exchange")[1]
+
+
+def test_points_meet_areas_in_one_join(spark, small_data):
+    areas, nodes = read_tables(spark, small_data, "map_areas", "map_nodes")
+    index = boundary_index(areas)
+    assert len(index.levels) == 1 and shuffles(physical_plan(index.locate(nodes))) == 0
+    with settings(spark, {BROADCAST_SETTING: "0"}):
+        assert shuffles(physical_plan(index.locate(nodes))) == 2
+
+
+def test_only_an_input_of_few_files_is_spread(spark, medium_data, tmp_path):
+    one_file = read_table(spark, medium_data, "map_files")
+    one_file.repartition(spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "many"))
+    many_files = spark.read.parquet(str(tmp_path / "many"))
+    plans = [physical_plan(spread(*case)) for case in ((one_file, 1000), (one_file, 10**9), (many_files, 1000))]
+    assert list(map(shuffles, plans)) == [1, 0, 0]
+
+
+@pytest.mark.parametrize(
+    "name", ["boundary_infrastructure", "cell_temperature_surface", "road_flood_exposure", "risk_classes"]
+)
 def test_spatial_joins_and_ranks_stay_in_the_jvm_and_spread_out(spark, small_data, name):
     plan = physical_plan(JOBS[name](spark, small_data))
     assert not [step for step in ("Cartesian", "NestedLoop", "Python", "InArrow", "SinglePartition") if step in plan]

@@ -34,7 +34,9 @@ def layer(spark, data_dir):
 @pytest.mark.parametrize("limit", ["100000000", "0"], ids=["broadcast", "shuffled"])
 def test_points_are_located_in_areas_of_every_size(spark, tables, limit):
     chance, sizes = random.Random(2), [0.0001, 0.01, 0.3, 5, 80]
-    shapes = [[tangle(chance, size, corners), tangle(chance, size / 3, 4)[:-1]] for size in sizes for corners in (3, 60)]
+    shapes = [
+        [tangle(chance, size, corners), tangle(chance, size / 3, 4)[:-1]] for size in sizes for corners in (3, 60)
+    ]
     shapes.append([[(math.cos(step / 400), math.sin(step / 400)) for step in range(2513)]])
     points = [(chance.uniform(-size, size), chance.uniform(-size, size)) for size in sizes for _ in range(150)]
     lat, lon = np.array(points).T
@@ -48,6 +50,29 @@ def test_points_are_located_in_areas_of_every_size(spark, tables, limit):
         assert_rows(index.locate(places), [(*points[at], shape) for shape, at in np.argwhere(within).tolist()])
         counts = [(*point, count) for point, count in zip(points, within.sum(axis=0).tolist())]
         assert_rows(index.summarise(places, areas=F.count("area_id")), [*counts, (None, 0.0, 0)])
+        assert_rows(index.inside_any(places), [(lat, lon) for lat, lon, count in counts if count])
+
+
+def test_outlines_may_run_along_tile_borders_and_through_their_corners(spark, tables):
+    chance = random.Random(11)
+    shapes = [[[(chance.randint(-8, 8), chance.randint(-8, 8)) for _ in range(n)]] for n in range(3, 200, 9)]
+    heights = [step / 2 for step in range(-17, 18)]
+    points = [(lat, chance.uniform(-9, 9)) for lat in heights for _ in range(30)]
+    lat, lon = np.array(points).T
+    within = np.array([brute_force.inside(brute_force.sides_of(rings), lon, lat) for rings in shapes])
+
+    index = AreaIndex.build(layer(spark, tables(map_areas=[area(at, *rings) for at, rings in enumerate(shapes)])))
+    located = index.locate(spark.createDataFrame(points, "lat double, lon double"))
+    assert_rows(located, [(*points[at], shape) for shape, at in np.argwhere(within).tolist()])
+
+
+def test_an_area_in_the_wrong_unit_neither_coarsens_nor_floods_the_index(spark, tables):
+    wards = [area(at, tangle(random.Random(at), 0.02, 40)) for at in range(20)]
+    plain = AreaIndex.build(layer(spark, tables(map_areas=wards)))
+    in_metres = [area(98, rectangle(-9e4, -9e4, 9e4, 9e4)), area(99, rectangle(0, 6.7e6, 9e4, 6.8e6))]
+    mixed = AreaIndex.build(layer(spark, tables(map_areas=wards + in_metres)))
+    assert mixed.levels[0] <= plain.levels[0] + 1 and mixed.pieces.rows.count() < 10_000
+    assert_rows(mixed.locate(spark.sql("SELECT 50D lat, 7D lon")), [(50.0, 7.0, 98)])
 
 
 def test_a_point_on_a_shared_border_is_in_exactly_one_area(spark, tables):
@@ -57,7 +82,8 @@ def test_a_point_on_a_shared_border_is_in_exactly_one_area(spark, tables):
     assert {count for *_, count in rows_of(counts)} == {1}
 
 
-def test_points_in_reach_are_found_at_the_poles_and_across_the_date_line(spark):
+@pytest.mark.parametrize("limit", ["100000000", "0"], ids=["broadcast", "shuffled"])
+def test_points_in_reach_are_found_at_the_poles_and_across_the_date_line(spark, limit):
     chance = random.Random(3)
 
     def scatter(count):
@@ -71,9 +97,10 @@ def test_points_in_reach_are_found_at_the_poles_and_across_the_date_line(spark):
         place: [(*place, *point, km) for point in points if (km := brute_force.distance_km(place, point)) <= 10]
         for place in places
     }
-    assert_rows(index.within_reach(frame), [pair for pairs in reach.values() for pair in pairs])
-    nearest = [min(pairs, key=lambda pair: pair[-1], default=(*place, None, None, None)) for place, pairs in reach.items()]
-    assert_rows(index.nearest(frame), nearest)
+    nearest = [min(reach[place], key=lambda pair: pair[-1], default=(*place, None, None, None)) for place in places]
+    with settings(spark, {BROADCAST_SETTING: limit}):
+        assert_rows(index.within_reach(frame), [pair for pairs in reach.values() for pair in pairs])
+        assert_rows(index.nearest(frame), nearest)
 
 
 def test_equally_near_points_go_by_latitude_and_then_longitude(spark):
@@ -121,7 +148,8 @@ def test_overlay_does_not_depend_on_how_the_work_is_cut(spark, tables):
     assert_rows(covered_shares(areas, is_boundary(), {"share": is_flood_area()}, 12, 20), whole.items())
     sides = [brute_force.sides_of([ring]) for ring in covers]
     for number, ring in enumerate(targets):
-        assert whole[number] == pytest.approx(brute_force.sampled_share(brute_force.sides_of([ring]), sides), abs=0.005)
+        sampled = brute_force.sampled_share(brute_force.sides_of([ring]), sides)
+        assert whole[number] == pytest.approx(sampled, abs=0.005)
 
 
 def test_flood_shares_agree_with_sampling(spark, small_data):
@@ -133,7 +161,8 @@ def test_flood_shares_agree_with_sampling(spark, small_data):
     assert sum(0 < high < share for *_, share, high in shares) > 3
     for area_id, _, *found in shares:
         layers = [[sides[other] for other in sides if zones[other] in wanted] for wanted in ({1, 2, 3}, {3})]
-        assert found == pytest.approx([brute_force.sampled_share(sides[area_id], covers) for covers in layers], abs=0.005)
+        sampled = [brute_force.sampled_share(sides[area_id], covers) for covers in layers]
+        assert found == pytest.approx(sampled, abs=0.005)
 
 
 def test_self_crossing_is_exact_where_rings_touch_or_almost_do(spark, tables):

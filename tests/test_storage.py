@@ -1,13 +1,13 @@
 """Optional inputs, folders, exports, versioned tables and the catalog."""
 
 import json
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskfuse.lake import materialize, shared_folder
+from riskfuse import filesystem
+from riskfuse.lake import Lake, discard_scratch, materialize, shared_folder
 from riskfuse.plans.weather.reports import unify_batches
 from riskfuse.sinks import files
 from riskfuse.sinks.versioned import VersionedTable
@@ -22,6 +22,13 @@ def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     assert shared_folder(spark).removeprefix("file:") in location
 
 
+def test_discarding_scratch_tables_leaves_results_alone(spark):
+    scratch = materialize(spark.range(3, numPartitions=1))
+    result = files.overwrite_parquet(scratch, Lake.at(spark).curated("numbers"))
+    discard_scratch(spark)
+    assert not filesystem.exists(spark, *scratch.inputFiles()) and result.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -38,7 +45,11 @@ def test_only_a_missing_input_is_read_as_empty(spark, tmp_path, caplog):
 
 
 def test_drifted_batches_are_read_as_one_table(spark, tmp_path):
-    batches = ["86400L dt, 1L id", "TIMESTAMP '1970-01-02 00:00:00Z' dt, struct(2D mm_1h) rain", "'1970-01-02 00:00:00' dt"]
+    batches = [
+        "86400L dt, 1L id",
+        "TIMESTAMP '1970-01-02 00:00:00Z' dt, struct(2D mm_1h) rain",
+        "'1970-01-02 00:00:00' dt",
+    ]
     folders = [str(tmp_path / str(number)) for number in range(3)]
     for batch, folder in zip(batches, folders):
         spark.sql(f"SELECT {batch}").write.parquet(folder)
@@ -72,13 +83,15 @@ def test_compaction_keeps_every_row_and_column(spark, tmp_path):
 
 
 def test_exports_keep_awkward_values(spark, tmp_path):
-    rows = spark.createDataFrame([(' "Île", \\ \n', 0.1 + 0.2), ("007", None), (None, 1e-300)], "name string, value double")
+    values = [(' "Île", \\ \n', 0.1 + 0.2), ("007", None), (None, 1e-300)]
+    rows = spark.createDataFrame(values, "name string, value double")
     assert_rows(files.export_csv(rows, str(tmp_path / "csv")), rows_of(rows))
     spot = F.struct(F.lit("Point").alias("type"), F.lit([1.0, 2.0]).alias("coordinates"))
     files.export_geojson(rows, str(tmp_path / "map"), spot, rows.columns)
     lines = [line for part in (tmp_path / "map").glob("part-*") for line in part.read_text().splitlines()]
     geometry = {"type": "Point", "coordinates": [1, 2]}
-    assert {"type": "Feature", "geometry": geometry, "properties": {"name": "007", "value": None}} in map(json.loads, lines)
+    feature = {"type": "Feature", "geometry": geometry, "properties": {"name": "007", "value": None}}
+    assert feature in map(json.loads, lines)
 
 
 @pytest.fixture
@@ -100,12 +113,15 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
     assert table().folders(["0", "1"]) == untouched
 
 
-def test_an_update_that_dies_midway_loses_nothing(spark, table):
-    def fail_late(stored, _changes):
-        return stored.withColumn("value", F.expr("if(id = 25, raise_error('lost an executor'), 'new')"))
+def test_a_merge_can_delete_the_keys_of_untouched_partitions(spark, table):
+    merged = table().merge(spark.sql("SELECT 3L id, 'new' value"), ["id"], delete_absent=True)
+    assert_rows(merged, [(3, "new", "updated")])
+
 
+def test_a_merge_that_dies_midway_loses_nothing(table):
+    fail_late = F.expr("if(incoming.id = 25, raise_error('lost an executor'), true)")
     with pytest.raises(Exception, match="lost an executor"):
-        table().update(table().read(), fail_late)
+        table().merge(table().read().withColumn("value", F.lit("new")), ["id"], update_when=fail_late)
     assert_rows(table().read().groupBy("value").count(), [("old", 30)])
 
 

@@ -12,6 +12,7 @@ from riskfuse.plans.grid.sql import DENSITY_INDEX
 from riskfuse.plans.ingest.sql import INGESTED_REPORTS
 from riskfuse.plans.ingest.weather import report_overview
 from riskfuse.plans.monitoring.metrics import alarm_episodes, metric_alarms
+from riskfuse.sinks.versioned import VersionedTable
 from riskfuse.sources.tables import read_tables
 from riskfuse.streaming import sql
 from riskfuse.streaming.alarms import AlarmStream
@@ -98,12 +99,13 @@ def test_each_alarm_is_raised_once(replayed, deliver, lake, odd_data):
 def test_a_report_from_the_future_costs_no_other_its_place(spark, deliver, lake):
     batches = [
         [report(1, "2024-01-01"), report(2, "2200-01-01", fetched_at=at("2024-01-02"))],
-        [report(3, "2024-01-01", fetched_at=at("2024-01-08")), report(4, "2024-01-01", id=2, fetched_at=at("2024-01-08"))],
+        [report(2 + city, "2024-01-01", id=city, fetched_at=at("2024-01-08")) for city in (1, 2)],
         [report(5, "2024-01-01", id=3, fetched_at=at("2024-01-08 00:00:00.000001"))],
         [report(6, "2200-01-01", fetched_at=at("2025-01-01"))],
     ]
     assert_rows(deduplicate_stream(deliver("weather_reports", *batches), lake).select("fetch_id"), [(1,), (2,), (4,)])
     assert_rows(spark.read.parquet(lake.quarantine("late_reports")).select("fetch_id"), [(5,)])
+    assert_rows(VersionedTable(spark, lake.progress("seen_observations")).read(), [(at("2200-01-01"), 1)])
 
 
 START = at("2025-12-29")

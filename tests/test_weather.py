@@ -37,7 +37,8 @@ def test_the_last_file_to_land_wins_and_merging_again_changes_no_report(spark, t
     data_dir = tables(weather_reports=[report(1, "2023-01-01"), report(2, "2024-01-01")], weather_files=files)
     expected = [("London", 280.0, "kept"), (None, 3.0, "updated"), (None, 4.0, "inserted")]
     assert_rows(reports.weather_upsert(spark, data_dir, lake.root).select("name", "temp", "action"), expected)
-    assert_rows(reports.weather_upsert(spark, data_dir, lake.root).select("name", "temp"), [row[:2] for row in expected])
+    again = reports.weather_upsert(spark, data_dir, lake.root)
+    assert_rows(again.select("name", "temp"), [row[:2] for row in expected])
 
 
 def test_a_heatwave_crosses_the_year_but_not_a_missing_day(spark, tables):
@@ -71,4 +72,5 @@ def test_a_temperature_serves_until_it_is_too_old_or_replaced(spark, tables):
 def test_a_spike_needs_two_near_neighbours_and_more_than_twenty_kelvin(spark, tables):
     temps = {"01": 280.1, "02": 300.1, "03": 280.1, "03 12:00": None, "04": 300.11, "05": 280.1, "06 00:01": 320.0}
     rows = [report(number, f"2024-01-{day}", temp) for number, (day, temp) in enumerate(temps.items())]
-    assert_rows(timeline.weather_value_checks(spark, tables(weather_reports=rows)), [(1, at("2024-01-04"), "temp_spike", 300.11)])
+    faults = timeline.weather_value_checks(spark, tables(weather_reports=rows))
+    assert_rows(faults, [(1, at("2024-01-04"), "temp_spike", 300.11)])
