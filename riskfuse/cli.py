@@ -14,6 +14,7 @@ from riskfuse.lake import Lake, discard_scratch
 from riskfuse.plans.areas.extracts import boundaries_from_extracts
 from riskfuse.plans.ingest.layers import convert_geopackages, ingest_rasters
 from riskfuse.plans.ingest.maps import NODES, WAYS, ingest_pbf, ingest_xml
+from riskfuse.plans.ingest.tables import publish_tables
 from riskfuse.plans.ingest.weather import ingest_weather
 from riskfuse.plans.population.figures import clean_population_csv
 from riskfuse.plans.regional.daily import DailyInputs, write_daily_index
@@ -84,6 +85,10 @@ def _boundaries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return boundaries_from_extracts(spark, Lake.at(spark, args.lake), args.box)
 
 
+def _tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return publish_tables(spark, Lake.at(spark, args.lake))
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     inputs = DailyInputs(args.weather, args.demographics, args.nodes, args.floods)
     return write_daily_index(spark, inputs, args.output)
@@ -127,6 +132,10 @@ def _parser() -> argparse.ArgumentParser:
     boundaries.add_argument("--box", type=float, nargs=4, help="west south east north")
     boundaries.set_defaults(action=_boundaries, box=GREATER_LONDON)
 
+    tables = commands.add_parser("tables", help="lay out what was ingested as a data folder, processed/tables")
+    tables.add_argument("--lake", required=True)
+    tables.set_defaults(action=_tables)
+
     stream = commands.add_parser("stream", help="work through what has arrived since the last run")
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("data", help="the folder of growing tables; for weather-ingest, of landed files")

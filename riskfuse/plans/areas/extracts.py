@@ -7,12 +7,12 @@ from riskfuse.functions.grid import GREATER_LONDON, Box
 from riskfuse.functions.projections import LON_LAT
 from riskfuse.functions.tags import tag
 from riskfuse.lake import Lake, materialize
-from riskfuse.operators.latest import latest_per_key
 from riskfuse.plans.areas.layer import in_degrees, store_layer
 from riskfuse.plans.areas.outlines import area_layer, outlines
 from riskfuse.plans.areas.relations import assemble_relations
 from riskfuse.plans.ingest.maps import NODES, WAYS
 from riskfuse.plans.maps.nodes import current_nodes
+from riskfuse.plans.maps.ways import current_elements, relation_members, way_entries, ways_among
 
 
 def mapped_areas(nodes: DataFrame, ways_and_relations: DataFrame, box: Box, lake: Lake) -> DataFrame:
@@ -20,11 +20,9 @@ def mapped_areas(nodes: DataFrame, ways_and_relations: DataFrame, box: Box, lake
 
     Ways and relations are numbered separately, so ``area_id`` is twice the id, plus one for a relation.
     """
-    elements = materialize(latest_per_key(ways_and_relations, ["id", "kind"], "version").where("NOT deleted"))
-    ways = elements.where("kind = 'way'").withColumnRenamed("id", "way_id")
-    way_nodes = ways.select("way_id", F.posexplode("refs").alias("seq", "node_id"))
-    relations = elements.where((F.col("kind") == "relation") & area_layer().isNotNull())
-    members = relations.select(F.col("id").alias("relation_id"), F.explode("refs").alias("way_id"))
+    elements = materialize(current_elements(ways_and_relations))
+    ways, members = ways_among(elements), relation_members(elements.where(area_layer().isNotNull()))
+    way_nodes = way_entries(ways)
 
     in_box = current_nodes(nodes).where(Box(*box).holds(F.col("lat"), F.col("lon")))
     near = members.join(way_nodes.join(in_box, F.col("node_id") == F.col("id"), "semi"), "way_id", "semi")

@@ -1,5 +1,11 @@
 """The declared schemas of the input tables. Nothing is inferred from text."""
 
+
+def as_ddl(columns: dict[str, str]) -> str:
+    """Column types by name, as the text of a schema."""
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
 # RFC 4180 quoting, with the spaces around values kept.
 CSV_DIALECT = {
     "header": "true",
@@ -19,14 +25,13 @@ WEATHER_READINGS = {
     "rain": "struct<mm_1h: double>",
     "sys": "struct<country: string>",
 }
-WEATHER_READINGS_DDL = ", ".join(f"{name} {kind}" for name, kind in WEATHER_READINGS.items())
 WEATHER_CONDITION = "struct<main: string, description: string>"
 
 TABLES = {
     "weather_files": LANDED_FILES,
     "weather_reports": (
         "fetch_id bigint, fetched_at timestamp, id bigint, name string, dt bigint, "
-        f"{WEATHER_READINGS_DDL}, weather array<{WEATHER_CONDITION}>"
+        f"{as_ddl(WEATHER_READINGS)}, weather array<{WEATHER_CONDITION}>"
     ),
     "map_files": LANDED_FILES,
     "map_nodes": "id bigint, version int, lat double, lon double, tags string",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfuse import filesystem
+from riskfuse.operators.joins import join_lookup
 from riskfuse.schemas import CSV_DIALECT
 
 COMPACT_FILES = 10
@@ -41,7 +42,7 @@ def not_yet_in(rows: DataFrame, key: str, *folders: str) -> DataFrame:
     if not (written := [folder for folder in folders if filesystem.exists(spark, folder)]):
         return rows
     known = spark.read.schema(rows.select(key).schema).parquet(*written)
-    return rows.join(known.distinct(), key, "anti")
+    return join_lookup(rows, known.distinct(), [key], "anti")
 
 
 def compact(spark: SparkSession, source: str, target: str, max_files: int = COMPACT_FILES) -> DataFrame:

@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfuse.functions.times import STAMP_PATTERN, checked_timestamp, parse_stamp
-from riskfuse.operators.columns import with_column_once
-from riskfuse.schemas import WEATHER_CONDITION, WEATHER_READINGS, WEATHER_READINGS_DDL
+from riskfuse.operators.columns import aliased, with_column_once
+from riskfuse.schemas import WEATHER_CONDITION, WEATHER_READINGS, as_ddl
 from riskfuse.sources.landing import BLANK, IGNORED, OK, UNREADABLE
 
 SUFFIX = ".json"
 
 # The members that are read. A member of the wrong type becomes null and leaves the others intact.
-RESPONSE = f"id bigint, name string, dt variant, {WEATHER_READINGS_DDL}, weather array<string>"
+# Weather services name the past hour's rain either way.
+_READINGS = WEATHER_READINGS | {"rain": "struct<mm_1h: double, `1h`: double>"}
+RESPONSE = f"id bigint, name string, dt variant, {as_ddl(_READINGS)}, weather array<string>"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -75,6 +77,9 @@ def parse_weather_files(files: DataFrame) -> DataFrame:
     ordinary = _is_one_object(F.col("typed")) & F.isnotnull("response.id")
     stamp = F.regexp_extract("object_key", rf"({STAMP_PATTERN})\.json\z", 1)
     conditions = F.transform("response.weather", lambda item: F.from_json(item, WEATHER_CONDITION))
+    readings = {name: f"response.{name}" for name in WEATHER_READINGS}
+    rain = F.col("response.rain")
+    readings["rain"] = rain.withField("mm_1h", F.coalesce(rain["mm_1h"], rain["1h"])).dropFields("1h")
     return _with_status(responses, ordinary).select(
         "object_key",
         "landed_at",
@@ -84,7 +89,7 @@ def parse_weather_files(files: DataFrame) -> DataFrame:
         "response.id",
         "response.name",
         _observation_time(F.col("response.dt")).alias("dt"),
-        *[f"response.{reading}" for reading in WEATHER_READINGS],
+        *aliased(readings),
         conditions.alias("weather"),
     )
 

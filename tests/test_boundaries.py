@@ -23,7 +23,7 @@ def test_published_examples_of_each_projection(spark, tables):
         2: lambert_conic(Datum(20_925_832.16, 294.9787), 27 + 50 / 60, -99, (28 + 23 / 60, 30 + 17 / 60), 2e6, 0),
     }
     # Easting and northing, then longitude and latitude: worked examples of the IOGP guidance note,
-    # a British survey point with its datum shift, and the defining origins of two more systems.
+    # a British control point with its datum shift, and the defining origins of two more systems.
     examples = {
         1: (577_274.99, 69_740.50, 0.5, 50.5),
         2: (2_963_503.91, 254_759.80, -96, 28.5),

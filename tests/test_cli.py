@@ -1,7 +1,10 @@
 """The command line."""
 
+import json
+
 from riskfuse.cli import main
 from riskfuse.jobs import JOBS
+from riskfuse.plans.ingest.tables import publish_tables
 from tests.builders import node
 from tests.support import assert_rows
 
@@ -34,6 +37,17 @@ def test_landed_files_go_through_to_the_daily_index(spark, lake, tmp_path):
     assert spark.read.parquet(lake.processed("weather_stream")).count() == 1
 
 
+def test_ingested_files_become_a_data_folder_in_which_later_fetches_win(spark, lake, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for second in range(10):
+        response = {"id": 1, "name": "London", "dt": 1757680000, "main": {"temp": 280 + second}}
+        (tmp_path / "inbox" / f"London_20250912T13000{second}Z.json").write_text(json.dumps(response))
+    assert main(["tables", "--lake", lake.root]) == 1
+    assert main(["ingest", "weather-json", str(tmp_path / "inbox"), "--lake", lake.root]) == 0
+    assert main(["tables", "--lake", lake.root]) == 0
+    assert_rows(JOBS["weather_dedupe"](spark, lake.processed("tables")).select("temp", "fetches"), [(289.0, 10)])
+
+
 def test_a_landed_extract_goes_through_to_the_boundary_table(spark, lake, tmp_path):
     corners = {1: (0, 0), 2: (0, 4), 3: (4, 4), 4: (4, 0), 5: (7, 7), 6: (7, 8), 7: (8, 8)}
     nodes = "".join(f'<node id="{at}" lat="{lat}" lon="{lon}"/>' for at, (lat, lon) in corners.items())
@@ -56,6 +70,8 @@ def test_a_landed_extract_goes_through_to_the_boundary_table(spark, lake, tmp_pa
     stored = spark.read.parquet(lake.processed("boundaries")).select("area_id", "name", "kind", "admin_level", "points")
     assert_rows(stored, [(3, "London", "boundary", 8, 5), (6, None, "landuse", None, 4)])
     assert_rows(spark.read.parquet(lake.quarantine("map_areas")).select("area_id", "status"), [(7, "missing")])
+    counts = {"map_nodes": 7, "map_ways": 4, "way_nodes": 14, "map_areas": 2}
+    assert_rows(publish_tables(spark, lake), counts.items())
 
 
 def test_a_failed_write_gives_a_failure_status(empty_data, tmp_path):

@@ -110,6 +110,12 @@ def test_a_member_of_the_wrong_type_spoils_only_itself(spark, tables):
     )
 
 
+def test_rain_is_read_under_either_name(spark, lake):
+    bodies = {"a.json": '{"rain": {"1h": 2}}', "b.json": '{"id": 1, "rain": {"mm_1h": 3}}', "c.json": '{"id": 1}'}
+    processed = ingest_weather(spark.createDataFrame(landed(bodies), LANDED_FILES), lake)
+    assert_rows(processed.select("object_key", "rain"), zip(bodies, [{"mm_1h": 2.0}, {"mm_1h": 3.0}, None]))
+
+
 def test_only_whole_seconds_are_an_observation_time(spark, tables):
     noon = at("2025-09-12 12:26:40")
     times = {"1757680000": noon, '"001757680000"': noon, "-1": at("1969-12-31 23:59:59")}
