@@ -21,10 +21,9 @@ from riskfuse.plans.regional.daily import DailyInputs, write_daily_index
 from riskfuse.session import build_session
 from riskfuse.sinks.files import COMPACT_FILES, compact
 from riskfuse.sources.landing import list_landing_folder, read_landing_folder, stream_landing_folder
-from riskfuse.sources.tables import read_tables, table_path
+from riskfuse.sources.tables import read_tables, stream_table, table_path
 from riskfuse.streaming.alarms import AlarmStream
 from riskfuse.streaming.indices import score_report_stream, track_grid_density
-from riskfuse.streaming.runner import stream_table
 from riskfuse.streaming.weather import deduplicate_stream, ingest_weather_stream, track_latest_weather
 
 log = logging.getLogger(__name__)
@@ -67,7 +66,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
     match args.stream:
         case "weather-ingest":
-            return ingest_weather_stream(stream_landing_folder(spark, args.data, "*.json"), lake)
+            files = stream_landing_folder(spark, args.data, "*.json", args.files_per_batch)
+            return ingest_weather_stream(files, lake)
         case "weather-dedupe":
             return deduplicate_stream(arriving("weather_reports"), lake)
         case "city-latest":

@@ -1,4 +1,4 @@
-"""Evening out work that is small in bytes but costly per row."""
+"""Choosing the number of tasks where the size of the files is no good guide to it."""
 
 import math
 
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 # A Parquet row group is read by one task, and is usually at most this large.
 _ROW_GROUP_BYTES = 128 * 2**20
 
+_TASKS_PER_CORE = 4
+
 
 def spread(rows: DataFrame, bytes_per_task: int = 2**17) -> DataFrame:
     """Deal the rows out to the cores if they may lie in too few row groups to keep them all busy.
@@ -19,3 +21,12 @@ def spread(rows: DataFrame, bytes_per_task: int = 2**17) -> DataFrame:
     if not bytes_per_task < size < cores * _ROW_GROUP_BYTES or len(rows.inputFiles()) >= cores:
         return rows
     return rows.repartition(min(cores, math.ceil(size / bytes_per_task)))
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Read the rows in a few tasks per core, without a shuffle.
+
+    For steps in which every task hands on a summary of some size, such as a sketch: what has to be
+    merged then grows with the cluster and not with the data.
+    """
+    return rows.coalesce(_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)

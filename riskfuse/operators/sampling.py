@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskfuse.operators.partitioning import in_few_tasks
+
 
 def stable_sample(rows: DataFrame, count: int) -> DataFrame:
     """At most ``count`` rows, chosen by their content and not by their order or their files.
 
     Each task passes on only its own ``count`` smallest hashes; the table is never sorted.
     """
-    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    hashed = in_few_tasks(rows).withColumn("_hash", F.xxhash64(*rows.columns))
     return hashed.orderBy("_hash", *rows.columns).limit(count).drop("_hash")

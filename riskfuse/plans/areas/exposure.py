@@ -9,9 +9,9 @@ from riskfuse.lake import materialize
 from riskfuse.operators.columns import union_all
 from riskfuse.operators.containment import AreaIndex
 from riskfuse.operators.joins import join_lookup
-from riskfuse.operators.latest import latest_per_key
+from riskfuse.operators.latest import earliest_per_key, latest_per_key
 from riskfuse.operators.overlay import covered_shares
-from riskfuse.plans.areas.layer import is_boundary, is_flood_area, standard_areas
+from riskfuse.plans.areas.layer import is_boundary, is_flood_area, standard_areas, stated_srid
 from riskfuse.plans.maps.nodes import current_facilities, infrastructure, infrastructure_counts, located
 from riskfuse.plans.population.figures import current_figures
 from riskfuse.plans.population.raster import valid_pixels
@@ -125,12 +125,19 @@ def people_per_km2(areas: DataFrame, city_codes: DataFrame, demographics: DataFr
 
 
 def flood_shares(areas: DataFrame) -> DataFrame:
-    """The exact share of each boundary and land-use area in any flood zone, and in the highest."""
+    """The exact share of each boundary and land-use area in any flood zone, and in the highest.
+
+    Areas of the very same shape are overlaid once, so that stacked copies do not meet in pairs.
+    """
     is_land = F.col("kind").isin("boundary", "landuse")
-    layer = materialize(standard_areas(areas, is_land | is_flood_area()))
-    is_high = is_flood_area() & (F.col("flood_zone") == HIGHEST_FLOOD_ZONE)
-    shares = covered_shares(layer, is_land, {"flood_share": is_flood_area(), "high_share": is_high})
-    return layer.where(is_land).select("area_id", "kind").join(shares, "area_id", "left")
+    zone = F.when(is_flood_area(), F.col("flood_zone"))
+    shape = F.concat_ws("/", F.sha2("wkb", 256), stated_srid(), zone)
+    shaped = areas.where(is_land | is_flood_area()).withColumn("shape", shape)
+    layer = materialize(standard_areas(earliest_per_key(shaped, ["shape"], "area_id"), F.lit(True)))
+    covers = {"flood_share": is_flood_area(), "high_share": zone == HIGHEST_FLOOD_ZONE}
+    shares = layer.where(is_land).join(covered_shares(layer, is_land, covers), "area_id", "left")
+    land = shaped.where(is_land).select("area_id", "kind", "shape")
+    return join_lookup(land, shares.select("shape", *covers), ["shape"]).drop("shape")
 
 
 def boundary_infrastructure(spark: SparkSession, data_dir: str) -> DataFrame:

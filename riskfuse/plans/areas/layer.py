@@ -49,7 +49,7 @@ def in_degrees(areas: DataFrame) -> DataFrame:
 
 
 def _usable(converted: DataFrame) -> DataFrame:
-    usable = converted.where(F.isnotnull("geometry")).select(*ATTRIBUTES, "geometry")
+    usable = converted.where(F.isnotnull("geometry")).drop("srid", "wkb", "stored")
     return usable.withColumns(bounds(F.col("geometry")))
 
 

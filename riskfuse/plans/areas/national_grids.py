@@ -1,8 +1,9 @@
 """Polygon layers in national and continental grids, brought into longitude and latitude."""
 
+import json
 import math
 from collections.abc import Mapping
-from dataclasses import astuple
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from riskfuse.functions.projections import (
     transverse_mercator,
 )
 from riskfuse.lake import Lake
+from riskfuse.operators.columns import with_column_once
 from riskfuse.plans.areas.layer import decoded, stated_srid, store_layer
 from riskfuse.sources.tables import read_table
 
@@ -57,11 +59,12 @@ KNOWN_SYSTEMS = {
 
 def reprojected(areas: DataFrame, systems: Mapping[int, CoordinateSystem] = KNOWN_SYSTEMS) -> DataFrame:
     """The decoded areas with their ``geometry`` in degrees; null where the ``srid`` is not among the systems."""
-    constants = [(srid, astuple(system)) for srid, system in systems.items()]
-    registry = F.broadcast(areas.sparkSession.createDataFrame(constants, f"srid int, system {SYSTEM_TYPE}"))
+    constants = json.dumps({srid: asdict(system) for srid, system in systems.items()})
+    registry = F.from_json(F.lit(constants), f"map<string, {SYSTEM_TYPE}>")
+    placed = with_column_once(decoded(areas), "system", registry[F.col("srid").cast("string")])
     stored = F.col("stored")
     geometry = F.when(stated_srid() == LON_LAT, stored).otherwise(to_lon_lat(stored, F.col("system")))
-    return decoded(areas).join(registry, "srid", "left").withColumn("geometry", geometry).drop("system")
+    return placed.withColumn("geometry", geometry).drop("system")
 
 
 def boundaries_reproject_any_crs(

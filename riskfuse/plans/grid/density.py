@@ -17,8 +17,10 @@ from riskfuse.plans.ingest.maps import NODES, ingest_xml
 from riskfuse.plans.ingest.weather import ingest_weather
 from riskfuse.plans.maps.nodes import infrastructure, infrastructure_counts, located
 from riskfuse.plans.steps import run_steps, side_by_side
+from riskfuse.schemas import LANDED_FILES
 from riskfuse.sinks import files
-from riskfuse.sources.tables import read_tables
+from riskfuse.sources.landing import read_landing_folder
+from riskfuse.sources.tables import read_or_empty, read_tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -147,6 +149,15 @@ def cell_infrastructure(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_to_grid_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: str | None = None
 ) -> DataFrame | None:
-    """Go from landed weather and map files to the curated density index in one restartable run."""
-    landed = read_tables(spark, data_dir, "weather_files", "map_files")
-    return index_landed_files(*landed, Lake.at(spark, output_dir), stop_after=stop_after)
+    """Go from landed weather and map files to the curated density index in one restartable run.
+
+    The files are those in the lake's raw zone, and those that the data folder holds as tables.
+    """
+    lake = Lake.at(spark, output_dir)
+
+    def landed(folder: str, table: str) -> DataFrame:
+        archived = read_or_empty(spark, table_path(data_dir, table), LANDED_FILES)
+        return archived.unionByName(read_landing_folder(spark, lake.raw(folder)))
+
+    weather_files, map_files = landed("weather", "weather_files"), landed("geospatial", "map_files")
+    return index_landed_files(weather_files, map_files, lake, stop_after=stop_after)

@@ -10,6 +10,7 @@ from riskfuse.functions.scores import REPORT_TERMS, weighted_score
 from riskfuse.functions.times import epoch_seconds, utc_year
 from riskfuse.lake import Lake, materialize
 from riskfuse.operators.joins import join_lookup
+from riskfuse.operators.partitioning import in_few_tasks
 from riskfuse.operators.quality import row_counts
 from riskfuse.plans.population.alignment import aligned_population, recorded_years, yearly_coverage
 from riskfuse.plans.steps import side_by_side
@@ -68,7 +69,8 @@ def score_quantiles(scored: DataFrame) -> DataFrame:
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     sketch = F.percentile_approx("uvi", list(quantiles.values()), 1000)
     estimates = [sketch[at].alias(name) for at, name in enumerate(quantiles)]
-    return scored.where(F.isnotnull("uvi")).groupBy(REGION_YEAR).agg(F.count("*").alias("scores"), *estimates)
+    scores = in_few_tasks(scored.select(*REGION_YEAR, "uvi").where(F.isnotnull("uvi")))
+    return scores.groupBy(REGION_YEAR).agg(F.count("*").alias("scores"), *estimates)
 
 
 def vulnerability_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -59,7 +59,7 @@ def _network(stretches: DataFrame, src: Column, dst: Column) -> tuple[Graph, Dat
 def flooded_lengths(points: DataFrame, areas: DataFrame) -> DataFrame:
     """Each road's length, and how much of it is in segments that have an end in a flood zone."""
     zone = F.greatest("a.flood_zone", "b.flood_zone")
-    zoned = with_flood_zone(points, flood_index(areas))
+    zoned = with_flood_zone(points.drop("hospital"), flood_index(areas))
     roads = segments(zoned, "flood_zone").groupBy("way_id", "highway")
     return roads.agg(
         F.count("*").cast("int").alias("segments"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfuse import filesystem
-from riskfuse.sources.tables import empty_frame
+from riskfuse.sources.tables import empty_frame, file_stream
 
 OK = "ok"
 IGNORED = "ignored"
@@ -48,14 +48,9 @@ def list_landing_folder(spark: SparkSession, folder: str, pattern: str = "*") ->
     return _as_landed(_listing(spark, folder, pattern), F.col("length").alias("bytes"))
 
 
-def stream_landing_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The text files of :func:`read_landing_folder` as a stream, however old their dates."""
-    files = spark.readStream.load(
-        folder,
-        "binaryFile",
-        _FILE_LISTING,
-        pathGlobFilter=pattern,
-        recursiveFileLookup=True,
-        maxFileAge="36500d",
-    )
+def stream_landing_folder(
+    spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int | None = None
+) -> DataFrame:
+    """The text files of :func:`read_landing_folder` as a stream."""
+    files = file_stream(spark, files_per_batch).load(folder, "binaryFile", _FILE_LISTING, pathGlobFilter=pattern)
     return _as_landed(files, F.col("content").cast("string").alias("body"))

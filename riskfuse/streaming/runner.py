@@ -1,4 +1,4 @@
-"""What the streaming jobs share: their source, how they run, and a sink that survives replays."""
+"""What the streaming jobs share: how they run, and a sink that survives replays."""
 
 from collections.abc import Callable
 
@@ -6,19 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskfuse import filesystem
-from riskfuse.schemas import TABLES
 from riskfuse.sinks.files import overwrite_parquet
 from riskfuse.sources.tables import empty_frame
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive under ``folder``, oldest first, as rows of the named table."""
-    reader = spark.readStream.schema(TABLES[name]).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
 def run_available(
     stream: DataFrame, on_batch: Callable[[DataFrame, int], None], progress: str, output_mode: str = "append"
 ) -> None:

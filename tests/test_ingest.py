@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
@@ -271,6 +272,17 @@ def test_a_stopped_run_from_landing_to_index_finishes_like_an_unbroken_one(spark
     assert_rows(landing_to_grid_index(spark, medium_data, lake.root), expected)
 
 
+def test_the_raw_zone_alone_is_enough_for_the_density_index(spark, lake):
+    bodies = {
+        "weather/a.json": '{"dt": 1, "coord": {"lat": 1, "lon": 2}}',
+        "geospatial/a.osm": extract('<node id="1" lat="1" lon="2"/><node id="2" lat="1.001" lon="2"/>'),
+    }
+    for name, body in bodies.items():
+        Path(lake.raw(name)).parent.mkdir(parents=True)
+        Path(lake.raw(name)).write_text(body)
+    assert_rows(landing_to_grid_index(spark, lake.root, lake.root), [(1.0, 2.0, 1, 2, 2, 0.2)])
+
+
 def test_the_population_csv_is_read_by_column_name(spark, lake, tmp_path):
     feed = tmp_path / "feed.csv"
     feed.write_text(

@@ -134,6 +134,13 @@ def test_flood_shares_of_shapes_with_known_answers(spark, tables):
     assert (3, 0.0, 0.0) in shares
 
 
+def test_stacked_copies_of_an_area_all_get_its_share(spark, tables):
+    wards = [area(at, rectangle(0, 0, 4, 4)) for at in range(3000)]
+    water = [flood(-1 - at, 2 + at % 2, rectangle(0, 0, 2 - at % 2, 4)) for at in range(3000)]
+    shares = area_flood_share(spark, tables(map_areas=[*wards, *water, area(9999, wkb=None)]))
+    assert_rows(shares.drop("kind"), [(at, 0.5, 0.25) for at in range(3000)])
+
+
 def test_overlay_does_not_depend_on_how_the_work_is_cut(spark, tables):
     chance = random.Random(4)
     targets = [tangle(chance, size, 9) for size in (0.05, 1, 3)]

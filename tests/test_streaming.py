@@ -13,11 +13,10 @@ from riskfuse.plans.ingest.sql import INGESTED_REPORTS
 from riskfuse.plans.ingest.weather import report_overview
 from riskfuse.plans.monitoring.metrics import alarm_episodes, metric_alarms
 from riskfuse.sinks.versioned import VersionedTable
-from riskfuse.sources.tables import read_tables
+from riskfuse.sources.tables import read_tables, stream_table
 from riskfuse.streaming import sql
 from riskfuse.streaming.alarms import AlarmStream
 from riskfuse.streaming.indices import score_report_stream, track_grid_density
-from riskfuse.streaming.runner import stream_table
 from riskfuse.streaming.weather import deduplicate_stream, ingest_weather_stream, track_latest_weather
 from tests.builders import at, read_rows, report, write_table
 from tests.support import assert_matches_sql, assert_rows
