@@ -8,7 +8,7 @@ from riskfuse.plans.models import cells as cell_models
 from riskfuse.plans.models import regions as region_models
 from riskfuse.plans.monitoring import metrics
 from riskfuse.plans.population import alignment, figures, raster
-from riskfuse.plans.regional import curated, daily, features
+from riskfuse.plans.regional import curated, daily, features, measured
 from riskfuse.plans.roads import network
 from riskfuse.plans.warehouse import catalog, loads, validation
 from riskfuse.plans.weather import climate, reports, timeline
@@ -59,6 +59,7 @@ JOBS_BY_SUBJECT = {
         exposure.boundary_population,
         exposure.area_population_density,
         exposure.area_flood_share,
+        exposure.building_flood_share,
     ),
     "Roads": (network.road_flood_exposure, network.flood_road_islands, network.hospital_road_distance),
     "Regional indices": (
@@ -72,6 +73,7 @@ JOBS_BY_SUBJECT = {
         features.product_index,
         features.region_index_ranking,
         features.anomaly_index,
+        measured.measured_regional_index,
         features.heat_exposure,
     ),
     "Grid indices": (

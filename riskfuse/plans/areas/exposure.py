@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskfuse.functions.geometry import plane_area
 from riskfuse.functions.sphere import KM_PER_DEGREE
+from riskfuse.functions.tags import tag
 from riskfuse.lake import materialize
 from riskfuse.operators.columns import union_all
 from riskfuse.operators.containment import AreaIndex
@@ -12,6 +13,7 @@ from riskfuse.operators.joins import join_lookup
 from riskfuse.operators.latest import earliest_per_key, latest_per_key
 from riskfuse.operators.overlay import covered_shares
 from riskfuse.plans.areas.layer import is_boundary, is_flood_area, standard_areas, stated_srid
+from riskfuse.plans.areas.outlines import outlines
 from riskfuse.plans.maps.nodes import current_facilities, infrastructure, infrastructure_counts, located
 from riskfuse.plans.population.figures import current_figures
 from riskfuse.plans.population.raster import valid_pixels
@@ -31,6 +33,17 @@ def boundary_index(areas: DataFrame, *attributes: str) -> AreaIndex:
     return AreaIndex.build(standard_areas(areas, is_boundary()), attributes)
 
 
+def flood_and_boundary_index(areas: DataFrame) -> list[AreaIndex]:
+    """Both indices, built at once."""
+    return side_by_side(areas.sparkSession, lambda: flood_index(areas), lambda: boundary_index(areas))
+
+
+def area_km2() -> Column:
+    """The size of an area's ``geometry``, with degrees of longitude as long as at its middle."""
+    middle = F.radians((F.col("min_lat") + F.col("max_lat")) / 2)
+    return plane_area(F.col("geometry")) * KM_PER_DEGREE**2 * F.cos(middle)
+
+
 def with_flood_zone(points: DataFrame, floods: AreaIndex) -> DataFrame:
     """Add to each distinct point the highest ``flood_zone`` that it lies in, or 0."""
     return floods.summarise(points, flood_zone=F.zeroifnull(F.max("flood_zone")))
@@ -92,9 +105,7 @@ def finest_boundaries(reports: DataFrame, areas: DataFrame) -> DataFrame:
 def people_per_boundary(tiles: DataFrame, areas: DataFrame) -> DataFrame:
     """The raster's people inside each boundary, and those of them in any flood area."""
     pixels = valid_pixels(tiles)
-    floods, boundaries = side_by_side(
-        areas.sparkSession, lambda: flood_index(areas), lambda: boundary_index(areas)
-    )
+    floods, boundaries = flood_and_boundary_index(areas)
     # Flooded pixels go through a second time under another name, which spares grouping by pixel.
     flooded = floods.inside_any(pixels).withColumnRenamed("people", "flooded_people")
     totals = per_boundary(
@@ -110,13 +121,11 @@ def people_per_boundary(tiles: DataFrame, areas: DataFrame) -> DataFrame:
 
 def people_per_km2(areas: DataFrame, city_codes: DataFrame, demographics: DataFrame) -> DataFrame:
     """Each coded boundary's size, and its region's latest population spread over that size."""
-    middle = F.radians((F.col("min_lat") + F.col("max_lat")) / 2)
-    size = plane_area(F.col("geometry")) * KM_PER_DEGREE**2 * F.cos(middle)
     density = F.when(F.col("area_km2") > 0, F.col("population") / F.col("area_km2"))
     latest = latest_per_key(current_figures(demographics), ["region_code"], "year")
     return (
         standard_areas(areas, is_boundary())
-        .select("area_id", "name", size.alias("area_km2"))
+        .select("area_id", "name", area_km2().alias("area_km2"))
         .join(city_codes, "name")
         .join(latest, "region_code", "left")
         .select("area_id", "region_code", "area_km2", "year", "population")
@@ -130,16 +139,26 @@ def flood_shares(areas: DataFrame) -> DataFrame:
     Areas of the very same shape are overlaid once, so that stacked copies do not meet in pairs.
     """
     is_land = F.col("kind").isin("boundary", "landuse")
-    zone = F.when(is_flood_area(), F.col("flood_zone"))
-    shape = F.concat_ws("/", F.sha2("wkb", 256), stated_srid(), zone)
+    shape = F.concat_ws("/", F.sha2("wkb", 256), stated_srid(), F.when(is_flood_area(), F.col("flood_zone")))
     shaped = areas.where(is_land | is_flood_area()).withColumn("shape", shape)
     layer = materialize(standard_areas(earliest_per_key(shaped, ["shape"], "area_id"), F.lit(True)))
-    covers = {"flood_share": is_flood_area(), "high_share": zone == HIGHEST_FLOOD_ZONE}
+    is_high = is_flood_area() & (F.col("flood_zone") == HIGHEST_FLOOD_ZONE)
+    covers = {"flood_share": is_flood_area(), "high_share": is_high}
     shares = layer.where(is_land).join(covered_shares(layer, is_land, covers), "area_id", "left")
     land = shaped.where(is_land).select("area_id", "kind", "shape")
     return join_lookup(land, shares.select("shape", *covers), ["shape"]).drop("shape")
 
 
+def flooded_buildings(ways: DataFrame, way_nodes: DataFrame, nodes: DataFrame, areas: DataFrame) -> DataFrame:
+    """The share of each mapped building's footprint in any flood zone, and in the highest."""
+    footprints = outlines(ways.where(tag("building").isNotNull()), way_nodes, nodes)
+    # Ways and areas are numbered separately, so buildings take the even ids and flood areas the odd ones.
+    plots = footprints.selectExpr("2 * way_id AS area_id", "'landuse' AS kind", "srid", "wkb")
+    water = areas.where(is_flood_area()).withColumn("area_id", 2 * F.col("area_id") + 1)
+    shares = flood_shares(materialize(union_all([plots, water])))
+    return shares.selectExpr("area_id DIV 2 AS way_id", "flood_share", "high_share")
+
+
 def boundary_infrastructure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the map nodes and facilities inside each administrative area."""
     return infrastructure_per_boundary(*read_tables(spark, data_dir, "map_nodes", "map_areas"))
@@ -168,3 +187,8 @@ def area_population_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_flood_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlay administrative and land-use areas with flood zones, to find how much can flood."""
     return flood_shares(read_table(spark, data_dir, "map_areas"))
+
+
+def building_flood_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlay the footprint of every mapped building with flood zones, to find those at risk."""
+    return flooded_buildings(*read_tables(spark, data_dir, "map_ways", "way_nodes", "map_nodes", "map_areas"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfuse.functions.geometry import point
-from riskfuse.functions.grid import GREATER_LONDON, Box
+from riskfuse.functions.grid import GREATER_LONDON, WORLD, Box
 from riskfuse.functions.projections import LON_LAT
 from riskfuse.functions.tags import tag
 from riskfuse.functions.wkb import to_wkb
@@ -29,16 +29,18 @@ def area_ways(ways: DataFrame) -> DataFrame:
     return tagged.select("way_id", "layer", tag("name").alias("name")).distinct()
 
 
-def outlines(ways: DataFrame, way_nodes: DataFrame, nodes: DataFrame, box: Box) -> DataFrame:
+def outlines(ways: DataFrame, way_nodes: DataFrame, nodes: DataFrame, box: Box = WORLD) -> DataFrame:
     """The closed, fully located area ways that have a node in the box, whole, as ``wkb``.
 
     Only the ways that some version of a node ties to the box are put together at all. What one task
     gathers for a way is the ring that its result row holds anyway.
     """
-    in_box = Box(*box).holds(F.col("lat"), F.col("lon"))
-    near = way_nodes.join(nodes.where(in_box).select(F.col("id").alias("node_id")), "node_id", "semi")
+    in_box, candidates = Box(*box).holds(F.col("lat"), F.col("lon")), area_ways(ways)
+    if box != WORLD:
+        near = way_nodes.join(nodes.where(in_box).select(F.col("id").alias("node_id")), "node_id", "semi")
+        candidates = candidates.join(near, "way_id", "semi")
     entries = (
-        way_nodes.join(area_ways(ways).join(near, "way_id", "semi"), "way_id")
+        way_nodes.join(candidates, "way_id")
         .distinct()
         .join(current_nodes(nodes), F.col("node_id") == F.col("id"), "left")
     )

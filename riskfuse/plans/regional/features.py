@@ -24,6 +24,8 @@ FEATURE_TABLES = ("weather_reports", "city_codes", "demographics", "flood_risks"
 # The exposure of a region whose infrastructure has not been measured.
 FALLBACK_EXPOSURE = 1.0
 
+_NAMED_MONTH = ["id", "name", "year", "month"]
+
 
 def name_coverage(reports: DataFrame, city_codes: DataFrame) -> DataFrame:
     """Each name in the reports with its code, or else the code of a name that differs only in form."""
@@ -103,6 +105,20 @@ def yearly_ranking(scores: DataFrame) -> DataFrame:
     return ranked.withColumn("places_risen", F.col("previous_rank") - F.col("risk_rank"))
 
 
+def dated_temperatures(reports: DataFrame) -> DataFrame:
+    """The ``name`` and ``temp`` of each current report, with its ``year`` and ``month``."""
+    calendar = {"year": utc_year(F.col("dt")), "month": utc_month(F.col("dt"))}
+    return current_reports(reports, "name", "temp").withColumns(calendar)
+
+
+def monthly_baselines(dated: DataFrame) -> DataFrame:
+    """Per city, name, year and month: the ``total`` of its ``temps``, and that month's mean over all years."""
+    same_month = Window.partitionBy("id", "month")
+    baseline = F.try_divide(F.sum("total").over(same_month), F.sum("temps").over(same_month))
+    months = dated.groupBy(_NAMED_MONTH).agg(F.sum("temp").alias("total"), F.count("temp").alias("temps"))
+    return months.withColumn("baseline", baseline)
+
+
 def anomaly_scores(
     reports: DataFrame, city_codes: DataFrame, demographics: DataFrame, floods: DataFrame
 ) -> DataFrame:
@@ -111,20 +127,10 @@ def anomaly_scores(
     Everything that a report needs is first worked out per city, name and month, so the reports
     themselves pass through one lookup and no window.
     """
-    keys = ["id", "name", "year", "month"]
-    current = materialize(current_reports(reports, "name", "temp")).withColumns(
-        {"year": utc_year(F.col("dt")), "month": utc_month(F.col("dt"))}
-    )
-    same_month = Window.partitionBy("id", "month")
-    baseline = F.try_divide(F.sum("total").over(same_month), F.sum("temps").over(same_month))
-    months = (
-        current.groupBy(keys)
-        .agg(F.sum("temp").alias("total"), F.count("temp").alias("temps"))
-        .select(*keys, baseline.alias("baseline"))
-        .join(city_codes, "name")
-    )
+    current = materialize(dated_temperatures(reports))
+    months = monthly_baselines(current).drop("total", "temps").join(city_codes, "name")
     context = with_flood_risk(with_population(months, demographics), floods)
-    terms = join_lookup(current, context, keys).withColumns(
+    terms = join_lookup(current, context, _NAMED_MONTH).withColumns(
         {
             "temp_anomaly": departure(F.col("temp"), F.col("baseline")),
             "population_density": F.col("population"),

@@ -1,5 +1,7 @@
 """The regional jobs' results as plain DuckDB SQL."""
 
+from riskfuse.plans.areas.sql import BOUNDARIES_AROUND_POINTS, FLOODS_AROUND_POINTS, PEOPLE_PER_KM2
+from riskfuse.plans.maps.sql import LOCATED_NODES
 from riskfuse.plans.population.sql import ALIGNED_POPULATION, CLEAN_LINES, CURRENT_FIGURES
 from riskfuse.plans.weather.sql import CURRENT_REPORTS
 
@@ -107,6 +109,35 @@ ANOMALY_SCORES = f"""
     FROM departures JOIN city_codes USING (name) JOIN ({YEARLY_FEATURES}) USING (region_code, year)
 """
 
+MEASURED_SCORES = f"""
+    WITH points AS (SELECT * FROM ({LOCATED_NODES}) WHERE amenity IS NOT NULL),
+    counts AS (
+        SELECT boundary.area_id, count(*) AS facilities, count(flood.flood_zone) AS flooded
+        FROM points
+        JOIN ({BOUNDARIES_AROUND_POINTS}) boundary USING (lat, lon)
+        LEFT JOIN ({FLOODS_AROUND_POINTS}) flood USING (lat, lon)
+        GROUP BY ALL
+    ),
+    places AS (
+        SELECT DISTINCT ON (name) region_code, area_km2, facilities, flooded
+        FROM ({PEOPLE_PER_KM2}) JOIN map_areas USING (area_id) LEFT JOIN counts USING (area_id)
+        WHERE area_km2 > 0
+        ORDER BY area_km2 DESC, area_id DESC
+    ),
+    footprints AS (
+        SELECT region_code, sum(area_km2) AS area_km2, sum(flooded) / sum(facilities) AS infra_exposure
+        FROM places GROUP BY ALL
+    ),
+    anomalies AS (
+        SELECT region_code, year(dt)::INT AS year, avg(temp_anomaly) AS temp_anomaly
+        FROM ({ANOMALY_SCORES}) GROUP BY ALL
+    )
+    SELECT region_code, year, temp_anomaly, population / area_km2 AS population_density, infra_exposure, flood_risk,
+           0.4 * coalesce(temp_anomaly, 0) + 0.3 * coalesce(population_density, 0) / 1000
+           + 0.2 * coalesce(infra_exposure, 0) + 0.1 * coalesce(flood_risk, 0) AS uvi_score
+    FROM anomalies JOIN ({YEARLY_FEATURES}) USING (region_code, year) LEFT JOIN footprints USING (region_code)
+"""
+
 PERSON_DAYS_OF_HEAT = f"""
     SELECT *, hot_days::BIGINT * population AS person_days
     FROM (

@@ -27,6 +27,12 @@ WEATHER_READINGS = {
 }
 WEATHER_CONDITION = "struct<main: string, description: string>"
 
+# The reports that are parsed out of landed files.
+PROCESSED_REPORTS = (
+    "object_key string, landed_at timestamp, fetched_at timestamp, id bigint, name string, dt timestamp, "
+    f"{as_ddl(WEATHER_READINGS)}, weather array<{WEATHER_CONDITION}>"
+)
+
 TABLES = {
     "weather_files": LANDED_FILES,
     "weather_reports": (

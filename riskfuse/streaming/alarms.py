@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from riskfuse.functions.numbers import floor_div
 from riskfuse.functions.times import MICROS
@@ -52,7 +51,7 @@ class AlarmStream:
         state = VersionedTable(spark, self.lake.progress("alarm_periods"))
         if ended and state.version:
             self._close(state, state.read(), **{**state.notes, "closed": state.notes["latest"]})
-        return read_written(spark, self.lake.curated("alarms"), StructType.fromDDL(_ALARMS))
+        return read_written(spark, self.lake.curated("alarms"), _ALARMS)
 
     def _last_closed_at(self, arrival: Column) -> Column:
         """The last period for which a point that arrives then is late."""

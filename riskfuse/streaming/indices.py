@@ -14,9 +14,10 @@ from riskfuse.plans.grid.density import INDEX_COLUMNS, density_index
 from riskfuse.plans.population.figures import figure_stands, standing_figures
 from riskfuse.plans.steps import side_by_side
 from riskfuse.sinks.versioned import VersionedTable
-from riskfuse.sources.tables import empty_frame
 from riskfuse.streaming.runner import read_written, run_available, write_batch
 
+_SCORES = "fetch_id bigint, region_code string, year int, population int, uvi double"
+
 # The stored density index is partitioned into bands of ten degrees of longitude.
 _CELLS_PER_PARTITION_BAND = 1000
 
@@ -33,18 +34,15 @@ def score_report_stream(
         spark, lambda: Lookup.measure(city_codes), lambda: Lookup.measure(standing_figures(demographics))
     )
 
-    def scored(arrived: DataFrame) -> DataFrame:
+    def append(arrived: DataFrame, batch: int) -> None:
         dated = arrived.where(F.isnotnull("dt")).withColumn("year", utc_year(epoch_seconds(arrived)))
         coded = join_lookup(dated, codes, ["name"])
-        return join_lookup(coded, figures, ["region_code"], "left", figure_stands()).select(
-            "fetch_id", *REGION_YEAR, "population", weighted_score(REPORT_TERMS).alias("uvi")
-        )
-
-    def append(arrived: DataFrame, batch: int) -> None:
-        write_batch(scored(arrived), output, batch)
+        populated = join_lookup(coded, figures, ["region_code"], "left", figure_stands())
+        uvi = weighted_score(REPORT_TERMS).alias("uvi")
+        write_batch(populated.select("fetch_id", *REGION_YEAR, "population", uvi), output, batch)
 
     run_available(reports, append, lake.progress("report_scores"))
-    return read_written(spark, output, scored(empty_frame(spark, reports.schema)).schema)
+    return read_written(spark, output, _SCORES)
 
 
 def track_grid_density(reports: DataFrame, nodes: DataFrame, lake: Lake) -> DataFrame:

@@ -26,8 +26,8 @@ def write_batch(rows: DataFrame, folder: str, batch: int) -> DataFrame:
     return overwrite_parquet(rows, f"{folder}/batch={batch}")
 
 
-def read_written(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_written(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The batches written to the folder so far."""
     if not filesystem.exists(spark, folder):
         return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(folder).select(schema.names)
+    return spark.read.schema(schema).parquet(folder).drop("batch")

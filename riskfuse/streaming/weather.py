@@ -9,6 +9,7 @@ from riskfuse.operators.columns import aliased
 from riskfuse.operators.latest import earliest_per_key, latest_per_key
 from riskfuse.operators.partitioning import spread
 from riskfuse.plans.weather.reports import OBSERVATION, observations, report_fields
+from riskfuse.schemas import PROCESSED_REPORTS
 from riskfuse.sinks.versioned import VersionedTable
 from riskfuse.sources.weather_json import accepted_reports, parse_weather_files, refused_files
 from riskfuse.streaming.runner import read_written, run_available, write_batch
@@ -24,7 +25,7 @@ def ingest_weather_stream(files: DataFrame, lake: Lake) -> DataFrame:
             write_batch(refused_files(parsed), quarantine, batch)
 
     run_available(files, store, lake.progress("weather_ingest"))
-    return read_written(files.sparkSession, processed, accepted_reports(parse_weather_files(files)).schema)
+    return read_written(files.sparkSession, processed, PROCESSED_REPORTS)
 
 
 def deduplicate_stream(reports: DataFrame, lake: Lake, max_delay_seconds: int = 7 * DAY) -> DataFrame:

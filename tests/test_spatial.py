@@ -12,12 +12,12 @@ from riskfuse.operators.containment import AreaIndex
 from riskfuse.operators.joins import BROADCAST_SETTING
 from riskfuse.operators.overlay import covered_shares
 from riskfuse.operators.proximity import PointIndex
-from riskfuse.plans.areas.exposure import area_flood_share
+from riskfuse.plans.areas.exposure import area_flood_share, building_flood_share
 from riskfuse.plans.areas.layer import area_geometry_audit, is_boundary, is_flood_area, standard_areas
 from riskfuse.plans.areas.sql import AREA_SIDES
 from riskfuse.sources.tables import read_table
 from tests import brute_force
-from tests.builders import area, flood, multipolygon, polygon, rectangle
+from tests.builders import area, flood, multipolygon, node, polygon, rectangle, ways
 from tests.support import assert_rows, rows_of, settings, sql_rows
 
 
@@ -141,6 +141,17 @@ def test_stacked_copies_of_an_area_all_get_its_share(spark, tables):
     assert_rows(shares.drop("kind"), [(at, 0.5, 0.25) for at in range(3000)])
 
 
+def test_closed_buildings_get_the_flooded_share_of_their_footprint(spark, tables):
+    corners = [node(10 * x + y, float(y), float(x)) for x in (0, 4, 8) for y in (0, 4)] + [node(99, None, None)]
+    drawn = ways(
+        building={1: [0, 40, 44, 4, 0], 2: [40, 80, 84, 40], 3: [0, 40, 44, 4], 4: [0, 40, 99, 0]},
+        landuse={5: [0, 40, 44, 0]},
+    )
+    water = [flood(1, 2, rectangle(-1, -1, 2, 5)), flood(2, 3, rectangle(0, 0, 1, 4)), area(3, rectangle(0, 0, 9, 9))]
+    shares = building_flood_share(spark, tables(map_nodes=2 * corners, map_areas=water, **drawn))
+    assert_rows(shares, [(1, 0.5, 0.25), (2, 0.0, 0.0)])
+
+
 def test_overlay_does_not_depend_on_how_the_work_is_cut(spark, tables):
     chance = random.Random(4)
     targets = [tangle(chance, size, 9) for size in (0.05, 1, 3)]

@@ -1,5 +1,7 @@
 """Each job against the plain SQL statement of its result."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from riskfuse.jobs import JOBS
@@ -53,6 +55,7 @@ STATEMENTS = {
     "product_index": regional_sql.PRODUCT_SCORES,
     "region_index_ranking": regional_sql.YEARLY_RANKING,
     "anomaly_index": regional_sql.ANOMALY_SCORES,
+    "measured_regional_index": regional_sql.MEASURED_SCORES,
     "heat_exposure": regional_sql.PERSON_DAYS_OF_HEAT,
     "grid_density_index": grid_sql.DENSITY_INDEX,
     "grid_geojson_export": grid_sql.DENSITY_SQUARES,
@@ -82,21 +85,47 @@ FOREIGN_SESSION = {
 }
 
 
+def check(spark, data_dir: str, name: str) -> None:
+    result = JOBS[name](spark, data_dir)
+    if name in STATEMENTS:
+        assert_matches_sql(result, data_dir, STATEMENTS[name])
+    else:
+        assert len(result.collect()) == (4 if name == "dev_sample" else 0)
+
+
+def check_selected(spark, data_dir: str, request) -> dict[str, Future]:
+    """Check the jobs of the tests that use the calling fixture, several at once: each needs barely a core."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, data_dir, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def ordinary_checks(spark, medium_data, request):
+    return check_selected(spark, medium_data, request)
+
+
+@pytest.fixture(scope="module")
+def odd_checks(spark, odd_data, request):
+    with settings(spark, FOREIGN_SESSION):
+        return check_selected(spark, odd_data, request)
+
+
+@pytest.fixture(scope="module")
+def empty_checks(spark, empty_data, request):
+    return check_selected(spark, empty_data, request)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_ordinary_tables(spark, medium_data, name):
-    assert_matches_sql(JOBS[name](spark, medium_data), medium_data, STATEMENTS[name])
+def test_on_ordinary_tables(ordinary_checks, name):
+    ordinary_checks[name].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_tables_in_a_foreign_session(spark, odd_data, name):
-    with settings(spark, FOREIGN_SESSION):
-        assert_matches_sql(JOBS[name](spark, odd_data), odd_data, STATEMENTS[name])
+def test_on_odd_tables_in_a_foreign_session(odd_checks, name):
+    odd_checks[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_data, name):
-    result = JOBS[name](spark, empty_data)
-    if name in STATEMENTS:
-        assert_matches_sql(result, empty_data, STATEMENTS[name])
-    else:
-        assert len(result.collect()) == (4 if name == "dev_sample" else 0)
+def test_on_empty_tables(empty_checks, name):
+    empty_checks[name].result()
