@@ -28,13 +28,6 @@ _SALTS_PER_CORE = 4
 JOIN_STRATEGIES = ("merge", "shuffle_hash", "salted")
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The size of the largest lookup to broadcast; negative if the session forbids broadcasts."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
 def _splits_skew_itself(spark: SparkSession) -> bool:
     settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
     return all(spark.conf.get(setting).lower() == "true" for setting in settings)
@@ -77,7 +70,8 @@ class Lookup:
     @property
     def fits_broadcast(self) -> bool:
         """Whether the session allows a broadcast of this size."""
-        return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
+        limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self.size_bytes <= int(limit)
 
 
 def _equi_join(

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from riskfuse import filesystem
 from riskfuse.lake import Lake
+from riskfuse.operators.columns import union_all
 from riskfuse.operators.quality import row_counts
 from riskfuse.plans.ingest.maps import NODES, WAYS
 from riskfuse.plans.maps.ways import current_elements, way_entries, ways_among
@@ -21,31 +22,31 @@ def archived_reports(processed: DataFrame) -> DataFrame:
     that all landed at once are thus numbered without a global sort.
     """
     second, lane = F.unix_seconds("fetched_at"), F.pmod(F.xxhash64("object_key"), F.lit(2**10))
-    count = F.row_number().over(Window.partitionBy(second, lane).orderBy("object_key"))
+    count = F.dense_rank().over(Window.partitionBy(second, lane).orderBy("object_key"))
     return processed.withColumn("fetched_at", F.coalesce("fetched_at", "landed_at")).withColumns(
         {"fetch_id": F.shiftleft(second, 30) + F.shiftleft(lane, 20) + count, "dt": F.unix_seconds("dt")}
     )
 
 
-# Each input table, the processed data set that it comes from, and how.
+# Each input table, the processed data sets that it comes from, and how.
 _ORIGINS = {
-    "weather_reports": ("weather", archived_reports),
-    "map_nodes": (NODES.name, lambda nodes: nodes.fillna(0, ["version"])),
-    "map_ways": (WAYS.name, lambda elements: ways_among(current_elements(elements))),
-    "way_nodes": (WAYS.name, lambda elements: way_entries(ways_among(current_elements(elements)))),
-    "map_areas": ("boundaries", lambda areas: areas),
-    "demographics": ("demographics", lambda lines: lines),
-    "population_tiles": ("population_tiles", lambda tiles: tiles),
+    "weather_reports": (["weather", "weather_stream"], archived_reports),
+    "map_nodes": ([NODES.name], lambda nodes: nodes.fillna(0, ["version"])),
+    "map_ways": ([WAYS.name], lambda elements: ways_among(current_elements(elements))),
+    "way_nodes": ([WAYS.name], lambda elements: way_entries(ways_among(current_elements(elements)))),
+    "map_areas": (["boundaries"], lambda areas: areas),
+    "demographics": (["demographics"], lambda lines: lines),
+    "population_tiles": (["population_tiles"], lambda tiles: tiles),
 }
 
 
 def publish_tables(spark: SparkSession, lake: Lake) -> DataFrame:
     """Replace, in the lake's ``processed/tables``, each table that was ingested; return their row counts."""
     published = {}
-    for name, (origin, derive) in _ORIGINS.items():
-        if filesystem.exists(spark, lake.processed(origin)):
+    for name, (origins, derive) in _ORIGINS.items():
+        if folders := [folder for folder in map(lake.processed, origins) if filesystem.exists(spark, folder)]:
             declared = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(TABLES[name])]
-            rows = derive(spark.read.parquet(lake.processed(origin))).select(declared)
+            rows = derive(union_all(map(spark.read.parquet, folders))).select(declared)
             published[name] = overwrite_parquet(rows, table_path(lake.processed("tables"), name))
     if not published:
         raise FileNotFoundError(f"nothing has been ingested into {lake.root}")

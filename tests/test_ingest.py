@@ -67,8 +67,8 @@ def map_elements(data_dir: str):
 def assert_statuses(spark, bodies):
     files = spark.createDataFrame(landed({f"{n}.json": body for n, body in enumerate(bodies)}), LANDED_FILES)
     expected = [(f"{n}.json", weather_status(body)) for n, body in enumerate(bodies)]
-    for judge in (classify_weather_files, parse_weather_files):
-        assert_rows(judge(files).select("object_key", "status"), expected)
+    for classify in (classify_weather_files, parse_weather_files):
+        assert_rows(classify(files).select("object_key", "status"), expected)
 
 
 @pytest.mark.parametrize("known", ["", '"id": 7, "main": {"temp": 1.5}, "weather": [{"main": "Rain"}], "dt": 9, '])
@@ -217,10 +217,10 @@ def test_nodes_agree_with_a_tree_parser(spark, medium_data):
 
 def test_the_audit_agrees_with_reading_each_file(spark, medium_data):
     expected = []
-    for source, suffix, judge in (("weather", ".json", weather_status), ("map", ".osm", map_status)):
+    for source, suffix, classify in (("weather", ".json", weather_status), ("map", ".osm", map_status)):
         originals = {}
         for key, _, body in sorted(tuple(file.values()) for file in read_rows(medium_data, f"{source}_files")):
-            status = judge(body) if key.endswith(suffix) else "ignored"
+            status = classify(body) if key.endswith(suffix) else "ignored"
             original = originals.setdefault(body, key) if status == "ok" else key
             expected.append((source, key, len(body.encode()), status, None if original == key else original))
     assert_rows(landing_file_audit(spark, medium_data), expected)

@@ -58,6 +58,18 @@ def test_salting_spreads_even_identical_rows(spark, facts, side):
         assert hot.select("task").distinct().count() > 1
 
 
+def test_adaptive_execution_splits_the_hot_key_of_a_shuffled_lookup(spark, side):
+    facts = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 1, id) AS key", "id")
+    small_partitions = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with settings(spark, NO_BROADCAST | small_partitions):
+        joined = joins.join_lookup(facts, side, ["key"], "left").withColumn("task", F.spark_partition_id())
+        assert len({task for key, *_, task in rows_of(joined) if key == 1}) >= 4
+
+
 @pytest.mark.parametrize("strategy", [None, *joins.JOIN_STRATEGIES])
 def test_a_star_join_equals_a_chain_of_left_joins(spark, facts, side, strategy):
     other = spark.createDataFrame([(1, 0.5), (1, 0.5), (3, 0.7)], "key int, risk double")

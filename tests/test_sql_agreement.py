@@ -5,6 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from riskfuse.jobs import JOBS
+from riskfuse.operators.joins import BROADCAST_SETTING
 from riskfuse.plans.areas import sql as areas_sql
 from riskfuse.plans.grid import sql as grid_sql
 from riskfuse.plans.ingest import sql as ingest_sql
@@ -82,6 +83,7 @@ FOREIGN_SESSION = {
     "spark.sql.session.timeZone": "Pacific/Chatham",
     "spark.sql.ansi.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_SETTING: "-1",
 }
 
 
