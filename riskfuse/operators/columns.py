@@ -25,6 +25,15 @@ def ensure_columns(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame
     return rows.select("*", *absent)
 
 
+def exact_columns(rows: DataFrame) -> list[str]:
+    """The columns that are safe to shuffle by.
+
+    A floating-point sum can differ in its last digit when a lost task is run again, and its row would
+    then go to another partition than before.
+    """
+    return [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+
+
 def aliased(columns: Mapping[str, Column | str]) -> list[Column]:
     """Expressions, or paths of nested fields, under the names that they are keyed by."""
     return [(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items()]

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from riskfuse.functions.geometry import BOUNDS, is_measurable, part_counts, ring_sides
 from riskfuse.functions.grid import Box
 from riskfuse.lake import materialize_measured
-from riskfuse.operators.columns import aliased
 from riskfuse.operators.joins import Lookup, join_lookup, total_bytes
+from riskfuse.operators.points import per_point
 
 # A tile of level n is 2^n degrees wide. The finest is about a metre.
 _FINEST_LEVEL = -17
@@ -70,8 +70,8 @@ def _edges(areas: DataFrame) -> DataFrame:
 def _edges_by_tile(areas: DataFrame) -> DataFrame:
     """One row per ``edge`` and tile that it passes through, and whether it ``enters`` from the south.
 
-    Where an edge leaves a tile on the east, the outline beyond hides every point above the edge's
-    outer end from the corner once more. That height is the edge's ``turn``.
+    The corner stands for all of the outline east of the tile, but only up to the height of a vertex
+    where that outline joins one of the tile's own edges. This height is the edge's ``turn``.
     """
     columns = {
         "first": F.expr(f"floor(if(edge.south < row, {_x_at('edge', 'row')}, edge.south_x))"),
@@ -159,15 +159,16 @@ class AreaIndex:
 
     def inside_any(self, points: DataFrame) -> DataFrame:
         """The distinct points that lie in at least one area."""
-        inside = self._join(points, "semi").select(points.columns)
-        return inside.distinct() if len(self.levels) > 1 else inside
+        if len(self.levels) == 1:
+            return self._join(points, "semi").select(points.columns)
+        return per_point(self._join(points, "semi"), points, _grids=F.count("*")).drop("_grids")
 
     def summarise(self, points: DataFrame, **aggregates: Column) -> DataFrame:
         """Every distinct point, with aggregates over the areas around it.
 
         The aggregates must ignore rows in which ``area_id`` and the attributes are null.
         """
-        return self._join(points, "left").groupBy(points.columns).agg(*aliased(aggregates))
+        return per_point(self._join(points, "left"), points, **aggregates)
 
     def _join(self, points: DataFrame, how: str) -> DataFrame:
         grids = F.array(*[F.struct(F.lit(level), F.lit(2.0**-level)) for level in self.levels])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskfuse.lake import materialize_measured
+from riskfuse.operators.columns import exact_columns
 
 BROADCAST_SETTING = "spark.riskfuse.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
@@ -98,7 +99,7 @@ def salted_join(
     cores = facts.sparkSession.sparkContext.defaultParallelism
     salts = F.when(key_hash.isin(hot), _SALTS_PER_CORE * cores).otherwise(1)
     # Not random, so a rerun task salts as it did before; the partition tells copies apart.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *exact_columns(facts)), salts)
     copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     joined = _equi_join(facts.withColumn("_salt", salt), copies, [*keys, "_salt"], how, where)
     return joined.drop("_salt")

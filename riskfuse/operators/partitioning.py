@@ -10,8 +10,8 @@ _ROW_GROUP_BYTES = 128 * 2**20
 _TASKS_PER_CORE = 4
 
 
-def spread(rows: DataFrame, bytes_per_task: int = 2**17) -> DataFrame:
-    """Deal the rows out to the cores if they may lie in too few row groups to keep them all busy.
+def spread(rows: DataFrame, key: str = "object_key", bytes_per_task: int = 2**17) -> DataFrame:
+    """Deal the rows out by a unique ``key`` if they may lie in too few row groups to keep all cores busy.
 
     An input of many files or many bytes has splits enough and is not shuffled, nor is one of less
     than ``bytes_per_task``.
@@ -20,7 +20,7 @@ def spread(rows: DataFrame, bytes_per_task: int = 2**17) -> DataFrame:
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     if not bytes_per_task < size < cores * _ROW_GROUP_BYTES or len(rows.inputFiles()) >= cores:
         return rows
-    return rows.repartition(min(cores, math.ceil(size / bytes_per_task)))
+    return rows.repartition(min(cores, math.ceil(size / bytes_per_task)), key)
 
 
 def in_few_tasks(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from riskfuse.functions.sphere import EARTH_RADIUS_KM, arc_km, great_circle_km, position_km
 from riskfuse.operators.columns import with_column_once
 from riskfuse.operators.joins import Lookup, join_lookup
+from riskfuse.operators.points import per_point
 
 # Distances this close count as equal.
 TIE_KM = 1e-9
@@ -69,10 +70,10 @@ class PointIndex:
 
     def _winners(self, places: DataFrame, how: str) -> DataFrame:
         """The least distance and then the winner are both aggregates, so no candidates are gathered."""
-        least = self._pairs(places, how).groupBy(places.columns).agg(F.min(_chord_km()).alias("_least"))
+        least = per_point(self._pairs(places, how), places, _least=F.min(_chord_km()))
         tied = self._pairs(least, how, F.col("_least") + TIE_KM)
         winner = F.min_by(F.struct(*self.columns), F.struct("point_lat", "point_lon"))
-        return tied.groupBy(places.columns).agg(winner.alias("_point")).select(*places.columns, "_point.*")
+        return per_point(tied, places, _point=winner).select(*places.columns, "_point.*")
 
     def _pairs(self, places: DataFrame, how: str, longest_chord: Column | None = None) -> DataFrame:
         probes = with_column_once(places, "place", position_km(F.col("lat"), F.col("lon")))

@@ -12,9 +12,10 @@ from riskfuse.operators.containment import AreaIndex
 from riskfuse.operators.joins import join_lookup
 from riskfuse.operators.latest import earliest_per_key, latest_per_key
 from riskfuse.operators.overlay import covered_shares
+from riskfuse.operators.points import located
 from riskfuse.plans.areas.layer import is_boundary, is_flood_area, standard_areas, stated_srid
 from riskfuse.plans.areas.outlines import outlines
-from riskfuse.plans.maps.nodes import current_facilities, infrastructure, infrastructure_counts, located
+from riskfuse.plans.maps.nodes import current_facilities, infrastructure, infrastructure_counts
 from riskfuse.plans.population.figures import current_figures
 from riskfuse.plans.population.raster import valid_pixels
 from riskfuse.plans.steps import side_by_side

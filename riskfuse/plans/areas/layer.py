@@ -36,7 +36,7 @@ def stated_srid() -> Column:
 
 def decoded(areas: DataFrame) -> DataFrame:
     """Add the ``stored`` geometry, in the area's own coordinates; null if it is unreadable."""
-    return spread(areas, _BYTES_PER_TASK).withColumn("stored", from_wkb(F.col("wkb")))
+    return spread(areas, "area_id", _BYTES_PER_TASK).withColumn("stored", from_wkb(F.col("wkb")))
 
 
 def in_degrees(areas: DataFrame) -> DataFrame:

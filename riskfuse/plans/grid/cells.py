@@ -8,9 +8,9 @@ from riskfuse.functions.scores import product_score
 from riskfuse.functions.times import utc_month
 from riskfuse.lake import Lake
 from riskfuse.operators.columns import with_column_once
+from riskfuse.operators.points import located
 from riskfuse.operators.proximity import PointIndex
 from riskfuse.plans.areas.exposure import flood_index, with_flood_zone
-from riskfuse.plans.maps.nodes import located
 from riskfuse.plans.population.raster import populated_cells
 from riskfuse.plans.steps import side_by_side
 from riskfuse.plans.weather.reports import current_reports, rain_or_zero

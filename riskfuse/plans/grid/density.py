@@ -13,9 +13,10 @@ from riskfuse.functions.grid import CELL, CELLS_PER_DEGREE, cell_centre, cell_of
 from riskfuse.functions.scores import density_score
 from riskfuse.lake import Lake, cached, observed
 from riskfuse.operators.columns import union_all
+from riskfuse.operators.points import located
 from riskfuse.plans.ingest.maps import NODES, ingest_xml
 from riskfuse.plans.ingest.weather import ingest_weather
-from riskfuse.plans.maps.nodes import infrastructure, infrastructure_counts, located
+from riskfuse.plans.maps.nodes import infrastructure, infrastructure_counts
 from riskfuse.plans.steps import run_steps, side_by_side
 from riskfuse.schemas import LANDED_FILES
 from riskfuse.sinks import files

@@ -9,7 +9,7 @@ from riskfuse.lake import materialize
 from riskfuse.operators.joins import join_lookup
 from riskfuse.operators.latest import latest_per_key
 from riskfuse.operators.partitioning import in_few_tasks
-from riskfuse.plans.maps.nodes import located
+from riskfuse.operators.points import located
 from riskfuse.sources.tables import read_table
 
 # 2^14 registers give a standard error of 0.8 percent, and small sets are counted all but exactly.

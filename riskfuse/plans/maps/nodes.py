@@ -9,17 +9,13 @@ from riskfuse.lake import Lake
 from riskfuse.operators.columns import aliased
 from riskfuse.operators.latest import latest_per_key
 from riskfuse.operators.partitioning import spread
+from riskfuse.operators.points import located
 from riskfuse.sinks.versioned import VersionedTable
 from riskfuse.sources.landing import MIN_EXTRACT_BYTES
 from riskfuse.sources.osm_xml import read_elements
 from riskfuse.sources.tables import read_table
 
 
-def located(points: DataFrame) -> DataFrame:
-    """The rows that have both ``lat`` and ``lon``."""
-    return points.where(F.isnotnull("lat") & F.isnotnull("lon"))
-
-
 def current_nodes(nodes: DataFrame, **traits: Column) -> DataFrame:
     """``id``, ``lat``, ``lon`` and the traits of each node whose newest version has a location.
 

@@ -68,7 +68,8 @@ def test_only_an_input_of_few_files_is_spread(spark, medium_data, tmp_path):
     one_file = read_table(spark, medium_data, "map_files")
     one_file.repartition(spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "many"))
     many_files = spark.read.parquet(str(tmp_path / "many"))
-    plans = [physical_plan(spread(*case)) for case in ((one_file, 1000), (one_file, 10**9), (many_files, 1000))]
+    cases = [(one_file, 1000), (one_file, 10**9), (many_files, 1000)]
+    plans = [physical_plan(spread(files, bytes_per_task=size)) for files, size in cases]
     assert list(map(shuffles, plans)) == [1, 0, 0]
 
 

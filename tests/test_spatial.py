@@ -170,12 +170,14 @@ def test_overlay_does_not_depend_on_how_the_work_is_cut(spark, tables):
         assert whole[number] == pytest.approx(sampled, abs=0.005)
 
 
-def test_flood_shares_agree_with_sampling(spark, small_data):
-    sides, zones = defaultdict(list), {}
-    for area_id, zone, *side in sql_rows(small_data, f"SELECT area_id, flood_zone, x, y, x2, y2 FROM ({AREA_SIDES})"):
+@pytest.mark.parametrize("data", ["small_data", "odd_data"])
+def test_flood_shares_agree_with_sampling(spark, request, data):
+    data_dir, sides, zones = request.getfixturevalue(data), defaultdict(list), {}
+    zoned_sides = f"SELECT area_id, if(kind = 'flood', flood_zone, NULL), x, y, x2, y2 FROM ({AREA_SIDES})"
+    for area_id, zone, *side in sql_rows(data_dir, zoned_sides):
         sides[area_id].append(side)
         zones[area_id] = zone
-    shares = rows_of(area_flood_share(spark, small_data))
+    shares = rows_of(area_flood_share(spark, data_dir))
     assert sum(0 < high < share for *_, share, high in shares) > 3
     for area_id, _, *found in shares:
         layers = [[sides[other] for other in sides if zones[other] in wanted] for wanted in ({1, 2, 3}, {3})]
