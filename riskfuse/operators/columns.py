@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str = "the input") -> DataFrame:
@@ -26,12 +27,13 @@ def ensure_columns(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame
 
 
 def exact_columns(rows: DataFrame) -> list[str]:
-    """The columns that are safe to shuffle by.
+    """The flat columns that are safe to shuffle by.
 
     A floating-point sum can differ in its last digit when a lost task is run again, and its row would
     then go to another partition than before.
     """
-    return [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    flat = (field for field in rows.schema if isinstance(field.dataType, T.AtomicType))
+    return [field.name for field in flat if not isinstance(field.dataType, T.DoubleType | T.FloatType)]
 
 
 def aliased(columns: Mapping[str, Column | str]) -> list[Column]:

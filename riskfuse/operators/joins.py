@@ -100,9 +100,9 @@ def salted_join(
     salts = F.when(key_hash.isin(hot), _SALTS_PER_CORE * cores).otherwise(1)
     # Not random, so a rerun task salts as it did before; the partition tells copies apart.
     salt = F.pmod(F.hash(F.spark_partition_id(), *exact_columns(facts)), salts)
-    copies = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = _equi_join(facts.withColumn("_salt", salt), copies, [*keys, "_salt"], how, where)
-    return joined.drop("_salt")
+    copies = side.withColumn("_join_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = _equi_join(facts.withColumn("_join_salt", salt), copies, [*keys, "_join_salt"], how, where)
+    return joined.drop("_join_salt")
 
 
 def join_lookup(

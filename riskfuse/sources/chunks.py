@@ -7,7 +7,9 @@ file is decoded by as many tasks as many small ones would be.
 import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
 from typing import Any
 from urllib.parse import quote
 
@@ -15,105 +17,96 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskfuse.operators.joins import join_lookup
+from riskfuse.sources.records import Record, map_records
 
-# What reading a corrupt file can raise.
-CORRUPTION = (ValueError, LookupError, TypeError, ArithmeticError, struct.error, zlib.error)
+# What reading a corrupt file can raise. Errors of the file system are not among them, and fail the task.
+_CORRUPTION = (ValueError, LookupError, TypeError, ArithmeticError, struct.error, zlib.error)
 
-_PLACE = [("object_key", pa.string()), ("bytes", pa.int64()), ("offset", pa.int64())]
-_BATCH_BYTES = 2**24
+_PLACE = {"object_key": pa.string(), "bytes": pa.int64(), "offset": pa.int64()}
 
-Chunk = dict[str, Any]
 
-
-def _open(file: dict[str, Any]) -> pa.NativeFile:
-    if "body" in file:
-        return pa.BufferReader(file["body"])
+def _open(location: str) -> pa.NativeFile:
     # Spark lists paths unescaped, and under Hadoop's name for the S3 scheme.
-    uri = quote(file["object_key"].replace("s3a://", "s3://", 1), safe=":/@")
-    system, path = pyarrow.fs.FileSystem.from_uri(uri)
+    system, path = pyarrow.fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
     return system.open_input_file(path)
 
 
 def read_range(stream: pa.NativeFile, offset: int, length: int) -> bytes:
     """Exactly these bytes of an open file."""
+    _check_range(stream, offset, length)
+    return stream.read_at(length, offset)
+
+
+def _check_range(stream: pa.NativeFile, offset: int, length: int) -> None:
     if not 0 <= offset <= offset + length <= stream.size():
         raise ValueError("the file is cut off")
-    return stream.read_at(length, offset)
 
 
-def _batches(rows: Iterable[Chunk], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The rows in batches of a limited size in bytes, whatever the size of a row."""
-    pending, size = [], 0
-    for row in rows:
-        pending.append(pa.RecordBatch.from_pylist([row], schema))
-        if (size := size + pending[-1].get_total_buffer_size()) > _BATCH_BYTES:
-            yield pa.concat_batches(pending)
-            pending, size = [], 0
-    if pending:
-        yield pa.concat_batches(pending)
-
-
-def decode_chunks(
-    files: DataFrame,
-    locate: Callable[[pa.NativeFile], Iterable[Chunk]],
-    layout: pa.DataType,
-    decode: Callable[[bytes, Any], Any],
-    content: pa.DataType,
-) -> DataFrame:
-    """One row per chunk: ``object_key``, the file's ``bytes``, the chunk's ``offset`` and its ``content``.
-
-    ``locate`` lists the ``offset``, ``length`` and ``layout`` of a file's chunks, and ``decode`` turns
-    a chunk's bytes and layout into content. The content is null where either finds corruption.
-    Files without a ``body`` column are read in place, by range, and so may be of any size.
+def _with_data(chunks: Iterable[Record], stream: pa.NativeFile) -> Iterator[Record]:
+    for chunk in chunks:
+        located = chunk.get("offset") is not None
+        yield chunk | {"data": read_range(stream, chunk["offset"], chunk["length"]) if located else None}
+
+
+def _fetched(chunks: Iterator[Record]) -> Iterator[Record]:
+    for location, of_file in groupby(chunks, itemgetter("object_key")):
+        with _open(location) as stream:
+            yield from _with_data(of_file, stream)
+
+
+@dataclass(frozen=True)
+class ChunkedFormat:
+    """How to find a format's chunks, and how to decode one.
+
+    ``locate`` lists the ``offset``, ``length`` and ``layout`` of each chunk of an open file. ``decode``
+    turns a chunk's bytes and layout into its ``content``.
     """
-    listed = pa.schema([*_PLACE, ("length", pa.int64()), ("layout", layout), ("data", pa.binary())])
-    decoded = pa.schema([*_PLACE, ("content", content)])
-    in_place = "body" not in files.columns
-
-    def contents_of(file: dict[str, Any]) -> list[Chunk]:
-        with _open(file) as stream:
-            known = {"object_key": file["object_key"], "bytes": stream.size()}
-            try:
-                chunks = [known | chunk for chunk in locate(stream)]
-                if not in_place:
+
+    locate: Callable[[pa.NativeFile], Iterable[Record]]
+    layout: pa.DataType
+    decode: Callable[[bytes, Any], Any]
+    content: pa.DataType
+
+    def read(self, files: DataFrame) -> DataFrame:
+        """One row per chunk: ``object_key``, the file's ``bytes``, its ``offset`` and its ``content``.
+
+        The content is null for a corrupt chunk, and in the one row of a file whose chunks cannot be found.
+        Files without a ``body`` column are read in place, by range, and so may be of any size.
+        """
+        spark, in_place = files.sparkSession, "body" not in files.columns
+        listed = pa.schema(_PLACE | {"length": pa.int64(), "layout": self.layout, "data": pa.binary()})
+        chunks = map_records(files.select("object_key", *([] if in_place else ["body"])), self._listed, listed)
+
+        def decode(rows: Iterator[Record]) -> Iterator[Record]:
+            return map(self._decoded, _fetched(rows) if in_place else rows)
+
+        # The number is explicit, or the small rows of files read in place would all go to one task.
+        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        decoded = pa.schema(_PLACE | {"content": self.content})
+        return map_records(chunks.repartition(tasks, "object_key", "offset"), decode, decoded)
+
+    def _listed(self, files: Iterator[Record]) -> Iterator[Record]:
+        for file in files:
+            with pa.BufferReader(file["body"]) if "body" in file else _open(file["object_key"]) as stream:
+                known = {"object_key": file["object_key"], "bytes": stream.size()}
+                try:
+                    chunks = [known | chunk for chunk in self.locate(stream)]
                     for chunk in chunks:
-                        chunk["data"] = read_range(stream, chunk["offset"], chunk["length"])
-            except CORRUPTION:
-                return [known]
-        return chunks
+                        _check_range(stream, chunk["offset"], chunk["length"])
+                except _CORRUPTION:
+                    chunks = [known]
+                yield from _with_data(chunks, stream) if "body" in file else chunks
 
-    def with_content(chunk: Chunk, stream: pa.NativeFile) -> Chunk:
+    def _decoded(self, chunk: Record) -> Record:
+        if chunk["data"] is None:
+            return chunk
         try:
-            data = read_range(stream, chunk["offset"], chunk["length"]) if in_place else chunk["data"]
-            return chunk | {"content": decode(data, chunk["layout"])}
-        except CORRUPTION:
+            return chunk | {"content": self.decode(chunk["data"], chunk["layout"])}
+        except _CORRUPTION:
             return chunk
 
-    def decode_all(chunks: list[Chunk]) -> Iterator[Chunk]:
-        for key, of_file in groupby(chunks, lambda chunk: chunk["object_key"]):
-            with _open({"object_key": key} if in_place else {"body": b""}) as stream:
-                yield from (with_content(chunk, stream) for chunk in of_file)
-
-    def list_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _batches((chunk for file in batch.to_pylist() for chunk in contents_of(file)), listed)
-
-    def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _batches(decode_all(batch.to_pylist()), decoded)
-
-    spark = files.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return (
-        files.select("object_key", *([] if in_place else ["body"]))
-        .mapInArrow(list_partition, from_arrow_schema(listed))
-        .repartition(tasks, "object_key", "offset")
-        .mapInArrow(decode_partition, from_arrow_schema(decoded))
-    )
-
 
 def corrupt_files(chunks: DataFrame) -> DataFrame:
     """``object_key`` and ``bytes`` of each file with a chunk that could not be decoded."""

@@ -8,12 +8,12 @@ import json
 import sqlite3
 from collections.abc import Iterator
 from contextlib import closing
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+
+from riskfuse.sources.records import Record, map_records
 
 SUFFIX = ".gpkg"
 
@@ -26,7 +26,6 @@ _FEATURES = pa.schema(
         "blob": pa.binary(),
     }
 )
-_FEATURES_PER_BATCH = 1024
 
 _LAYERS = """
     SELECT table_name, column_name,
@@ -39,7 +38,7 @@ _HEADER_BYTES = 8
 _ENVELOPE_BYTES = [0, 32, 48, 48, 64]
 
 
-def _file_features(key: str, body: bytes) -> Iterator[dict]:
+def _file_features(key: str, body: bytes) -> Iterator[Record]:
     try:
         with closing(sqlite3.connect(":memory:")) as package:
             if body:
@@ -54,11 +53,9 @@ def _file_features(key: str, body: bytes) -> Iterator[dict]:
         yield {"object_key": key}
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = (file.values() for batch in batches for file in batch.to_pylist())
-    features = (feature for file in files for feature in _file_features(*file))
-    while some := list(islice(features, _FEATURES_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some, _FEATURES)
+def _features(files: Iterator[Record]) -> Iterator[Record]:
+    for file in files:
+        yield from _file_features(file["object_key"], file["body"])
 
 
 def package_features(files: DataFrame) -> DataFrame:
@@ -69,5 +66,5 @@ def package_features(files: DataFrame) -> DataFrame:
     packages = files.where(F.col("object_key").endswith(SUFFIX)).select("object_key", "body")
     flags = F.conv(F.hex(F.substring("blob", 4, 1)), 16, 10).cast("int")
     envelope = F.get(F.lit(_ENVELOPE_BYTES), F.shiftright(flags, 1).bitwiseAND(7))
-    features = packages.mapInArrow(_features, from_arrow_schema(_FEATURES))
+    features = map_records(packages, _features, _FEATURES, at_once=256)
     return features.withColumn("wkb", F.substr("blob", _HEADER_BYTES + envelope + 1)).drop("blob")

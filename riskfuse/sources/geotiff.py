@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfuse.sources.chunks import Chunk, decode_chunks, read_range
+from riskfuse.sources.chunks import ChunkedFormat, read_range
+from riskfuse.sources.records import Record
 
 SUFFIX = ".tif"
 
@@ -72,7 +73,7 @@ def _first_directory(stream: pa.NativeFile) -> tuple[str, dict[str, Any]]:
     return order, tags
 
 
-def _chunks(stream: pa.NativeFile) -> Iterator[Chunk]:
+def _chunks(stream: pa.NativeFile) -> Iterator[Record]:
     order, tags = _first_directory(stream)
     keys = dict(zip(tags["geo_keys"][4::4], tags["geo_keys"][7::4]))
     (step, step_down, _), (column, row, _, lon, lat, _) = tags["pixel_size"], tags["tie_point"]
@@ -137,8 +138,8 @@ def _tile(data: bytes, layout: dict[str, Any]) -> dict[str, Any]:
 
 
 def decode_rasters(files: DataFrame) -> DataFrame:
-    """The files' strips or tiles, as :func:`~riskfuse.sources.chunks.decode_chunks` gives them."""
-    return decode_chunks(files, _chunks, _LAYOUT, _tile, _TILE)
+    """The files' strips or tiles, as :meth:`ChunkedFormat.read` gives them."""
+    return ChunkedFormat(_chunks, _LAYOUT, _tile, _TILE).read(files)
 
 
 def raster_tiles(chunks: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from riskfuse.plans.ingest.layers import convert_geopackages, ingest_rasters
 from riskfuse.plans.ingest.maps import WAYS, ingest_pbf
 from riskfuse.plans.population.raster import valid_pixels
 from riskfuse.sources.landing import list_landing_folder, read_landing_folder
+from riskfuse.sources.osm_pbf import block_elements, decode_blocks
 from tests.builders import polygon, rectangle
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 
 @pytest.fixture(params=["with bodies", "in place"])
@@ -112,6 +113,16 @@ def test_pbf_ways_have_their_nodes_and_relations_their_ways(land, lake):
     )
 
 
+def test_the_blocks_of_one_file_are_decoded_by_several_tasks(land):
+    def block(number):
+        dense = message((1, deltas(number)), (8, deltas(0)), (9, deltas(0)))
+        return framed(b"OSMData", message((1, message((2, message((2, dense)))))))
+
+    blocks = decode_blocks(land({"planet.osm.pbf": b"".join(map(block, range(40)))}), ["node"])
+    ids, tasks = zip(*rows_of(block_elements(blocks).selectExpr("id", "spark_partition_id()")))
+    assert sorted(ids) == list(range(40)) and len(set(tasks)) == 4
+
+
 def lzw(data: bytes) -> bytes:
     """Compress as TIFF 6.0 describes: codes widen once entry 511, 1023 or 2047 has been made."""
     fresh = {bytes([octet]): octet for octet in range(256)}

@@ -58,6 +58,11 @@ def test_salting_spreads_even_identical_rows(spark, facts, side):
         assert hot.select("task").distinct().count() > 1
 
 
+def test_rows_with_a_map_can_be_salted(facts, side):
+    tagged = facts.selectExpr("*", "map('a', fact) AS tags")
+    assert_rows(joins.salted_join(tagged, side, ["key"]).drop("tags"), rows_of(facts.join(side, "key")))
+
+
 def test_adaptive_execution_splits_the_hot_key_of_a_shuffled_lookup(spark, side):
     facts = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 1, id) AS key", "id")
     small_partitions = {

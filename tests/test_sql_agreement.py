@@ -86,6 +86,9 @@ FOREIGN_SESSION = {
     BROADCAST_SETTING: "-1",
 }
 
+# A session that neither broadcasts nor adapts, so that every lookup is joined by salting.
+SALTING_SESSION = {"spark.sql.adaptive.enabled": "false", BROADCAST_SETTING: "-1"}
+
 
 def check(spark, data_dir: str, name: str) -> None:
     result = JOBS[name](spark, data_dir)
@@ -113,6 +116,12 @@ def odd_checks(spark, odd_data, request):
         return check_selected(spark, odd_data, request)
 
 
+@pytest.fixture(scope="module")
+def salted_checks(spark, odd_data, request):
+    with settings(spark, SALTING_SESSION):
+        return check_selected(spark, odd_data, request)
+
+
 @pytest.fixture(scope="module")
 def empty_checks(spark, empty_data, request):
     return check_selected(spark, empty_data, request)
@@ -128,6 +137,11 @@ def test_on_odd_tables_in_a_foreign_session(odd_checks, name):
     odd_checks[name].result()
 
 
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_odd_tables_with_salted_joins(salted_checks, name):
+    salted_checks[name].result()
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(empty_checks, name):
     empty_checks[name].result()
