@@ -78,7 +78,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         case "grid-density":
             return track_grid_density(arriving("weather_reports"), arriving("map_nodes"), lake)
         case "alarms":
-            return AlarmStream(lake).run(arriving("service_metrics"))
+            return AlarmStream(lake).run(arriving("service_metrics"), args.ended)
 
 
 def _boundaries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -141,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("data", help="the folder of growing tables; for weather-ingest, of landed files")
     stream.add_argument("--lake", required=True)
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--ended", action="store_true", help="for alarms: no more will come, so close all periods")
     stream.set_defaults(action=_stream)
 
     daily = commands.add_parser("daily", help="write the daily index from inputs in separate places")

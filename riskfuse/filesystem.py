@@ -1,34 +1,38 @@
 """Small-file access on whatever file system Spark is set up for: HDFS, an object store or local."""
 
 import json
+from collections.abc import Iterator
 from typing import Any
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a location, and its path there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.exists(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it does not exist."""
-    system, path = _resolve(spark, folder)
-    if not system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside ``folder``, in no order; none if it does not exist."""
+    system, path = resolve(spark, folder)
+    if system.exists(path):
+        entries = system.listStatusIterator(path)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
 
 
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two locations are the same, or one lies inside the other."""
-    resolved = (_resolve(spark, location) for location in (first, second))
+    resolved = (resolve(spark, location) for location in (first, second))
     one, other = (f"{system.makeQualified(path)}".rstrip("/") + "/" for system, path in resolved)
     return one.startswith(other) or other.startswith(one)
 
@@ -37,7 +41,7 @@ def read_last_json(spark: SparkSession, folder: str) -> dict[str, Any] | None:
     """The content of the small JSON file whose name sorts last in ``folder``, if there is one."""
     if not (names := [name for name in list_names(spark, folder) if name.endswith(".json")]):
         return None
-    system, path = _resolve(spark, f"{folder}/{names[-1]}")
+    system, path = resolve(spark, f"{folder}/{max(names)}")
     stream = system.open(path)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -47,8 +51,8 @@ def read_last_json(spark: SparkSession, folder: str) -> dict[str, Any] | None:
 
 def publish_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file so that readers see all of it or nothing. It never replaces one."""
-    system, path = _resolve(spark, location)
-    _, draft = _resolve(spark, f"{path.getParent()}/.{uuid4().hex}.draft")
+    system, path = resolve(spark, location)
+    _, draft = resolve(spark, f"{path.getParent()}/.{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -56,9 +60,3 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
     if system.exists(path) or not system.rename(draft, path):
         raise FileExistsError(f"{location} was written by another run")
-
-
-def remove(spark: SparkSession, folder: str) -> None:
-    """Delete a folder that this run made, with all that is in it."""
-    system, path = _resolve(spark, folder)
-    system.delete(path, True)

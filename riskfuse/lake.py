@@ -40,7 +40,8 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the scratch tables that this run made. Frames that read them stop working."""
-    filesystem.remove(spark, _own_folder(spark, "scratch"))
+    system, own_scratch = filesystem.resolve(spark, _own_folder(spark, "scratch"))
+    system.delete(own_scratch, True)
 
 
 @dataclass(frozen=True)

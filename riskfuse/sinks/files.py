@@ -1,6 +1,8 @@
 """Folders of Parquet, CSV and GeoJSON. Each writer returns the folder as a reader now finds it."""
 
+import re
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,18 @@ from riskfuse.schemas import CSV_DIALECT
 
 COMPACT_FILES = 10
 
+# Data files, markers and partition folders, and how many names of a folder are checked against them.
+_WRITTEN_BY_SPARK = re.compile(r"part-|[_.]|\w+=")
+_NAMES_CHECKED = 200
+
+
+def _replaceable(spark: SparkSession, folder: str) -> str:
+    """The folder, unless it holds things that no earlier write left there, as a mistyped location would."""
+    for name in islice(filesystem.list_names(spark, folder), _NAMES_CHECKED):
+        if not _WRITTEN_BY_SPARK.match(name):
+            raise FileExistsError(f"will not replace {folder}: {name} in it is not the output of a job")
+    return folder
+
 
 def _read_back(rows: DataFrame, folder: str) -> DataFrame:
     # The known schema keeps a partition value such as '007' from turning into a number.
@@ -20,7 +34,7 @@ def _read_back(rows: DataFrame, folder: str) -> DataFrame:
 def overwrite_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the whole folder with the rows."""
     writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(folder, "overwrite", list(partition_by))
+    writer.parquet(_replaceable(rows.sparkSession, folder), "overwrite", list(partition_by))
     return _read_back(rows, folder)
 
 
@@ -59,7 +73,7 @@ def compact(spark: SparkSession, source: str, target: str, max_files: int = COMP
 
 def export_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the folder with CSV files that have a header."""
-    rows.write.options(**CSV_DIALECT).csv(folder, "overwrite")
+    rows.write.options(**CSV_DIALECT).csv(_replaceable(rows.sparkSession, folder), "overwrite")
     return rows.sparkSession.read.options(**CSV_DIALECT).csv(folder, rows.schema, multiLine=True)
 
 
@@ -72,5 +86,5 @@ def export_geojson(
         geometry.alias("geometry"),
         F.struct(*properties).alias("properties"),
     )
-    features.write.json(folder, "overwrite", ignoreNullFields=False)
+    features.write.json(_replaceable(rows.sparkSession, folder), "overwrite", ignoreNullFields=False)
     return rows.sparkSession.read.json(folder, features.schema)

@@ -69,6 +69,14 @@ def test_partitions_keep_leading_zeros_and_can_be_replaced_singly(spark, lake):
         assert_rows(files.overwrite_parquet(rows.where("value = 2"), lake.root, ["code"]), [("008", 2)])
 
 
+@pytest.mark.parametrize("write", [files.overwrite_parquet, files.export_csv])
+def test_a_folder_of_other_things_is_never_replaced(spark, tmp_path, write):
+    (tmp_path / "thesis.txt").write_text("the only copy")
+    with pytest.raises(FileExistsError, match="thesis.txt"):
+        write(spark.range(1), str(tmp_path))
+    assert (tmp_path / "thesis.txt").exists()
+
+
 def test_compaction_keeps_every_row_and_column(spark, tmp_path):
     source, target = tmp_path / "nodes", tmp_path / "nodes_compact"
     spark.range(40, numPartitions=20).write.parquet(str(source))
