@@ -74,7 +74,8 @@ def compact(spark: SparkSession, source: str, target: str, max_files: int = COMP
 def export_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the folder with CSV files that have a header."""
     rows.write.options(**CSV_DIALECT).csv(_replaceable(rows.sparkSession, folder), "overwrite")
-    return rows.sparkSession.read.options(**CSV_DIALECT).csv(folder, rows.schema, multiLine=True)
+    # An empty field is null in any case. Naming another null keeps an empty text in quotes from being one.
+    return rows.sparkSession.read.options(**CSV_DIALECT).csv(folder, rows.schema, multiLine=True, nullValue="\0")
 
 
 def export_geojson(

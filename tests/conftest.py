@@ -8,6 +8,7 @@ import pytest
 from riskfuse.lake import Lake
 from riskfuse.session import build_session
 from tests import builders
+from tests.edge_values import write_edge_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +43,11 @@ def odd_data(spark, small_data, tmp_path_factory) -> str:
     return builders.write_odd_copy(small_data, tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def edge_data(spark, tmp_path_factory) -> str:
+    return write_edge_tables(tmp_path_factory.mktemp("edge"), seed=1)
+
+
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory) -> str:
     return builders.write_tables(tmp_path_factory.mktemp("empty"))

@@ -1,6 +1,7 @@
 """Landed JSON, XML and CSV. The broken files are corrupted on purpose, for these tests."""
 
 import json
+import random
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
@@ -111,6 +112,42 @@ def test_a_member_of_the_wrong_type_spoils_only_itself(spark, tables):
     )
 
 
+def test_any_mix_of_wrong_types_leaves_the_right_members_intact(spark, tables):
+    chance = random.Random(12)
+    strays = [None, "", "n/a", "7", "NaN", True, 7, 7.5, 10**30, [], [1], [{"temp": 1}], [[]], {}, {"temp": {"a": []}}]
+    response = {
+        "id": 5,
+        "coord": {"lat": 51.5, "lon": 0},
+        "main": {"temp": 280.5, "temp_min": 1, "humidity": 70},
+        "weather": [{"main": "Rain"}, {"main": "Mist"}],
+        "clouds": {"all": 9},
+        "rain": {"mm_1h": 1},
+        "seal": "1",
+        "fault": "none",
+    }
+
+    def spoiled(value):
+        if chance.random() < 0.2:
+            return chance.choice(strays)
+        if isinstance(value, dict):
+            return {name: spoiled(value[name]) for name in chance.sample(list(value), len(value))}
+        return list(map(spoiled, value)) if isinstance(value, list) else value
+
+    def number(value, path: str, kind: type):
+        for name in path.split("."):
+            value = value.get(name) if isinstance(value, dict) else None
+        return kind(value) if type(value) in (int, kind) and (kind is float or value < 2**63) else None
+
+    bodies = {f"{n}.json": {name: spoiled(value) for name, value in response.items()} for n in range(3000)}
+    fields = {"id": int, "coord.lat": float, "coord.lon": float, "main.temp": float, "main.humidity": int}
+    lengths = {key: len(body["weather"]) for key, body in bodies.items() if isinstance(body["weather"], list)}
+    data_dir = tables(weather_files=landed({key: json.dumps(body) for key, body in bodies.items()}))
+    assert_rows(
+        weather_ingest(spark, data_dir).select("object_key", "id", "lat", "lon", "temp", "humidity", "conditions"),
+        [(key, *(number(body, *field) for field in fields.items()), lengths.get(key)) for key, body in bodies.items()],
+    )
+
+
 def test_rain_is_read_under_either_name(spark, lake):
     bodies = {"a.json": '{"rain": {"1h": 2}}', "b.json": '{"id": 1, "rain": {"mm_1h": 3}}', "c.json": '{"id": 1}'}
     processed = ingest_weather(spark.createDataFrame(landed(bodies), LANDED_FILES), lake)

@@ -110,6 +110,11 @@ def ordinary_checks(spark, medium_data, request):
     return check_selected(spark, medium_data, request)
 
 
+@pytest.fixture(scope="module")
+def edge_checks(spark, edge_data, request):
+    return check_selected(spark, edge_data, request)
+
+
 @pytest.fixture(scope="module")
 def odd_checks(spark, odd_data, request):
     with settings(spark, FOREIGN_SESSION):
@@ -132,6 +137,11 @@ def test_on_ordinary_tables(ordinary_checks, name):
     ordinary_checks[name].result()
 
 
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_values_at_the_edges_of_the_rules(edge_checks, name):
+    edge_checks[name].result()
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_odd_tables_in_a_foreign_session(odd_checks, name):
     odd_checks[name].result()

@@ -91,7 +91,7 @@ def test_compaction_keeps_every_row_and_column(spark, tmp_path):
 
 
 def test_exports_keep_awkward_values(spark, tmp_path):
-    values = [(' "Île", \\ \n', 0.1 + 0.2), ("007", None), (None, 1e-300)]
+    values = [(' "Île", \\ \n', 0.1 + 0.2), ("007", None), (None, 1e-300), ("", 1.0)]
     rows = spark.createDataFrame(values, "name string, value double")
     assert_rows(files.export_csv(rows, str(tmp_path / "csv")), rows_of(rows))
     spot = F.struct(F.lit("Point").alias("type"), F.lit([1.0, 2.0]).alias("coordinates"))
