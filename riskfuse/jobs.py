@@ -1,6 +1,6 @@
 """The batch jobs that run on a data folder, by name."""
 
-from riskfuse.plans.areas import exposure, layer, national_grids, outlines
+from riskfuse.plans.areas import exposure, flooding, layer, national_grids, outlines
 from riskfuse.plans.grid import cells, density, risk_maps
 from riskfuse.plans.ingest import audits, maps, weather
 from riskfuse.plans.maps import census, nodes
@@ -58,8 +58,8 @@ JOBS_BY_SUBJECT = {
         exposure.reports_to_boundaries,
         exposure.boundary_population,
         exposure.area_population_density,
-        exposure.area_flood_share,
-        exposure.building_flood_share,
+        flooding.area_flood_share,
+        flooding.building_flood_share,
     ),
     "Roads": (network.road_flood_exposure, network.flood_road_islands, network.hospital_road_distance),
     "Regional indices": (

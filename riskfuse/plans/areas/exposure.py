@@ -1,59 +1,18 @@
-"""What lies inside boundaries and flood areas: infrastructure, weather points, people and land."""
+"""What lies inside boundaries and flood areas: infrastructure, weather points and people."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfuse.functions.geometry import plane_area
-from riskfuse.functions.sphere import KM_PER_DEGREE
-from riskfuse.functions.tags import tag
-from riskfuse.lake import materialize
 from riskfuse.operators.columns import union_all
-from riskfuse.operators.containment import AreaIndex
 from riskfuse.operators.joins import join_lookup
-from riskfuse.operators.latest import earliest_per_key, latest_per_key
-from riskfuse.operators.overlay import covered_shares
+from riskfuse.operators.latest import latest_per_key
 from riskfuse.operators.points import located
-from riskfuse.plans.areas.layer import is_boundary, is_flood_area, standard_areas, stated_srid
-from riskfuse.plans.areas.outlines import outlines
+from riskfuse.plans.areas.layer import area_km2, is_boundary, standard_areas
+from riskfuse.plans.areas.locating import boundary_index, flood_and_boundary_index, flood_index, per_boundary
 from riskfuse.plans.maps.nodes import current_facilities, infrastructure, infrastructure_counts
 from riskfuse.plans.population.figures import current_figures
 from riskfuse.plans.population.raster import valid_pixels
-from riskfuse.plans.steps import side_by_side
-from riskfuse.sources.tables import read_table, read_tables
-
-HIGHEST_FLOOD_ZONE = 3
-
-
-def flood_index(areas: DataFrame) -> AreaIndex:
-    """The flood areas of the polygon layer, with their ``flood_zone``, ready for spatial joins."""
-    return AreaIndex.build(standard_areas(areas, is_flood_area()), ["flood_zone"])
-
-
-def boundary_index(areas: DataFrame, *attributes: str) -> AreaIndex:
-    """The boundaries of the polygon layer, with the named attributes, ready for spatial joins."""
-    return AreaIndex.build(standard_areas(areas, is_boundary()), attributes)
-
-
-def flood_and_boundary_index(areas: DataFrame) -> list[AreaIndex]:
-    """Both indices, built at once."""
-    return side_by_side(areas.sparkSession, lambda: flood_index(areas), lambda: boundary_index(areas))
-
-
-def area_km2() -> Column:
-    """The size of an area's ``geometry``, with degrees of longitude as long as at its middle."""
-    middle = F.radians((F.col("min_lat") + F.col("max_lat")) / 2)
-    return plane_area(F.col("geometry")) * KM_PER_DEGREE**2 * F.cos(middle)
-
-
-def with_flood_zone(points: DataFrame, floods: AreaIndex) -> DataFrame:
-    """Add to each distinct point the highest ``flood_zone`` that it lies in, or 0."""
-    return floods.summarise(points, flood_zone=F.zeroifnull(F.max("flood_zone")))
-
-
-def per_boundary(boundaries: AreaIndex, points: DataFrame, *aggregates: Column) -> DataFrame:
-    """Every boundary, with its geometry and aggregates over the points inside; null without any."""
-    totals = boundaries.locate(points).groupBy("area_id").agg(*aggregates)
-    return boundaries.areas.join(totals, "area_id", "left")
+from riskfuse.sources.tables import read_tables
 
 
 def infrastructure_per_boundary(nodes: DataFrame, areas: DataFrame) -> DataFrame:
@@ -134,32 +93,6 @@ def people_per_km2(areas: DataFrame, city_codes: DataFrame, demographics: DataFr
     )
 
 
-def flood_shares(areas: DataFrame) -> DataFrame:
-    """The exact share of each boundary and land-use area in any flood zone, and in the highest.
-
-    Areas of the very same shape are overlaid once, so that stacked copies do not meet in pairs.
-    """
-    is_land = F.col("kind").isin("boundary", "landuse")
-    shape = F.concat_ws("/", F.sha2("wkb", 256), stated_srid(), F.when(is_flood_area(), F.col("flood_zone")))
-    shaped = areas.where(is_land | is_flood_area()).withColumn("shape", shape)
-    layer = materialize(standard_areas(earliest_per_key(shaped, ["shape"], "area_id"), F.lit(True)))
-    is_high = is_flood_area() & (F.col("flood_zone") == HIGHEST_FLOOD_ZONE)
-    covers = {"flood_share": is_flood_area(), "high_share": is_high}
-    shares = layer.where(is_land).join(covered_shares(layer, is_land, covers), "area_id", "left")
-    land = shaped.where(is_land).select("area_id", "kind", "shape")
-    return join_lookup(land, shares.select("shape", *covers), ["shape"]).drop("shape")
-
-
-def flooded_buildings(ways: DataFrame, way_nodes: DataFrame, nodes: DataFrame, areas: DataFrame) -> DataFrame:
-    """The share of each mapped building's footprint in any flood zone, and in the highest."""
-    footprints = outlines(ways.where(tag("building").isNotNull()), way_nodes, nodes)
-    # Ways and areas are numbered separately, so buildings take the even ids and flood areas the odd ones.
-    plots = footprints.selectExpr("2 * way_id AS area_id", "'landuse' AS kind", "srid", "wkb")
-    water = areas.where(is_flood_area()).withColumn("area_id", 2 * F.col("area_id") + 1)
-    shares = flood_shares(materialize(union_all([plots, water])))
-    return shares.selectExpr("area_id DIV 2 AS way_id", "flood_share", "high_share")
-
-
 def boundary_infrastructure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the map nodes and facilities inside each administrative area."""
     return infrastructure_per_boundary(*read_tables(spark, data_dir, "map_nodes", "map_areas"))
@@ -183,13 +116,3 @@ def boundary_population(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_population_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each region's head count into a true density over its boundary's area."""
     return people_per_km2(*read_tables(spark, data_dir, "map_areas", "city_codes", "demographics"))
-
-
-def area_flood_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlay administrative and land-use areas with flood zones, to find how much can flood."""
-    return flood_shares(read_table(spark, data_dir, "map_areas"))
-
-
-def building_flood_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlay the footprint of every mapped building with flood zones, to find those at risk."""
-    return flooded_buildings(*read_tables(spark, data_dir, "map_ways", "way_nodes", "map_nodes", "map_areas"))

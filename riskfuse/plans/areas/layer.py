@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfuse.functions.crossings import has_self_crossing
-from riskfuse.functions.geometry import BOUNDS, bounds, has_open_ring, map_points, part_counts
+from riskfuse.functions.geometry import BOUNDS, bounds, has_open_ring, map_points, part_counts, plane_area
 from riskfuse.functions.projections import LON_LAT, WEB_MERCATOR, from_web_mercator
+from riskfuse.functions.sphere import KM_PER_DEGREE
 from riskfuse.functions.wkb import from_wkb, to_wkb
 from riskfuse.lake import Lake, cached
 from riskfuse.operators.columns import with_column_once
@@ -14,6 +15,7 @@ from riskfuse.sinks.files import overwrite_parquet
 from riskfuse.sources.tables import read_table
 
 ATTRIBUTES = ["area_id", "name", "kind", "admin_level", "flood_zone"]
+HIGHEST_FLOOD_ZONE = 3
 
 # How much stored geometry is worth a task of its own.
 _BYTES_PER_TASK = 2**20
@@ -34,6 +36,12 @@ def stated_srid() -> Column:
     return F.coalesce("srid", F.lit(LON_LAT))
 
 
+def area_km2() -> Column:
+    """The size of an area's ``geometry``, with degrees of longitude as long as at its middle."""
+    middle = F.radians((F.col("min_lat") + F.col("max_lat")) / 2)
+    return plane_area(F.col("geometry")) * KM_PER_DEGREE**2 * F.cos(middle)
+
+
 def decoded(areas: DataFrame) -> DataFrame:
     """Add the ``stored`` geometry, in the area's own coordinates; null if it is unreadable."""
     return spread(areas, "area_id", _BYTES_PER_TASK).withColumn("stored", from_wkb(F.col("wkb")))

@@ -24,7 +24,11 @@ _RINGS = pa.list_(pa.list_(pa.struct({"way_id": pa.int64(), "backwards": pa.bool
 
 
 def _chain(ways: list[dict]) -> list[list[tuple[int, bool]]] | None:
-    """The ways as closed chains; None if one has a loose end. Rings that touch stay separate."""
+    """The ways as closed chains; None if one has a loose end.
+
+    A walk follows unused ways. Whenever it comes back to a node that it has passed, that loop is cut
+    off as a ring, so rings that touch stay separate.
+    """
     leaving = defaultdict(dict)
     for way in ways:
         leaving[way["last"]][way["way_id"]] = way["first"], True

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfuse.functions.grid import CELL, cell_centre
+from riskfuse.functions.grid import CELL, cell_centre, cell_of
 from riskfuse.functions.scores import product_score
 from riskfuse.functions.times import utc_month
 from riskfuse.lake import Lake
 from riskfuse.operators.columns import with_column_once
 from riskfuse.operators.points import located
 from riskfuse.operators.proximity import PointIndex
-from riskfuse.plans.areas.exposure import flood_index, with_flood_zone
+from riskfuse.plans.areas.locating import flood_index, with_flood_zone
 from riskfuse.plans.population.raster import populated_cells
 from riskfuse.plans.steps import side_by_side
 from riskfuse.plans.weather.reports import current_reports, rain_or_zero
@@ -21,6 +21,8 @@ from riskfuse.sources.tables import read_tables
 REACH_KM = 10.0
 NEAREST_KM = 0.1
 
+CURATED_NAME = "cell_index"
+
 _POINT = ["point_lat", "point_lon"]
 
 
@@ -70,11 +72,18 @@ def scored_cells(
     return flooded.withColumn("uvi", product_score("rainfall", "flood_zone", "density"))
 
 
-def stored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_cells_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored cells of a data folder."""
     return scored_cells(*read_tables(spark, data_dir, "population_tiles", "weather_reports", "map_areas"))
 
 
+def read_cell_index(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The scored cells that :func:`cell_product_index` left in a lake, to make maps and models from."""
+    index = spark.read.parquet(lake.curated(CURATED_NAME))
+    centres = index.withColumnsRenamed({"lat_round": "lat", "lon_round": "lon"})
+    return centres.select(*cell_of(), "*")
+
+
 def cell_nearest_weather(spark: SparkSession, data_dir: str, reach_km: float = REACH_KM) -> DataFrame:
     """Give each populated cell the rainfall of its nearest weather point."""
     tiles, reports = read_tables(spark, data_dir, "population_tiles", "weather_reports")
@@ -91,6 +100,6 @@ def cell_temperature_surface(spark: SparkSession, data_dir: str, reach_km: float
 
 def cell_product_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Map vulnerability per cell as rainfall times flood zone times population density."""
-    cells = stored_cells(spark, data_dir)
+    cells = scored_cells_of(spark, data_dir)
     index = cells.select(*cell_centre(), "rainfall", "flood_zone", "density", "people", "uvi")
-    return overwrite_parquet(index, Lake.at(spark, output_dir).curated("cell_index"))
+    return overwrite_parquet(index, Lake.at(spark, output_dir).curated(CURATED_NAME))

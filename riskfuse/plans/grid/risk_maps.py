@@ -14,8 +14,8 @@ from riskfuse.operators.components import Graph, connected_components
 from riskfuse.operators.containment import AreaIndex
 from riskfuse.operators.joins import join_lookup
 from riskfuse.operators.ranking import top_per_group, with_rank
-from riskfuse.plans.areas.exposure import boundary_index, per_boundary
-from riskfuse.plans.grid.cells import stored_cells
+from riskfuse.plans.areas.locating import boundary_index, per_boundary
+from riskfuse.plans.grid.cells import scored_cells_of
 from riskfuse.plans.steps import side_by_side
 from riskfuse.sinks.files import export_csv, export_geojson
 from riskfuse.sources.tables import read_table
@@ -108,24 +108,24 @@ def export_boundary_scores(cells: DataFrame, boundaries: AreaIndex, lake: Lake)
 
 def _cells_and_boundaries(spark: SparkSession, data_dir: str) -> list[DataFrame | AreaIndex]:
     areas = read_table(spark, data_dir, "map_areas")
-    return side_by_side(spark, lambda: stored_cells(spark, data_dir), lambda: boundary_index(areas))
+    return side_by_side(spark, lambda: scored_cells_of(spark, data_dir), lambda: boundary_index(areas))
 
 
 def risk_classes(spark: SparkSession, data_dir: str, classes: int = 5) -> DataFrame:
     """Sort all grid cells into vulnerability classes of equal count, for a map legend."""
-    return equal_count_classes(stored_cells(spark, data_dir), classes)
+    return equal_count_classes(scored_cells_of(spark, data_dir), classes)
 
 
 def risk_map_pyramid(
     spark: SparkSession, data_dir: str, block_sizes: Sequence[int] = BLOCK_SIZES
 ) -> DataFrame:
     """Roll the cell index up to coarser grids, so that a map can show a whole country."""
-    return pyramid(stored_cells(spark, data_dir), block_sizes)
+    return pyramid(scored_cells_of(spark, data_dir), block_sizes)
 
 
 def high_risk_zones(spark: SparkSession, data_dir: str, min_uvi: float = HIGH_RISK_UVI) -> DataFrame:
     """Join touching cells of high vulnerability into contiguous zones."""
-    return contiguous_zones(stored_cells(spark, data_dir), min_uvi)
+    return contiguous_zones(scored_cells_of(spark, data_dir), min_uvi)
 
 
 def top_risk_cells(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

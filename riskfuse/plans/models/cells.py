@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskfuse.functions.grid import CELL, cell_centre
 from riskfuse.lake import Lake, materialize_measured
-from riskfuse.plans.grid.cells import stored_cells
+from riskfuse.plans.grid.cells import scored_cells_of
 from riskfuse.plans.grid.density import node_counts
 from riskfuse.plans.grid.risk_maps import HIGH_RISK_UVI
 from riskfuse.plans.models.training import fit_and_save, root_mean_square, with_features
@@ -85,10 +85,10 @@ def estimate_high_risk(
 def vulnerability_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict a cell's vulnerability from weather, flood and map data."""
     folder = Lake.at(spark, output_dir).model("vulnerability_regression")
-    return estimate_vulnerability(stored_cells(spark, data_dir), read_table(spark, data_dir, "map_nodes"), folder)
+    return estimate_vulnerability(scored_cells_of(spark, data_dir), read_table(spark, data_dir, "map_nodes"), folder)
 
 
 def high_risk_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Spot likely high-risk cells from weather and map data alone."""
     folder = Lake.at(spark, output_dir).model("high_risk_classifier")
-    return estimate_high_risk(stored_cells(spark, data_dir), read_table(spark, data_dir, "map_nodes"), folder)
+    return estimate_high_risk(scored_cells_of(spark, data_dir), read_table(spark, data_dir, "map_nodes"), folder)

@@ -14,7 +14,7 @@ from riskfuse.functions.regions import REGION_YEAR
 from riskfuse.lake import Lake, materialize, materialize_measured
 from riskfuse.operators.columns import aliased, union_all
 from riskfuse.plans.models.training import root_mean_square, with_features
-from riskfuse.plans.regional.features import stored_features
+from riskfuse.plans.regional.features import yearly_features_of
 from riskfuse.plans.steps import side_by_side
 from riskfuse.sources.tables import empty_frame
 
@@ -112,9 +112,9 @@ def risk_profiles(features: DataFrame, profiles: int = 4) -> DataFrame:
 def flood_risk_retrain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Retrain the flood risk model year by year and predict ahead, also where no figure exists."""
     folder = Lake.at(spark, output_dir).model("flood_risk")
-    return forecast_flood_risk(stored_features(spark, data_dir), folder)
+    return forecast_flood_risk(yearly_features_of(spark, data_dir), folder)
 
 
 def region_risk_clusters(spark: SparkSession, data_dir: str, profiles: int = 4) -> DataFrame:
     """Group regions into risk profiles by climate, flood risk and population."""
-    return risk_profiles(stored_features(spark, data_dir), profiles)
+    return risk_profiles(yearly_features_of(spark, data_dir), profiles)

@@ -64,6 +64,13 @@ def write_curated(rows: DataFrame, lake: Lake) -> DataFrame:
     return overwrite_parquet(rows, lake.curated(CURATED_NAME), REGION_YEAR)
 
 
+def curated_table(spark: SparkSession, data_dir: str, lake: Lake, rebuild: bool = True) -> DataFrame:
+    """The lake's curated table: written anew from the data folder, or as an earlier run left it."""
+    if rebuild:
+        return write_curated(curated_rows(*curated_inputs(spark, data_dir)), lake)
+    return spark.read.parquet(lake.curated(CURATED_NAME))
+
+
 def score_quantiles(scored: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentile of ``uvi`` per region and year, to a thousandth in rank."""
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}

@@ -82,7 +82,7 @@ def yearly_features(
     return with_flood_risk(with_population(climate, demographics), floods)
 
 
-def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_features_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly features of a data folder."""
     return yearly_features(*read_tables(spark, data_dir, *FEATURE_TABLES))
 
@@ -179,13 +179,13 @@ def region_code_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_year_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export climate, population and flood risk per region and year as CSV, for analysis."""
-    features = stored_features(spark, data_dir).drop("last_fetched_at")
+    features = yearly_features_of(spark, data_dir).drop("last_fetched_at")
     return export_csv(features, Lake.at(spark, output_dir).export("region_year_features"))
 
 
 def product_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute rainfall times flood risk times population, per region and year."""
-    scores = with_product_score(stored_features(spark, data_dir))
+    scores = with_product_score(yearly_features_of(spark, data_dir))
     return scores.select(*REGION_YEAR, "rainfall", "flood_risk", "population", "uvi")
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from riskfuse.functions.regions import REGION_YEAR
 from riskfuse.functions.scores import REGIONAL_TERMS, weighted_score
 from riskfuse.operators.latest import latest_per_key
-from riskfuse.plans.areas.exposure import area_km2, flood_and_boundary_index, per_boundary, with_flood_zone
+from riskfuse.plans.areas.layer import area_km2
+from riskfuse.plans.areas.locating import flood_and_boundary_index, per_boundary, with_flood_zone
 from riskfuse.plans.maps.nodes import current_facilities
 from riskfuse.plans.population.figures import with_population
 from riskfuse.plans.regional.features import FEATURE_TABLES, dated_temperatures, monthly_baselines, with_flood_risk

@@ -10,7 +10,8 @@ from riskfuse.operators.columns import with_column_once
 from riskfuse.operators.components import Graph, connected_components
 from riskfuse.operators.sequences import chained_blocks
 from riskfuse.operators.shortest_paths import distances_to_sources
-from riskfuse.plans.areas.exposure import HIGHEST_FLOOD_ZONE, flood_index, with_flood_zone
+from riskfuse.plans.areas.layer import HIGHEST_FLOOD_ZONE
+from riskfuse.plans.areas.locating import flood_index, with_flood_zone
 from riskfuse.plans.maps.nodes import current_nodes
 from riskfuse.sources.tables import read_table, read_tables
 
@@ -24,7 +25,7 @@ def road_points(ways: DataFrame, way_nodes: DataFrame, nodes: DataFrame) -> Data
     roads = tagged.where(F.isnotnull("highway")).distinct()
     places = current_nodes(nodes, hospital=is_hospital()).withColumnRenamed("id", "node_id")
     entries = chained_blocks(way_nodes, ["way_id"], "seq", ENTRIES_PER_BLOCK)
-    return entries.join(roads, "way_id").distinct().join(places, "node_id", "left")
+    return entries.distinct().join(roads, "way_id").join(places, "node_id", "left")
 
 
 def segments(points: DataFrame, *traits: str) -> DataFrame:
@@ -92,13 +93,13 @@ def hospital_distances(points: DataFrame) -> DataFrame:
     return distances_to_sources(graph, hospitals).toDF("node_id", "distance_km")
 
 
-def _stored_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def _road_points_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return road_points(*read_tables(spark, data_dir, "map_ways", "way_nodes", "map_nodes"))
 
 
 def road_flood_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each road's length and how much of it runs through flood zones."""
-    return flooded_lengths(_stored_points(spark, data_dir), read_table(spark, data_dir, "map_areas"))
+    return flooded_lengths(_road_points_of(spark, data_dir), read_table(spark, data_dir, "map_areas"))
 
 
 def flood_road_islands(
@@ -106,9 +107,9 @@ def flood_road_islands(
 ) -> DataFrame:
     """Find the pieces that a flood cuts the road network into, and which of them lack a hospital."""
     areas = read_table(spark, data_dir, "map_areas")
-    return dry_islands(_stored_points(spark, data_dir), areas, flooded_zone)
+    return dry_islands(_road_points_of(spark, data_dir), areas, flooded_zone)
 
 
 def hospital_road_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure access to care as the road distance from every road node to the nearest hospital."""
-    return hospital_distances(_stored_points(spark, data_dir))
+    return hospital_distances(_road_points_of(spark, data_dir))

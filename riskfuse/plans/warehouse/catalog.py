@@ -8,8 +8,7 @@ from riskfuse.lake import Lake, materialize
 from riskfuse.plans.population.alignment import aligned_population, recorded_years
 from riskfuse.plans.regional.curated import (
     CURATED_NAME,
-    curated_inputs,
-    curated_rows,
+    curated_table,
     keyed_reports,
     score_reports,
     write_curated,
@@ -67,9 +66,11 @@ def catalog_preview_export(
     output_dir: str | None = None,
     count: int = 10,
     table: str = CURATED_TABLE,
+    rebuild: bool = True,
 ) -> DataFrame:
     """Query the curated table through the catalog, and deliver its first rows as CSV."""
     lake = Lake.at(spark, output_dir)
-    catalogue_curated(curated_rows(*curated_inputs(spark, data_dir)), lake, table)
+    schema = curated_table(spark, data_dir, lake, rebuild).schema
+    Warehouse(spark, lake).register(table, lake.curated(CURATED_NAME), schema, REGION_YEAR)
     preview = spark.sql(_PREVIEW.format(table=quoted_name(table)), {"count": count})
     return export_csv(preview, lake.export("preview"))

@@ -1,4 +1,7 @@
-"""Checks of the curated vulnerability table, from a plain profile to a gate before publishing."""
+"""Checks of the curated vulnerability table, from a plain profile to a gate before publishing.
+
+The profile and the expectations first write the table anew, unless ``rebuild`` is turned off.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -21,7 +24,7 @@ from riskfuse.plans.regional.curated import (
     INDEX_COLUMNS,
     curated_inputs,
     curated_rows,
-    write_curated,
+    curated_table,
 )
 from riskfuse.plans.steps import side_by_side
 from riskfuse.sinks.files import overwrite_parquet
@@ -60,13 +63,11 @@ def publish(
     return passed.unionByName(refused.withColumn("destination", F.lit("quarantined")))
 
 
-def _freshly_written(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
-    return write_curated(curated_rows(*curated_inputs(spark, data_dir)), lake)
-
-
-def curated_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the curated table and describe what was written: types, nulls and value ranges."""
-    curated = _freshly_written(spark, data_dir, Lake.at(spark, output_dir))
+def curated_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rebuild: bool = True
+) -> DataFrame:
+    """Describe the curated table as it was written: its types, nulls and value ranges."""
+    curated = curated_table(spark, data_dir, Lake.at(spark, output_dir), rebuild)
     log.info("schema of the curated table:\n%s", curated.schema.treeString())
     for row in curated.take(SAMPLE_ROWS):
         log.info("sample row: %s", row.asDict(recursive=True))
@@ -78,10 +79,11 @@ def curated_expectations(
     data_dir: str,
     output_dir: str | None = None,
     expectations: Sequence[Expectation] = EXPECTATIONS,
+    rebuild: bool = True,
 ) -> DataFrame:
-    """Write the curated table and report which of the expectations it meets."""
+    """Report which of the expectations the curated table meets, as it was written."""
     lake = Lake.at(spark, output_dir)
-    outcomes = validate(_freshly_written(spark, data_dir, lake), expectations)
+    outcomes = validate(curated_table(spark, data_dir, lake, rebuild), expectations)
     report = overwrite_parquet(outcomes, lake.curated("expectations"))
     failed = failures(report)
     log.log(logging.WARNING if failed else logging.INFO, "overall success: %s %s", not failed, failed)

@@ -143,5 +143,6 @@ def decode_rasters(files: DataFrame) -> DataFrame:
 
 
 def raster_tiles(chunks: DataFrame) -> DataFrame:
-    """The decoded chunks as population tiles, with NaN where the raster has no data."""
-    return chunks.select("object_key", F.xxhash64("object_key", "offset").alias("tile_id"), "content.*")
+    """The decoded chunks as population tiles, with null where the raster has no data."""
+    tiles = chunks.select("object_key", F.xxhash64("object_key", "offset").alias("tile_id"), "content.*")
+    return tiles.withColumn("density", F.transform("density", lambda value: F.when(~F.isnan(value), value)))

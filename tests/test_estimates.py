@@ -14,7 +14,7 @@ from riskfuse.plans.models import cells, regions
 from riskfuse.plans.monitoring.metrics import query_latency_approx
 from riskfuse.plans.monitoring.sql import SORTED_HOURLY_DURATIONS
 from riskfuse.plans.regional.curated import index_quantiles_approx
-from riskfuse.plans.regional.features import stored_features
+from riskfuse.plans.regional.features import yearly_features_of
 from riskfuse.plans.regional.sql import CURATED_ROWS, YEARLY_FEATURES
 from riskfuse.schemas import TABLES
 from riskfuse.sources.tables import empty_frame
@@ -108,7 +108,8 @@ def test_flood_forecasts_beat_the_mean_and_never_see_their_own_year(spark, mediu
     assert root_mean_square(found.flood_risk - found.prediction) <= 0.85 * baseline
     assert {path.name for path in Path(lake.model("flood_risk")).iterdir()} == {f"year={year}" for year in history}
 
-    tampered = stored_features(spark, medium_data).withColumn("flood_risk", F.expr("if(year >= 2024, 1, flood_risk)"))
+    false_labels = F.expr("if(year >= 2024, 1, flood_risk)")
+    tampered = yearly_features_of(spark, medium_data).withColumn("flood_risk", false_labels)
     again = regions.forecast_flood_risk(tampered, lake.model("tampered"))
     assert_rows(*(rows_of(rows.where("year <= 2024").drop("flood_risk")) for rows in (again, forecasts)))
 

@@ -10,12 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskfuse.operators.quality import QualityError
+from riskfuse.plans.grid.cells import cell_product_index, read_cell_index
 from riskfuse.plans.grid.density import grid_density_index
+from riskfuse.plans.grid.risk_maps import pyramid
+from riskfuse.plans.grid.sql import PYRAMID
 from riskfuse.plans.population.alignment import population_year_fill
 from riskfuse.plans.population.figures import LINES_PER_BLOCK, apply_population_lines
 from riskfuse.plans.population.sql import CURRENT_FIGURES
 from riskfuse.plans.regional import curated, daily
-from riskfuse.plans.regional.features import stored_features
+from riskfuse.plans.regional.features import yearly_features_of
 from riskfuse.plans.steps import run_steps, side_by_side
 from riskfuse.plans.warehouse import catalog, loads, validation
 from riskfuse.sources.tables import read_table
@@ -102,6 +105,17 @@ def test_the_curated_table_takes_timestamps_too(spark, london):
     assert_rows(stamped.drop("dt"), rows_of(curated.curated_rows(reports, *others).drop("dt")))
 
 
+def test_a_stored_table_is_checked_and_queried_without_its_inputs(spark, london, empty_data, lake):
+    for job in (validation.curated_profile, validation.curated_expectations, catalog.catalog_preview_export):
+        rebuilt = rows_of(job(spark, london, lake.root))
+        assert_rows(job(spark, empty_data, lake.root, rebuild=False), rebuilt)
+
+
+def test_maps_can_be_made_from_the_stored_cell_index(spark, small_data, lake):
+    cell_product_index(spark, small_data, lake.root)
+    assert_matches_sql(pyramid(read_cell_index(spark, lake)), small_data, PYRAMID)
+
+
 def test_a_strict_gate_publishes_nothing(spark, london, lake):
     with pytest.raises(QualityError, match="population"):
         validation.curated_quality_gate(spark, london, lake.root, strict=True)
@@ -120,7 +134,7 @@ def test_a_refresh_leaves_the_files_of_other_partitions_alone(spark, london, lak
 
 
 def test_staging_is_merged_into_analytics(spark, london, lake):
-    features = stored_features(spark, london)
+    features = yearly_features_of(spark, london)
     loads.load_product_index(features.where("year < 2025"), lake)
     later = features.where("year > 2023")
     assert_rows(loads.load_product_index(later, lake).select("year", "action"), [(2024, "kept"), (2025, "inserted")])

@@ -5,7 +5,7 @@ import pytest
 from riskfuse.jobs import JOBS
 from riskfuse.operators.joins import BROADCAST_SETTING
 from riskfuse.operators.partitioning import spread
-from riskfuse.plans.areas.exposure import boundary_index
+from riskfuse.plans.areas.locating import boundary_index
 from riskfuse.plans.grid.density import density_index
 from riskfuse.plans.regional import curated, daily
 from riskfuse.plans.weather.reports import current_reports

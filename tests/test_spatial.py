@@ -12,7 +12,7 @@ from riskfuse.operators.containment import AreaIndex
 from riskfuse.operators.joins import BROADCAST_SETTING
 from riskfuse.operators.overlay import covered_shares
 from riskfuse.operators.proximity import PointIndex
-from riskfuse.plans.areas.exposure import area_flood_share, building_flood_share
+from riskfuse.plans.areas.flooding import area_flood_share, building_flood_share
 from riskfuse.plans.areas.layer import area_geometry_audit, is_boundary, is_flood_area, standard_areas
 from riskfuse.plans.areas.sql import AREA_SIDES
 from riskfuse.sources.tables import read_table
