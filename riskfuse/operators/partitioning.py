@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 # A Parquet row group is read by one task, and is usually at most this large.
 _ROW_GROUP_BYTES = 128 * 2**20
 
-_TASKS_PER_CORE = 4
+_TASKS_PER_CORE = 2
 
 
 def spread(rows: DataFrame, key: str = "object_key", bytes_per_task: int = 2**17) -> DataFrame:
@@ -23,10 +23,15 @@ def spread(rows: DataFrame, key: str = "object_key", bytes_per_task: int = 2**17
     return rows.repartition(min(cores, math.ceil(size / bytes_per_task)), key)
 
 
+def few_tasks(rows: DataFrame) -> int:
+    """A number of tasks that keeps the cluster evenly busy, whatever the size of the data."""
+    return _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+
+
 def in_few_tasks(rows: DataFrame) -> DataFrame:
     """Read the rows in a few tasks per core, without a shuffle.
 
     For steps in which every task hands on a summary of some size, such as a sketch: what has to be
     merged then grows with the cluster and not with the data.
     """
-    return rows.coalesce(_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.coalesce(few_tasks(rows))

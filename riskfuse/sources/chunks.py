@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfuse.operators.joins import join_lookup
+from riskfuse.operators.partitioning import few_tasks
 from riskfuse.sources.records import Record, map_records
 
 # What reading a corrupt file can raise. Errors of the file system are not among them, and fail the task.
@@ -75,7 +76,7 @@ class ChunkedFormat:
         The content is null for a corrupt chunk, and in the one row of a file whose chunks cannot be found.
         Files without a ``body`` column are read in place, by range, and so may be of any size.
         """
-        spark, in_place = files.sparkSession, "body" not in files.columns
+        in_place = "body" not in files.columns
         listed = pa.schema(_PLACE | {"length": pa.int64(), "layout": self.layout, "data": pa.binary()})
         chunks = map_records(files.select("object_key", *([] if in_place else ["body"])), self._listed, listed)
 
@@ -83,9 +84,8 @@ class ChunkedFormat:
             return map(self._decoded, _fetched(rows) if in_place else rows)
 
         # The number is explicit, or the small rows of files read in place would all go to one task.
-        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        decoded = pa.schema(_PLACE | {"content": self.content})
-        return map_records(chunks.repartition(tasks, "object_key", "offset"), decode, decoded)
+        dealt_out = chunks.repartition(few_tasks(files), "object_key", "offset")
+        return map_records(dealt_out, decode, pa.schema(_PLACE | {"content": self.content}))
 
     def _listed(self, files: Iterator[Record]) -> Iterator[Record]:
         for file in files:

@@ -9,6 +9,7 @@ from contextlib import closing
 import numpy as np
 import pytest
 
+from riskfuse.operators.partitioning import few_tasks
 from riskfuse.plans.ingest.layers import convert_geopackages, ingest_rasters
 from riskfuse.plans.ingest.maps import WAYS, ingest_pbf
 from riskfuse.plans.population.raster import valid_pixels
@@ -120,7 +121,7 @@ def test_the_blocks_of_one_file_are_decoded_by_several_tasks(land):
 
     blocks = decode_blocks(land({"planet.osm.pbf": b"".join(map(block, range(40)))}), ["node"])
     ids, tasks = zip(*rows_of(block_elements(blocks).selectExpr("id", "spark_partition_id()")))
-    assert sorted(ids) == list(range(40)) and len(set(tasks)) == 4
+    assert sorted(ids) == list(range(40)) and len(set(tasks)) == few_tasks(blocks)
 
 
 def lzw(data: bytes) -> bytes:
