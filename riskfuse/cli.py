@@ -1,6 +1,7 @@
 """The command line. Every command exits with status 1 if it fails, for a scheduler to act on."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Sequence
@@ -33,8 +34,13 @@ STREAMS = ("weather-ingest", "weather-dedupe", "city-latest", "vulnerability-ind
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    options = dict(args.set) | ({"output_dir": args.lake} if args.lake else {})
-    result = JOBS[args.job](spark, args.data, **options)
+    job, options = JOBS[args.job], dict(args.set)
+    _, _, *parameters = inspect.signature(job).parameters
+    if unknown := sorted(options.keys() - parameters):
+        raise ValueError(f"{args.job} has no parameter(s) {unknown}; it has {parameters}")
+    if args.lake and "output_dir" in parameters:
+        options["output_dir"] = args.lake
+    result = job(spark, args.data, **options)
     if args.save and result is not None:
         result.write.parquet(args.save)
         return spark.read.parquet(args.save)

@@ -9,22 +9,24 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskfuse import filesystem
 from riskfuse.functions.grid import CELL, CELLS_PER_DEGREE, cell_centre, cell_of
 from riskfuse.functions.scores import density_score
 from riskfuse.lake import Lake, cached, observed
 from riskfuse.operators.columns import union_all
 from riskfuse.operators.points import located
-from riskfuse.plans.ingest.maps import NODES, ingest_xml
+from riskfuse.plans.ingest.maps import NODES, ingest_pbf, ingest_xml
 from riskfuse.plans.ingest.weather import ingest_weather
 from riskfuse.plans.maps.nodes import infrastructure, infrastructure_counts
 from riskfuse.plans.steps import run_steps, side_by_side
 from riskfuse.schemas import LANDED_FILES
 from riskfuse.sinks import files
-from riskfuse.sources.landing import read_landing_folder
+from riskfuse.sources.landing import list_landing_folder, read_landing_folder
 from riskfuse.sources.tables import read_or_empty, read_tables, table_path
 
 log = logging.getLogger(__name__)
 
+RAW_WEATHER, RAW_MAPS = "weather", "geospatial"
 CURATED_NAME = "grid_density"
 INDEX_COLUMNS = ["lat_round", "lon_round", "geo_density", "uvi"]
 
@@ -104,12 +106,15 @@ def index_landed_files(
 ) -> DataFrame | None:
     """Run the steps ingest, compact and index. After a stop, simply run them again.
 
-    The nodes are compacted into at most ``max_files``, by default one per core and ten at least.
+    Binary extracts in the lake's raw zone are ingested too. The nodes are compacted into at most
+    ``max_files``, by default one per core and ten at least.
     """
     spark, compacted = weather_files.sparkSession, lake.processed(f"{NODES.name}_compact")
 
     def ingest() -> None:
         side_by_side(spark, lambda: ingest_weather(weather_files, lake), lambda: ingest_xml(map_files, lake))
+        if filesystem.exists(spark, lake.raw(RAW_MAPS)):
+            ingest_pbf(list_landing_folder(spark, lake.raw(RAW_MAPS), "*.osm.pbf"), lake)
 
     def compact() -> None:
         count = max_files or max(files.COMPACT_FILES, spark.sparkContext.defaultParallelism)
@@ -156,9 +161,9 @@ def landing_to_grid_index(
     """
     lake = Lake.at(spark, output_dir)
 
-    def landed(folder: str, table: str) -> DataFrame:
+    def landed(table: str, folder: str, pattern: str) -> DataFrame:
         archived = read_or_empty(spark, table_path(data_dir, table), LANDED_FILES)
-        return archived.unionByName(read_landing_folder(spark, lake.raw(folder)))
+        return archived.unionByName(read_landing_folder(spark, lake.raw(folder), pattern))
 
-    weather_files, map_files = landed("weather", "weather_files"), landed("geospatial", "map_files")
+    weather_files, map_files = landed("weather_files", RAW_WEATHER, "*.json"), landed("map_files", RAW_MAPS, "*.osm")
     return index_landed_files(weather_files, map_files, lake, stop_after=stop_after)

@@ -84,7 +84,7 @@ class ChunkedFormat:
             return map(self._decoded, _fetched(rows) if in_place else rows)
 
         # The number is explicit, or the small rows of files read in place would all go to one task.
-        dealt_out = chunks.repartition(few_tasks(files), "object_key", "offset")
+        dealt_out = chunks.repartition(few_tasks(files))
         return map_records(dealt_out, decode, pa.schema(_PLACE | {"content": self.content}))
 
     def _listed(self, files: Iterator[Record]) -> Iterator[Record]:

@@ -5,17 +5,19 @@ import sqlite3
 import struct
 import zlib
 from contextlib import closing
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from riskfuse.operators.partitioning import few_tasks
+from riskfuse.plans.grid.density import landing_to_grid_index
 from riskfuse.plans.ingest.layers import convert_geopackages, ingest_rasters
 from riskfuse.plans.ingest.maps import WAYS, ingest_pbf
 from riskfuse.plans.population.raster import valid_pixels
 from riskfuse.sources.landing import list_landing_folder, read_landing_folder
 from riskfuse.sources.osm_pbf import block_elements, decode_blocks
-from tests.builders import polygon, rectangle
+from tests.builders import landed, polygon, rectangle
 from tests.support import assert_rows, rows_of
 
 
@@ -124,6 +126,15 @@ def test_the_blocks_of_one_file_are_decoded_by_several_tasks(land):
     assert sorted(ids) == list(range(40)) and len(set(tasks)) == few_tasks(blocks)
 
 
+def test_a_binary_extract_in_the_raw_zone_reaches_the_density_index(spark, tables, lake):
+    dense = message((1, deltas(1, 1)), (8, deltas(10**7, 0)), (9, deltas(2 * 10**7, 0)))
+    nodes = framed(b"OSMData", message((1, message((2, message((2, dense)))))))
+    Path(lake.raw("geospatial")).mkdir(parents=True)
+    Path(lake.raw("geospatial/city.osm.pbf")).write_bytes(framed(b"OSMHeader", bytes(50_000)) + nodes)
+    data_dir = tables(weather_files=landed({"a.json": '{"dt": 1, "coord": {"lat": 1, "lon": 2}}'}))
+    assert_rows(landing_to_grid_index(spark, data_dir, lake.root), [(1.0, 2.0, 1, 2, 2, 0.2)])
+
+
 def lzw(data: bytes) -> bytes:
     """Compress as TIFF 6.0 describes: codes widen once entry 511, 1023 or 2047 has been made."""
     fresh = {bytes([octet]): octet for octet in range(256)}

@@ -20,6 +20,12 @@ def test_a_job_takes_parameters_and_saves_its_result(spark, tables, tmp_path):
     assert_rows(spark.read.parquet(saved).select("id"), [(1,)])
 
 
+def test_a_lake_may_be_named_for_any_job_but_an_unknown_parameter_may_not(empty_data, lake, caplog):
+    assert main(["run", "nodes_in_bbox", empty_data, "--lake", lake.root]) == 0
+    assert main(["run", "nodes_in_bbox", empty_data, "--set", "boxes=1"]) == 1
+    assert "has no parameter(s) ['boxes']; it has ['box']" in caplog.text
+
+
 def test_landed_files_go_through_to_the_daily_index(spark, lake, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "London.json").write_text('{"name": "London", "dt": 1757680000}')
