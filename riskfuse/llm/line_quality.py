@@ -23,7 +23,8 @@ from riskfuse.llm.shapes import SHAPE_FEATURES, shape_features
 _SYMBOL = "[#*$%&|<>]"
 _SENTENCE_END = "[.!?…。\"'”»)]\\s*$"
 
-_FEATURES = len(SHAPE_FEATURES) + 6
+_PARAGRAPH_WORDS = 40
+_FEATURES = len(SHAPE_FEATURES) + 7
 
 _MEASURES = (
     "struct<n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long, "
@@ -55,16 +56,18 @@ class _Lines:
         return repeated
 
     def features(self) -> np.ndarray:
-        number = np.arange(len(self.texts))
+        first, last = (np.isin(np.arange(len(self.texts)) + step, self.offsets) for step in (0, 1))
         return np.column_stack(
             [
                 shape_features(self.texts, self.words),
                 pc.match_substring_regex(self.texts, _SENTENCE_END),
                 1 / np.sqrt(self.words.counts),
+                np.minimum(self.words.counts / _PARAGRAPH_WORDS, 1),
                 self.repeats(),
-                np.isin(number, self.offsets),
-                np.isin(number + 1, self.offsets),
-                np.ones(len(number)),
+                # A text's only line is neither a header nor a footer.
+                first & ~last,
+                last & ~first,
+                np.ones(len(self.texts)),
             ]
         )
 
