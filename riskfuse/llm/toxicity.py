@@ -1,7 +1,7 @@
 """Toxic passages as maximum-scoring segments, with the statistics of Karlin and Altschul (1990, 1993).
 
-A word scores the log-odds of its token in toxic against clean text, under a Dirichlet prior that follows
-the pooled frequencies. Tokens are whole words or their beginnings, so that inflected forms are learned
+A word scores the log-odds of its token in toxic against clean text, under a Dirichlet prior that pulls
+rare tokens towards 0. Tokens are whole words or their beginnings, so that inflected forms are learned
 together. All words without a significant token share one slightly negative score. The linear-time scan of
 Ruzzo and Tompa (1999) finds every maximal segment, and extreme-value theory says how many as good a clean
 text of the same length would hold by chance. So a long clean text does not drift into being toxic, and a
@@ -29,6 +29,12 @@ _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _WORD_END = "."
 _WITHOUT_PUNCTUATION = np.array([ord(" ") if chr(c) in string.punctuation else c for c in range(256)], np.uint8)
 
+# The share of a token's pooled count that the prior adds to it.
+_POOLED_PRIOR = 0.005
+
+# A document lends a token this much weight at most, so that one which stutters cannot sway the frequencies.
+_USES_PER_DOC = 3
+
 _COUNTS = "token string, toxic_docs long, clean_docs long, toxic_uses long, clean_uses long"
 _VERDICT = "struct<score: double, passages: array<struct<start: long, end: long, log_odds: double, e_value: double>>>"
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "e_value": pa.float64()})
@@ -59,7 +65,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 owner, token = np.divmod(pairs, max(distinct, 1))
                 counts = {
                     f"{side}_{unit}": np.bincount(token, on_side * weight, distinct).astype(np.int64)
-                    for unit, weight in (("docs", 1), ("uses", uses))
+                    for unit, weight in (("docs", 1), ("uses", np.minimum(uses, _USES_PER_DOC)))
                     for side, on_side in (("toxic", toxic[owner]), ("clean", ~toxic[owner]))
                 }
                 yield pa.record_batch({"token": tokens.dictionary, **counts})
@@ -144,21 +150,21 @@ def _without_nesting(candidates: Sequence[Row]) -> list[Row]:
 
 
 def fit_toxicity(
-    labelled: DataFrame, prior: float = 0.01, min_evidence: float = 8.0, max_tokens: int = 50_000
+    labelled: DataFrame, prior_uses: float = 1.0, min_evidence: float = 4.0, max_tokens: int = 50_000
 ) -> ToxicityModel:
     """Learn from all rows of ``text`` and a boolean ``label``.
 
-    The Dirichlet prior adds pooled text to each side, ``prior`` times as much as that side has. A token is
-    significant if the documents that hold it are toxic more often than chance explains, by a log-likelihood
-    ratio of ``min_evidence``; the model keeps the best ``max_tokens``. Without both labels there are none.
+    The Dirichlet prior adds ``prior_uses`` of each token, and a little of its pooled count, spread over the two
+    sides by their size. A token is significant if the documents that hold it are toxic more often than chance
+    explains, by a log-likelihood ratio of ``min_evidence``; the model keeps the best ``max_tokens``. Without both
+    labels there are none. Repeated rows count as often as they occur.
     """
     texts = labelled.where(F.col("label").isNotNull()).select(readable("text").alias("text"), "label")
     partial = texts.mapInArrow(_count_tokens, _COUNTS)
     counts = partial.groupBy("token").agg(*(F.sum(name).alias(name) for name in partial.columns[1:]))
     whole = F.col("token").endswith(_WORD_END)
-    counts, total = materialize_measured(
-        counts, **{name: F.zeroifnull(F.sum(F.when(whole, F.col(name)))) for name in partial.columns[1:]}
-    )
+    totals = {name: F.zeroifnull(F.sum(F.when(whole, F.col(name)))) for name in partial.columns[1:]}
+    counts, total = materialize_measured(counts, tokens=F.count_if(whole), **totals)
     if not all(total.values()):
         return ToxicityModel({})
 
@@ -168,8 +174,10 @@ def fit_toxicity(
         return F.col(side) / holders / (total[side] / (total["toxic_docs"] + total["clean_docs"]))
 
     def frequency(side: str) -> Column:
-        pooled = (F.col("toxic_uses") + F.col("clean_uses")) / (total["toxic_uses"] + total["clean_uses"])
-        return (F.col(side) / total[side] + prior * pooled) / (1 + prior)
+        share = total[side] / (total["toxic_uses"] + total["clean_uses"])
+        prior = prior_uses + _POOLED_PRIOR * (F.col("toxic_uses") + F.col("clean_uses"))
+        prior_mass = prior_uses * total["tokens"] + _POOLED_PRIOR * total[side] / share
+        return (F.col(side) + share * prior) / (total[side] + share * prior_mass)
 
     evidence = sum(F.zeroifnull(F.col(side) * F.log(excess(side))) for side in ("toxic_docs", "clean_docs"))
     rated = counts.withColumns({"toxic": frequency("toxic_uses"), "clean": frequency("clean_uses")})
