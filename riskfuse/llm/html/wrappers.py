@@ -135,8 +135,9 @@ class _Induction:
 
         best = max(containers, key=lambda child: (names_article(child), weights[child]))
         loose = sum(weights[child] for child in slot.children if child not in containers and child.tag != "h1")
-        is_section = best.tag == "section" and sum(child.tag == "section" for child in containers) > 1
-        holds_it = weights[best] > 4 * (loose + self._evidence[slot].varying_chars) and not is_section
+        sections = sum(child.tag == best.tag == "section" for child in containers)
+        is_one_of_many = sections > 1 or self._repeats(best) > 1.5
+        holds_it = weights[best] > 4 * (loose + self._evidence[slot].varying_chars) and not is_one_of_many
         return self._article(best) if names_article(best) or holds_it else slot
 
 
