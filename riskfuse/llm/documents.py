@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskfuse.llm.sampling import sample_per_group
 from riskfuse.operators.joins import Lookup, join_lookup
 from riskfuse.sources.tables import table_path
 
@@ -41,10 +42,13 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def with_label(docs: DataFrame, labels: DataFrame, column: str, value: str = "text") -> DataFrame:
-    """The column ``value`` and a boolean ``label`` of each document that ``labels`` marks with 0 or 1 in ``column``.
+def with_label(
+    docs: DataFrame, labels: DataFrame, column: str, value: str = "text", docs_per_label: int = 50_000
+) -> DataFrame:
+    """Examples to learn from: the ``value`` and boolean ``label`` of documents marked 0 or 1 in a ``column`` of labels.
 
-    A document that is marked both ways counts as unmarked.
+    At most ``docs_per_label`` ids of each label are drawn, so the documents need no shuffle to meet them. A
+    document that is marked both ways counts as unmarked.
     """
     marks = (
         labels.where(F.col(column).isin(0, 1))
@@ -53,7 +57,8 @@ def with_label(docs: DataFrame, labels: DataFrame, column: str, value: str = "te
         .where("least = greatest")
         .select("doc_id", (F.col("least") == 1).alias("label"))
     )
-    return join_lookup(docs.select("doc_id", value), marks, ["doc_id"]).select(value, "label")
+    drawn = sample_per_group(marks, "label", "doc_id", docs_per_label).drop("place")
+    return join_lookup(docs.select("doc_id", value), drawn, ["doc_id"]).select(value, "label")
 
 
 def without_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
