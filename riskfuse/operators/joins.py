@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskfuse.lake import materialize_measured
+from riskfuse.lake import materialize, materialize_measured
 from riskfuse.operators.columns import exact_columns
 
 BROADCAST_SETTING = "spark.riskfuse.broadcastBytes"
@@ -105,6 +105,11 @@ def salted_join(
     return joined.drop("_join_salt")
 
 
+def _shuffled_join(facts: DataFrame, side: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:
+    join = _equi_join if _splits_skew_itself(facts.sparkSession) else salted_join
+    return join(facts, side, keys, how, where)
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: Lookup | DataFrame,
@@ -117,9 +122,15 @@ def join_lookup(
     if lookup.fits_broadcast:
         return _equi_join(facts, F.broadcast(lookup.rows), keys, how, where)
     # The hint stops the planner from broadcasting the lookup by its compressed size after all.
-    shuffled = lookup.rows.hint("merge")
-    join = _equi_join if _splits_skew_itself(facts.sparkSession) else salted_join
-    return join(facts, shuffled, keys, how, where)
+    return _shuffled_join(facts, lookup.rows.hint("merge"), keys, how, where)
+
+
+def join_summary(facts: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join skewed rows to an aggregate of their own, which grows with them and so is never broadcast.
+
+    The aggregate is stored first: Spark cannot split a hot partition that an aggregate reads in the same stage.
+    """
+    return _shuffled_join(facts, materialize(summary).hint("shuffle_hash"), keys, how, None)
 
 
 def star_join(
