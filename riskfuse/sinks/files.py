@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Sequence
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +12,13 @@ from riskfuse.schemas import CSV_DIALECT
 
 COMPACT_FILES = 10
 
-# Data files, markers and partition folders, and how many names of a folder are checked against them.
+# Data files, markers and partition folders.
 _WRITTEN_BY_SPARK = re.compile(r"part-|[_.]|\w+=")
-_NAMES_CHECKED = 200
 
 
 def _replaceable(spark: SparkSession, folder: str) -> str:
     """The folder, unless it holds things that no earlier write left there, as a mistyped location would."""
-    for name in islice(filesystem.list_names(spark, folder), _NAMES_CHECKED):
+    for name in filesystem.list_names(spark, folder):
         if not _WRITTEN_BY_SPARK.match(name):
             raise FileExistsError(f"will not replace {folder}: {name} in it is not the output of a job")
     return folder
