@@ -3,6 +3,8 @@
 Days and hours are derived from epoch seconds, so no result depends on the session's time zone.
 """
 
+import calendar
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,6 +81,14 @@ def epoch_seconds(rows: DataFrame, name: str = "dt") -> Column:
     return F.unix_seconds(event_time(rows, name))
 
 
+def in_year(rows: DataFrame, year: int, name: str = "dt") -> Column:
+    """Whether a time column lies in a UTC year. For epoch seconds and timestamps, a scan can skip by this."""
+    start, end = (F.lit(calendar.timegm((first, 1, 1, 0, 0, 0))) for first in (year, year + 1))
+    if rows.schema[name].dataType == T.TimestampType():
+        return (F.col(name) >= F.timestamp_seconds(start)) & (F.col(name) < F.timestamp_seconds(end))
+    return (epoch_seconds(rows, name) >= start) & (epoch_seconds(rows, name) < end)
+
+
 def parse_stamp(text: Column) -> Column:
     """A file stamp as a timestamp; null if it names no real time."""
     return F.try_to_timestamp(F.nullif(text, F.lit("")), F.lit(STAMP_FORMAT))

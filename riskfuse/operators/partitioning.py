@@ -2,12 +2,16 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # A Parquet row group is read by one task, and is usually at most this large.
 _ROW_GROUP_BYTES = 128 * 2**20
 
 _TASKS_PER_CORE = 2
+_SPLITS_PER_SUMMARY = 16
+
+# Spark gives an input of unknown size the largest number that it has.
+_MAX_TASKS = 2**24
 
 
 def spread(rows: DataFrame, key: str = "object_key", bytes_per_task: int = 2**17) -> DataFrame:
@@ -23,15 +27,18 @@ def spread(rows: DataFrame, key: str = "object_key", bytes_per_task: int = 2**17
     return rows.repartition(min(cores, math.ceil(size / bytes_per_task)), key)
 
 
-def few_tasks(rows: DataFrame) -> int:
-    """A number of tasks that keeps the cluster evenly busy, whatever the size of the data."""
-    return _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+def tasks_for(spark: SparkSession, size: int, splits_per_task: float = 1) -> int:
+    """Enough tasks for each to get so many file splits' worth of ``size`` bytes, and to keep all cores busy."""
+    task_bytes = splits_per_task * spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return min(max(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism, math.ceil(size / task_bytes)), _MAX_TASKS)
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Read the rows in a few tasks per core, without a shuffle.
+def in_large_tasks(rows: DataFrame) -> DataFrame:
+    """Read the rows several splits to a task, without a shuffle.
 
-    For steps in which every task hands on a summary of some size, such as a sketch: what has to be
-    merged then grows with the cluster and not with the data.
+    For steps in which every task hands on a summary of some size, such as a sketch. There are fewer of
+    those to merge, while a task's input stays the same however large the table is.
     """
-    return rows.coalesce(few_tasks(rows))
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
+    return rows.coalesce(tasks_for(rows.sparkSession, size, _SPLITS_PER_SUMMARY))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfuse.operators.partitioning import in_few_tasks
+from riskfuse.operators.partitioning import in_large_tasks
 
 
 def stable_sample(rows: DataFrame, count: int) -> DataFrame:
@@ -11,5 +11,5 @@ def stable_sample(rows: DataFrame, count: int) -> DataFrame:
 
     Each task passes on only its own ``count`` smallest hashes; the table is never sorted.
     """
-    hashed = in_few_tasks(rows).withColumn("_hash", F.xxhash64(*rows.columns))
+    hashed = in_large_tasks(rows).withColumn("_hash", F.xxhash64(*rows.columns))
     return hashed.orderBy("_hash", *rows.columns).limit(count).drop("_hash")

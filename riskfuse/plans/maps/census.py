@@ -8,7 +8,7 @@ from riskfuse.functions.tags import tag_map
 from riskfuse.lake import materialize
 from riskfuse.operators.joins import join_lookup
 from riskfuse.operators.latest import latest_per_key
-from riskfuse.operators.partitioning import in_few_tasks
+from riskfuse.operators.partitioning import in_large_tasks
 from riskfuse.operators.points import located
 from riskfuse.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def tag_cardinalities(nodes: DataFrame) -> DataFrame:
         # Hashed first, because the sketch would skip empty text.
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(column), _SKETCH_BITS))
 
-    keys = _tag_pairs(in_few_tasks(nodes)).groupBy("tag_key")
+    keys = _tag_pairs(in_large_tasks(nodes)).groupBy("tag_key")
     return keys.agg(
         F.count("*").alias("row_count"),
         distinct("id").alias("distinct_nodes"),
@@ -56,7 +56,7 @@ def crowded_cells(nodes: DataFrame, share: float = 0.002) -> DataFrame:
     """
     listed, tracked = round(2 / share), round(20 / share)
     return (
-        in_few_tasks(located(nodes))
+        in_large_tasks(located(nodes))
         .select(cell_id(*cell_of()).alias("cell"))
         .agg(F.expr(f"approx_top_k(cell, {listed}, {tracked}) AS top"), F.count("*").alias("total"))
         .select(F.inline("top").alias("cell", "nodes"), "total")

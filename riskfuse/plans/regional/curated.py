@@ -1,17 +1,20 @@
 """The curated vulnerability table: each core city's reports, with its population and its areas."""
 
 import logging
+import operator
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfuse.functions.regions import CORE_REGIONS, REGION_YEAR, region_of
 from riskfuse.functions.scores import REPORT_TERMS, weighted_score
-from riskfuse.functions.times import epoch_seconds, utc_year
+from riskfuse.functions.times import epoch_seconds, in_year, utc_year
 from riskfuse.lake import Lake, materialize
+from riskfuse.operators.columns import union_all
 from riskfuse.operators.joins import join_lookup
-from riskfuse.operators.partitioning import in_few_tasks
-from riskfuse.operators.quality import row_counts
+from riskfuse.operators.partitioning import in_large_tasks
 from riskfuse.plans.population.alignment import aligned_population, recorded_years, yearly_coverage
 from riskfuse.plans.steps import side_by_side
 from riskfuse.sinks.files import overwrite_parquet
@@ -40,6 +43,13 @@ def keyed_reports(reports: DataFrame) -> DataFrame:
     return dated.withColumn("year", utc_year(epoch_seconds(reports)))
 
 
+def reports_of(reports: DataFrame, partitions: Iterable[tuple[str, int]]) -> DataFrame:
+    """The reports of some regions and years, chosen by conditions on ``name`` and ``dt`` that reach the scan."""
+    names = {code: name for name, code in CORE_REGIONS.items()}
+    wanted = ((F.col("name") == names[code]) & in_year(reports, year) for code, year in partitions)
+    return reports.where(reduce(operator.or_, wanted, F.lit(False)))
+
+
 def score_reports(reports: DataFrame, aligned: DataFrame, areas: DataFrame) -> DataFrame:
     """A scored row per report, aligned population line of its year, and area of its region.
 
@@ -59,9 +69,14 @@ def curated_rows(reports: DataFrame, demographics: DataFrame, areas: DataFrame)
     return score_reports(reports, aligned_population(demographics, recorded_years(reports)), areas)
 
 
+def by_partition(rows: DataFrame) -> DataFrame:
+    """Bring the rows of a region and year together, in as many tasks as their size needs, for few and even files."""
+    return rows.hint("rebalance", *REGION_YEAR)
+
+
 def write_curated(rows: DataFrame, lake: Lake) -> DataFrame:
     """Replace the curated table, partitioned by region and year."""
-    return overwrite_parquet(rows, lake.curated(CURATED_NAME), REGION_YEAR)
+    return overwrite_parquet(by_partition(rows), lake.curated(CURATED_NAME), REGION_YEAR)
 
 
 def curated_table(spark: SparkSession, data_dir: str, lake: Lake, rebuild: bool = True) -> DataFrame:
@@ -76,18 +91,20 @@ def score_quantiles(scored: DataFrame) -> DataFrame:
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     sketch = F.percentile_approx("uvi", list(quantiles.values()), 1000)
     estimates = [sketch[at].alias(name) for at, name in enumerate(quantiles)]
-    scores = in_few_tasks(scored.select(*REGION_YEAR, "uvi").where(F.isnotnull("uvi")))
+    scores = in_large_tasks(scored.select(*REGION_YEAR, "uvi").where(F.isnotnull("uvi")))
     return scores.groupBy(REGION_YEAR).agg(F.count("*").alias("scores"), *estimates)
 
 
 def vulnerability_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fuse weather, gap-filled population and boundaries into the curated vulnerability table."""
     reports, demographics, areas = curated_inputs(spark, data_dir)
-    counts = row_counts({"weather": reports, "demographics": demographics, "areas": areas})
+    inputs = {"weather": reports, "demographics": demographics, "areas": areas}
+    sources = union_all(rows.select(F.lit(name).alias("source")) for name, rows in inputs.items())
+    counts = sources.agg(*(F.count_if(F.col("source") == name).alias(name) for name in inputs))
     counted, aligned = side_by_side(
-        spark, counts.collect, lambda: materialize(aligned_population(demographics, recorded_years(reports)))
+        spark, counts.first, lambda: materialize(aligned_population(demographics, recorded_years(reports)))
     )
-    log.info("input rows: %s", dict(counted))
+    log.info("input rows: %s", counted.asDict())
     lake = Lake.at(spark, output_dir)
     coverage, curated = side_by_side(
         spark,

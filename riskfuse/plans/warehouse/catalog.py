@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfuse.functions.regions import REGION_YEAR
-from riskfuse.lake import Lake, materialize
+from riskfuse.lake import Lake
 from riskfuse.plans.population.alignment import aligned_population, recorded_years
 from riskfuse.plans.regional.curated import (
     CURATED_NAME,
+    by_partition,
     curated_table,
     keyed_reports,
+    reports_of,
     score_reports,
     write_curated,
 )
@@ -45,18 +47,18 @@ def refresh_curated(
 
     The result has a row per partition of the table, which says whether it was ``rewritten``.
     """
-    touched = materialize(keyed_reports(new_reports).select(REGION_YEAR).distinct())
+    # Three regions and a range of years: the list is short however many reports there are.
+    touched = keyed_reports(new_reports).select(REGION_YEAR).distinct().collect()
     aligned = aligned_population(demographics, recorded_years(all_reports))
-    rows = score_reports(all_reports, aligned.join(touched, REGION_YEAR, "semi"), areas)
+    rows = score_reports(reports_of(all_reports, touched), aligned, areas)
     folder = lake.curated(CURATED_NAME)
-    overwrite_partitions(rows, folder, REGION_YEAR)
+    overwrite_partitions(by_partition(rows), folder, REGION_YEAR)
     return (
         Warehouse(rows.sparkSession, lake)
         .register(table, folder, rows.schema, REGION_YEAR)
         .groupBy(REGION_YEAR)
         .agg(F.count("*").alias("row_count"), F.avg("uvi").alias("mean_uvi"))
-        .join(touched.withColumn("rewritten", F.lit(True)), REGION_YEAR, "left")
-        .fillna(False)
+        .withColumn("rewritten", F.concat_ws("/", *REGION_YEAR).isin([f"{code}/{year}" for code, year in touched]))
     )
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from riskfuse.jobs import JOBS
 from riskfuse.operators.joins import BROADCAST_SETTING
-from riskfuse.operators.partitioning import spread
+from riskfuse.operators.partitioning import in_large_tasks, spread
 from riskfuse.plans.areas.locating import boundary_index
 from riskfuse.plans.grid.density import density_index
 from riskfuse.plans.regional import curated, daily
@@ -45,6 +45,20 @@ def test_reports_are_scored_without_being_shuffled(spark, small_data):
         assert shuffles(physical_plan(frame)) == 0
 
 
+def test_a_refresh_reads_only_the_city_and_year_that_it_rewrites(spark, small_data):
+    reports = read_table(spark, small_data, "weather_reports")
+    pushed = physical_plan(curated.reports_of(reports, [("MAN", 2024)])).partition("PushedFilters")[2]
+    for condition in ("EqualTo(name,Manchester)", "GreaterThanOrEqual(dt,1704067200)", "LessThan(dt,1735689600)"):
+        assert condition in pushed
+
+
+def test_more_input_is_summarised_by_more_tasks(spark, medium_data):
+    nodes = read_table(spark, medium_data, "map_nodes")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        once, twice = (in_large_tasks(rows.select("id")).rdd.getNumPartitions() for rows in (nodes, nodes.union(nodes)))
+    assert once > 2 * spark.sparkContext.defaultParallelism and twice >= 2 * once - 1
+
+
 def test_filters_do_not_parse_a_response_again(spark, small_data):
     parsed = parse_weather_files(read_table(spark, small_data, "weather_files"))
     plan = physical_plan(accepted_reports(parsed).where("id > 0 AND dt IS NOT NULL").select("id"))
