@@ -1,11 +1,11 @@
-"""The rows that a SQL MERGE would leave in a table."""
+"""What a SQL MERGE would do with each incoming row."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
+INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
 
 
 def merge_rows(
@@ -15,13 +15,14 @@ def merge_rows(
     update_when: Column | None = None,
     delete_when: Column | None = None,
     delete_absent: bool = False,
+    list_deleted: bool = False,
 ) -> DataFrame:
     """Merge rows that are unique by ``keys`` on both sides, adding what happened as ``action``.
 
     An incoming row applies if its key is new or ``update_when`` holds (by default always), and
     then replaces the stored row whole, or removes it if ``delete_when`` holds. Both conditions can
     name ``stored.<column>`` and ``incoming.<column>``. ``delete_absent`` also removes the keys that
-    no incoming row has.
+    no incoming row has. With ``list_deleted``, a stored key that ``delete_when`` removes still gives a row.
     """
     old, new = (
         rows.withColumn(f"_{side}", F.lit(True)).alias(side)
@@ -31,11 +32,11 @@ def merge_rows(
     is_new = F.isnull("_stored")
     updates = F.lit(True) if update_when is None else update_when.eqNullSafe(True)
     applies = F.isnotnull("_incoming") & (is_new | updates)
-    if delete_when is not None:
-        pairs = pairs.where(~(applies & delete_when.eqNullSafe(True)))
+    deletes = F.lit(False) if delete_when is None else applies & delete_when.eqNullSafe(True)
+    pairs = pairs.where(~(deletes & is_new) if list_deleted else ~deletes)
 
     def merged(name: str) -> Column:
         return F.when(applies, F.col(f"incoming.{name}")).otherwise(F.col(f"stored.{name}")).alias(name)
 
-    action = F.when(is_new, INSERTED).when(applies, UPDATED).otherwise(KEPT).alias("action")
+    action = F.when(is_new, INSERTED).when(deletes, DELETED).when(applies, UPDATED).otherwise(KEPT).alias("action")
     return pairs.select(*[name if name in keys else merged(name) for name in stored.columns], action)

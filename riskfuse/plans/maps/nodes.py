@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfuse.functions.grid import GREATER_LONDON, WORLD, Box
+from riskfuse.functions.numbers import floor_div
 from riskfuse.functions.tags import is_facility, is_hospital, tag
 from riskfuse.lake import Lake
 from riskfuse.operators.columns import aliased
@@ -15,6 +16,9 @@ from riskfuse.sources.landing import MIN_EXTRACT_BYTES
 from riskfuse.sources.osm_xml import read_elements
 from riskfuse.sources.tables import read_table
 
+IDS_PER_RANGE = 2**22
+_MAX_PARTITIONS = 4096
+
 
 def current_nodes(nodes: DataFrame, **traits: Column) -> DataFrame:
     """``id``, ``lat``, ``lon`` and the traits of each node whose newest version has a location.
@@ -53,8 +57,9 @@ def infrastructure_counts() -> list[Column]:
 
 
 def node_store(spark: SparkSession, lake: Lake) -> VersionedTable:
-    """The stored nodes. Any extract has ids from all over their range, so there are no partitions."""
-    return VersionedTable(spark, lake.processed("map_nodes_current"))
+    """The stored nodes, partitioned by ranges of ids. New nodes get rising ids, and so fall into few of them."""
+    id_range = F.pmod(floor_div(F.col("id"), IDS_PER_RANGE), F.lit(_MAX_PARTITIONS))
+    return VersionedTable(spark, lake.processed("map_nodes_current"), id_range)
 
 
 def merge_extracts(store: VersionedTable, files: DataFrame, min_bytes: int = MIN_EXTRACT_BYTES) -> DataFrame:

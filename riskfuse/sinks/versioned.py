@@ -3,10 +3,12 @@
 A change writes the partitions it touches to a new folder and then publishes a small manifest that
 says which folder holds each partition. Until then readers see the previous version in full, so a
 job that stops midway loses nothing. Superseded folders are left in place for readers that are still
-at work; :meth:`VersionedTable.folders` tells a retention job which ones are current.
+at work. A run can retire those that it wrote itself, and lists the rest for the storage's own tools.
 """
 
 import json
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from typing import Any
 from uuid import uuid4
@@ -19,9 +21,12 @@ from riskfuse import filesystem
 from riskfuse.lake import materialize_measured
 from riskfuse.operators.columns import union_all
 from riskfuse.operators.joins import Lookup, join_lookup, total_bytes
-from riskfuse.operators.merge import KEPT, merge_rows
+from riskfuse.operators.merge import DELETED, KEPT, merge_rows
 from riskfuse.sources.tables import empty_frame
 
+# For each table, the partition folders that this run wrote, each with the last version that it was part of.
+_OWN_FOLDERS: dict[str, dict[str, int]] = defaultdict(dict)
+
 
 class VersionedTable:
     """A table with one writer at a time.
@@ -33,7 +38,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, root: str, partition: Column | None = None):
         self._spark, self._root = spark, root
-        self._part = F.lit(0) if partition is None else partition
+        self._partitioned, self._part = partition is not None, F.lit(0) if partition is None else partition
         unwritten = {"version": 0, "folders": {}, "notes": {}}
         self._manifest = filesystem.read_last_json(spark, f"{root}/_versions") or unwritten
 
@@ -68,7 +73,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make the rows the table's whole content."""
-        self._publish(rows, {}, notes)
+        self._publish(self._by_partition(rows), {}, notes)
 
     def merge(
         self,
@@ -80,36 +85,64 @@ class VersionedTable:
     ) -> DataFrame:
         """Apply :func:`merge_rows` and return the table, with what this merge did as ``action``.
 
-        Only the stored rows whose keys come in are joined. While those keys fit a broadcast, the
-        other rows of the touched partitions go from their old files to the new ones unshuffled.
+        Only the partitions in which a row changes are rewritten. While the changed keys fit a broadcast,
+        the other rows of those partitions go from their old files to the new ones unshuffled.
         """
+        stamp, part = F.lit(self.version + 1), self._part.cast("string")
+
+        def measured(rows: DataFrame) -> tuple[DataFrame, Lookup, list[str]]:
+            rows, found = materialize_measured(rows, size=total_bytes(rows.select(*keys)), parts=F.collect_set(part))
+            return rows, Lookup(rows.select(*keys), found["size"]), found["parts"]
+
+        def outcomes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+            rules = {"update_when": update_when, "delete_when": delete_when, "delete_absent": True}
+            merged = merge_rows(stored.drop("action", "merged_in"), arrived, keys, list_deleted=True, **rules)
+            return merged.withColumn("merged_in", stamp)
+
         if not self.version or delete_absent:
-            matched, bystanders, kept = self.read_or_empty(incoming.schema), [], {}
+            changes, bystanders, kept = outcomes(self.read_or_empty(incoming.schema), incoming), [], {}
         else:
-            key_bytes, parts = total_bytes(incoming.select(*keys)), F.collect_set(self._part.cast("string"))
-            incoming, found = materialize_measured(incoming, key_bytes=key_bytes, parts=parts)
-            arriving = Lookup(incoming.select(*keys), found["key_bytes"])
-            touched = self.read(found["parts"])
-            matched = join_lookup(touched, arriving, keys, "semi")
-            bystanders = [join_lookup(touched, arriving, keys, "anti")]
-            kept = {part: at for part, at in self._manifest["folders"].items() if part not in found["parts"]}
-
-        stored = matched.drop("action", "merged_in")
-        merged = merge_rows(stored, incoming, keys, update_when, delete_when, delete_absent=True)
-        stamped = merged.withColumn("merged_in", F.lit(self.version + 1))
-        self._publish(union_all([stamped, *bystanders]), kept, {})
+            incoming, touched, parts = measured(incoming)
+            changes = outcomes(join_lookup(self.read(parts), touched, keys, "semi"), incoming)
+            if update_when is not None or delete_when is not None:
+                changes, touched, parts = measured(changes.where(F.col("action") != KEPT))
+            bystanders = [join_lookup(self.read(parts), touched, keys, "anti")]
+            kept = {name: at for name, at in self._manifest["folders"].items() if name not in parts}
+
+        remaining = self._by_partition(changes.where(F.col("action") != DELETED))
+        self._publish(union_all([remaining, *bystanders]), kept, {})
         action = F.when(F.col("merged_in") == self.version, F.col("action")).otherwise(KEPT)
         return self.read().withColumn("action", action).drop("merged_in")
 
+    def retire(self, keep_versions: int = 3) -> None:
+        """Remove the folders that this run wrote and that none of the last ``keep_versions`` versions uses."""
+        own = _OWN_FOLDERS[self._root]
+        in_use = set(self._manifest["folders"].values())
+        for folder in [at for at, last in own.items() if last <= self.version - keep_versions and at not in in_use]:
+            system, path = filesystem.resolve(self._spark, f"{self._root}/{folder}")
+            system.delete(path, True)
+            del own[folder]
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions that hold no current rows, whichever run wrote them."""
+        names = filesystem.list_names(self._spark, self._root)
+        earlier = [name for name in names if (number := re.match(r"v(\d+)-", name)) and int(number[1]) < self.version]
+        folders = {f"{self._root}/{folder}" for name in earlier for folder in self._partitions_in(name).values()}
+        return sorted(folders - set(self.folders()))
+
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so that not every task writes a file to every partition."""
+        return rows.withColumn("part", self._part).hint("rebalance", "part").drop("part") if self._partitioned else rows
+
+    def _partitions_in(self, folder: str) -> dict[str, str]:
+        names = filesystem.list_names(self._spark, f"{self._root}/{folder}")
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in names if name.startswith("part=")}
+
     def _publish(self, rows: DataFrame, kept: dict[str, str], notes: dict[str, Any]) -> None:
         version = self.version + 1
         folder = f"v{version}-{uuid4().hex}"
         rows.withColumn("part", self._part).write.parquet(f"{self._root}/{folder}", partitionBy="part")
-        written = {
-            name.removeprefix("part="): f"{folder}/{name}"
-            for name in filesystem.list_names(self._spark, f"{self._root}/{folder}")
-            if name.startswith("part=")
-        }
+        written = self._partitions_in(folder)
         manifest = {
             "version": version,
             "schema": rows.schema.jsonValue(),
@@ -118,4 +151,5 @@ class VersionedTable:
         }
         location = f"{self._root}/_versions/{version:012d}.json"
         filesystem.publish_text(self._spark, location, json.dumps(manifest))
-        self._manifest = manifest
+        self._manifest, own = manifest, _OWN_FOLDERS[self._root]
+        own |= dict.fromkeys([*written.values(), *own.keys() & kept.values()], version)

@@ -91,3 +91,4 @@ class AlarmStream:
         write_batch(alarms, self.lake.curated("alarms"), state.version)
         look_back = max(rule.periods for rule in self.rules) - 1
         state.replace(totals.where(period > closed - look_back), batch=batch, closed=closed, latest=latest)
+        state.retire()

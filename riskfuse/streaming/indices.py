@@ -18,8 +18,9 @@ from riskfuse.streaming.runner import read_written, run_available, write_batch
 
 _SCORES = "fetch_id bigint, region_code string, year int, population int, uvi double"
 
-# The stored density index is partitioned into bands of ten degrees of longitude.
-_CELLS_PER_PARTITION_BAND = 1000
+# The stored density index is partitioned into blocks of one degree. Blocks that lie a multiple of 64
+# apart share a partition, which bounds their number.
+_CELLS_PER_BLOCK, _BLOCKS_PER_AXIS = 100, 64
 
 
 def score_report_stream(
@@ -52,10 +53,12 @@ def track_grid_density(reports: DataFrame, nodes: DataFrame, lake: Lake) -> Data
     row. Each batch emits the new totals of the cells that changed, so a replay stores the same rows.
     """
     root, index = lake.curated("grid_density_current"), density_index(reports, nodes)
-    band = floor_div(F.col("cell_col"), _CELLS_PER_PARTITION_BAND)
+    row, column = (F.pmod(floor_div(F.col(axis), _CELLS_PER_BLOCK), F.lit(_BLOCKS_PER_AXIS)) for axis in CELL)
 
     def upsert(changed: DataFrame, _batch: int) -> None:
-        VersionedTable(changed.sparkSession, root, band).merge(changed, CELL)
+        cells = VersionedTable(changed.sparkSession, root, row * _BLOCKS_PER_AXIS + column)
+        cells.merge(changed, CELL)
+        cells.retire()
 
     run_available(index, upsert, lake.progress("grid_density"), "update")
     return VersionedTable(reports.sparkSession, root).read_or_empty(index.schema).select(INDEX_COLUMNS)

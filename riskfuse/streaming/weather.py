@@ -50,6 +50,7 @@ def deduplicate_stream(reports: DataFrame, lake: Lake, max_delay_seconds: int =
         passed = write_batch(firsts.join(seen, OBSERVATION, "anti").select(arrived.columns), output, batch)
         still_open = deadline >= (clock.get["now"] or 0)
         memory.replace(seen.unionByName(passed.select(OBSERVATION)).where(still_open), batch=batch)
+        memory.retire()
 
     run_available(stream, pass_on, lake.progress("weather_once"))
     return read_written(reports.sparkSession, output, stream.schema)
@@ -68,6 +69,7 @@ def track_latest_weather(reports: DataFrame, lake: Lake) -> DataFrame:
         cities = VersionedTable(arrived.sparkSession, root)
         known = arrived.unionByName(cities.read_or_empty(arrived.schema))
         cities.replace(latest_per_key(known, ["id"], "dt", "fetch_id"))
+        cities.retire()
 
     run_available(stream, upsert, lake.progress("city_weather"))
     return VersionedTable(reports.sparkSession, root).read_or_empty(stream.schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskfuse import filesystem
 from riskfuse.lake import Lake, discard_scratch, materialize, shared_folder
 from riskfuse.plans.weather.reports import unify_batches
-from riskfuse.sinks import files
+from riskfuse.sinks import files, versioned
 from riskfuse.sinks.versioned import VersionedTable
 from riskfuse.sinks.warehouse import Warehouse
 from riskfuse.sources.tables import read_or_empty
@@ -71,7 +71,8 @@ def test_partitions_keep_leading_zeros_and_can_be_replaced_singly(spark, lake):
 
 @pytest.mark.parametrize("write", [files.overwrite_parquet, files.export_csv])
 def test_a_folder_of_other_things_is_never_replaced(spark, tmp_path, write):
-    (tmp_path / "thesis.txt").write_text("the only copy")
+    for number in range(2000):
+        (tmp_path / ("thesis.txt" if number == 1000 else f"part-{number}.parquet")).write_text("the only copy")
     with pytest.raises(FileExistsError, match="thesis.txt"):
         write(spark.range(1), str(tmp_path))
     assert (tmp_path / "thesis.txt").exists()
@@ -121,6 +122,28 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
     assert table().folders(["0", "1"]) == untouched
 
 
+def test_rows_that_change_nothing_rewrite_nothing(spark, table):
+    before = table().folders()
+    incoming = spark.range(40).withColumn("value", F.expr("CASE WHEN id = 5 THEN 'new' WHEN id < 30 THEN 'old' END"))
+    rules = {"update_when": F.expr("incoming.value != stored.value"), "delete_when": F.isnull("incoming.value")}
+    assert table().merge(incoming, ["id"], **rules).where("action != 'kept'").count() == 1
+    after = table().folders()
+    assert len(set(after) - set(before)) == 1
+    assert table().merge(incoming, ["id"], **rules).where("action = 'kept'").count() == 30
+    assert table().folders() == after
+
+
+def test_a_run_retires_only_superseded_folders_that_it_wrote_itself(spark, table, lake, monkeypatch):
+    (inherited,) = table().folders(["0"])
+    monkeypatch.delitem(versioned._OWN_FOLDERS, lake.root)
+    for value in "abcd":
+        table().merge(spark.range(1).withColumn("value", F.lit(value)), ["id"])
+    assert len(table().superseded()) == 4
+    table().retire(keep_versions=2)
+    assert len(table().superseded()) == 2 and inherited in table().superseded()
+    assert_rows(table().read().groupBy("value").count(), [("old", 29), ("d", 1)])
+
+
 def test_a_merge_can_delete_the_keys_of_untouched_partitions(spark, table):
     merged = table().merge(spark.sql("SELECT 3L id, 'new' value"), ["id"], delete_absent=True)
     assert_rows(merged, [(3, "new", "updated")])

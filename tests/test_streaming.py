@@ -18,7 +18,7 @@ from riskfuse.streaming import sql
 from riskfuse.streaming.alarms import AlarmStream
 from riskfuse.streaming.indices import score_report_stream, track_grid_density
 from riskfuse.streaming.weather import deduplicate_stream, ingest_weather_stream, track_latest_weather
-from tests.builders import at, read_rows, report, write_table
+from tests.builders import at, node, read_rows, report, write_table
 from tests.support import assert_matches_sql, assert_rows
 
 
@@ -67,6 +67,17 @@ def test_each_landed_file_is_ingested_once(replayed, lake, odd_data):
     assert_matches_sql(report_overview(processed), odd_data, INGESTED_REPORTS)
 
 
+def test_a_batch_of_one_cell_rewrites_one_block(spark, deliver, lake):
+    places = [{"lat": 51.5, "lon": lon} for lon in (0.5, 1.5, 2.5)]
+    reports = deliver("weather_reports", [report(at, "2025-01-01", coord=place) for at, place in enumerate(places)])
+    folders = []
+    for nodes in ([node(at, **place) for at, place in enumerate(places)], [node(9, **places[0])]):
+        index = track_grid_density(reports, deliver("map_nodes", nodes), lake)
+        folders.append(set(VersionedTable(spark, lake.curated("grid_density_current")).folders()))
+    assert_rows(index.select("geo_density"), [(2,), (1,), (1,)])
+    assert (len(folders[1]), len(folders[1] - folders[0])) == (3, 1)
+
+
 def test_each_observation_is_passed_on_once(replayed, lake, odd_data):
     output = replayed(lambda reports: deduplicate_stream(reports, lake), weather_reports=("fetched_at", "fetch_id"))
     assert_matches_sql(output.select("id", "dt", "fetch_id", "name", "main.temp"), odd_data, sql.FIRST_FETCHES)
