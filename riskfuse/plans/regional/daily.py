@@ -94,11 +94,11 @@ def daily_scores(
 ) -> DataFrame:
     """A score per report and each population line and flood assessment of its region and year.
 
-    The map only says whether there is exposure, so its nodes are folded to one row before the join.
+    The map only says whether there is exposure, so one node of it is all that is read.
     The anomaly term is zero here; :func:`~riskfuse.plans.regional.features.anomaly_scores` has one.
     """
     population, exposure, risks = _sides(demographics, nodes, floods)
-    sides = [population, exposure.distinct(), risks]
+    sides = [population, exposure.limit(1), risks]
     joined = star_join(_report_keys(weather), sides, REGION_YEAR, join_strategy)
     return joined.withColumn("temp_anomaly", F.lit(0.0)).select(
         F.col("region_code").alias("region"), "timestamp", weighted_score(REGIONAL_TERMS).alias("uvi_score")

@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from time import sleep
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -24,12 +25,13 @@ def side_by_side(spark: SparkSession, *steps: Step) -> list[Any]:
     return [step.result() for step in running]
 
 
-def _attempt(step: Step, retries: int) -> Any:
+def _attempt(step: Step, retries: int, delay: float) -> Any:
     for _ in range(retries):
         try:
             return step()
         except Exception:
-            log.warning("step %s failed and is tried again", step.__name__, exc_info=True)
+            log.warning("step %s failed and is tried again in %g s", step.__name__, delay, exc_info=True)
+        sleep(delay)
     return step()
 
 
@@ -47,12 +49,14 @@ def run_steps(
     retries: int = 0,
     stop_after: str | None = None,
     resume: bool = False,
+    retry_delay: float = 0,
 ) -> Any:
     """Run the steps in order, then leave a notice of the outcome as JSON in the folder ``notices``.
 
     Steps go by their function's name and must be safe to repeat. One that still fails after its
-    retries ends the run with its error. ``resume`` skips the steps that the last run completed before
-    it failed or was stopped. The result is that of the last step, or None after ``stop_after``.
+    retries, each ``retry_delay`` seconds later, ends the run with its error. ``resume`` skips the steps
+    that the last run completed before it failed or was stopped.
+    The result is that of the last step, or None after ``stop_after``.
     """
     names = [step.__name__ for step in steps]
     if stop_after not in (None, *names):
@@ -67,7 +71,7 @@ def run_steps(
     done = _steps_done(filesystem.read_last_json(spark, notices), names) if resume else 0
     for step in steps[done:]:
         try:
-            result = _attempt(step, retries)
+            result = _attempt(step, retries, retry_delay)
         except Exception as error:
             notify("failure", step, str(error))
             raise

@@ -14,7 +14,6 @@ from riskfuse.operators.quality import QualityError
 from riskfuse.plans.regional import daily
 from riskfuse.plans.regional.features import with_product_score
 from riskfuse.plans.steps import run_steps, side_by_side
-from riskfuse.sinks.versioned import VersionedTable
 from riskfuse.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -48,17 +47,14 @@ def load_product_index(features: DataFrame, lake: Lake) -> DataFrame:
 
     The catalog is pointed at the merged rows only once they are complete.
     """
-    spark = features.sparkSession
-    warehouse, root = Warehouse(spark, lake), lake.warehouse(ANALYTICS_PRODUCT)
+    warehouse = Warehouse(features.sparkSession, lake)
     scores = with_product_score(features).drop("mean_temp", "mean_humidity", "mean_clouds")
     unchanged = F.expr(
         "stored.reports = incoming.reports AND stored.last_fetched_at = incoming.last_fetched_at"
     )
-    analytics = VersionedTable(spark, root)
     staged = warehouse.replace(STAGING_PRODUCT, scores)
-    merged = analytics.merge(staged, REGION_YEAR, update_when=~unchanged, delete_absent=True)
-    (folder,) = analytics.folders() or [f"{root}/empty"]
-    return warehouse.register(ANALYTICS_PRODUCT, folder, merged.schema)
+    warehouse.files(ANALYTICS_PRODUCT).merge(staged, REGION_YEAR, update_when=~unchanged, delete_absent=True)
+    return warehouse.open(ANALYTICS_PRODUCT)
 
 
 def daily_warehouse_load(
@@ -68,6 +64,7 @@ def daily_warehouse_load(
     retries: int = 1,
     stop_after: str | None = None,
     resume: bool = False,
+    retry_delay: float = 300,
 ) -> DataFrame | None:
     """The nightly run: transform, load the analytics table, validate and notify.
 
@@ -94,11 +91,11 @@ def daily_warehouse_load(
         )
 
     notices = lake.notices("daily_warehouse_load")
-    return run_steps(spark, [transform, load, validate], notices, retries, stop_after, resume)
+    return run_steps(spark, [transform, load, validate], notices, retries, stop_after, resume, retry_delay)
 
 
 def staging_load_check(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, retries: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, retries: int = 2, retry_delay: float = 600
 ) -> DataFrame:
     """The staging run: transform, refresh the catalog, load staging, check its quality and notify."""
     lake = Lake.at(spark, output_dir)
@@ -119,4 +116,4 @@ def staging_load_check(
         return quality
 
     steps = [transform, refresh_catalog, load, quality_check]
-    return run_steps(spark, steps, lake.notices("staging_load_check"), retries)
+    return run_steps(spark, steps, lake.notices("staging_load_check"), retries, retry_delay=retry_delay)

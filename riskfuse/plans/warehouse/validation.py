@@ -1,6 +1,6 @@
 """Checks of the curated vulnerability table, from a plain profile to a gate before publishing.
 
-The profile and the expectations first write the table anew, unless ``rebuild`` is turned off.
+Each job first writes the table anew, unless ``rebuild`` is turned off.
 """
 
 import logging
@@ -19,13 +19,7 @@ from riskfuse.operators.quality import (
     validate,
     with_reasons,
 )
-from riskfuse.plans.regional.curated import (
-    CURATED_NAME,
-    INDEX_COLUMNS,
-    curated_inputs,
-    curated_rows,
-    curated_table,
-)
+from riskfuse.plans.regional.curated import CURATED_NAME, INDEX_COLUMNS, curated_table
 from riskfuse.plans.steps import side_by_side
 from riskfuse.sinks.files import overwrite_parquet
 
@@ -49,7 +43,7 @@ def publish(
 ) -> DataFrame:
     """Publish the rows that keep the rules and quarantine the rest; return both with ``destination``.
 
-    With ``strict``, one broken rule fails the job before anything is written.
+    With ``strict``, one broken rule fails the job before anything is published.
     """
     if strict:
         enforce(validate(rows, rules))
@@ -63,6 +57,14 @@ def publish(
     return passed.unionByName(refused.withColumn("destination", F.lit("quarantined")))
 
 
+def report_expectations(curated: DataFrame, lake: Lake, expectations: Sequence[Expectation] = EXPECTATIONS) -> DataFrame:
+    """Store, log and return which of the expectations the rows meet."""
+    report = overwrite_parquet(validate(curated, expectations), lake.curated("expectations"))
+    failed = failures(report)
+    log.log(logging.WARNING if failed else logging.INFO, "overall success: %s %s", not failed, failed)
+    return report
+
+
 def curated_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rebuild: bool = True
 ) -> DataFrame:
@@ -83,16 +85,13 @@ def curated_expectations(
 ) -> DataFrame:
     """Report which of the expectations the curated table meets, as it was written."""
     lake = Lake.at(spark, output_dir)
-    outcomes = validate(curated_table(spark, data_dir, lake, rebuild), expectations)
-    report = overwrite_parquet(outcomes, lake.curated("expectations"))
-    failed = failures(report)
-    log.log(logging.WARNING if failed else logging.INFO, "overall success: %s %s", not failed, failed)
-    return report
+    return report_expectations(curated_table(spark, data_dir, lake, rebuild), lake, expectations)
 
 
 def curated_quality_gate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False, rebuild: bool = True
 ) -> DataFrame:
     """Publish the good curated rows and quarantine the rest with their reasons."""
-    rows = curated_rows(*curated_inputs(spark, data_dir)).select(INDEX_COLUMNS)
-    return publish(rows, Lake.at(spark, output_dir), strict=strict)
+    lake = Lake.at(spark, output_dir)
+    gated = publish(curated_table(spark, data_dir, lake, rebuild), lake, strict=strict)
+    return gated.select(*INDEX_COLUMNS, "reasons", "destination")

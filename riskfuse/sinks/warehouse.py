@@ -1,6 +1,7 @@
 """Catalog tables, named ``schema.table``, over Parquet folders of the lake.
 
-The tables are external: the catalog only points at their files and never owns them.
+The tables are external: the catalog only points at their files and never owns them. A load
+writes a new version of a table's files and only then points the table there, so one that fails loses nothing.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskfuse.lake import Lake
-from riskfuse.sinks.files import append_parquet, overwrite_parquet
+from riskfuse.sinks.files import append_parquet
+from riskfuse.sinks.versioned import VersionedTable
 
 
 def quoted_name(name: str) -> str:
@@ -37,6 +39,9 @@ class Warehouse:
         if spark.catalog.tableExists(table):
             if spark.catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} is not an external table; replacing it would lose data")
+            if not partition_by and self._is_plain_table_of(table, schema):
+                spark.sql(f"ALTER TABLE {quoted_name(table)} SET LOCATION {_quoted_text(folder)}")
+                return self.refresh(table)
             spark.sql(f"DROP TABLE {quoted_name(table)}")
         keys = ", ".join(map(quoted_name, partition_by))
         layout = f"PARTITIONED BY ({keys})" if partition_by else ""
@@ -53,17 +58,29 @@ class Warehouse:
         self._spark.catalog.refreshTable(table)
         return self._spark.table(table)
 
+    def files(self, table: str) -> VersionedTable:
+        """The versions of a loaded table's files."""
+        return VersionedTable(self._spark, self._lake.warehouse(table))
+
     def open(self, table: str) -> DataFrame:
-        """A table that was loaded earlier, perhaps by another session, with the columns its files have."""
-        folder = self._lake.warehouse(table)
-        return self.register(table, folder, self._spark.read.parquet(folder).schema)
+        """Point a table at the files of its last complete load, which another session may have made."""
+        files = self.files(table)
+        (folder,) = files.folders() or [f"{self._lake.warehouse(table)}/empty"]
+        return self.register(table, folder, files.read().schema)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Load the rows in place of what the table held, so that a repeated load doubles nothing."""
-        folder = self._lake.warehouse(table)
-        return self.register(table, folder, overwrite_parquet(rows, folder).schema)
+        self.files(table).replace(rows)
+        return self.open(table)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Load the rows on top of what the table holds."""
-        folder = self._lake.warehouse(table)
-        return self.register(table, folder, append_parquet(rows, folder).schema)
+        if not (folders := self.files(table).folders()):
+            return self.replace(table, rows)
+        append_parquet(rows, *folders)
+        return self.open(table)
+
+    def _is_plain_table_of(self, table: str, schema: StructType) -> bool:
+        # The description of a partitioned table has further lines.
+        described = [line[:2] for line in self._spark.sql(f"DESCRIBE TABLE {quoted_name(table)}").collect()]
+        return described == [(field.name, field.dataType.simpleString()) for field in schema]

@@ -1,5 +1,6 @@
 """Comparing Spark results with SQL, or with rows worked out by hand."""
 
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -68,6 +69,12 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(frame, result.fetchall())
 
 
+def notices(folder: str) -> list[tuple[str, str]]:
+    """The status and step of each notice that a job has left, oldest first."""
+    found = [json.loads(path.read_text()) for path in sorted(Path(folder).glob("*.json"))]
+    return [(notice["status"], notice["step"]) for notice in found]
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan as Spark would start to run it."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -1,6 +1,5 @@
 """Population figures, the indices, their quality gate and their way into the warehouse."""
 
-import json
 import logging
 import random
 from pathlib import Path
@@ -21,14 +20,10 @@ from riskfuse.plans.regional import curated, daily
 from riskfuse.plans.regional.features import yearly_features_of
 from riskfuse.plans.steps import run_steps, side_by_side
 from riskfuse.plans.warehouse import catalog, loads, validation
+from riskfuse.sinks.warehouse import Warehouse
 from riskfuse.sources.tables import read_table
 from tests.builders import area, node, report
-from tests.support import assert_matches_sql, assert_rows, rows_of
-
-
-def notices(folder: str) -> list[tuple[str, str]]:
-    found = [json.loads(path.read_text()) for path in sorted(Path(folder).glob("*.json"))]
-    return [(notice["status"], notice["step"]) for notice in found]
+from tests.support import assert_matches_sql, assert_rows, notices, rows_of
 
 
 @pytest.fixture
@@ -151,6 +146,39 @@ def test_a_restarted_nightly_run_doubles_nothing(spark, london, lake, resume):
     assert notices(lake.notices("daily_warehouse_load")) == [("stopped", "load"), ("success", "validate")]
 
 
+@pytest.mark.parametrize(
+    "job, table, attempts",
+    [(loads.daily_warehouse_load, "analytics.uvi", 2), (loads.staging_load_check, "staging.uvi_curated", 3)],
+)
+def test_a_load_that_fails_while_writing_leaves_the_table_as_it_was(spark, london, lake, monkeypatch, job, table, attempts):
+    job(spark, london, lake.root)
+    before, tried, replace = rows_of(spark.table(table)), [], Warehouse.replace
+
+    def fail_midway(warehouse, name, rows):
+        tried.append(name)
+        return replace(warehouse, name, rows.where("if(year(timestamp) = 2025, raise_error('disk full'), true)"))
+
+    monkeypatch.setattr(Warehouse, "replace", fail_midway)
+    with pytest.raises(Exception, match="disk full"):
+        job(spark, london, lake.root, retry_delay=0)
+    assert tried == [table] * attempts and notices(lake.notices(job.__name__))[-1] == ("failure", "load")
+    assert len(before) == 3
+    assert_rows(spark.table(table), before)
+    assert_rows(Warehouse(spark, lake).open(table), before)
+
+
+def test_the_gate_publishes_whole_curated_rows(spark, london, lake):
+    assert validation.curated_quality_gate(spark, london, lake.root).count() == 3
+    assert_rows(spark.read.parquet(lake.curated("published")).select("main.temp", "kind"), [(280.0, "boundary")] * 2)
+
+
+def test_the_curated_table_takes_few_spark_jobs(spark, london):
+    spark.sparkContext.setJobGroup("curated", "counted")
+    curated.vulnerability_index(spark, london).toArrow()
+    spark.sparkContext.setJobGroup("", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("curated")) < 20
+
+
 def test_a_short_or_misshapen_load_fails_its_check(spark):
     written = spark.range(3)
     for loaded in (spark.range(2), written.toDF("other")):
