@@ -1,7 +1,9 @@
 """The surface of overlapping shapes inside a small rectangle, measured exactly.
 
 The rectangle is cut into horizontal slabs at every vertex and every crossing. Inside a slab no edges
-meet, so they divide it into trapezoids, each wholly inside or wholly outside every shape.
+meet, so they divide it into trapezoids, each wholly inside or wholly outside every shape. Where that
+would take many trapezoids, the rectangle is halved first. In a part that one shape of a layer fills, the
+layer's other shapes no longer matter, so the work follows the outline of the union and not all crossings.
 """
 
 import numpy as np
@@ -16,19 +18,21 @@ _FRAME_BIT, TARGET_BIT, _FIRST_LAYER_BIT = 0, 1, 2
 # Widths below this share of the coordinates are floating-point noise, not surface.
 _NOISE = 1e-13
 
-# How many pairs of an edge and a slab are held in memory at once.
-_MAX_CROSSINGS = 2_000_000
+# A rectangle is halved if it has more pairs of an edge and a slab than this, beyond some for each edge.
+_SPARE_PAIRS, _PAIRS_PER_EDGE = 2000, 8
 
+# Halving more often than this would go below the precision of the coordinates.
+_MAX_HALVINGS = 64
 
-def _sweep(edges: np.ndarray, cuts: np.ndarray, noise: float, layers: int) -> np.ndarray:
-    """The target's surface between the first and the last cut, and its part under each layer."""
+
+def _sweep(edges: np.ndarray, cuts: np.ndarray, noise: float, layers: int, max_pairs: float) -> np.ndarray | None:
+    """The target's surface between the first and the last cut, and its part under each layer; None if too costly."""
     south, north, x, slope, owner, role = edges.T
     while True:
         first, end = (np.searchsorted(cuts, np.clip(y, cuts[0], cuts[-1])) for y in (south, north))
         spans = end - first
-        if spans.sum() > _MAX_CROSSINGS and len(cuts) > 2:
-            halves = cuts[: len(cuts) // 2 + 1], cuts[len(cuts) // 2 :]
-            return sum(_sweep(edges[spans > 0], half, noise, layers) for half in halves)
+        if spans.sum() > max_pairs:
+            return None
 
         # One entry per edge and slab between two cuts that it crosses, from west to east.
         edge = np.repeat(np.arange(len(spans)), spans)
@@ -56,6 +60,45 @@ def _sweep(edges: np.ndarray, cuts: np.ndarray, noise: float, layers: int) -> np
     return (inside[TARGET_BIT:] * np.where(counted, widths * heights, 0.0)).sum(axis=1)
 
 
+def _upright(owner: np.ndarray, role: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The fewest upright edges that enter and leave each shape as edges with these ends do."""
+    ends, counts = np.unique(np.column_stack([owner, role, x, y + 0.0]), axis=0, return_counts=True)
+    (owner, role, x, south), (*_, north) = ends[counts % 2 == 1].reshape(-1, 2, 4).transpose(1, 2, 0)
+    return np.column_stack([south, north, x, np.zeros(len(x)), owner, role])
+
+
+def _narrowed(edges: np.ndarray, frame: tuple[float, ...]) -> np.ndarray:
+    """Edges that divide the frame in the same way, without what lies outside it or under a shape that fills it."""
+    west, south, east, north = frame
+    edges = edges[(edges[:, 0] < north) & (south < edges[:, 1])]
+    heights = np.clip(edges[:, :2], south, north)
+    reach = edges[:, 2:3] + (heights - edges[:, :1]) * edges[:, 3:4]
+    is_west = reach.max(axis=1) <= west
+    outside = is_west | (reach.min(axis=1) >= east)
+    moved = np.column_stack([edges[:, 4:], np.where(is_west, west, east)])[outside]
+    sides, inner = _upright(*np.repeat(moved, 2, axis=0).T, heights[outside].ravel()), edges[~outside]
+
+    fills = (sides[:, 0] == south) & (sides[:, 1] == north) & ~np.isin(sides[:, 4], inner[:, 4])
+    filled = np.bitwise_or.reduce(sides[fills, 5].astype(int)) | 1 << _FRAME_BIT
+    rest = np.vstack([inner, sides])
+    around = [[south, north, side, 0.0, -1, filled] for side in (west, east)]
+    return np.vstack([rest[rest[:, 5].astype(int) & ~filled > 0], around])
+
+
+def _measure(edges: np.ndarray, frame: tuple[float, ...], layers: int, halvings: int = 0) -> np.ndarray:
+    west, south, east, north = frame
+    if not (edges[:, 5].astype(int) >> TARGET_BIT & 1).any():
+        return np.zeros(layers + 1)
+    cuts, noise = np.unique(np.clip(edges[:, :2], south, north)), _NOISE * max(map(abs, frame))
+    max_pairs = _SPARE_PAIRS + _PAIRS_PER_EDGE * len(edges) if halvings < _MAX_HALVINGS else np.inf
+    if (surfaces := _sweep(edges, cuts, noise, layers, max_pairs)) is not None:
+        return surfaces
+    x, y = (west + east) / 2, (south + north) / 2
+    across = (west, south, x, north), (x, south, east, north)
+    upward = (west, south, east, y), (west, y, east, north)
+    return sum(_measure(_narrowed(edges, half), half, layers, halvings + 1) for half in (across, upward)[halvings % 2])
+
+
 def _surfaces(frames: pa.Array, edge_lists: pa.Array, layers: int) -> pa.Array:
     *lines, owner, role = (np.asarray(field) for field in edge_lists.flatten().flatten())
     edges = np.column_stack([*lines, np.unique(owner, return_inverse=True)[1], role])
@@ -63,10 +106,7 @@ def _surfaces(frames: pa.Array, edge_lists: pa.Array, layers: int) -> pa.Array:
     surfaces = []
     for (west, south, east, north), inner in zip(frames.to_pylist(), np.split(edges, ends)):
         sides = [[south, north, side, 0.0, -1, 1 << _FRAME_BIT] for side in (west, east)]
-        framed = np.vstack([inner, sides])
-        cuts = np.unique(np.clip(framed[:, :2], south, north))
-        noise = _NOISE * max(map(abs, (west, south, east, north)))
-        surfaces.append(_sweep(framed, cuts, noise, layers))
+        surfaces.append(_measure(np.vstack([inner, sides]), (west, south, east, north), layers))
     return pa.array(surfaces, pa.list_(pa.float64()))
 
 

@@ -10,6 +10,7 @@ The cost per point thus depends neither on an area's size nor on its number of e
 cut, coordinates are counted in tiles. Tile sizes are powers of two, so that conversion is exact.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from riskfuse.lake import materialize_measured
 from riskfuse.operators.joins import Lookup, join_lookup, total_bytes
 from riskfuse.operators.points import per_point
 
+log = logging.getLogger(__name__)
+
 # A tile of level n is 2^n degrees wide. The finest is about a metre.
 _FINEST_LEVEL = -17
 
@@ -143,7 +146,10 @@ class AreaIndex:
         """Index rows of a unique ``area_id``, a ``geometry`` and its bounds."""
         usable = is_measurable() & _ANY_DEGREES.meets(*map(F.col, BOUNDS))
         suitable, edges = _suitable_level(), F.when(usable, part_counts(F.col("geometry"))["points"])
-        areas, typical = materialize_measured(areas, level=F.ceil(F.sum(edges * suitable) / F.sum(edges)))
+        mean_level = F.ceil(F.sum(edges * suitable) / F.sum(edges))
+        areas, typical = materialize_measured(areas, level=mean_level, unusable=F.count_if(~usable))
+        if typical["unusable"]:
+            log.warning("%d area(s) hold no point, since their coordinates cannot be degrees", typical["unusable"])
         shared = typical["level"] or 0
         level = shared + _LEVELS_APART * F.greatest(F.floor((suitable - shared) / _LEVELS_APART), F.lit(0))
         grids = {"level": level, "tiles_per_degree": F.pow(2.0, -level)}

@@ -6,6 +6,7 @@
 4. *Measure.* Each window is measured by itself, and the surfaces are summed per target.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +14,12 @@ from pyspark.sql import functions as F
 
 from riskfuse.functions.geometry import BOUNDS, array_sum, is_measurable, map_sides
 from riskfuse.functions.trapezoids import TARGET_BIT, covered_surfaces
-from riskfuse.lake import materialize, materialize_measured
+from riskfuse.lake import materialize, materialize_measured, observed
 from riskfuse.operators.columns import aliased, with_column_once
 from riskfuse.operators.joins import Lookup, join_lookup, total_bytes
+from riskfuse.operators.partitioning import tasks_for
+
+log = logging.getLogger(__name__)
 
 # A window is cut smaller while more areas than this lie in it, and then into strips of so many edges.
 AREAS_PER_WINDOW = 256
@@ -129,8 +133,8 @@ def _cut(pieces: DataFrame, low: str, high: str, box: tuple[str, str], parts: Co
     )
 
 
-def _balanced(pieces: DataFrame, areas_per_window: int, edges_per_strip: int) -> DataFrame:
-    """Cut crowded windows until none is left, however unevenly the covers are spread."""
+def _balanced(pieces: DataFrame, areas_per_window: int, edges_per_strip: int) -> tuple[DataFrame, int]:
+    """Cut crowded windows until none is left, however unevenly the covers are spread, and count the windows."""
     across, upward = ("min_lon", "max_lon"), ("min_lat", "max_lat")
     # Cutting does not thin out areas that span much of the window.
     small = F.expr("2 * (max_lon - min_lon) < east - west AND 2 * (max_lat - min_lat) < north - south")
@@ -141,15 +145,16 @@ def _balanced(pieces: DataFrame, areas_per_window: int, edges_per_strip: int) ->
             F.ceil(F.sqrt((F.count_if(small) + 1) / areas_per_window)).alias("_sides"),
             F.ceil(F.sum(F.col("edge_count") * share) / edges_per_strip).alias("_strips"),
         )
-        loads, found = materialize_measured(loads, sides=F.max("_sides"), size=total_bytes(loads))
+        measures = {"sides": F.max("_sides"), "strips": F.zeroifnull(F.sum("_strips")), "size": total_bytes(loads)}
+        loads, found = materialize_measured(loads, **measures)
         pieces = join_lookup(pieces, Lookup(loads, found["size"]), _WINDOW)
         if (found["sides"] or 1) == 1:
-            return _cut(pieces, "south", "north", upward, F.col("_strips"))
+            return _cut(pieces, "south", "north", upward, F.col("_strips")), found["strips"]
         pieces = _cut(pieces, "west", "east", across, F.col("_sides"))
         pieces = _cut(pieces, "south", "north", upward, F.col("_sides")).drop("_sides", "_strips")
 
 
-def _window_edges(pieces: DataFrame, bands: Lookup) -> DataFrame:
+def _window_edges(pieces: DataFrame, bands: Lookup, tasks: int) -> DataFrame:
     """One row per window, with the ``edges`` at its height of all the areas that it meets."""
     lowest, highest = F.greatest("south", "min_lat"), F.least("north", "max_lat")
     wanted = pieces.withColumn("band", _steps_between(lowest, highest, "band_height"))
@@ -159,6 +164,7 @@ def _window_edges(pieces: DataFrame, bands: Lookup) -> DataFrame:
         .withColumn("edge", F.explode("edges"))
         .where("edge.south < north AND south < edge.north")
         .where(F.col("band") == _step_number(F.greatest("edge.south", "south"), "band_height"))
+        .repartition(tasks, *_WINDOW)
         .groupBy(_WINDOW)
         .agg(F.collect_list(F.struct("edge.*", "area_id", "role")).alias("edges"))
     )
@@ -178,19 +184,22 @@ def covered_shares(
     """
     members = enumerate([is_target, *layers.values()], TARGET_BIT)
     role = sum(F.when(member, 1 << bit).otherwise(0) for bit, member in members)
+    involved, seen = observed(areas.withColumn("role", role).where("role > 0"), absurd=F.count_if(~is_measurable()))
     shapes, found = materialize_measured(
-        _shapes(areas.withColumn("role", role).where("role > 0")),
-        tile_sizes=F.collect_set("tile_size"),
-        edges=F.zeroifnull(F.sum("edge_count")),
+        _shapes(involved), tile_sizes=F.collect_set("tile_size"), edges=F.zeroifnull(F.sum("edge_count"))
     )
+    if seen.get["absurd"]:
+        log.warning("%d area(s) are not overlaid, since their coordinates cannot be degrees", seen.get["absurd"])
     targets, covers = (
         shapes.drop("edges").withColumn("role", F.col("role").bitwiseAND(bits)).where("role > 0")
         for bits in (1 << TARGET_BIT, ~(1 << TARGET_BIT))
     )
     own = targets.withColumns(dict(zip(_WINDOW, map(F.col, ["area_id", *BOUNDS])))).where(_MEETS_WINDOW)
     others = _meeting_boxes(targets, covers, sorted(found["tile_sizes"]) or [1.0]).select(own.columns)
-    pieces = _balanced(others.unionByName(own), areas_per_window, edges_per_strip)
-    windows = _window_edges(pieces, Lookup(_bands(shapes), _BAND_BYTES_PER_EDGE * found["edges"]))
+    pieces, strips = _balanced(others.unionByName(own), areas_per_window, edges_per_strip)
+    # The number is explicit, since windows take far longer to measure than their few bytes suggest.
+    tasks = tasks_for(areas.sparkSession, strips * edges_per_strip * _BAND_BYTES_PER_EDGE)
+    windows = _window_edges(pieces, Lookup(_bands(shapes), _BAND_BYTES_PER_EDGE * found["edges"]), tasks)
 
     surfaces = covered_surfaces(F.array(*_FRAME), F.col("edges"), len(layers))
     measured = windows.select(F.col("target_id").alias("area_id"), surfaces.alias("surfaces"))

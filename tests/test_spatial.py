@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -141,6 +142,29 @@ def test_stacked_copies_of_an_area_all_get_its_share(spark, tables):
     assert_rows(shares.drop("kind"), [(at, 0.5, 0.25) for at in range(3000)])
 
 
+def test_thousands_of_overlapping_flood_areas_are_overlaid_exactly_and_quickly(spark, tables):
+    chance, wet = random.Random(19), np.zeros((2, 1000, 1000), bool)
+
+    def turned(*box: int) -> list[tuple[float, float]]:
+        return [((4 * x - 3 * y) / 5000, (3 * x + 4 * y) / 5000) for x, y in rectangle(*box)]
+
+    water = []
+    for number in range(2000):
+        x, y, size, is_high = chance.randrange(500), chance.randrange(500), chance.randrange(300, 500), number % 9 == 0
+        water.append(flood(number, 2 + is_high, turned(x, y, x + size, y + size)))
+        wet[: 1 + is_high, x : x + size, y : y + size] = True
+    data_dir, started = tables(map_areas=[area(-1, turned(0, 0, 1000, 1000)), *water]), time.monotonic()
+    assert_rows(area_flood_share(spark, data_dir), [(-1, "boundary", *wet.mean(axis=(1, 2)).tolist())])
+    assert time.monotonic() - started < 60
+
+
+def test_areas_with_absurd_coordinates_are_reported(spark, tables, caplog):
+    areas = layer(spark, tables(map_areas=[area(1, rectangle(0, 0, 1e13, 1)), area(2, rectangle(400, 0, 401, 1))]))
+    AreaIndex.build(areas)
+    covered_shares(areas, is_boundary(), {"share": is_flood_area()})
+    assert "2 area(s) hold no point" in caplog.text and "1 area(s) are not overlaid" in caplog.text
+
+
 def test_closed_buildings_get_the_flooded_share_of_their_footprint(spark, tables):
     corners = [node(10 * x + y, float(y), float(x)) for x in (0, 4, 8) for y in (0, 4)] + [node(99, None, None)]
     drawn = ways(
