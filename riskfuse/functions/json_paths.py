@@ -1,16 +1,23 @@
-"""The paths and types that occur in a JSON document. Spark has no walk of unknown depth."""
+"""The paths, types and values that occur in a JSON document. Spark has no walk of unknown depth."""
 
 import json
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 OUTLINE = "array<array<string>>"
 
-# Objects are parsed as tuples of pairs, so that a repeated member hides nothing.
+_LEAVES = pa.list_(
+    pa.struct({"path": pa.string(), "json_type": pa.string(), "number_value": pa.float64(), "text_value": pa.string()})
+)
+
+# For an outline, objects are parsed as tuples of pairs, so that a repeated member hides nothing.
 _TYPE_NAMES = {
+    dict: "object",
     tuple: "object",
     list: "array",
     str: "string",
@@ -53,3 +60,34 @@ def json_outline(document: Column) -> Column:
     Documents of the same shape give the same text. Anything but a well-formed object has no paths.
     """
     return F.arrow_udf(_outlines, T.StringType())(F.try_validate_utf8(document))
+
+
+def _encodable(text: str) -> bytes:
+    """JSON can escape half of a surrogate pair, which UTF-8 cannot hold."""
+    return text.encode(errors="replace")
+
+
+def _leaves(document: str) -> Iterator[tuple]:
+    unvisited = list(json.loads(document, parse_int=float).items())
+    while unvisited:
+        path, value = unvisited.pop()
+        if value and isinstance(value, dict):
+            unvisited += [(f"{path}.{name}", member) for name, member in value.items()]
+        elif value and isinstance(value, list):
+            unvisited += [(f"{path}[{at}]", element) for at, element in enumerate(value)]
+        else:
+            kind = _TYPE_NAMES[type(value)].replace("float", "number")
+            text = _encodable(value) if kind == "string" else json.dumps(value) if kind == "boolean" else None
+            yield _encodable(path), kind, value if kind == "number" else None, text
+
+
+def _all_leaves(documents: pa.Array) -> pa.Array:
+    return pa.array([list(_leaves(document or "{}")) for document in documents.to_pylist()], _LEAVES)
+
+
+def json_leaves(document: Column) -> Column:
+    """Each value of a well-formed JSON object that holds no other: its ``path``, its ``json_type`` and its value.
+
+    A path reads like ``alerts[0].text``. Of a name that one object repeats, the last counts.
+    """
+    return F.arrow_udf(_all_leaves, from_arrow_type(_LEAVES))(F.make_valid_utf8(document))

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from riskfuse import filesystem
 from riskfuse.lake import Lake
 from riskfuse.operators.columns import union_all
+from riskfuse.operators.latest import latest_per_key
 from riskfuse.operators.quality import row_counts
 from riskfuse.plans.ingest.maps import NODES, WAYS
 from riskfuse.plans.maps.ways import current_elements, way_entries, ways_among
@@ -19,11 +20,13 @@ def archived_reports(processed: DataFrame) -> DataFrame:
     """Processed reports with ``dt`` in epoch seconds and a unique ``fetch_id`` that rises with time.
 
     The id is made of the second of the fetch, one of 1,024 lanes, and a count within both. Even files
-    that all landed at once are thus numbered without a global sort.
+    that all landed at once are thus numbered without a global sort. A file that both the batch and the
+    stream ingest took counts once.
     """
     second, lane = F.unix_seconds("fetched_at"), F.pmod(F.xxhash64("object_key"), F.lit(2**10))
     count = F.dense_rank().over(Window.partitionBy(second, lane).orderBy("object_key"))
-    return processed.withColumn("fetched_at", F.coalesce("fetched_at", "landed_at")).withColumns(
+    once = latest_per_key(processed.drop("response"), ["object_key"], "landed_at")
+    return once.withColumn("fetched_at", F.coalesce("fetched_at", "landed_at")).withColumns(
         {"fetch_id": F.shiftleft(second, 30) + F.shiftleft(lane, 20) + count, "dt": F.unix_seconds("dt")}
     )
 

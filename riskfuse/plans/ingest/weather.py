@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskfuse.functions.json_paths import json_leaves
 from riskfuse.lake import Lake, cached, observed
 from riskfuse.operators.partitioning import spread
 from riskfuse.sinks.files import append_parquet, not_yet_in
@@ -50,3 +51,9 @@ def weather_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Turn landed weather files into the processed weather table, surviving bad files."""
     files = read_table(spark, data_dir, "weather_files")
     return report_overview(ingest_weather(files, Lake.at(spark, output_dir)))
+
+
+def weather_all_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest landed weather files, and read every member of the stored responses back by path, declared or not."""
+    processed = ingest_weather(read_table(spark, data_dir, "weather_files"), Lake.at(spark, output_dir))
+    return processed.select("object_key", F.inline(json_leaves(F.col("response"))))

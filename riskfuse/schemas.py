@@ -27,10 +27,10 @@ WEATHER_READINGS = {
 }
 WEATHER_CONDITION = "struct<main: string, description: string>"
 
-# The reports that are parsed out of landed files.
+# The reports that are parsed out of landed files. ``response`` is the JSON as it landed, with every member.
 PROCESSED_REPORTS = (
     "object_key string, landed_at timestamp, fetched_at timestamp, id bigint, name string, dt timestamp, "
-    f"{as_ddl(WEATHER_READINGS)}, weather array<{WEATHER_CONDITION}>"
+    f"{as_ddl(WEATHER_READINGS)}, weather array<{WEATHER_CONDITION}>, response string"
 )
 
 TABLES = {
@@ -40,6 +40,7 @@ TABLES = {
         f"{as_ddl(WEATHER_READINGS)}, weather array<{WEATHER_CONDITION}>"
     ),
     "map_files": LANDED_FILES,
+    "map_extracts": "object_key string, landed_at timestamp, body binary",
     "map_nodes": "id bigint, version int, lat double, lon double, tags string",
     "map_ways": "way_id bigint, tags string",
     "way_nodes": "way_id bigint, seq int, node_id bigint",

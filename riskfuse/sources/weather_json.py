@@ -68,7 +68,7 @@ def _observation_time(dt: Column) -> Column:
 
 
 def parse_weather_files(files: DataFrame) -> DataFrame:
-    """One row per file, with its ``status`` and, if that is ok, its report. Else its ``body`` is kept.
+    """One row per file, with its ``status``, its report if that is ok, and its ``body``.
 
     An ordinary response is parsed once. Only one that does not fit ``RESPONSE`` is looked at again.
     """
@@ -84,19 +84,19 @@ def parse_weather_files(files: DataFrame) -> DataFrame:
         "object_key",
         "landed_at",
         "status",
-        F.when(F.col("status") != OK, F.col("body")).alias("body"),
         parse_stamp(stamp).alias("fetched_at"),
         "response.id",
         "response.name",
         _observation_time(F.col("response.dt")).alias("dt"),
         *aliased(readings),
         conditions.alias("weather"),
+        "body",
     )
 
 
 def accepted_reports(parsed: DataFrame) -> DataFrame:
-    """The reports among parsed files."""
-    return parsed.where(F.col("status") == OK).drop("status", "body")
+    """The reports among parsed files, each with its whole ``response`` for the members that are not declared."""
+    return parsed.where(F.col("status") == OK).drop("status").withColumnRenamed("body", "response")
 
 
 def refused_files(parsed: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ _FILLED = {
     "weather_files": ["object_key", "landed_at", "body"],
     "weather_reports": ["fetch_id", "fetched_at"],
     "map_files": ["object_key", "landed_at", "body"],
+    "map_extracts": ["object_key", "landed_at", "body"],
     "map_nodes": ["id", "version"],
     "map_ways": ["way_id"],
     "way_nodes": ["way_id", "seq", "node_id"],
@@ -29,7 +30,7 @@ _FILLED = {
     "population_tiles": ["tile_id", "west", "north", "step", "width"],
     "service_metrics": ["metric", "ts", "received_at"],
 }
-_WITH_COPIES = set(TABLES) - {"weather_files", "map_files", "map_areas", "city_codes", "demographics"}
+_WITH_COPIES = set(TABLES) - {"weather_files", "map_files", "map_extracts", "map_areas", "city_codes", "demographics"}
 
 
 def at(text: str) -> datetime:
@@ -142,6 +143,6 @@ def flood(area_id: int, zone: int | None, *rings: list) -> dict:
     return area(area_id, *rings, kind="flood", flood_zone=zone)
 
 
-def landed(bodies: dict[str, str]) -> list[tuple]:
+def landed(bodies: dict[str, str | bytes]) -> list[tuple]:
     """Rows of a landing folder, from the body of each key."""
     return [(key, at("2025-11-03 05:00"), body) for key, body in bodies.items()]
