@@ -16,17 +16,16 @@ from riskfuse.lake import Lake, cached, observed
 from riskfuse.operators.columns import union_all
 from riskfuse.operators.points import located
 from riskfuse.plans.ingest.maps import NODES, ingest_pbf, ingest_xml
+from riskfuse.plans.ingest.raw_zone import RAW_MAPS, RAW_WEATHER, landed_files
 from riskfuse.plans.ingest.weather import ingest_weather
 from riskfuse.plans.maps.nodes import infrastructure, infrastructure_counts
 from riskfuse.plans.steps import run_steps, side_by_side
-from riskfuse.schemas import LANDED_FILES
 from riskfuse.sinks import files
-from riskfuse.sources.landing import list_landing_folder, read_landing_folder
-from riskfuse.sources.tables import read_or_empty, read_tables, table_path
+from riskfuse.sources.landing import MIN_EXTRACT_BYTES, list_landing_folder
+from riskfuse.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
-RAW_WEATHER, RAW_MAPS = "weather", "geospatial"
 CURATED_NAME = "grid_density"
 INDEX_COLUMNS = ["lat_round", "lon_round", "geo_density", "uvi"]
 
@@ -112,7 +111,11 @@ def index_landed_files(
     spark, compacted = weather_files.sparkSession, lake.processed(f"{NODES.name}_compact")
 
     def ingest() -> None:
-        side_by_side(spark, lambda: ingest_weather(weather_files, lake), lambda: ingest_xml(map_files, lake))
+        side_by_side(
+            spark,
+            lambda: ingest_weather(weather_files, lake),
+            lambda: ingest_xml(map_files, lake, min_bytes=MIN_EXTRACT_BYTES),
+        )
         if filesystem.exists(spark, lake.raw(RAW_MAPS)):
             ingest_pbf(list_landing_folder(spark, lake.raw(RAW_MAPS), "*.osm.pbf"), lake)
 
@@ -160,10 +163,6 @@ def landing_to_grid_index(
     The files are those in the lake's raw zone, and those that the data folder holds as tables.
     """
     lake = Lake.at(spark, output_dir)
-
-    def landed(table: str, folder: str, pattern: str) -> DataFrame:
-        archived = read_or_empty(spark, table_path(data_dir, table), LANDED_FILES)
-        return archived.unionByName(read_landing_folder(spark, lake.raw(folder), pattern))
-
-    weather_files, map_files = landed("weather_files", RAW_WEATHER, "*.json"), landed("map_files", RAW_MAPS, "*.osm")
+    weather_files = landed_files(spark, data_dir, "weather_files", lake.raw(RAW_WEATHER), "*.json")
+    map_files = landed_files(spark, data_dir, "map_files", lake.raw(RAW_MAPS), "*.osm")
     return index_landed_files(weather_files, map_files, lake, stop_after=stop_after)

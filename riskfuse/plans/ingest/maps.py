@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from riskfuse.functions.grid import WORLD, Box
 from riskfuse.lake import Lake, cached, observed
-from riskfuse.operators.columns import ensure_columns
 from riskfuse.operators.partitioning import spread
 from riskfuse.sinks.files import append_parquet, not_yet_in
 from riskfuse.sources import osm_pbf, osm_xml
 from riskfuse.sources.chunks import corrupt_files, intact_chunks
-from riskfuse.sources.landing import MIN_EXTRACT_BYTES, OK, UNREADABLE, skip_reason
+from riskfuse.sources.landing import MIN_EXTRACT_BYTES, OK, skip_reason, with_size
 from riskfuse.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -44,24 +43,21 @@ class MapTable:
         log.info("%d skipped map file(s) listed in %s", seen.get["files"], folder)
 
     def append(self, elements: DataFrame, lake: Lake, box: Box | None) -> DataFrame:
-        """Add the elements that have an id; nodes only with a valid location, inside ``box`` if given."""
+        """Add the elements that have an id. A table of just nodes takes the valid locations, in ``box`` if given."""
         lat, lon = F.col("lat"), F.col("lon")
         rows = elements.where(F.isnotnull("id"))
-        if "lat" in self.columns:
+        if self.kinds == ["node"]:
             rows = rows.where(WORLD.holds(lat, lon) & Box(*(box or WORLD)).holds(lat, lon))
         return append_parquet(rows.select("object_key", *self.columns), lake.processed(self.name))
 
 
 NODES = MapTable("map_nodes", ["node"], ["id", "version", "lat", "lon", "tags"])
 WAYS = MapTable("map_ways", ["way", "relation"], ["kind", "id", "version", "deleted", "tags", "refs"])
+ELEMENTS = MapTable("map_elements", [*NODES.kinds, *WAYS.kinds], [*WAYS.columns, "lat", "lon"])
 
 
 def ingest_xml(
-    files: DataFrame,
-    lake: Lake,
-    table: MapTable = NODES,
-    box: Box | None = None,
-    min_bytes: int = MIN_EXTRACT_BYTES,
+    files: DataFrame, lake: Lake, table: MapTable = NODES, box: Box | None = None, min_bytes: int = 0
 ) -> DataFrame:
     """Append the elements of each new XML extract, list the skipped files, and return the table."""
     elements = osm_xml.read_elements(spread(table.new_files(files, lake)), table.kinds, min_bytes)
@@ -71,21 +67,27 @@ def ingest_xml(
 
 
 def ingest_pbf(
-    files: DataFrame,
-    lake: Lake,
-    table: MapTable = NODES,
-    box: Box | None = None,
-    min_bytes: int = MIN_EXTRACT_BYTES,
+    files: DataFrame, lake: Lake, table: MapTable = NODES, box: Box | None = None, min_bytes: int = 0
 ) -> DataFrame:
     """The same for binary extracts, given with a binary ``body`` or as the listing of their folder."""
-    sized = ensure_columns(table.new_files(files, lake), {"bytes": F.octet_length("body").cast("bigint")})
+    sized = with_size(table.new_files(files, lake))
     judged = sized.withColumn("status", skip_reason(osm_pbf.SUFFIX, F.col("bytes"), min_bytes))
     with cached(osm_pbf.decode_blocks(judged.where(F.isnull("status")), table.kinds)) as blocks:
-        corrupt = corrupt_files(blocks).withColumn("status", F.lit(UNREADABLE))
+        corrupt = corrupt_files(blocks).drop("reason")
         table.list_skipped(corrupt.unionByName(judged.select(corrupt.columns)), lake)
         return table.append(osm_pbf.block_elements(intact_chunks(blocks)), lake, box)
 
 
+def ingest_extracts(files: DataFrame, lake: Lake) -> DataFrame:
+    """Append every element of each new extract in either format, deletions too, and return all so far.
+
+    The files have a binary ``body``. One is taken if its name ends in either suffix and all of it can be read.
+    """
+    is_binary = F.col("object_key").endswith(osm_pbf.SUFFIX)
+    ingest_xml(files.where(~is_binary).withColumn("body", F.col("body").cast("string")), lake, ELEMENTS)
+    return ingest_pbf(files.where(is_binary), lake, ELEMENTS)
+
+
 def map_nodes_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -98,10 +100,7 @@ def map_nodes_ingest(
     return ingest_xml(files, Lake.at(spark, output_dir), NODES, box, min_bytes)
 
 
-def map_ways_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_bytes: int = MIN_EXTRACT_BYTES
-) -> DataFrame:
+def map_ways_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the ways and relations out of landed map extracts, for building roads and boundaries."""
-    files = read_table(spark, data_dir, "map_files")
-    stored = ingest_xml(files, Lake.at(spark, output_dir), WAYS, min_bytes=min_bytes)
-    return stored.withColumn("refs", F.array_size("refs"))
+    stored = ingest_xml(read_table(spark, data_dir, "map_files"), Lake.at(spark, output_dir), WAYS)
+    return stored.withColumn("ref_count", F.array_size("refs")).drop("refs")

@@ -19,13 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfuse.operators.joins import join_lookup
-from riskfuse.operators.partitioning import few_tasks
+from riskfuse.operators.partitioning import tasks_for
+from riskfuse.sources.landing import UNREADABLE, with_size
 from riskfuse.sources.records import Record, map_records
 
 # What reading a corrupt file can raise. Errors of the file system are not among them, and fail the task.
 _CORRUPTION = (ValueError, LookupError, TypeError, ArithmeticError, struct.error, zlib.error)
 
-_PLACE = {"object_key": pa.string(), "bytes": pa.int64(), "offset": pa.int64()}
+_PLACE = {"object_key": pa.string(), "bytes": pa.int64(), "offset": pa.int64(), "reason": pa.string()}
+
+# Compressed chunks take far longer to decode than Parquet of the same size.
+_SPLITS_PER_TASK = 1 / 8
 
 
 def _open(location: str) -> pa.NativeFile:
@@ -45,6 +49,10 @@ def _check_range(stream: pa.NativeFile, offset: int, length: int) -> None:
         raise ValueError("the file is cut off")
 
 
+def _fault(error: Exception) -> Record:
+    return {"reason": str(error) if type(error) is ValueError else f"not of the format: {error!r}"}
+
+
 def _with_data(chunks: Iterable[Record], stream: pa.NativeFile) -> Iterator[Record]:
     for chunk in chunks:
         located = chunk.get("offset") is not None
@@ -73,7 +81,7 @@ class ChunkedFormat:
     def read(self, files: DataFrame) -> DataFrame:
         """One row per chunk: ``object_key``, the file's ``bytes``, its ``offset`` and its ``content``.
 
-        The content is null for a corrupt chunk, and in the one row of a file whose chunks cannot be found.
+        A corrupt chunk, and the one row of a file whose chunks cannot be found, has a ``reason`` instead.
         Files without a ``body`` column are read in place, by range, and so may be of any size.
         """
         in_place = "body" not in files.columns
@@ -84,7 +92,8 @@ class ChunkedFormat:
             return map(self._decoded, _fetched(rows) if in_place else rows)
 
         # The number is explicit, or the small rows of files read in place would all go to one task.
-        dealt_out = chunks.repartition(few_tasks(files))
+        size = with_size(files).agg(F.zeroifnull(F.sum("bytes"))).first()[0]
+        dealt_out = chunks.repartition(tasks_for(files.sparkSession, size, _SPLITS_PER_TASK))
         return map_records(dealt_out, decode, pa.schema(_PLACE | {"content": self.content}))
 
     def _listed(self, files: Iterator[Record]) -> Iterator[Record]:
@@ -92,11 +101,12 @@ class ChunkedFormat:
             with pa.BufferReader(file["body"]) if "body" in file else _open(file["object_key"]) as stream:
                 known = {"object_key": file["object_key"], "bytes": stream.size()}
                 try:
+                    _check_range(stream, 0, 1)
                     chunks = [known | chunk for chunk in self.locate(stream)]
                     for chunk in chunks:
                         _check_range(stream, chunk["offset"], chunk["length"])
-                except _CORRUPTION:
-                    chunks = [known]
+                except _CORRUPTION as error:
+                    chunks = [known | _fault(error)]
                 yield from _with_data(chunks, stream) if "body" in file else chunks
 
     def _decoded(self, chunk: Record) -> Record:
@@ -104,15 +114,16 @@ class ChunkedFormat:
             return chunk
         try:
             return chunk | {"content": self.decode(chunk["data"], chunk["layout"])}
-        except _CORRUPTION:
-            return chunk
+        except _CORRUPTION as error:
+            return chunk | _fault(error)
 
 
 def corrupt_files(chunks: DataFrame) -> DataFrame:
-    """``object_key`` and ``bytes`` of each file with a chunk that could not be decoded."""
-    return chunks.where(F.isnull("content")).select("object_key", "bytes").distinct()
+    """``object_key``, ``bytes``, ``status`` and a ``reason`` for each file with a chunk that could not be decoded."""
+    corrupt = chunks.where(F.isnull("content")).groupBy("object_key", "bytes")
+    return corrupt.agg(F.lit(UNREADABLE).alias("status"), F.min("reason").alias("reason"))
 
 
 def intact_chunks(chunks: DataFrame) -> DataFrame:
     """The chunks of the files that could be decoded in full. Cache them first, as they are read twice."""
-    return join_lookup(chunks, corrupt_files(chunks), ["object_key"], "anti")
+    return join_lookup(chunks, corrupt_files(chunks).select("object_key"), ["object_key"], "anti")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskfuse.sources.chunks import ChunkedFormat, read_range
 from riskfuse.sources.records import Record
 
-SUFFIX = ".tif"
+NAME_PATTERN = r"(?i)\.tiff?\z"
 
 # Tag numbers, field types and key numbers of TIFF 6.0 and GeoTIFF 1.1.
 _TAGS = {
@@ -47,6 +47,11 @@ _SAMPLE_KINDS = {1: "u", 2: "i", 3: "f"}
 _MODEL_TYPE, _GEOGRAPHIC = 1024, 2
 _RASTER_TYPE, _PIXEL_IS_POINT = 1025, 2
 
+# LZW's two control codes, and the width of each code since the last clear, as far as a table can grow.
+_CLEAR, _END = 256, 257
+_CODE_BITS = np.repeat([9, 10, 11, 12], [254, 512, 1024, 3330])
+_CODE_ENDS = np.cumsum(_CODE_BITS)
+
 _PLACEMENT = {"west": pa.float64(), "north": pa.float64(), "step": pa.float64(), "width": pa.int32()}
 _ENCODING = dict.fromkeys(["height", "stored_width", "compression", "predictor"], pa.int64())
 _LAYOUT = pa.struct(_PLACEMENT | _ENCODING | {"sample": pa.string(), "no_data": pa.float64()})
@@ -104,25 +109,45 @@ def _chunks(stream: pa.NativeFile) -> Iterator[Record]:
             yield {"offset": offset, "length": length, "layout": layout}
 
 
-def _expand_lzw(data: bytes) -> bytes:
-    clear, end = 256, 257
-    table, words, previous, at = [bytes([octet]) for octet in range(256)] + [b"", b""], [], b"", 0
-    while at + (bits := min(12, (len(table) + 1).bit_length())) <= 8 * len(data):
-        window = int.from_bytes(data[at // 8 : at // 8 + 3].ljust(3, b"\0"))
-        code, at = window >> (24 - at % 8 - bits) & (2**bits - 1), at + bits
-        if code == end:
-            break
-        if code == clear:
-            del table[end + 1 :]
-        elif previous:
-            table.append(previous + (table[code] if code < len(table) else previous)[:1])
-        previous = table[code]
-        words.append(previous)
-    return b"".join(words)
+def _lzw_runs(data: bytes) -> Iterator[np.ndarray]:
+    """The codes from one control code to the next. Their widths are known beforehand, so a run is cut at once."""
+    octets, at = np.frombuffer(data + bytes(2), np.uint8).astype(np.int32), 0
+    windows = octets[:-2] << 16 | octets[1:-1] << 8 | octets[2:]
+    while count := np.searchsorted(_CODE_ENDS, 8 * len(data) - at, side="right"):
+        bits = _CODE_BITS[:count]
+        starts = at + _CODE_ENDS[:count] - bits
+        codes = np.append(windows[starts // 8] >> (24 - starts % 8 - bits) & (2**bits - 1), _END)
+        control = np.isin(codes, (_CLEAR, _END)).argmax()
+        yield codes[:control]
+        if codes[control] == _END:
+            return
+        at += _CODE_ENDS[control]
+
+
+def _expand_run(codes: np.ndarray) -> bytes:
+    """A code is a byte, or repeats what an earlier code gave and the byte after it. Such chains are halved in turn."""
+    is_copy = codes > _END
+    earlier = np.where(is_copy, codes - _END - 1, np.arange(len(codes)))
+    if (earlier[is_copy] >= np.flatnonzero(is_copy)).any():
+        raise ValueError("the compressed data is damaged")
+    depth, root = is_copy.astype(np.int64), earlier
+    while depth[root].any():
+        depth, root = depth + depth[root], root[root]
+    lengths = depth + 1
+    starts = np.cumsum(lengths) - lengths
+    source = np.arange(lengths.sum()) + np.repeat(starts[earlier] - starts, lengths)
+    while not np.array_equal(source, further := source[source]):
+        source = further
+    return np.repeat(codes.astype(np.uint8), lengths)[source].tobytes()
+
+
+def expand_lzw(data: bytes) -> bytes:
+    """Undo the LZW compression of TIFF."""
+    return b"".join(map(_expand_run, _lzw_runs(data)))
 
 
 def _tile(data: bytes, layout: dict[str, Any]) -> dict[str, Any]:
-    expand = {1: bytes, 5: _expand_lzw, 8: zlib.decompress, 32946: zlib.decompress}[layout["compression"]]
+    expand = {1: bytes, 5: expand_lzw, 8: zlib.decompress, 32946: zlib.decompress}[layout["compression"]]
     sample, shape = np.dtype(layout["sample"]), (layout["height"], layout["stored_width"])
     pixels = np.frombuffer(expand(data), sample, math.prod(shape)).reshape(shape)
     if layout["predictor"] == 2:

@@ -4,10 +4,14 @@ The parsers take such rows, whether they come from a folder of files or from a t
 one, and give each file one of the statuses below.
 """
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfuse import filesystem
+from riskfuse.operators.columns import ensure_columns, union_all
 from riskfuse.sources.tables import empty_frame, file_stream
 
 OK = "ok"
@@ -16,7 +20,7 @@ UNDERSIZED = "undersized"
 UNREADABLE = "unreadable"
 BLANK = "blank"
 
-# Smaller downloads of map extracts are error pages or empty.
+# The node table takes XML extracts of whole cities only, and smaller downloads are none.
 MIN_EXTRACT_BYTES = 50_000
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -27,6 +31,11 @@ def skip_reason(suffix: str, size: Column, min_bytes: int) -> Column:
     return F.when(~F.col("object_key").endswith(suffix), IGNORED).when(size < min_bytes, UNDERSIZED)
 
 
+def with_size(files: DataFrame) -> DataFrame:
+    """The files with their size in ``bytes``, which a listing has already."""
+    return ensure_columns(files, {"bytes": F.octet_length("body").cast("bigint")})
+
+
 def _as_landed(files: DataFrame, *columns: Column) -> DataFrame:
     return files.select(F.col("path").alias("object_key"), F.col("modificationTime").alias("landed_at"), *columns)
 
@@ -34,11 +43,15 @@ def _as_landed(files: DataFrame, *columns: Column) -> DataFrame:
 def _listing(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     if not filesystem.exists(spark, folder):
         return empty_frame(spark, _FILE_LISTING)
-    return spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    # Spark lists empty files, under their escaped names, but gives no row for them.
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    empty = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())})).join(files, "path", "anti")
+    return union_all([files, empty.withColumns({"length": F.lit(0), "content": F.lit(b"")})])
 
 
 def read_landing_folder(spark: SparkSession, folder: str, pattern: str = "*", binary: bool = False) -> DataFrame:
-    """One row per non-empty file at any depth whose name matches; none if there is no folder."""
+    """One row per file at any depth whose name matches; none if there is no folder."""
     body = F.col("content").cast("binary" if binary else "string")
     return _as_landed(_listing(spark, folder, pattern), body.alias("body"))
 

@@ -1,7 +1,6 @@
 """Running a file reader over a DataFrame, in batches that stay small however much one file holds."""
 
 from collections.abc import Callable, Iterator
-from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -13,19 +12,13 @@ Record = dict[str, Any]
 _BATCH_BYTES = 2**24
 
 
-def map_records(
-    rows: DataFrame, read: Callable[[Iterator[Record]], Iterator[Record]], schema: pa.Schema, at_once: int = 1
-) -> DataFrame:
-    """Pass each task's rows to ``read`` as dicts, and gather the dicts it gives as rows of ``schema``.
-
-    The size of a batch is checked after every ``at_once`` of them.
-    """
+def map_records(rows: DataFrame, read: Callable[[Iterator[Record]], Iterator[Record]], schema: pa.Schema) -> DataFrame:
+    """Pass each task's rows to ``read`` as dicts, and gather the dicts it gives as rows of ``schema``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = read(row for batch in batches for row in batch.to_pylist())
         pending, size = [], 0
-        while some := list(islice(records, at_once)):
-            pending.append(pa.RecordBatch.from_pylist(some, schema))
+        for record in read(row for batch in batches for row in batch.to_pylist()):
+            pending.append(pa.RecordBatch.from_pylist([record], schema))
             size += pending[-1].get_total_buffer_size()
             if size > _BATCH_BYTES:
                 yield pa.concat_batches(pending)

@@ -1,24 +1,22 @@
-"""PBF, GeoTIFF and GeoPackage. The files, and the damage to some of them, are made up here."""
+"""PBF and GeoTIFF. The files, and the damage to some of them, are made up here."""
 
 import math
-import sqlite3
 import struct
 import zlib
-from contextlib import closing
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from riskfuse.operators.partitioning import few_tasks
 from riskfuse.plans.grid.density import landing_to_grid_index
-from riskfuse.plans.ingest.layers import convert_geopackages, ingest_rasters
 from riskfuse.plans.ingest.maps import WAYS, ingest_pbf
+from riskfuse.plans.ingest.rasters import ingest_rasters
 from riskfuse.plans.population.raster import valid_pixels
+from riskfuse.sources.geotiff import expand_lzw
 from riskfuse.sources.landing import list_landing_folder, read_landing_folder
 from riskfuse.sources.osm_pbf import block_elements, decode_blocks
 from tests.builders import landed, polygon, rectangle
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, settings
 
 
 @pytest.fixture(params=["with bodies", "in place"])
@@ -111,26 +109,38 @@ def test_pbf_ways_have_their_nodes_and_relations_their_ways(land, lake):
     block = message((1, words), (2, message((3, way))), (2, message((4, relation))))
     files = land({"roads.osm.pbf": framed(b"OSMData", message((1, block)))})
     assert_rows(
-        ingest_pbf(files, lake, WAYS, min_bytes=0).select("kind", "id", "version", "tags", "refs"),
+        ingest_pbf(files, lake, WAYS).select("kind", "id", "version", "tags", "refs"),
         [("way", 7, 3, '{"highway":"path"}', [10, 12, 7]), ("relation", 7, None, "{}", [7, 8])],
     )
 
 
-def test_the_blocks_of_one_file_are_decoded_by_several_tasks(land):
+def test_the_blocks_of_one_file_are_decoded_by_more_tasks_the_larger_it_is(spark, land):
     def block(number):
         dense = message((1, deltas(number)), (8, deltas(0)), (9, deltas(0)))
         return framed(b"OSMData", message((1, message((2, message((2, dense)))))))
 
-    blocks = decode_blocks(land({"planet.osm.pbf": b"".join(map(block, range(40)))}), ["node"])
-    ids, tasks = zip(*rows_of(block_elements(blocks).selectExpr("id", "spark_partition_id()")))
-    assert sorted(ids) == list(range(40)) and len(set(tasks)) == few_tasks(blocks)
+    for count in (20, 60):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": str(16 * len(block(0)))}):
+            blocks = decode_blocks(land({"planet.osm.pbf": b"".join(map(block, range(count)))}), ["node"])
+        ids, tasks = zip(*rows_of(block_elements(blocks).selectExpr("id", "spark_partition_id()")))
+        assert sorted(ids) == list(range(count)) and len(set(tasks)) == count / 2
+
+
+def test_pbf_deletions_and_empty_tag_values_are_read(land):
+    info = message((1, varints(2, 2)), (6, varints(0, 1)))
+    dense = message((1, deltas(1, 1)), (5, info), (8, deltas(0, 0)), (9, deltas(0, 0)), (10, varints(0, 1, 0, 0)))
+    way = message((1, 7), (4, message((1, 2), (6, 0))))
+    block = message((1, message((1, b""), (1, b"note"))), (2, message((2, dense))), (2, message((3, way))))
+    blocks = decode_blocks(land({"changes.osm.pbf": framed(b"OSMData", message((1, block)))}), ["node", "way"])
+    expected = [(1, True, "{}"), (2, False, '{"note":""}'), (7, True, "{}")]
+    assert_rows(block_elements(blocks).select("id", "deleted", "tags"), expected)
 
 
 def test_a_binary_extract_in_the_raw_zone_reaches_the_density_index(spark, tables, lake):
     dense = message((1, deltas(1, 1)), (8, deltas(10**7, 0)), (9, deltas(2 * 10**7, 0)))
     nodes = framed(b"OSMData", message((1, message((2, message((2, dense)))))))
     Path(lake.raw("geospatial")).mkdir(parents=True)
-    Path(lake.raw("geospatial/city.osm.pbf")).write_bytes(framed(b"OSMHeader", bytes(50_000)) + nodes)
+    Path(lake.raw("geospatial/city.osm.pbf")).write_bytes(nodes)
     data_dir = tables(weather_files=landed({"a.json": '{"dt": 1, "coord": {"lat": 1, "lon": 2}}'}))
     assert_rows(landing_to_grid_index(spark, data_dir, lake.root), [(1.0, 2.0, 1, 2, 2, 0.2)])
 
@@ -206,35 +216,23 @@ def test_rasters_give_back_every_pixel_in_its_place(spark, land, lake):
     values[3, 4:9] = 7
     bodies = {
         "plain.tif": geotiff(values.astype("<f4")),
-        "lzw.tif": geotiff(values.astype(">f4"), compression=5, predictor=2),
-        "tiled.tif": geotiff(values.astype("<f8"), compression=8, predictor=3, tile=32),
+        "lzw.tiff": geotiff(values.astype(">f4"), compression=5, predictor=2),
+        "tiled.TIF": geotiff(values.astype("<f8"), compression=8, predictor=3, tile=32),
         "big.tif": geotiff(values.astype(">i2"), compression=5, predictor=2, tile=16, big=True),
     }
     broken = {"cut.tif": bodies["plain.tif"][:-9], "projected.tif": geotiff(values.astype("<f4"), model=1)}
+    broken |= {"empty.tif": b"", "notes.txt": b"?"}
     tiles = ingest_rasters(land(bodies | broken), lake)
 
     known = [(row, col, value) for (row, col), value in np.ndenumerate(values) if value != 7]
     expected = [(52 - (row + 0.5) / 4, -1 + (col + 0.5) / 4, float(value)) for row, col, value in known]
     assert_rows(valid_pixels(tiles).select("lat", "lon", "value"), expected * len(bodies))
-    assert_rows(file_names(spark.read.parquet(lake.quarantine("population_rasters")).drop("bytes")), zip(broken))
-
-
-def test_geopackage_features_reach_the_boundary_table_in_degrees(spark, lake, tmp_path):
-    metres = 6_378_137 * math.pi / 180
-    wkb = polygon(rectangle(0, 0, 2 * metres, 0.001))
-    with closing(sqlite3.connect(tmp_path / "layer.gpkg", isolation_level=None)) as package:
-        package.executescript(
-            """
-            CREATE TABLE gpkg_spatial_ref_sys AS SELECT 9 srs_id, 'epsg' organization, 3857 organization_coordsys_id;
-            CREATE TABLE gpkg_geometry_columns AS SELECT 'my "areas"' table_name, 'shape' column_name, 9 srs_id;
-            CREATE TABLE 'my "areas"' (fid, name, admin_level, shape);
-            """
-        )
-        features = [(1, "Plain", "8", b"GP\0\1" + bytes(4) + wkb), (2, "Boxed", "?", b"GP\0\3" + bytes(36) + wkb)]
-        package.executemany("""INSERT INTO 'my "areas"' VALUES (?, ?, ?, ?)""", [*features, (3, "Void", None, None)])
-    (tmp_path / "page.gpkg").write_bytes(b"<html>" * 100)
-
-    layer = convert_geopackages(read_landing_folder(spark, str(tmp_path), "*.gpkg", binary=True), lake)
-    assert_rows(layer.select("name", "admin_level", "max_lon"), [("Plain", 8, 2.0), ("Boxed", None, 2.0)])
-    assert_rows(spark.read.parquet(lake.quarantine("map_areas")).select("name", "status"), [("Void", "missing")])
-    assert_rows(file_names(spark.read.parquet(lake.quarantine("geopackages"))), [("page.gpkg",)])
+    cut_off, unsupported = "the file is cut off", "not a single band of square pixels in degrees"
+    skipped = file_names(spark.read.parquet(lake.quarantine("population_rasters")).select("object_key", "reason"))
+    assert_rows(skipped, zip(broken, [cut_off, unsupported, cut_off, "not named as a GeoTIFF"]))
+
+
+@pytest.mark.parametrize("symbols", [1, 2, 17, 256])
+def test_lzw_gives_back_long_runs_and_noise(symbols):
+    data = np.random.default_rng(symbols).integers(0, symbols, 200_000, np.uint8).tobytes()
+    assert expand_lzw(lzw(data)) == data

@@ -17,7 +17,7 @@ from riskfuse.plans.grid.density import landing_to_grid_index
 from riskfuse.plans.ingest.audits import ingest_throughput, landing_file_audit, weather_schema_census
 from riskfuse.plans.ingest.maps import ingest_xml, map_nodes_ingest, map_ways_ingest
 from riskfuse.plans.ingest.sql import INGESTED_REPORTS
-from riskfuse.plans.ingest.weather import ingest_weather, weather_ingest
+from riskfuse.plans.ingest.weather import ingest_weather, weather_all_members, weather_ingest
 from riskfuse.plans.maps.nodes import map_nodes_upsert
 from riskfuse.plans.population.figures import clean_population_csv
 from riskfuse.schemas import LANDED_FILES
@@ -43,8 +43,8 @@ def weather_status(body: str) -> str:
     return "ok" if any(member is not None for member in value.values()) else "blank"
 
 
-def map_status(body: str) -> str:
-    if len(body.encode()) < 50_000:
+def map_status(body: str, min_bytes: int = 50_000) -> str:
+    if len(body.encode()) < min_bytes:
         return "undersized"
     try:
         ElementTree.fromstring(body)
@@ -174,11 +174,25 @@ def test_each_landed_weather_file_is_taken_once(spark, lake, tmp_path):
     (inbox / "day=1").mkdir(parents=True)
     (inbox / "day=1" / "good.json").write_text('{\n"id": 1,\n"wind": {"speed": 2}\n}')
     (inbox / "bad.json").write_text("<html>")
+    (inbox / "100% empty.json").touch()
     (inbox / "other.JSON").write_text('{"id": 9}')
     assert_rows(run(), [(1, 2.0)])
     (inbox / "later.json").write_text('{"id": 2}')
     assert_rows(run(), [(1, 2.0), (2, None)])
-    assert_rows(spark.read.parquet(lake.quarantine("weather")).select("status", "body"), [("unreadable", "<html>")])
+    refused = spark.read.parquet(lake.quarantine("weather")).select("status", "body")
+    assert_rows(refused, [("unreadable", "<html>"), ("unreadable", "")])
+
+
+def test_every_member_of_a_response_is_stored_as_it_landed(spark, tables, lake):
+    body = r"""{"dt": "17", "main": {"temp": "n/a", "pressure": 1013}, "A": 1, "A": [[], {"b": null}, [false, -2.5e1]],
+        "rain": {}, "note": "caf\u00e9\n"}"""
+    leaves = [("dt", "string", None, "17"), ("main.temp", "string", None, "n/a"), ("note", "string", None, "café\n")]
+    leaves += [("main.pressure", "number", 1013.0, None), ("A[0]", "array", None, None), ("A[1].b", "null", None, None)]
+    leaves += [("A[2][0]", "boolean", None, "false"), ("A[2][1]", "number", -25.0, None), ("rain", "object", None, None)]
+    data_dir = tables(weather_files=landed({"a.json": body, "b.json": body, "c.json": body[:-1], "d.txt": body}))
+    for _ in range(2):
+        stored = weather_all_members(spark, data_dir, lake.root)
+        assert_rows(stored, [(key, *leaf) for key in ("a.json", "b.json") for leaf in leaves])
 
 
 def test_tasks_that_die_and_are_run_again_double_no_report(spark, lake):
@@ -231,7 +245,7 @@ def test_ways_agree_with_a_tree_parser(spark, medium_data, lake):
     expected = [
         (file["object_key"], int(way.get("id")), [int(entry.get("ref")) for entry in way.iter("nd")])
         for file in read_rows(medium_data, "map_files")
-        if file["object_key"].endswith(".osm") and map_status(file["body"]) == "ok"
+        if file["object_key"].endswith(".osm") and map_status(file["body"], min_bytes=0) == "ok"
         for way in ElementTree.fromstring(file["body"]).iter("way")
     ]
     assert map_ways_ingest(spark, medium_data, lake.root).count() == len(expected) > 0
