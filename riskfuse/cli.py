@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from riskfuse.functions.grid import GREATER_LONDON
 from riskfuse.jobs import JOBS, JOBS_BY_SUBJECT
 from riskfuse.lake import Lake, discard_scratch
-from riskfuse.plans.areas.extracts import boundaries_from_extracts
-from riskfuse.plans.ingest.layers import convert_geopackages, ingest_rasters
+from riskfuse.plans.areas.extracts import boundary_table_from_lake
 from riskfuse.plans.ingest.maps import NODES, WAYS, ingest_pbf, ingest_xml
+from riskfuse.plans.ingest.rasters import ingest_rasters
 from riskfuse.plans.ingest.tables import publish_tables
 from riskfuse.plans.ingest.weather import ingest_weather
 from riskfuse.plans.population.figures import clean_population_csv
@@ -29,7 +29,7 @@ from riskfuse.streaming.weather import deduplicate_stream, ingest_weather_stream
 
 log = logging.getLogger(__name__)
 
-FORMATS = ("weather-json", "osm-xml", "osm-pbf", "population-csv", "geotiff", "geopackage")
+FORMATS = ("weather-json", "osm-xml", "osm-pbf", "population-csv", "geotiff")
 STREAMS = ("weather-ingest", "weather-dedupe", "city-latest", "vulnerability-index", "grid-density", "alarms")
 
 
@@ -53,15 +53,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         case "weather-json":
             return ingest_weather(read_landing_folder(spark, folder, "*.json"), lake)
         case "osm-xml":
-            return ingest_xml(read_landing_folder(spark, folder, "*.osm"), lake, table, args.box)
+            return ingest_xml(read_landing_folder(spark, folder, "*.osm"), lake, table, args.box, args.min_bytes)
         case "osm-pbf":
-            return ingest_pbf(list_landing_folder(spark, folder, "*.osm.pbf"), lake, table, args.box)
+            return ingest_pbf(list_landing_folder(spark, folder, "*.osm.pbf"), lake, table, args.box, args.min_bytes)
         case "population-csv":
             return clean_population_csv(spark, folder, lake)
         case "geotiff":
             return ingest_rasters(list_landing_folder(spark, folder), lake)
-        case "geopackage":
-            return convert_geopackages(read_landing_folder(spark, folder, "*.gpkg", binary=True), lake)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -88,7 +86,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _boundaries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return boundaries_from_extracts(spark, Lake.at(spark, args.lake), args.box)
+    return boundary_table_from_lake(spark, Lake.at(spark, args.lake), args.box)
 
 
 def _tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -131,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--lake", required=True)
     ingest.add_argument("--box", type=float, nargs=4, help="west south east north, for map extracts")
     ingest.add_argument("--ways", action="store_true", help="take ways and relations in place of nodes")
+    ingest.add_argument("--min-bytes", type=int, default=0, help="skip and list the smaller map extracts")
     ingest.set_defaults(action=_ingest)
 
     boundaries = commands.add_parser("boundaries", help="build the boundary table from ingested extracts")
@@ -167,7 +166,7 @@ def _print_jobs() -> None:
     for subject, jobs in JOBS_BY_SUBJECT.items():
         print(subject)
         for job in jobs:
-            print(f"  {job.__name__:30}{job.__doc__.splitlines()[0]}")
+            print(f"  {job.__name__:32}{job.__doc__.splitlines()[0]}")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -1,5 +1,6 @@
 """Find rings that cross themselves, by a sweep that only compares segments lying side by side."""
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -18,7 +19,7 @@ def _determinant_terms(a: np.ndarray, b: np.ndarray, c: np.ndarray):
     return along[:, 0] * towards[:, 1], along[:, 1] * towards[:, 0]
 
 
-def _side(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+def side_of_line(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     """Exactly on which side of the line from ``a`` to ``b`` each ``c`` lies: -1, 0 or 1."""
     left, right = _determinant_terms(a, b, c)
     side = np.sign(left - right)
@@ -34,32 +35,37 @@ def _cross(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Which pairs of segments meet in a single point that is an end of neither."""
     crossing = ~(one[:, :, None] == other[:, None, :]).all(axis=3).any(axis=(1, 2))
     (a, b), (c, d) = one[crossing].swapaxes(0, 1), other[crossing].swapaxes(0, 1)
-    straddle = (_side(a, b, c) * _side(a, b, d) < 0) & (_side(c, d, a) * _side(c, d, b) < 0)
-    crossing[crossing.copy()] = straddle
+    straddles = side_of_line(a, b, c) * side_of_line(a, b, d) < 0
+    crossing[crossing.copy()] = straddles & (side_of_line(c, d, a) * side_of_line(c, d, b) < 0)
     return crossing
 
 
+def near_pairs(segments: np.ndarray, group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of each two segments of one group whose boxes meet, in batches no larger than the input.
+
+    Each segment is set against its successors in west-to-east order, until one starts east of its end.
+    """
+    order = np.lexsort((segments[:, :, 0].min(axis=1), group))
+    (west, south), (east, north), group = segments[order].min(axis=1).T, segments[order].max(axis=1).T, group[order]
+    one, ahead = np.arange(len(order)), 0
+    while len(one):
+        ahead += 1
+        one = one[one + ahead < len(order)]
+        one = one[(group[one + ahead] == group[one]) & (west[one + ahead] <= east[one])]
+        if len(near := one[(south[one + ahead] <= north[one]) & (south[one] <= north[one + ahead])]):
+            yield order[near], order[near + ahead]
+
+
 def _self_crossing(ring_lists: pa.Array) -> pa.Array:
     rings = ring_lists.flatten()
     points = np.column_stack(rings.flatten().flatten())
     ring_of_point = np.asarray(pc.list_parent_indices(rings))
     starts = np.flatnonzero(ring_of_point[:-1] == ring_of_point[1:])
-    west = np.minimum(points[starts, 0], points[starts + 1, 0])
-    starts = starts[np.lexsort((west, ring_of_point[starts]))]
-
     segments, ring = np.stack([points[starts], points[starts + 1]], axis=1), ring_of_point[starts]
-    (west, south), (east, north) = segments.min(axis=1).T, segments.max(axis=1).T
     row = np.asarray(pc.list_parent_indices(ring_lists))[ring]
     found = np.zeros(len(ring_lists), bool)
-
-    # Each segment meets its successors in west-to-east order, until one starts east of its end.
-    one, ahead = np.arange(len(segments)), 0
-    while len(one):
-        ahead += 1
-        one = one[(one + ahead < len(segments)) & ~found[row[one]]]
-        one = one[(ring[one + ahead] == ring[one]) & (west[one + ahead] <= east[one])]
-        near = one[(south[one + ahead] <= north[one]) & (south[one] <= north[one + ahead])]
-        found[row[near[_cross(segments[near], segments[near + ahead])]]] = True
+    for one, other in near_pairs(segments, ring):
+        found[row[one[_cross(segments[one], segments[other])]]] = True
     return pa.array(found)
 
 

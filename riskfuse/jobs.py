@@ -1,6 +1,6 @@
 """The batch jobs that run on a data folder, by name."""
 
-from riskfuse.plans.areas import exposure, flooding, layer, national_grids, outlines
+from riskfuse.plans.areas import exposure, extracts, flooding, layer, national_grids, outlines
 from riskfuse.plans.grid import cells, density, risk_maps
 from riskfuse.plans.ingest import audits, maps, weather
 from riskfuse.plans.maps import census, nodes
@@ -8,7 +8,7 @@ from riskfuse.plans.models import cells as cell_models
 from riskfuse.plans.models import regions as region_models
 from riskfuse.plans.monitoring import metrics
 from riskfuse.plans.population import alignment, figures, raster
-from riskfuse.plans.regional import curated, daily, features, measured
+from riskfuse.plans.regional import curated, daily, features, from_landing, measured
 from riskfuse.plans.roads import network
 from riskfuse.plans.warehouse import catalog, loads, validation
 from riskfuse.plans.weather import climate, reports, timeline
@@ -16,6 +16,7 @@ from riskfuse.plans.weather import climate, reports, timeline
 JOBS_BY_SUBJECT = {
     "Ingest": (
         weather.weather_ingest,
+        weather.weather_all_members,
         maps.map_nodes_ingest,
         maps.map_ways_ingest,
         audits.landing_file_audit,
@@ -50,6 +51,8 @@ JOBS_BY_SUBJECT = {
     ),
     "Areas": (
         outlines.boundaries_from_map,
+        extracts.boundaries_from_relations,
+        extracts.boundaries_from_extracts,
         layer.boundaries_reproject,
         national_grids.boundaries_reproject_any_crs,
         layer.area_geometry_audit,
@@ -67,6 +70,7 @@ JOBS_BY_SUBJECT = {
         daily.join_fanout_audit,
         daily.dev_sample,
         curated.vulnerability_index,
+        from_landing.landing_to_vulnerability_index,
         curated.index_quantiles_approx,
         features.region_code_mapping,
         features.region_year_features,

@@ -1,49 +1,94 @@
-"""From ingested map extracts to the standard boundary table of one metropolitan box."""
+"""From map extracts to the polygon layer of one metropolitan box, closed ways and relations together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfuse.functions.grid import GREATER_LONDON, Box
+from riskfuse.functions.grid import GREATER_LONDON, WORLD, Box
 from riskfuse.functions.projections import LON_LAT
 from riskfuse.functions.tags import tag
 from riskfuse.lake import Lake, materialize
+from riskfuse.operators.columns import union_all
 from riskfuse.plans.areas.layer import in_degrees, store_layer
 from riskfuse.plans.areas.outlines import area_layer, outlines
 from riskfuse.plans.areas.relations import assemble_relations
-from riskfuse.plans.ingest.maps import NODES, WAYS
+from riskfuse.plans.ingest.maps import NODES, WAYS, ingest_extracts
 from riskfuse.plans.maps.nodes import current_nodes
-from riskfuse.plans.maps.ways import current_elements, relation_members, way_entries, ways_among
+from riskfuse.plans.maps.ways import current_elements, nodes_among, relation_members, way_entries, ways_among
+from riskfuse.sinks.files import overwrite_parquet
+from riskfuse.sources.tables import read_table
 
+_LAYER_COLUMNS = ["element", "id", "layer", "name", "tags", "polygons", "holes", "points", "area_deg2"]
 
-def mapped_areas(nodes: DataFrame, ways_and_relations: DataFrame, box: Box, lake: Lake) -> DataFrame:
-    """The closed ways and the relations that are areas and have a node in the box, as ``map_areas``.
 
-    Ways and relations are numbered separately, so ``area_id`` is twice the id, plus one for a relation.
+def is_area_relation() -> Column:
+    """Whether a relation's type says that its ways enclose an area."""
+    return tag("type").isin("boundary", "multipolygon")
+
+
+def mapped_areas(nodes: DataFrame, elements: DataFrame, relations: DataFrame, box: Box, lake: Lake) -> DataFrame:
+    """The area ways among the current ``elements``, and the ``relations``, that have a node in the box.
+
+    Each has its ``tags`` and its ``wkb``, which is null for a relation that cannot be assembled.
     """
-    elements = materialize(current_elements(ways_and_relations))
-    ways, members = ways_among(elements), relation_members(elements.where(area_layer().isNotNull()))
+    ways, members = ways_among(elements), relation_members(relations)
     way_nodes = way_entries(ways)
-
     in_box = current_nodes(nodes).where(Box(*box).holds(F.col("lat"), F.col("lon")))
     near = members.join(way_nodes.join(in_box, F.col("node_id") == F.col("id"), "semi"), "way_id", "semi")
     assembled = assemble_relations(members.join(near, "relation_id", "semi"), way_nodes, nodes, lake)
-    shapes = assembled.selectExpr("'relation' AS kind", "relation_id AS id", "wkb").unionByName(
-        outlines(ways, way_nodes, nodes, box).selectExpr("'way' AS kind", "way_id AS id", "wkb")
+    tags = relations.where("kind = 'relation'").selectExpr("kind AS element", "id", "tags")
+    one_ring = {"element": F.lit("way"), "id": F.col("way_id"), "polygons": F.lit(1), "holes": F.lit(0)}
+    shapes = union_all(
+        [
+            assembled.join(tags, F.col("relation_id") == F.col("id")),
+            outlines(ways, way_nodes, nodes, box).withColumns(one_ring),
+        ]
     )
-    return shapes.join(elements, ["id", "kind"]).select(
-        F.expr("2 * id + int(kind = 'relation') AS area_id"),
-        tag("name").alias("name"),
-        area_layer().alias("kind"),
+    described = shapes.withColumns({"layer": area_layer(), "name": tag("name"), "srid": F.lit(LON_LAT)})
+    return described.select(*_LAYER_COLUMNS, "srid", "wkb")
+
+
+def layer_from_extracts(files: DataFrame, lake: Lake, box: Box = WORLD) -> DataFrame:
+    """Ingest the new extracts among the files, and replace the stored layer with the box's areas as they are now."""
+    elements = materialize(current_elements(ingest_extracts(files, lake)))
+    areas = mapped_areas(nodes_among(elements), elements, elements.where(is_area_relation()), box, lake)
+    return overwrite_parquet(areas.where(F.isnotnull("polygons")), lake.processed("extract_areas"))
+
+
+def boundary_table_from_lake(spark: SparkSession, lake: Lake, box: Box = GREATER_LONDON) -> DataFrame:
+    """Replace the boundary table with the areas of the nodes, ways and relations ingested so far, tags and all.
+
+    Ways and relations are numbered separately, so ``area_id`` is twice the id, plus one for a relation. A
+    relation that cannot be assembled is set aside as having no geometry.
+    """
+    nodes, others = (spark.read.parquet(lake.processed(table.name)) for table in (NODES, WAYS))
+    elements = materialize(current_elements(others))
+    areas = mapped_areas(nodes, elements, elements.where(area_layer().isNotNull()), box, lake).select(
+        F.expr("2 * id + int(element = 'relation') AS area_id"),
+        "name",
+        F.col("layer").alias("kind"),
         *[tag(name).try_cast("int").alias(name) for name in ("admin_level", "flood_zone")],
-        F.lit(LON_LAT).alias("srid"),
+        "tags",
+        "srid",
         "wkb",
     )
+    return store_layer(in_degrees(areas), lake)
 
 
-def boundaries_from_extracts(spark: SparkSession, lake: Lake, box: Box = GREATER_LONDON) -> DataFrame:
-    """Replace the boundary table with the areas of the nodes, ways and relations ingested so far.
+def boundaries_from_relations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Assemble the boundaries that landed extracts map as many separate ways into valid multipolygons."""
+    lake = Lake.at(spark, output_dir)
+    elements = materialize(current_elements(ingest_extracts(read_table(spark, data_dir, "map_extracts"), lake)))
+    relations = elements.where((F.col("kind") == "relation") & is_area_relation())
+    members, way_nodes = relation_members(relations), way_entries(ways_among(elements))
+    names = relations.select(F.col("id").alias("relation_id"), tag("name").alias("name"))
+    return names.join(assemble_relations(members, way_nodes, nodes_among(elements), lake), "relation_id").select(
+        "relation_id", "name", "status", "polygons", "holes", "area_deg2", F.hex("wkb").alias("wkb_hex")
+    )
 
-    A relation that cannot be assembled is set aside as having no geometry.
-    """
-    nodes, others = (spark.read.parquet(lake.processed(table.name)) for table in (NODES, WAYS))
-    return store_layer(in_degrees(mapped_areas(nodes, others, box, lake)), lake)
+
+def boundaries_from_extracts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, box: Box = GREATER_LONDON
+) -> DataFrame:
+    """Go from landed map extracts to the polygon layer of one metropolitan box, with all tags."""
+    layer = layer_from_extracts(read_table(spark, data_dir, "map_extracts"), Lake.at(spark, output_dir), box)
+    return layer.select(*_LAYER_COLUMNS, F.hex("wkb").alias("wkb_hex"))

@@ -1,5 +1,6 @@
 """Polygon layers in national and continental grids, brought into longitude and latitude."""
 
+import inspect
 import json
 import math
 from collections.abc import Mapping
@@ -56,6 +57,32 @@ KNOWN_SYSTEMS = {
     **_utm_zones(32700, WGS84, range(1, 61), northing=10_000_000),
 }
 
+DEFINITIONS = (
+    "srid int, projection string, radius double, inverse_flattening double, shift array<double>, "
+    "lat double, lon double, scale double, parallels array<double>, easting double, northing double"
+)
+_PROJECTIONS = {
+    make.__name__: make for make in (geographic, mercator, transverse_mercator, lambert_conic, lambert_azimuthal)
+}
+
+
+def read_systems(spark: SparkSession, location: str) -> dict[int, CoordinateSystem]:
+    """The systems that a small table of JSON lines defines, with the columns of ``DEFINITIONS``.
+
+    ``projection`` names one of the functions that make a system, and the columns named like that function's
+    parameters are passed to it. Lengths, the datum's radius too, are in the grid's own unit.
+    """
+    systems = {}
+    for row in spark.read.json(location, DEFINITIONS, mode="FAILFAST").collect():
+        given = row.asDict() | {"datum": Datum(row.radius, row.inverse_flattening, row.shift)}
+        if row.projection not in _PROJECTIONS:
+            raise ValueError(f"system {row.srid} needs one of the projections {list(_PROJECTIONS)}")
+        needed = list(inspect.signature(_PROJECTIONS[row.projection]).parameters)
+        if missing := [name for name in ("srid", "radius", "inverse_flattening", *needed) if given[name] is None]:
+            raise ValueError(f"system {row.srid} lacks {missing}")
+        systems[row.srid] = _PROJECTIONS[row.projection](*(given[name] for name in needed))
+    return systems
+
 
 def reprojected(areas: DataFrame, systems: Mapping[int, CoordinateSystem] = KNOWN_SYSTEMS) -> DataFrame:
     """The decoded areas with their ``geometry`` in degrees; null where the ``srid`` is not among the systems."""
@@ -72,7 +99,12 @@ def boundaries_reproject_any_crs(
     data_dir: str,
     output_dir: str | None = None,
     systems: Mapping[int, CoordinateSystem] = KNOWN_SYSTEMS,
+    definitions: str | None = None,
 ) -> DataFrame:
-    """Store the boundary table from a polygon layer in any mix of coordinate systems."""
-    converted = reprojected(read_table(spark, data_dir, "map_areas"), systems)
+    """Store the boundary table from a polygon layer in any mix of coordinate systems.
+
+    ``definitions`` locates a table of further systems, as :func:`read_systems` takes it.
+    """
+    further = read_systems(spark, definitions) if definitions else {}
+    converted = reprojected(read_table(spark, data_dir, "map_areas"), {**systems, **further})
     return store_layer(converted, Lake.at(spark, output_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfuse.functions.geometry import point
+from riskfuse.functions.geometry import point, signed_area
 from riskfuse.functions.grid import GREATER_LONDON, WORLD, Box
 from riskfuse.functions.projections import LON_LAT
 from riskfuse.functions.tags import tag
@@ -24,13 +24,13 @@ def area_layer() -> Column:
 
 
 def area_ways(ways: DataFrame) -> DataFrame:
-    """The ways that are tagged as areas, each once, with their ``layer`` and ``name``."""
+    """The ways that are tagged as areas, each once, with their ``layer``, ``name`` and ``tags``."""
     tagged = with_column_once(ways, "layer", area_layer()).where(F.isnotnull("layer"))
-    return tagged.select("way_id", "layer", tag("name").alias("name")).distinct()
+    return tagged.select("way_id", "layer", tag("name").alias("name"), "tags").distinct()
 
 
 def outlines(ways: DataFrame, way_nodes: DataFrame, nodes: DataFrame, box: Box = WORLD) -> DataFrame:
-    """The closed, fully located area ways that have a node in the box, whole, as ``wkb``.
+    """The closed, fully located area ways that have a node in the box, whole, as ``wkb`` and with all ``tags``.
 
     Only the ways that some version of a node ties to the box are put together at all. What one task
     gathers for a way is the ring that its result row holds anyway.
@@ -40,23 +40,25 @@ def outlines(ways: DataFrame, way_nodes: DataFrame, nodes: DataFrame, box: Box =
         near = way_nodes.join(nodes.where(in_box).select(F.col("id").alias("node_id")), "node_id", "semi")
         candidates = candidates.join(near, "way_id", "semi")
     entries = (
-        way_nodes.join(candidates, "way_id")
+        way_nodes.join(candidates, "way_id", "semi")
         .distinct()
         .join(current_nodes(nodes), F.col("node_id") == F.col("id"), "left")
     )
     vertex = F.struct("seq", point(F.col("lon"), F.col("lat")).alias("point"))
-    rings = entries.groupBy("way_id", "layer", "name").agg(
+    rings = entries.groupBy("way_id").agg(
         F.count("*").cast("int").alias("points"),
         F.sort_array(F.collect_list(vertex))["point"].alias("ring"),
         (F.min_by("node_id", "seq") == F.max_by("node_id", "seq")).alias("closed"),
         F.every(F.isnotnull("id")).alias("complete"),
         F.some(in_box).alias("in_box"),
     )
-    return rings.where("points >= 4 AND closed AND complete AND in_box").select(
+    return rings.where("points >= 4 AND closed AND complete AND in_box").join(area_ways(ways), "way_id").select(
         "way_id",
         "layer",
         "name",
+        "tags",
         "points",
+        F.abs(signed_area(F.col("ring"))).alias("area_deg2"),
         F.lit(LON_LAT).alias("srid"),
         to_wkb(F.array(F.array("ring"))).alias("wkb"),
     )

@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from riskfuse.functions.crossings import has_self_crossing
-from riskfuse.functions.geometry import bounds, has_open_ring, part_counts, point, signed_area
+from riskfuse.functions.geometry import part_counts, plane_area, point, signed_area
+from riskfuse.functions.nesting import shell_numbers
 from riskfuse.functions.wkb import to_wkb
 from riskfuse.lake import Lake, materialize
-from riskfuse.operators.columns import aliased
-from riskfuse.operators.containment import AreaIndex
+from riskfuse.operators.columns import aliased, with_column_once
 from riskfuse.plans.maps.nodes import current_nodes
 from riskfuse.sinks.files import overwrite_parquet
 
@@ -77,7 +76,7 @@ def _member_lines(members: DataFrame, way_nodes: DataFrame, nodes: DataFrame) ->
 
 
 def _rings(lines: DataFrame) -> DataFrame:
-    """The rings of the relations that close. Only end nodes are gathered to find them, not points."""
+    """The ``rings`` of the relations that close. Only end nodes are gathered to find them, not points."""
     chained = F.arrow_udf(_chain_all, from_arrow_type(_RINGS))("ways")
     line = F.when(F.col("backwards"), F.reverse("line")).otherwise(F.col("line"))
     fresh_points = F.slice(line, F.when(F.col("step") == 0, 1).otherwise(2), F.size("line"))
@@ -89,62 +88,52 @@ def _rings(lines: DataFrame) -> DataFrame:
         )
         .where("complete")
         .select("relation_id", chained.alias("chains"))
-        .select("relation_id", F.size("chains").alias("rings"), F.posexplode("chains").alias("number", "chain"))
-        .select("relation_id", "rings", "number", F.posexplode("chain").alias("step", "way"))
-        .select("relation_id", "rings", "number", "step", "way.*")
+        .select("relation_id", F.posexplode("chains").alias("number", "chain"))
+        .select("relation_id", "number", F.posexplode("chain").alias("step", "way"))
+        .select("relation_id", "number", "step", "way.*")
         .join(lines, ["relation_id", "way_id"])
-        .groupBy("relation_id", "rings", F.concat_ws("/", "relation_id", "number").alias("ring_id"))
+        .groupBy("relation_id", "number")
         .agg(F.flatten(_in_order(fresh_points, "step")).alias("ring"))
-        .withColumn("size", signed_area(F.col("ring")))
+        .groupBy("relation_id")
+        .agg(_in_order(F.col("ring"), "number").alias("rings"))
     )
 
 
-def _nested(rings: DataFrame) -> DataFrame:
-    """Each relation's ``geometry``. A ring inside an odd number of others is a hole in the smallest."""
-    ring, shape = F.col("ring"), F.array(F.array("ring"))
-    around = {"area_id": "ring_id", "owner": "relation_id", "extent": F.abs("size"), "geometry": shape}
-    several = rings.where("rings > 1")
-    index = AreaIndex.build(several.select(aliased(around | bounds(shape))), ["owner", "extent"])
-    # The middle of a side, because rings may touch at their corners.
-    lat, lon = ((F.get(ring, 0)[axis] + F.get(ring, 1)[axis]) / 2 for axis in "yx")
-    holes = (
-        index.locate(several.select("relation_id", "ring_id", "size", lat.alias("lat"), lon.alias("lon")))
-        .where("owner = relation_id AND extent > abs(size)")
-        .groupBy("ring_id")
-        .agg(F.when(F.count("*") % 2 == 1, F.min_by("area_id", "extent")).alias("shell_id"))
-    )
-    is_hole = F.isnotnull("shell_id")
-    wound = F.when(is_hole == (F.col("size") > 0), F.reverse(ring)).otherwise(ring)
-    return (
-        rings.join(holes, "ring_id", "left")
-        .groupBy("relation_id", F.coalesce("shell_id", "ring_id").alias("polygon_id"))
-        .agg(_in_order(wound, is_hole, "ring_id").alias("polygon"))
-        .groupBy("relation_id")
-        .agg(_in_order(F.col("polygon"), "polygon_id").alias("geometry"))
-    )
+def _polygons(rings: Column, shells: Column) -> Column:
+    """The rings as a geometry, given the shell of each: shells counter-clockwise, and their holes clockwise."""
+    numbers = F.transform(shells, lambda _, number: number)
+
+    def wound(number: Column) -> Column:
+        ring = rings[number]
+        return F.when((shells[number] == number) == (signed_area(ring) > 0), ring).otherwise(F.reverse(ring))
+
+    def polygon(shell: Column) -> Column:
+        holes = F.filter(numbers, lambda number: (shells[number] == shell) & (number != shell))
+        return F.transform(F.array_prepend(holes, shell), wound)
+
+    return F.transform(F.array_distinct(shells), polygon)
 
 
 def assemble_relations(members: DataFrame, way_nodes: DataFrame, nodes: DataFrame, lake: Lake) -> DataFrame:
     """Store one row per ``relation_id`` of the members, with its ``status`` and, if that is ok, its ``wkb``.
 
-    A relation is 'incomplete' if a way or node is missing, and else may be 'open_ring' or
-    'self_crossing'. Shells run counter-clockwise and holes clockwise.
+    A relation is 'incomplete' without ways or if a way or node is missing, 'open' unless all its ways close
+    into rings, and 'invalid' if those make no valid multipolygon. An ok one also has its numbers of
+    ``polygons``, ``holes`` and ``points``, and its surface in plane degrees as ``area_deg2``.
     """
     lines = materialize(_member_lines(members, way_nodes, nodes))
-    relations = lines.groupBy("relation_id").agg(
-        F.count("*").cast("int").alias("ways"), F.every(F.isnotnull("line")).alias("complete")
-    )
-    geometry = F.col("geometry")
-    status = (
-        F.when(~F.col("complete"), "incomplete")
-        .when(geometry.isNull() | has_open_ring(geometry), "open_ring")
-        .when(has_self_crossing(geometry), "self_crossing")
-        .otherwise("ok")
-    )
-    valid = F.when(F.col("status") == "ok", geometry)
-    assembled = (
-        relations.join(_nested(materialize(_rings(lines))), "relation_id", "left")
-        .withColumn("status", status)
-        .select("relation_id", "ways", "status", *aliased(part_counts(valid) | {"wkb": to_wkb(valid)}))
-    )
-    return overwrite_parquet(assembled, lake.processed("relations"))
+    relations = lines.groupBy("relation_id").agg(F.every(F.isnotnull("line")).alias("complete"))
+    nested = _rings(lines).withColumn("shells", shell_numbers(F.col("rings")))
+    shaped = with_column_once(nested, "geometry", _polygons(F.col("rings"), F.col("shells")))
+    geometry, counts = F.col("geometry"), part_counts(F.col("geometry"))
+    measures = {
+        "status": F.when(geometry.isNull(), "invalid").otherwise("ok"),
+        "polygons": counts["polygons"],
+        "holes": counts["rings"] - counts["polygons"],
+        "points": counts["points"],
+        "area_deg2": plane_area(geometry),
+        "wkb": to_wkb(geometry),
+    }
+    assembled = relations.join(shaped.select("relation_id", *aliased(measures)), "relation_id", "left")
+    status = F.coalesce("status", F.when(F.col("complete"), "open").otherwise("incomplete"))
+    return overwrite_parquet(assembled.withColumn("status", status).drop("complete"), lake.processed("relations"))

@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskfuse.functions.grid import WORLD
 from riskfuse.operators.latest import latest_per_key
 
 
 def current_elements(ingested: DataFrame) -> DataFrame:
-    """The newest version of each way and relation, unless that deletes it."""
+    """The newest version of each element, unless that deletes it."""
     return latest_per_key(ingested, ["id", "kind"], "version", "object_key").where("NOT deleted")
 
 
+def nodes_among(elements: DataFrame) -> DataFrame:
+    """The nodes that have a valid location."""
+    return elements.where((F.col("kind") == "node") & WORLD.holds(F.col("lat"), F.col("lon")))
+
+
 def ways_among(elements: DataFrame) -> DataFrame:
     """The ways, by ``way_id``."""
     return elements.where("kind = 'way'").withColumnRenamed("id", "way_id")
@@ -22,6 +28,6 @@ def way_entries(ways: DataFrame) -> DataFrame:
 
 
 def relation_members(elements: DataFrame) -> DataFrame:
-    """One row per ``relation_id`` and member ``way_id``."""
+    """One row per ``relation_id`` and member ``way_id``, which is null for a relation without ways."""
     relations = elements.where("kind = 'relation'")
-    return relations.select(F.col("id").alias("relation_id"), F.explode("refs").alias("way_id"))
+    return relations.select(F.col("id").alias("relation_id"), F.explode_outer("refs").alias("way_id"))

@@ -39,12 +39,8 @@ def sampled_share(target: list[tuple], covers: list[list[tuple]], samples: int =
 
 def crosses_itself(ring: list) -> bool:
     """Compares all pairs of segments, in exact arithmetic."""
-
-    def turn(a, b, c):
-        return (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
-
     pairs = combinations(pairwise([tuple(map(Fraction, point)) for point in ring]), 2)
-    return any(turn(a, b, c) * turn(a, b, d) < 0 and turn(c, d, a) * turn(c, d, b) < 0 for (a, b), (c, d) in pairs)
+    return any(_cross(*one, *other) for one, other in pairs)
 
 
 def distance_km(one: tuple[float, float], other: tuple[float, float]) -> float:
@@ -79,3 +75,37 @@ def distances(edges: list[tuple], sources: list) -> dict:
 def components(edges: list[tuple]) -> dict:
     """Each node's least connected node over edges ``(src, dst)``."""
     return _settle([(*edge, None) for edge in edges], [(node, node) for edge in edges for node in edge])
+
+
+def _turn(a: tuple, b: tuple, c: tuple) -> Fraction:
+    return (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
+
+
+def _cross(a: tuple, b: tuple, c: tuple, d: tuple) -> bool:
+    return _turn(a, b, c) * _turn(a, b, d) < 0 and _turn(c, d, a) * _turn(c, d, b) < 0
+
+
+def shells(rings: list[list]) -> list[int] | None:
+    """Each ring's shell, or None for an invalid multipolygon, by cutting all sides at all corners on them."""
+    corners, paths = {point for ring in rings for point in ring}, []
+    for ring in rings:
+        paths.append([])
+        for a, b in pairwise(ring):
+            on_side = (point for point in corners if _turn(a, b, point) == 0 and min(a, b) <= point <= max(a, b))
+            paths[-1] += pairwise(sorted(on_side, reverse=b < a))
+    pieces = [piece for path in paths for piece in path]
+    if any(len({a for a, _ in path}) < max(len(path), 3) for path in paths):
+        return None
+    for (a, b), (c, d) in combinations(pieces, 2):
+        if {a, b} == {c, d} or _cross(a, b, c, d):
+            return None
+
+    def within(piece: tuple, path: list[tuple]) -> bool:
+        x, y = (Fraction(one + other, 2) for one, other in zip(*piece))
+        return sum((a[1] > y) != (b[1] > y) and (_turn(a, b, (x, y)) > 0) == (b[1] > a[1]) for a, b in path) % 2 == 1
+
+    sides = [[{within(piece, other) and other is not path for piece in path} for other in paths] for path in paths]
+    if any(len(found) > 1 for row in sides for found in row):
+        return None
+    around = [[at for at, found in enumerate(row) if True in found] for row in sides]
+    return [max(outer, key=lambda o: len(around[o])) if len(outer) % 2 else at for at, outer in enumerate(around)]

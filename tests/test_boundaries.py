@@ -1,5 +1,6 @@
 """Reprojecting polygons, and assembling them from ways."""
 
+import json
 import random
 
 import pytest
@@ -38,6 +39,19 @@ def test_published_examples_of_each_projection(spark, tables):
     assert found == {srid: pytest.approx(example[2:], abs=3e-7) for srid, example in examples.items()}
 
 
+def test_further_systems_come_from_a_table(spark, tables, tmp_path):
+    sweden = {"srid": 3006, "projection": "transverse_mercator", "radius": 6_378_137, "inverse_flattening": 298.257222101}
+    sweden |= {"lat": 0, "lon": 15, "scale": 0.9996, "easting": 500_000, "northing": 0}
+    table, place = tmp_path / "systems.json", [(674_032, 6_580_822)]
+    data_dir = tables(map_areas=[area(srid, place, srid=srid) for srid in (3006, 25833)])
+    table.write_text(json.dumps(sweden))
+    layer = boundaries_reproject_any_crs(spark, data_dir, definitions=str(table))
+    assert_rows(layer.selectExpr("round(min_lon, 2)", "round(min_lat, 2)"), [(18.06, 59.33)] * 2)
+    table.write_text(json.dumps(sweden | {"scale": None}))
+    with pytest.raises(ValueError, match="3006 lacks .'scale'"):
+        boundaries_reproject_any_crs(spark, data_dir, definitions=str(table))
+
+
 def test_the_general_conversion_agrees_with_the_short_one(spark, medium_data):
     short = boundaries_reproject(spark, medium_data)
     assert_rows(boundaries_reproject_any_crs(spark, medium_data).join(short, "area_id", "semi"), rows_of(short))
@@ -53,15 +67,16 @@ def test_the_stored_layer_has_the_geometry_and_the_rest_is_set_aside(spark, tabl
     assert_rows(aside, [(2, "unknown_srid"), (3, "unreadable")])
 
 
-def test_an_outline_must_be_closed_complete_and_touch_the_box(spark, tables):
+def test_an_outline_must_be_closed_complete_and_touch_the_box(spark, tables, lake):
     nodes = [node(1, 1.0, 1.0), node(2, 1.0, 5.0), node(3, 5.0, 5.0), node(4, 0.5, 0.5), node(4, 6.0, 6.0, version=2)]
     tagged = ways(
         building={1: [1, 2, 3, 1], 2: [1, 2, 3, 4], 3: [1, 2, 1], 4: [1, 2, 9, 1], 5: [4, 2, 3, 4]},
         barrier={6: [1, 2, 3, 1]},
     )
     wkb = multipolygon(polygon([(1, 1), (5, 1), (5, 5), (1, 1)])).hex().upper()
-    layer = boundaries_from_map(spark, tables(map_nodes=nodes, **tagged), box=(0, 0, 1, 1))
+    layer = boundaries_from_map(spark, tables(map_nodes=nodes, **tagged), lake.root, box=(0, 0, 1, 1))
     assert_rows(layer, [(1, "building", None, 4, wkb)])
+    assert_rows(spark.read.parquet(lake.processed("outlines")).select("tags"), [('{"building": "yes"}',)])
 
 
 def test_relations_are_chained_nested_and_wound(spark, tables, lake):
@@ -90,8 +105,8 @@ def test_relations_are_chained_nested_and_wound(spark, tables, lake):
         [
             (1, "ok", [[4.0], [25.0, -1.0], [100.0, -49.0]]),
             (2, "ok", [[1.0]]),
-            (3, "open_ring", None),
-            (4, "self_crossing", None),
+            (3, "open", None),
+            (4, "invalid", None),
             (5, "incomplete", None),
             (6, "incomplete", None),
         ],

@@ -41,6 +41,7 @@ def test_landed_files_go_through_to_the_daily_index(spark, lake, tmp_path):
     assert [main(command) for command in commands] == [0] * len(commands)
     assert_rows(spark.read.parquet(lake.curated("compact")).drop("timestamp"), [("LON", 2.67)])
     assert spark.read.parquet(lake.processed("weather_stream")).count() == 1
+    assert_rows(publish_tables(spark, lake), [("weather_reports", 1), ("demographics", 1)])
 
 
 def test_ingested_files_become_a_data_folder_in_which_later_fetches_win(spark, lake, tmp_path):
@@ -69,12 +70,14 @@ def test_a_landed_extract_goes_through_to_the_boundary_table(spark, lake, tmp_pa
         <relation id="2"><member type="way" ref="4"/><tag k="boundary" v="far away"/></relation>
         <relation id="3"><member type="way" ref="1"/><tag k="boundary" v="left open"/></relation>
     """
-    (tmp_path / "city.osm").write_text(f"<osm>{nodes}{others}</osm>".ljust(50_000))
+    (tmp_path / "city.osm").write_text(f"<osm>{nodes}{others}</osm>")
     ingest = ["ingest", "osm-xml", str(tmp_path / "city.osm"), "--lake", lake.root]
     commands = [ingest, [*ingest, "--ways"], ["boundaries", "--lake", lake.root, "--box", "0", "0", "1", "1"]]
     assert [main(command) for command in commands] == [0, 0, 0]
     stored = spark.read.parquet(lake.processed("boundaries")).select("area_id", "name", "kind", "admin_level", "points")
     assert_rows(stored, [(3, "London", "boundary", 8, 5), (6, None, "landuse", None, 4)])
+    tags = spark.read.parquet(lake.processed("boundaries")).where("area_id = 6").select("tags")
+    assert_rows(tags, [('{"landuse":"grass"}',)])
     assert_rows(spark.read.parquet(lake.quarantine("map_areas")).select("area_id", "status"), [(7, "missing")])
     counts = {"map_nodes": 7, "map_ways": 4, "way_nodes": 14, "map_areas": 2}
     assert_rows(publish_tables(spark, lake), counts.items())
