@@ -17,7 +17,7 @@ from riskfuse.llm import batches
 from riskfuse.llm.batches import Words, as_lists, offsets_of, per_text, run_sums
 from riskfuse.llm.documents import WORD
 from riskfuse.llm.line_chain import LineChain
-from riskfuse.llm.sampling import sample_per_group
+from riskfuse.llm.sampling import sample_rows
 from riskfuse.llm.shapes import SHAPE_FEATURES, shape_features
 
 _SYMBOL = "[#*$%&|<>]"
@@ -88,8 +88,7 @@ def _breaks_a_rule(line: Column) -> Column:
 
 
 def _bounded_sample(rows: DataFrame, docs: int, doc_chars: int) -> DataFrame:
-    usable = rows.where(F.length("text") <= doc_chars).withColumn("all", F.lit(0))
-    return sample_per_group(usable, "all", "text", docs)
+    return sample_rows(rows.where(F.length("text") <= doc_chars), "text", docs)
 
 
 def mark_lines_by_rule(

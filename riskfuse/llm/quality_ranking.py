@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from riskfuse.lake import materialize, materialize_measured
 from riskfuse.llm.batches import Words, as_lists, flat_lists, hash_strings, owners_of, per_text
-from riskfuse.llm.sampling import sample_per_group
+from riskfuse.llm.sampling import sample_per_group, sample_rows
 from riskfuse.llm.shapes import SHAPE_FEATURES, shape_features
+from riskfuse.operators.partitioning import tasks_for
 
 _WORD_BUCKETS = 256
 _FEATURES = len(SHAPE_FEATURES) + _WORD_BUCKETS
@@ -64,8 +65,8 @@ def fit_ranker(preferences: DataFrame, max_pairs: int = 20_000, ridge: float = 1
 
     Repeated pairs count once. Without any pair, all weights are 0.
     """
-    pairs = preferences.select("better", "worse", F.lit(0).alias("all"))
-    sample = sample_per_group(pairs, "all", F.struct("better", "worse"), max_pairs)
+    sample = sample_rows(preferences.select("better", "worse"), F.struct("better", "worse"), max_pairs)
+    sample = sample.repartition(tasks_for(sample.sparkSession, 0), "place")
     sides = [per_text(_feature_lists, "array<float>", side).alias(side) for side in ("better", "worse")]
     differences = sample.select("place", *sides).select("place", F.zip_with("better", "worse", lambda a, b: a - b))
     gaps = flat_lists(differences.toArrow().sort_by("place").column(1))[0].reshape(-1, _FEATURES).astype(float)

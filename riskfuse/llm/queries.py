@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskfuse.lake import materialize
 from riskfuse.llm.documents import fold, read_corpus_table, with_label
 from riskfuse.llm.exact_dedup import find_exact_duplicates
 from riskfuse.llm.html.extraction import extract_main_text
@@ -115,7 +116,8 @@ def predicted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned from two thirds of the labels."""
     docs, held_out = _documents(spark, data_dir), _held_out(3, 1)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    ranking = Ranking.of(docs, fit_ranker(preferences_from_labels(with_label(docs, labels, "quality"))))
+    examples = materialize(with_label(docs, labels, "quality", docs_per_label=1000))
+    ranking = Ranking.of(docs, fit_ranker(preferences_from_labels(examples)))
     quantile = ranking.best_quantile(with_label(ranking.strengths, labels, "quality", "strength"))
     return ranking.classify(quantile).select("doc_id", held_out, "score", "predicted", "strength")
 

@@ -9,14 +9,32 @@ from riskfuse.operators.ranking import top_per_group
 _LOTS = 2**53
 
 
-def sample_per_group(rows: DataFrame, group: str, content: Column | str, count: int) -> DataFrame:
-    """Up to ``count`` rows of distinct ``content`` from each non-null group, numbered from 1 in ``place``.
+def _with_lots(rows: DataFrame, content: Column | str) -> DataFrame:
+    return rows.withColumn("lot", F.pmod(F.xxhash64(content), F.lit(_LOTS)))
 
-    Rows are drawn by a hash of their content. A first pass estimates each group's size, so that the
-    second lets only about twice ``count`` of its rows through to a shuffle, however large it is.
-    """
-    drawn = rows.where(F.col(group).isNotNull()).withColumn("lot", F.pmod(F.xxhash64(content), F.lit(_LOTS)))
-    sizes = drawn.groupBy(group).agg(F.approx_count_distinct("lot", 0.1).alias("lots"))
+
+def _number_of_lots() -> Column:
+    return F.approx_count_distinct("lot", 0.1).alias("lots")
+
+
+def _draw(drawn: DataFrame, groups: list[str], lots: Column | int, count: int) -> DataFrame:
     # The margin makes it all but certain that enough rows are let through.
-    lucky = join_lookup(drawn, sizes, [group]).where(F.col("lot") / _LOTS * F.col("lots") <= 2 * count + 20)
-    return top_per_group(lucky.dropDuplicates([group, "lot"]), [group], ["lot"], count).drop("lot", "lots")
+    lucky = drawn.where(F.col("lot") / _LOTS * lots <= 2 * count + 20).dropDuplicates([*groups, "lot"])
+    return top_per_group(lucky, groups, ["lot"], count).drop("lot", "lots")
+
+
+def sample_rows(rows: DataFrame, content: Column | str, count: int) -> DataFrame:
+    """Up to ``count`` rows of distinct ``content``, numbered from 1 in ``place``.
+
+    Rows are drawn by a hash of their content. A first pass estimates how many there are, so that the
+    second lets only about twice ``count`` of them through to a shuffle, however large the table is.
+    """
+    drawn = _with_lots(rows, content)
+    return _draw(drawn, [], drawn.agg(_number_of_lots()).first()[0], count)
+
+
+def sample_per_group(rows: DataFrame, group: str, content: Column | str, count: int) -> DataFrame:
+    """As :func:`sample_rows`, for each non-null group."""
+    drawn = _with_lots(rows.where(F.col(group).isNotNull()), content)
+    sized = join_lookup(drawn, drawn.groupBy(group).agg(_number_of_lots()), [group])
+    return _draw(sized, [group], F.col("lots"), count)
