@@ -56,5 +56,6 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
     hosted = pages.select(F.col("page_id").cast("long"), "url", _host(), readable("html").alias("html"))
-    texts = join_lookup(hosted, wrappers, ["host"], "left").mapInArrow(_main_texts, "page_id long, url string, text string")
+    wrapped = join_lookup(hosted, wrappers, ["host"], "left")
+    texts = wrapped.mapInArrow(_main_texts, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))

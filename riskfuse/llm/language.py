@@ -16,16 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfuse.lake import materialize_measured
-from riskfuse.llm.batches import (
-    as_structs,
-    kept_by_workers,
-    offsets_of,
-    per_text,
-    ranges,
-    readable,
-    run_sums,
-    utf8_bytes,
-)
+from riskfuse.llm.batches import as_structs, kept_by_workers, offsets_of, per_text, readable, run_sums, utf8_bytes
 from riskfuse.llm.sampling import sample_per_group
 
 UNDETERMINED = "und"
@@ -124,10 +115,10 @@ class LanguageModel:
         ]
         data, offsets = _letters(texts)
         sizes = np.diff(offsets)
-        first_lanes = offsets_of(-(-sizes // _LANE_BYTES))
-        lanes = np.full(first_lanes[-1] * _LANE_BYTES, _FILLER, np.uint8)
-        lanes[ranges(first_lanes[:-1] * _LANE_BYTES, sizes)] = data
-        lanes = np.ascontiguousarray(lanes.reshape(-1, _LANE_BYTES).T)
+        padding = -sizes % _LANE_BYTES
+        first_lanes = offsets_of(sizes + padding) // _LANE_BYTES
+        padded = np.insert(data, np.repeat(offsets[1:], padding), _FILLER)
+        lanes = np.ascontiguousarray(padded.reshape(-1, _LANE_BYTES).T)
 
         bits = np.array([run_sums(one.phrases(lanes), first_lanes) * one.bits_per_phrase for one in self._counters])
         # Plain bytes compete too, so a text that no language helps to code is believed to be in none.

@@ -164,4 +164,5 @@ def judge_lines(
     measures = per_text(lambda texts: _measure(texts, chain), _MEASURES)
     measured = docs.select("doc_id", measures.alias("measures")).select("doc_id", "measures.*")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("content_share") >= min_content_share)})
+    kept = ~failed & (F.col("content_share") >= min_content_share)
+    return measured.withColumns({"base_failed": failed, "kept": kept})

@@ -11,8 +11,9 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskfuse.lake import materialize_measured
@@ -153,6 +154,16 @@ def _lined_up(census: Census, seed: int) -> DataFrame:
     return placed.withColumn("before", F.expr("earlier + so_far - size"))
 
 
+def _cuts(spark: SparkSession, flow: Mapping[Pattern, Mapping[Source, int]]) -> DataFrame:
+    """For each ``pattern``, 0 and then the ``ends`` of the parts of its line that its sources take in turn."""
+    cuts = [
+        (list(pattern), list(accumulate((routes.get(source, 0) for source in pattern), initial=0)))
+        for pattern, routes in flow.items()
+    ]
+    plan = spark.createDataFrame(cuts, "sources array<string>, ends array<long>")
+    return plan.select(F.to_json("sources").alias("pattern"), "ends")
+
+
 def mix_sources(census: Census, targets: Mapping[Source, float], max_repeats: float = 2, seed: int = 0) -> DataFrame:
     """Take each source's target of words from its documents, none more than ``max_repeats`` times.
 
@@ -162,12 +173,7 @@ def mix_sources(census: Census, targets: Mapping[Source, float], max_repeats: fl
     Repeated rows count as so many documents. The same seed gives the same mix, whatever the row order.
     """
     flow = route_words(census.patterns, {source: round(words) for source, words in targets.items()}, max_repeats)
-    deliveries = []
-    for pattern, routes in flow.items():
-        ends = [sum(routes.get(source, 0) for source in pattern[:count]) for count in range(len(pattern) + 1)]
-        deliveries.append((list(pattern), ends))
-    plan = census.sized.sparkSession.createDataFrame(deliveries, "sources array<string>, ends array<long>")
-    planned = join_lookup(_lined_up(census, seed), plan.select(F.to_json("sources").alias("pattern"), "ends"), ["pattern"])
+    planned = join_lookup(_lined_up(census, seed), _cuts(census.sized.sparkSession, flow), ["pattern"])
 
     def taken_by(position: Column) -> Column:
         """The document's words among the first so many of its pattern's endless line."""

@@ -66,15 +66,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, beside the size and target of its source."""
     census = Census.of(_documents(spark, data_dir))
     targets = recipe_targets(census)
-    sources = spark.createDataFrame(
-        [([source], size, targets[source]) for source, size in census.source_sizes.items()],
-        "sources array<string>, source_size long, target double",
-    )
+    figures = [([source], size, targets[source]) for source, size in census.source_sizes.items()]
+    sources = spark.createDataFrame(figures, "sources array<string>, source_size long, target double")
     # As JSON, a null source can be joined on.
-    mix, sources = (
-        rows.withColumn("sources", F.to_json("sources")) for rows in (mix_sources(census, targets, MAX_REPEATS), sources)
-    )
-    return join_lookup(mix, sources, ["sources"]).select("doc_id", "size", "source_size", "target", "taken")
+    as_json = {"sources": F.to_json("sources")}
+    mix = mix_sources(census, targets, MAX_REPEATS).withColumns(as_json)
+    described = join_lookup(mix, sources.withColumns(as_json), ["sources"])
+    return described.select("doc_id", "size", "source_size", "target", "taken")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,10 +35,11 @@ TEMPLATES = {
 
 def made_up_page(chance: random.Random, template: str) -> tuple[str, str]:
     title, *paragraphs = prose(chance, 5), *(prose(chance, 40) for _ in range(chance.randint(2, 6)))
+    comments = [f"<div class=c><b>{at}</b><p>{prose(chance, 30)}</div>" for at in range(chance.randrange(9))]
     parts = {
         "body": "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
         "links": "".join(f"<li><a href=/>{prose(chance, 4)}</a></li>" for _ in range(5)),
-        "comments": "".join(f"<div class=c><b>{at}</b><p>{prose(chance, 30)}</div>" for at in range(chance.randrange(9))),
+        "comments": "".join(comments),
         "stock": chance.choice(["Buy one.", "Buy two."]),
     }
     page = template.format(title=title, a=prose(chance, 9), b=prose(chance, 9), **parts)
@@ -70,7 +71,7 @@ def test_the_job_gives_the_blocks_of_each_article(spark, medium_data):
         ("<p>caf&eacute; &#38;amp;\n <b>bo</b>ld<br>next<p>1 &lt; 2", ["café &amp; bold next", "1 < 2"]),
         ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- c --><![x]>plain", ["plain"]),
         ("<article><p>one<span hidden>no</span> <span class=ad>no</span>two<ul><li>a<li>b</ul>", ["one two", "a", "b"]),
-        ("<form><nav>menu</nav><div class=with-sidebar><h1>title</h1><p>a whole page</div></form>", ["title", "a whole page"]),
+        ("<form><nav>menu</nav><div class=with-sidebar><h1>title</h1><p>all</div></form>", ["title", "all"]),
         ("<article><p>see <a href=x>this</a></p><ul><li><a href=y>more</a></ul></article>", ["see this"]),
         ("<nav>menu</nav><footer>end</footer>", []),
         ("<div>" * 5000 + "deep", ["deep"]),
@@ -96,7 +97,8 @@ def test_no_markup_is_an_error(bits):
 def test_odd_rows(spark):
     long_text, copied = ["word " * 50 + str(at) for at in range(20_000)], "<h1>Same</h1><p>The same story."
     rows = [(1, "http://a.example", None), (2, "http://a.example", ""), (None, None, copied), (3, "no url", copied)]
-    rows += [(4, "http://b.example", copied)] * 2 + [(5, "http://B.example:80/", f"{copied}<!--{at}-->") for at in range(4)]
+    rows += [(4, "http://b.example", copied)] * 2
+    rows += [(5, "http://B.example:80/", f"{copied}<!--{at}-->") for at in range(4)]
     rows.append((6, "http://c.example", "".join(f"<div class=n{text[-3:]}x><p>{text}</div>" for text in long_text)))
     expected = [(1, ""), (2, ""), (6, "\n\n".join(long_text))]
     expected += [(page_id, "Same\n\nThe same story.") for page_id in (None, 3, 4, 4, 5, 5, 5, 5)]

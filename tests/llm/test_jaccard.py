@@ -69,7 +69,8 @@ def test_similar_sets_always_share_a_signature(threshold):
         differing = int(len(union) * (1 - scheme.threshold))
         side = np.append(chance.choice([0, 1], differing, p=chance.dirichlet([1, 1])), [2] * (len(union) - differing))
         smaller, larger = sorted((side != 0, side != 1), key=np.sum)
-        (own, indexed), (probes, _) = (scheme.signatures(int(s.sum()), union[s], frequencies[s]) for s in (smaller, larger))
+        own, indexed = scheme.signatures(int(smaller.sum()), union[smaller], frequencies[smaller])
+        probes, _ = scheme.signatures(int(larger.sum()), union[larger], frequencies[larger])
         similar += bool(np.intersect1d(own[:indexed], probes).size)
     assert similar == 1500
 

@@ -22,7 +22,8 @@ SYLLABLES = {"aa": "ta ke ri mo nu sa le", "bb": "zor blü gna ost ich", "cc": "
 def model(spark):
     chance = random.Random(7)
     rows = [(prose(chance, 200, SYLLABLES[lang]), lang) for lang in ["aa"] * 200 + ["bb"] * 20 + ["cc"]]
-    return fit_languages(frame(spark, [*rows, (None, "dd"), ("12", "dd"), ("unlabelled", None)], "text string, lang string"))
+    rows += [(None, "dd"), ("12", "dd"), ("unlabelled", None)]
+    return fit_languages(frame(spark, rows, "text string, lang string"))
 
 
 @given(st.text("abc", min_size=1, max_size=60), st.text("abcd", max_size=60))
@@ -40,7 +41,8 @@ def test_the_job_is_right_on_held_out_documents_and_never_sees_their_labels(spar
     held_out = guesses.where("held_out").join(docs, "doc_id")
     count, accuracy = held_out.agg(F.count("*"), F.avg(F.expr("int(lang = lang_pred)"))).first()
     assert 200 < count < 300 and accuracy > 0.98
-    docs.withColumn("lang", F.when(fold(4) == 2, "xx").otherwise(docs.lang)).write.parquet(f"{tmp_path}/documents.parquet")
+    relabelled = docs.withColumn("lang", F.when(fold(4) == 2, "xx").otherwise(docs.lang))
+    relabelled.write.parquet(f"{tmp_path}/documents.parquet")
     assert_rows(queries.predicted_languages(spark, str(tmp_path)), rows_of(guesses))
 
 
@@ -55,7 +57,8 @@ def test_a_rare_language_holds_its_own_and_the_whole_text_counts(spark, model):
 
 def test_unwanted_and_unknown_languages_are_rejected(spark, model):
     chance = random.Random(9)
-    docs = frame(spark, enumerate([prose(chance, 30), prose(chance, 30, SYLLABLES["bb"]), "文字" * 30, "1 + 2", None]))
+    texts = [prose(chance, 30), prose(chance, 30, SYLLABLES["bb"]), "文字" * 30, "1 + 2", None]
+    docs = frame(spark, enumerate(texts))
     assert_rows(keep_languages(docs, model).select("doc_id"), [(0,), (1,)])
     assert_rows(keep_languages(docs, model, ["bb"]), rows_of(docs.where("doc_id = 1")))
     assert_rows(keep_languages(docs, LanguageModel({})).select("doc_id"), [(0,), (1,), (2,)])

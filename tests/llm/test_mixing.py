@@ -66,8 +66,9 @@ def test_overlapping_sources_get_their_targets_from_their_own_documents(spark):
     assert mix.where("size > 0 AND taken % size != 0").count() <= 2
 
     shuffled = Census.of(docs.repartition(7), F.col("tags"))
-    same, other = (dict(rows_of(mix_sources(shuffled, targets, seed=seed).select("doc_id", "taken"))) for seed in (0, 1))
-    assert dict(rows_of(mix.select("doc_id", "taken"))) == same != other
+    mixes = mix, mix_sources(shuffled, targets), mix_sources(shuffled, targets, seed=1)
+    first, same, other = (dict(rows_of(some.select("doc_id", "taken"))) for some in mixes)
+    assert first == same != other
     with pytest.raises(ValueError, match="combinations"):
         Census.of(docs, F.col("tags"), max_patterns=3)
 

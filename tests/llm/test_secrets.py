@@ -59,8 +59,8 @@ def test_a_token_counts_only_with_its_checksum_or_structure(spark):
         "jwt": f"{header}.{claims}.{body}",
         "private_key": f"-----BEGIN EC PRIVATE KEY-----\n{body}\n{body}\n-----END EC PRIVATE KEY-----",
     }
-    places = {"jwt": 4, "private_key": 11}
-    spoiled = [token[: places.get(kind, 20)] + "X" + token[places.get(kind, 20) + 1 :] for kind, token in tokens.items()]
+    places = dict.fromkeys(tokens, 20) | {"jwt": 4, "private_key": 11}
+    spoiled = [f"{tokens[kind][:at]}X{tokens[kind][at + 1 :]}" for kind, at in places.items()]
     docs = frame(spark, enumerate(f"é {token}, then" for token in [*tokens.values(), *spoiled]))
     found = find_secrets(docs, FORMAT_RULES).selectExpr("doc_id", "inline(secrets)").drop("value_start")
     assert_rows(found, [(at, kind, 2, 2 + len(token)) for at, (kind, token) in enumerate(tokens.items())])

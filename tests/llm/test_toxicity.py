@@ -62,7 +62,8 @@ def test_every_passage_of_a_long_text_is_found(spark, model):
     assert (toxic.predicted, clean.predicted, clean.passages) == (1, 0, [])
     assert len(toxic.passages) == 2
     for passage, start in zip(toxic.passages, (20_000, 29_003)):
-        assert start - 200 < passage.start <= start and start + 3 <= passage.end < start + 200 and passage.e_value < 0.01
+        assert start - 200 < passage.start <= start and start + 3 <= passage.end < start + 200
+        assert passage.e_value < 0.01
 
 
 def test_odd_rows_are_clean(odd_docs, model):
