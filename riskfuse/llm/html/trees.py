@@ -12,7 +12,8 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 # HTML elements by what they are for.
-PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption caption summary".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADINGS | frozenset("p ul ol li dl dt dd blockquote pre figure figcaption caption summary".split())
 _LAYOUT_TAGS = frozenset("div section table tr td center".split())
 _CHROME_TAGS = frozenset("nav header footer aside form menu dialog".split())
 _OTHER_BLOCK_TAGS = frozenset("article main hgroup address details fieldset thead tbody tfoot th".split())
@@ -29,17 +30,20 @@ _CLOSES["tr"] = {"tr", "td", "th"}
 _CHROME_WORDS = frozenset(
     """ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb
     breadcrumbs pagination pager masthead header footer contentinfo sidebar complementary widget related share
-    social cookie cookies consent notice alert popup modal newsletter subscribe search comment comments replies
+    social cookie cookies consent gdpr notice alert popup modal newsletter subscribe search comment comments
+    commentlist discussion reply replies
     """.split()
 )
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_SEPARATORS = " \t\r\n|/·•»>-"
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # Deeper or more numerous nodes are folded together. Their text stays.
 _MAX_DEPTH = 48
 _MAX_CHILDREN = 32
 
-_LINK_SHARE_OF_MENUS = 0.8
+# A menu is at least this much links, and has no block with more plain characters than a caption.
+_LINK_SHARE_OF_MENUS, _CAPTION_CHARS = 0.6, 60
 
 
 @dataclass(eq=False)
@@ -53,6 +57,7 @@ class Node:
     elements: int = 0
     chars: int = 0
     link_chars: int = 0
+    has_paragraph: bool = False
     children: dict[tuple, "Node"] = field(default_factory=dict)
 
     def descendants(self) -> Iterator["Node"]:
@@ -76,6 +81,19 @@ class Page(NamedTuple):
     blocks: list[Block]
 
 
+def _is_named_as_chrome(tag: str, attributes: dict[str, str]) -> bool:
+    # The id of a heading is made of its own words.
+    names = " ".join(attributes.get(name, "") for name in ("class", "role", "" if tag in HEADINGS else "id"))
+    return not _CHROME_WORDS.isdisjoint(map(str.lower, _NAME_PARTS.findall(names)))
+
+
+def _classes(tag: str, attributes: dict[str, str]) -> tuple[str, ...]:
+    """The names that an element has on other pages too: its classes or else its id, without serial numbers."""
+    if "class" in attributes or tag in PROSE_TAGS:
+        return tuple(sorted(set(re.sub(r"[-_]\d{3,}\b", "", attributes.get("class", "")).split())))
+    return tuple(re.sub(r"[-_]\d+\b", "", attributes.get("id", "")).split())
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -83,6 +101,7 @@ class _TreeBuilder(HTMLParser):
         # The node of an element that is not shown is None.
         self._open: list[tuple[str, Node | None]] = [("body", self.page.root)]
         self._open_tags, self._parts, self._link_depth = Counter(), [], 0
+        self._plain_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -92,14 +111,14 @@ class _TreeBuilder(HTMLParser):
         if tag in _VOID_TAGS or tag in _PAGE_TAGS:
             return
         given = {name: value or "" for name, value in attrs}
-        names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-        chrome = tag in _CHROME_TAGS or not _CHROME_WORDS.isdisjoint(map(str.lower, _NAME_PARTS.findall(names)))
+        # Classes in listings name kinds of code.
+        chrome = tag in _CHROME_TAGS or (not self._open_tags["pre"] and _is_named_as_chrome(tag, given))
         unseen = tag in _UNSEEN_TAGS or "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
         if tag in _BLOCK_TAGS:
             self._end_block()
             while self._open[-1][0] == "p" or self._open[-1][0] in _CLOSES.get(tag, ()):
                 self._close_last()
-            self._push(tag, None if unseen else self._child(tag, given.get("class", given.get("id", "")), chrome))
+            self._push(tag, None if unseen else self._child(tag, _classes(tag, given), chrome))
         elif unseen or chrome:
             self._push(tag, None)
         elif tag == "a" and "href" in given:
@@ -117,7 +136,10 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if node := self._open[-1][1]:
             self._parts.append(Block(node, data))
-            node.link_chars += len(data.strip()) if self._link_depth else 0
+            chars = len(data.strip(_SEPARATORS))
+            node.chars += chars
+            node.link_chars += chars if self._link_depth else 0
+            self._plain_chars += 0 if self._link_depth else chars
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Skip ``<![`` up to the next ``>``, as browsers do. The inherited method fails on unknown keywords."""
@@ -127,12 +149,12 @@ class _TreeBuilder(HTMLParser):
         super().close()
         self._end_block()
 
-    def _child(self, tag: str, label: str, chrome: bool) -> Node | None:
+    def _child(self, tag: str, classes: tuple[str, ...], chrome: bool) -> Node | None:
         parent = self._open[-1][1]
         if not parent or parent.depth == _MAX_DEPTH:
             return None if chrome else parent
         crowded = len(parent.children) >= _MAX_CHILDREN
-        classes = () if crowded else tuple(sorted(set(re.sub(r"\d+", "0", label).split())))
+        classes = () if crowded else classes
         # Nothing but their position tells the unnamed parts of a layout apart.
         position = len(parent.children) if tag in _LAYOUT_TAGS and not classes and not crowded else None
         key = (tag, classes, chrome, position)
@@ -155,14 +177,15 @@ class _TreeBuilder(HTMLParser):
         if self._parts and (text := " ".join("".join(part.text for part in self._parts).split())):
             node = self._parts[0].node
             self.page.blocks.append(Block(node, text))
-            node.chars += len(text)
-        self._parts.clear()
+            node.has_paragraph |= self._plain_chars > _CAPTION_CHARS
+        self._parts, self._plain_chars = [], 0
 
 
 def _candidates(node: Node, wraps_article: set[Node], in_article: bool = False) -> Iterator[Node]:
     """The nodes that neither say that they surround the article, nor are lists of links."""
-    is_list_of_links = node.children and node.depth and node.link_chars > _LINK_SHARE_OF_MENUS * node.chars
-    if node in wraps_article or not (node.chrome or is_list_of_links):
+    is_box = node.depth and (node.children or node.tag in ("div", "section", "center"))
+    is_menu = is_box and not node.has_paragraph and node.link_chars > _LINK_SHARE_OF_MENUS * node.chars
+    if node in wraps_article or not (node.chrome or is_menu):
         yield node
         for child in node.children.values():
             yield from _candidates(child, wraps_article, in_article or node.tag in ("article", "main"))
@@ -187,6 +210,7 @@ def parse_page(html: str) -> Page:
     for node in reversed(list(root.descendants())):
         node.chars += sum(child.chars for child in node.children.values())
         node.link_chars += sum(child.link_chars for child in node.children.values())
+        node.has_paragraph |= any(child.has_paragraph or child.tag == "h1" for child in node.children.values())
     # A name such as "with-sidebar", or a form around the whole page, must not take the article along.
     path = _path_to(root, "h1") or _path_to(root, "article") or _path_to(root, "main")
     wraps_article = {node for node in path if 2 * (node.chars - node.link_chars) > root.chars - root.link_chars}

@@ -5,13 +5,14 @@ same in a slot from page to page is template. The article is the part of the tre
 """
 
 import json
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, field
 
 import xxhash
 
-from riskfuse.llm.html.trees import PROSE_TAGS, Node, Page
+from riskfuse.llm.html.trees import HEADINGS, PROSE_TAGS, Node, Page
 
 # What stands in a slot on this share of the pages is template. Among plain paragraphs, two pages may agree by chance.
 _CONSTANT_SHARE = 0.8
@@ -101,7 +102,7 @@ class _Induction:
     def wrapper(self) -> Slot:
         template = {slot for slot in self._root.descendants() if self._settle_constants(slot)}
         headlines = (slot for slot in self._root.descendants() if slot.tag == "h1" and self._weight(slot))
-        for slot in (*self._article(self._root).descendants(), *headlines):
+        for slot in (*self._without_side_boxes(self._article(self._root)), *headlines):
             slot.content = slot not in template
         return self._root
 
@@ -122,23 +123,44 @@ class _Induction:
         chars = self._evidence[slot].varying_chars + sum(map(self._weight, slot.children))
         return chars / self._repeats(slot) if slot.children and slot.tag not in PROSE_TAGS else chars
 
+    def _containers(self, slot: Slot) -> list[Slot]:
+        return [child for child in slot.children if child.children and child.tag not in PROSE_TAGS]
+
+    def _loose_weight(self, slot: Slot) -> float:
+        """The varying text that stands in a slot itself, headings aside, and not in its containers."""
+        loose = {part for part in slot.children if part.tag not in HEADINGS} - set(self._containers(slot))
+        return self._evidence[slot].varying_chars + math.fsum(map(self._weight, loose))
+
+    def _article_marks(self, slot: Slot) -> int:
+        """How many of a varying headline, an article element and a main element lie below a slot."""
+        marked = (below for below in slot.descendants() if below.tag in ("h1", "article", "main"))
+        return len({below.tag for below in marked if self._repeats(below) == 1 and self._weight(below)})
+
     def _article(self, slot: Slot) -> Slot:
         """Go down to where the varying text is, as long as one container holds it and no paragraphs are left."""
-        weights = {child: self._weight(child) for child in slot.children}
-        containers = [child for child in slot.children if child.children and child.tag not in PROSE_TAGS]
+        containers = [part for part in self._containers(slot) if any(map(self._loose_weight, part.descendants()))]
         if slot.tag == "article" or not containers:
             return slot
-
-        def names_article(child: Slot) -> bool:
-            marked = (below for below in child.descendants() if below.tag in ("article", "main"))
-            return any(self._repeats(below) == 1 and self._weight(below) for below in marked)
-
-        best = max(containers, key=lambda child: (names_article(child), weights[child]))
-        loose = sum(weights[child] for child in slot.children if child not in containers and child.tag != "h1")
-        sections = sum(child.tag == best.tag == "section" for child in containers)
-        is_one_of_many = sections > 1 or self._repeats(best) > 1.5
-        holds_it = weights[best] > 4 * (loose + self._evidence[slot].varying_chars) and not is_one_of_many
-        return self._article(best) if names_article(best) or holds_it else slot
+        best = max(containers, key=lambda c: (self._article_marks(c), not self._is_side_box(c), self._weight(c)))
+        is_one_of_many = sum(part.tag == best.tag == "section" for part in containers) > 1 or self._repeats(best) > 1.5
+        rivals = sum(self._weight(part) for part in containers if part is not best and not self._is_side_box(part))
+        # A container that is marked as the article needs far less of the text to be believed.
+        needed = self._loose_weight(slot) / 2 if self._article_marks(best) else 4 * self._loose_weight(slot) + rivals
+        holds_it = self._weight(best) > needed and not is_one_of_many
+        return self._article(best) if holds_it or best.tag in ("article", "main") else slot
+
+    def _is_side_box(self, slot: Slot) -> bool:
+        """Whether a slot just lists records, like comments: under a fixed heading, by a form, or on some pages."""
+        if slot.tag not in ("div", "section") or self._loose_weight(slot) or self._article_marks(slot):
+            return False
+        records = [part for part in self._containers(slot) if self._repeats(part) > 1]
+        framed = any(part.tag == "form" or (part.tag in HEADINGS and part.constants) for part in slot.children)
+        return framed or any(self._evidence[record].pages < self._evidence[slot].pages for record in records)
+
+    def _without_side_boxes(self, slot: Slot) -> Iterator[Slot]:
+        yield slot
+        for child in slot.children:
+            yield from () if self._is_side_box(child) else self._without_side_boxes(child)
 
 
 def induce_wrapper(pages: Iterable[Page]) -> Slot:

@@ -28,6 +28,8 @@ TEMPLATES = {
         <ul class=q>{links}</ul></div><div class=w><div class=x><h1>{title}</h1><div class=y>{body}
         <p>Sign up and never miss a story.</p><div class=z>{stock}</div></div><div class=v>{comments}</div></div>
         <div class=u><p>{a}</p><ul>{links}</ul></div></div><div class=f>All rights reserved.</div>""",
+    "numbered.example": """<div class=c1><a href=/>Home</a> | <a href=/a>{a}</a></div><div class=c2><h1>{title}</h1>
+        {body}<div class=c3><h3>What others say</h3>{comments}</div></div><div class=c4><p>{b}</p></div>""",
     "tables.example": """<table><tr><td>{links}<td><h1>{title}</h1>{body}<td><p>{a}</table>
         <p>These terms are long and stand on every page of the site, below whatever else is on it.""",
 }
@@ -73,10 +75,11 @@ def test_the_job_gives_the_blocks_of_each_article(spark, medium_data):
         ("<article><p>one<span hidden>no</span> <span class=ad>no</span>two<ul><li>a<li>b</ul>", ["one two", "a", "b"]),
         ("<form><nav>menu</nav><div class=with-sidebar><h1>title</h1><p>all</div></form>", ["title", "all"]),
         ("<article><p>see <a href=x>this</a></p><ul><li><a href=y>more</a></ul></article>", ["see this"]),
+        ("<h2 id=related-work>Related</h2><pre>x <span class=comment># why</span></pre>", ["Related", "x # why"]),
         ("<nav>menu</nav><footer>end</footer>", []),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_a_page_by_itself(page, blocks):
     assert article_blocks(parse_page(page), None) == blocks
