@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -14,6 +15,11 @@ from riskfuse import filesystem
 _RUN_ID = uuid4().hex
 
 
+@cache
+def _folder_of_local_session() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='riskfuse-')}"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -24,8 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="riskfuse-"))
-        folder = context.getCheckpointDir()
+        folder = _folder_of_local_session()
     return folder.rstrip("/")
 
 

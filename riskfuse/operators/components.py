@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfuse.lake import materialize, materialize_measured
+from riskfuse.operators.joins import join_summary
 
 # What one task holds in memory, and the least that is worth a task of its own.
 EDGES_PER_TASK = 500_000
@@ -98,7 +99,7 @@ def connected_components(graph: Graph, edges_per_task: int = EDGES_PER_TASK) ->
     merged = labels.pop()
     for finer in reversed(labels):
         coarser = merged.toDF("component", "merged")
-        merged = finer.join(coarser, "component", "left").select(
+        merged = join_summary(finer, coarser, ["component"], "left").select(
             "node", F.coalesce("merged", "component").alias("component")
         )
     return merged
