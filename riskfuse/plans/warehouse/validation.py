@@ -57,7 +57,9 @@ def publish(
     return passed.unionByName(refused.withColumn("destination", F.lit("quarantined")))
 
 
-def report_expectations(curated: DataFrame, lake: Lake, expectations: Sequence[Expectation] = EXPECTATIONS) -> DataFrame:
+def report_expectations(
+    curated: DataFrame, lake: Lake, expectations: Sequence[Expectation] = EXPECTATIONS
+) -> DataFrame:
     """Store, log and return which of the expectations the rows meet."""
     report = overwrite_parquet(validate(curated, expectations), lake.curated("expectations"))
     failed = failures(report)

@@ -40,8 +40,8 @@ def test_published_examples_of_each_projection(spark, tables):
 
 
 def test_further_systems_come_from_a_table(spark, tables, tmp_path):
-    sweden = {"srid": 3006, "projection": "transverse_mercator", "radius": 6_378_137, "inverse_flattening": 298.257222101}
-    sweden |= {"lat": 0, "lon": 15, "scale": 0.9996, "easting": 500_000, "northing": 0}
+    sweden = {"srid": 3006, "projection": "transverse_mercator", "radius": 6_378_137, "lat": 0, "lon": 15}
+    sweden |= {"inverse_flattening": 298.257222101, "scale": 0.9996, "easting": 500_000, "northing": 0}
     table, place = tmp_path / "systems.json", [(674_032, 6_580_822)]
     data_dir = tables(map_areas=[area(srid, place, srid=srid) for srid in (3006, 25833)])
     table.write_text(json.dumps(sweden))

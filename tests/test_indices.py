@@ -150,7 +150,7 @@ def test_a_restarted_nightly_run_doubles_nothing(spark, london, lake, resume):
     "job, table, attempts",
     [(loads.daily_warehouse_load, "analytics.uvi", 2), (loads.staging_load_check, "staging.uvi_curated", 3)],
 )
-def test_a_load_that_fails_while_writing_leaves_the_table_as_it_was(spark, london, lake, monkeypatch, job, table, attempts):
+def test_a_load_that_fails_midway_leaves_the_table_intact(spark, london, lake, monkeypatch, job, table, attempts):
     job(spark, london, lake.root)
     before, tried, replace = rows_of(spark.table(table)), [], Warehouse.replace
 

@@ -188,7 +188,8 @@ def test_every_member_of_a_response_is_stored_as_it_landed(spark, tables, lake):
         "rain": {}, "note": "caf\u00e9\n"}"""
     leaves = [("dt", "string", None, "17"), ("main.temp", "string", None, "n/a"), ("note", "string", None, "café\n")]
     leaves += [("main.pressure", "number", 1013.0, None), ("A[0]", "array", None, None), ("A[1].b", "null", None, None)]
-    leaves += [("A[2][0]", "boolean", None, "false"), ("A[2][1]", "number", -25.0, None), ("rain", "object", None, None)]
+    leaves += [("A[2][0]", "boolean", None, "false"), ("A[2][1]", "number", -25.0, None)]
+    leaves += [("rain", "object", None, None)]
     data_dir = tables(weather_files=landed({"a.json": body, "b.json": body, "c.json": body[:-1], "d.txt": body}))
     for _ in range(2):
         stored = weather_all_members(spark, data_dir, lake.root)

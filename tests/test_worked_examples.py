@@ -39,7 +39,13 @@ def regions(spark, tmp_path_factory) -> str:
             (4, "LON", "2024", "-5"),
             (5, "LDS", "2020", "500"),
         ],
-        flood_risks=[("LON", 2024, 0.25), ("LON", 2024, 0.5), ("LON", 2025, 0.5), ("LDS", 2024, 1.0), ("LDS", 2025, 0.5)],
+        flood_risks=[
+            ("LON", 2024, 0.25),
+            ("LON", 2024, 0.5),
+            ("LON", 2025, 0.5),
+            ("LDS", 2024, 1.0),
+            ("LDS", 2025, 0.5),
+        ],
         map_nodes=[
             node(1, 0.1, 0.1, amenity="school"),
             node(2, 0.1, 1.1, amenity="school"),
