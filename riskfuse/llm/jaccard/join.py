@@ -19,7 +19,7 @@ from riskfuse.llm.documents import text_sha256, without_duplicates
 from riskfuse.llm.jaccard.shingles import loners, shared_shingles
 from riskfuse.llm.jaccard.signatures import PrefixScheme, signed_sets
 from riskfuse.llm.jaccard.verification import Verifier
-from riskfuse.operators.joins import Lookup, join_lookup
+from riskfuse.operators.joins import Lookup, join_lookup, join_summary
 
 
 def _screened(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -65,7 +65,7 @@ def find_near_duplicates(
     labelled = nodes.rows.join(sets.select("node", "size"), "node", "left").join(labels, "node", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")).where("size > 0"))
     groups = labelled.groupBy("component").agg(F.min("least_id").alias("group_id"), F.sum("copies").alias("rows"))
-    grouped = unsettled.join(labelled.join(groups, "component"), "text_sha256", "left")
+    grouped = unsettled.join(join_summary(labelled, groups, ["component"]), "text_sha256", "left")
     return rows.where("size IS NOT NULL").unionByName(grouped, allowMissingColumns=True).select(
         "doc_id",
         F.zeroifnull("size").alias("n_shingles"),

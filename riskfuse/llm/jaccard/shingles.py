@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfuse.llm.batches import Words, as_lists, chunk_bounds, hash_strings, mixed, offsets_of, readable
+from riskfuse.operators.joins import join_summary
 
 # The screen counts this many times the share of shingles that a text may fail to share with a partner.
 _SCREEN_MARGIN = 1.5
@@ -74,5 +75,5 @@ def shared_shingles(texts: DataFrame, width: int) -> DataFrame:
     occurrences = _occurrences(texts, "node", width)
     frequent = occurrences.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
     entry = F.when(F.col("frequency").isNotNull(), F.struct("frequency", "shingle"))
-    counted = occurrences.join(frequent.hint("shuffle_hash"), "shingle", "left")
+    counted = join_summary(occurrences, frequent, ["shingle"], "left")
     return counted.groupBy("node", "size").agg(F.collect_list(entry).alias("shared"))

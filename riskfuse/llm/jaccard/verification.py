@@ -1,9 +1,9 @@
 """From shared signatures to connected components, without ever listing the pairs of a group.
 
-The sets that share a signature belong to the *cell* of that signature's leader. Any two similar sets
-therefore meet in some cell. A cell is verified in *tiles* of bounded size: a task takes the sets of a
-tile once, compares those that share a signature and are not yet connected, and returns only the links
-that connect something new.
+Each signature has a leader, and all sets that share it go to the *cell* of that leader's own best leader.
+Any two similar sets therefore meet in some cell, and a family of near copies mostly in just one. A cell
+is verified in *tiles* of bounded size: a task takes the sets of a tile once, compares those that share a
+signature and are not yet connected, and returns only the links that connect something new.
 
 Most cells are one tile. A crowded one is dealt at random into tiles that each get the leader too, which
 joins up a group of near copies in linear time. What then remains outside the cell's largest component
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from riskfuse.lake import materialize, materialize_measured
 from riskfuse.llm.batches import dense_codes, flat_lists, offsets_of, ranges, run_sums
 from riskfuse.operators.components import Graph, connected_components
+from riskfuse.operators.joins import join_summary
 
 # A member's kind is a set of these bits. Two members need no comparison if they have a bit in common.
 _NOT_INDEXED, _IN_LARGEST = 1, 2
@@ -70,7 +71,7 @@ def _new_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
 
 @dataclass(frozen=True)
 class Verifier:
-    """Finds the components of signed ``sets``. A block holds some ``block_sets`` sets or ``block_shingles`` shingles."""
+    """Finds the components of signed ``sets``. A block holds ``block_sets`` sets or ``block_shingles`` shingles."""
 
     sets: DataFrame
     threshold: Fraction
@@ -101,15 +102,17 @@ class Verifier:
             "node", "size", "indexed", self._oddness(), F.posexplode("signatures").alias("place", "signature")
         ).withColumn("indexed", F.col("place") < F.col("indexed"))
         # The set with the fewest shingles of its own is the likeliest to be the original of the others.
-        leader = F.min(F.when(F.col("indexed"), F.struct("oddness", "node")))["node"]
-        leaders = postings.groupBy("signature").agg(leader.alias("cell"), F.count("*").alias("holders"))
+        leader = F.min(F.when(F.col("indexed"), F.struct("oddness", "node"))).alias("leader")
+        leaders = postings.groupBy("signature").agg(leader, F.count("*").alias("holders"))
         weight = F.greatest("size", F.lit(self.block_shingles // self.block_sets)).alias("weight")
-        members = (
-            postings.join(leaders.where("holders > 1 AND cell IS NOT NULL").hint("shuffle_hash"), "signature")
-            .groupBy("cell", "node", weight)
-            .agg(F.bool_or("indexed").alias("indexed"))
-        )
-        sized = members.join(members.groupBy("cell").agg(self._blocks()), "cell")
+        indexed = F.bool_or("indexed").alias("indexed")
+        led = join_summary(postings, leaders.where("holders > 1 AND leader IS NOT NULL"), ["signature"])
+        led = materialize(led.groupBy("leader", "node", weight).agg(indexed))
+
+        homes = led.groupBy(F.col("node").alias("leader")).agg(F.min("leader")["node"].alias("cell"))
+        housed = join_summary(led.withColumn("leader", F.col("leader.node")), homes, ["leader"])
+        members = housed.groupBy("cell", "node", "weight").agg(indexed)
+        sized = join_summary(members, members.groupBy("cell").agg(self._blocks()), ["cell"])
         return sized.withColumn("component", F.col("node"))
 
     def _oddness(self) -> Column:
@@ -149,7 +152,7 @@ class Verifier:
         own = F.struct("kind", F.pmod(F.xxhash64("node"), F.col("blocks")[F.col("kind")]).alias("block"))
         other = F.struct(F.col("other_kind").alias("kind"), "block")
         return (
-            members.join(kinds.groupBy("cell").agg(blocks), "cell")
+            join_summary(members, kinds.groupBy("cell").agg(blocks), ["cell"])
             .select("*", F.explode("blocks").alias("other_kind", "other_blocks"))
             .where(F.col("kind").bitwiseAND(F.col("other_kind")) == 0)
             .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
