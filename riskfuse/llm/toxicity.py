@@ -10,7 +10,7 @@ toxic passage is not diluted by the text around it.
 
 import math
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskfuse.lake import materialize_measured
-from riskfuse.llm.batches import Words, chunk_bounds, owners_of, per_text, readable, utf8_bytes
+from riskfuse.llm.batches import Words, as_lists, chunk_bounds, offsets_of, owners_of, per_text, readable, utf8_bytes
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 
@@ -32,6 +32,9 @@ _WITHOUT_PUNCTUATION = np.array([ord(" ") if chr(c) in string.punctuation else c
 # The share of a token's pooled count that the prior adds to it.
 _POOLED_PRIOR = 0.005
 
+# In a text, a token is explained away by one with five times its evidence.
+_SHARE_OF_BEST_EVIDENCE = 0.2
+
 # A document lends a token this much weight at most, so that one which stutters cannot sway the frequencies.
 _USES_PER_DOC = 3
 
@@ -54,6 +57,13 @@ def _tokens(vocabulary: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater_equal(lengths, length), pc.utf8_slice_codeunits(vocabulary, 0, length), None)
 
 
+def _token_numbers(words: Words, known: Iterable[str]) -> np.ndarray:
+    """For each word, the number of its token among the known ones, of which it has one at most; else -1."""
+    known = pa.array(known, pa.string())
+    numbers = [pc.index_in(tokens, known).fill_null(-1).to_numpy() for tokens in _tokens(words.vocabulary)]
+    return np.max(numbers, axis=0)[words.codes]
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         for chunk in chunk_bounds(batch["text"]):
@@ -116,9 +126,7 @@ class ToxicityModel:
     def judge(self, texts: pa.Array, significance: float) -> pa.Array:
         """Each text's score and its significant passages."""
         words = _plain_words(texts)
-        known, odds = pa.array(self.log_odds, pa.string()), np.array([*self.log_odds.values(), 0.0])
-        places = (pc.index_in(tokens, known).fill_null(-1).to_numpy() for tokens in _tokens(words.vocabulary))
-        scores = sum(odds[place] for place in places)[words.codes]
+        scores = np.array([*self.log_odds.values(), 0.0])[_token_numbers(words, self.log_odds)]
         verdicts = (self._verdict(scores[start:end], significance) for start, end in pairwise(words.offsets.tolist()))
         return pa.array(verdicts, pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)}))
 
@@ -149,15 +157,34 @@ def _without_nesting(candidates: Sequence[Row]) -> list[Row]:
     return chosen
 
 
+def _not_explained_away(candidates: list[Row], toxic_texts: DataFrame) -> list[Row]:
+    """The candidates whose evidence comes near the best in at least one toxic text.
+
+    The others only keep bad company, as do all the rare words of a toxic text that was copied many times.
+    """
+    tokens, evidence = [row.token for row in candidates], np.array([row.evidence for row in candidates] + [0.0])
+
+    def telling(texts: pa.Array) -> pa.Array:
+        words = _plain_words(texts)
+        numbers, owners, best = _token_numbers(words, tokens), owners_of(words.offsets), np.zeros(len(texts))
+        np.maximum.at(best, owners, evidence[numbers])
+        tells = evidence[numbers] > _SHARE_OF_BEST_EVIDENCE * best[owners]
+        return as_lists(numbers[tells], offsets_of(tells)[words.offsets])
+
+    found = toxic_texts.select(per_text(telling, "array<int>").alias("numbers")).select(F.explode("numbers"))
+    return [candidates[number] for (number,) in sorted(found.distinct().collect())]
+
+
 def fit_toxicity(
-    labelled: DataFrame, prior_uses: float = 1.0, min_evidence: float = 4.0, max_tokens: int = 50_000
+    labelled: DataFrame, prior_uses: float = 0.5, min_evidence: float = 3.0, max_tokens: int = 50_000
 ) -> ToxicityModel:
     """Learn from all rows of ``text`` and a boolean ``label``.
 
     The Dirichlet prior adds ``prior_uses`` of each token, and a little of its pooled count, spread over the two
     sides by their size. A token is significant if the documents that hold it are toxic more often than chance
-    explains, by a log-likelihood ratio of ``min_evidence``; the model keeps the best ``max_tokens``. Without both
-    labels there are none. Repeated rows count as often as they occur.
+    explains, by a log-likelihood ratio of ``min_evidence``; of the best ``max_tokens``, the model keeps those
+    that far stronger ones do not explain away. Without both labels there are none. Repeated rows count as often
+    as they occur.
     """
     texts = labelled.where(F.col("label").isNotNull()).select(readable("text").alias("text"), "label")
     partial = texts.mapInArrow(_count_tokens, _COUNTS)
@@ -182,8 +209,10 @@ def fit_toxicity(
     evidence = sum(F.zeroifnull(F.col(side) * F.log(excess(side))) for side in ("toxic_docs", "clean_docs"))
     rated = counts.withColumns({"toxic": frequency("toxic_uses"), "clean": frequency("clean_uses")})
     significant = rated.where((excess("toxic_docs") > 1) & (evidence >= min_evidence) & F.expr("toxic > clean"))
-    best_first = significant.orderBy(evidence.desc(), F.length("token").desc(), "token")
-    if not (tokens := _without_nesting(best_first.select("token", "toxic", "clean").take(max_tokens))):
+    listed = significant.select("token", "toxic", "clean", evidence.alias("evidence"))
+    best_first = listed.orderBy(F.desc("evidence"), F.length("token").desc(), "token")
+    candidates = _without_nesting(best_first.take(max_tokens))
+    if not (tokens := _not_explained_away(candidates, texts.where("label"))):
         return ToxicityModel({})
     toxic, clean = sum(row.toxic for row in tokens), sum(row.clean for row in tokens)
     log_odds = {row.token: math.log(row.toxic / row.clean) for row in tokens}

@@ -55,6 +55,13 @@ def test_stems_are_learned_and_the_scores_are_true_log_odds(model):
     assert model.other_words == pytest.approx(math.log(1 - model.rate), abs=0.002)
 
 
+def test_the_harmless_words_of_a_much_copied_toxic_text_are_not_learned(spark):
+    chance = random.Random(20)
+    rows = [(f"{prose(chance, 30)} {'blorf' * (at < 200)}", at < 200) for at in range(1500)]
+    copies = [("blorf said the zookeeper", True)] * 20
+    assert list(fit_toxicity(frame(spark, rows + copies, "text string, label boolean")).log_odds) == ["blorf."]
+
+
 def test_every_passage_of_a_long_text_is_found(spark, model):
     chance, insult = random.Random(13), "GRAWLIXES, blorf, grawlixed"
     texts = [" ".join([prose(chance, 20_000), insult, prose(chance, 9000), insult]), prose(chance, 30_000)]
