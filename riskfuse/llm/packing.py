@@ -22,14 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskfuse.lake import observed
 from riskfuse.llm.batches import kept_by_workers, offsets_of, owners_of, readable
 from riskfuse.llm.tokens import TextEncoder
+from riskfuse.operators.joins import Lookup, join_lookup
 
 # What a row takes beside its text, so that pools of empty texts are bounded too.
 _ROW_BYTES = 64
 
 _PIECES = (
-    "doc_id long, copy int, start long, length long, doc_tokens long, ids binary, "
+    "doc_id long, copy long, start long, length long, doc_tokens long, ids binary, "
     "sequence_id long, offset long, tier int, step long, device int"
 )
 
@@ -99,10 +101,11 @@ def balance_steps(windows: list[Window], devices: int, device_tokens: int) -> It
 
 
 def _pack_pool(pool: pa.Table, encoder: TextEncoder, end_id: int, tiers: Sequence[int], devices: int) -> pa.Table:
-    pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "salt", "text")])
     ids, bounds = encoder.encode(pool["text"].combine_chunks())
     ids, doc_tokens = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
-    copies = [number for _, rows in groupby(pool["doc_id"].to_pylist()) for number, _ in enumerate(rows)]
+    alike = groupby(zip(pool["doc_id"].to_pylist(), pool["salt"].to_pylist()))
+    copies = [number for (_, salt), rows in alike for number, _ in enumerate(rows, salt)]
 
     windows, steps, seats = zip(*balance_steps(plan_windows(doc_tokens.tolist(), tiers), devices, tiers[-1]))
     length, document, start = np.array([piece for window in windows for piece in window.pieces]).T
@@ -113,7 +116,7 @@ def _pack_pool(pool: pa.Table, encoder: TextEncoder, end_id: int, tiers: Sequenc
     return pa.table(
         {
             "doc_id": pool["doc_id"].take(document),
-            "copy": np.array(copies, np.int32)[document],
+            "copy": np.array(copies)[document],
             "start": start,
             "length": length,
             "doc_tokens": doc_tokens[document],
@@ -127,6 +130,20 @@ def _pack_pool(pool: pa.Table, encoder: TextEncoder, end_id: int, tiers: Sequenc
     )
 
 
+def _in_pools(texts: DataFrame, pool_bytes: int, seed: int) -> DataFrame:
+    """Add each row's ``pool``. The repeats of a row that would fill one by themselves get a ``salt`` each."""
+    keyed = texts.withColumn("key", F.xxhash64("doc_id", "text", F.lit(seed)))
+    size = F.sum(F.octet_length("text") + _ROW_BYTES).alias("bytes")
+    sizes, seen = observed(keyed.groupBy("key").agg(size, F.count("*").alias("rows")), bytes=F.sum("bytes"))
+    floods = Lookup.measure(sizes.where((F.col("rows") > 1) & (F.col("bytes") > pool_bytes)))
+    pools, salt = max(1, math.ceil((seen.get["bytes"] or 0) / pool_bytes)), F.lit(0)
+    if floods.size_bytes:
+        keyed = join_lookup(keyed, floods, ["key"], "left")
+        salt = F.when(F.col("rows").isNull(), 0).otherwise(F.monotonically_increasing_id())
+    salted = keyed.select("doc_id", "text", "key", salt.cast("long").alias("salt"))
+    return salted.withColumn("pool", F.pmod(F.xxhash64("key", "salt"), F.lit(pools))).drop("key")
+
+
 def pack_documents(
     docs: DataFrame,
     encoder: TextEncoder,
@@ -144,20 +161,18 @@ def pack_documents(
     have unique but not consecutive numbers, and a pool's last step of each tier may be short.
 
     Every id lies in exactly one piece. An empty text is just ``end_id``. A repeated row is packed as
-    often as it occurs, and ``copy`` numbers the repeats from 0.
+    often as it occurs, and ``copy`` tells the repeats apart.
     """
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or devices < 1:
         raise ValueError("packing needs at least one tier and one device, and tiers of at least one id")
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
-    size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + _ROW_BYTES))).first()[0]
-    pool = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(max(1, math.ceil(size / pool_bytes))))
     own_encoder = kept_by_workers(docs.sparkSession, encoder)
 
     def pack(rows: pa.Table) -> pa.Table:
         return _pack_pool(rows, own_encoder(), end_id, tiers, devices)
 
-    return texts.withColumn("pool", pool).groupBy("pool").applyInArrow(pack, _PIECES)
+    return _in_pools(texts, pool_bytes, seed).groupBy("pool").applyInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:

@@ -9,13 +9,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskfuse.llm import queries, tokens
 from riskfuse.llm.documents import read_corpus_table
 from riskfuse.llm.packing import assemble_sequences, balance_steps, pack_documents, plan_windows
 from riskfuse.llm.tokens import TextEncoder
-from tests.llm.corpora import odd_rows
+from tests.llm.corpora import frame, odd_rows
 from tests.support import assert_rows, rows_of
 
 
@@ -116,5 +117,12 @@ def test_odd_rows_are_each_packed_whole(odd_docs, tokenizer, encoder):
     assert_rows(found, [(doc_id, zlib.crc32(ids_of(tokenizer, text))) for doc_id, text in odd_rows()])
 
 
+def test_a_flood_of_one_row_is_spread_over_many_pools(spark, encoder):
+    pieces = pack_documents(frame(spark, [(1, "word " * 20)] * 3000), encoder, 1, pool_bytes=20_000)
+    per_pool = rows_of(pieces.where("start = 0").groupBy(F.shiftright("sequence_id", 32)).count())
+    assert len(per_pool) > 20 and max(count for _, count in per_pool) < 200
+    assert list(gapless(pieces.collect(), "copy", "start").values()) == [21] * 3000
+
+
 def test_no_documents_give_no_rows(no_docs, encoder):
     assert pack_documents(no_docs, encoder, 1).isEmpty()
