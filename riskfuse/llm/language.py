@@ -1,9 +1,9 @@
 """Language identification by cross-parsing, after Ziv and Merhav (1993).
 
-A text is cut from left to right into the longest phrases that occur in a language's reference text,
-which a suffix automaton of the reference finds in one step per byte. Each phrase costs the bits of a
-pointer into the reference, which evens out references of different lengths, and the language that
-codes the text in the fewest bits wins. Predicting is a plain projection: nothing is shuffled.
+A text is cut from left to right into the longest phrases that occur in a language's *exemplar*, a stretch
+of its labelled text. A suffix automaton of the exemplar finds them in one step per byte. Each phrase costs
+the bits of a pointer into the exemplar, which evens out exemplars of different lengths, and the language
+that codes the text in the fewest bits wins. Predicting is a plain projection: nothing is shuffled.
 """
 
 import math
@@ -72,15 +72,15 @@ def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
 
 
 class PhraseCounter:
-    """A reference's suffix automaton as one table, in which a move that fails starts the next phrase.
+    """An exemplar's suffix automaton as one table, in which a move that fails starts the next phrase.
 
     An entry is the place of the next state's row, doubled, plus 1 if a phrase begins.
     """
 
-    def __init__(self, reference: np.ndarray):
-        alphabet, symbols = np.unique(reference, return_inverse=True)
+    def __init__(self, exemplar: np.ndarray):
+        alphabet, symbols = np.unique(exemplar, return_inverse=True)
         unknown, filler, width = len(alphabet), len(alphabet) + 1, len(alphabet) + 2
-        self.bits_per_phrase = math.log2(len(reference) + 256)
+        self.bits_per_phrase = math.log2(len(exemplar) + 256)
         self._symbols = np.full(256, unknown, np.int32)
         self._symbols[alphabet], self._symbols[_FILLER] = np.arange(len(alphabet)), filler
 
@@ -92,7 +92,7 @@ class PhraseCounter:
                 self._table[state * width + symbol] = 2 * width * target
 
     def phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of bytes. A byte that the reference lacks is one by itself."""
+        """The number of phrases in each column of bytes. A byte that the exemplar lacks is one by itself."""
         row, phrases = np.zeros((2, lanes.shape[1]), np.int32)
         for step in lanes:
             entry = self._table.take(row + self._symbols.take(step))
@@ -102,16 +102,16 @@ class PhraseCounter:
 
 
 class LanguageModel:
-    """A reference text for each language. The automata are built from them where they are first used."""
+    """An exemplar for each language. The automata are built from them where they are first used."""
 
-    def __init__(self, references: Mapping[str, str]):
-        self.references = dict(sorted(references.items()))
+    def __init__(self, exemplars: Mapping[str, str]):
+        self.exemplars = dict(sorted(exemplars.items()))
         self._counters: list[PhraseCounter] = []
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
         """Each text's best language, the belief in it, and the cross entropy under it."""
         self._counters = self._counters or [
-            PhraseCounter(_letters(pa.array([reference]))[0]) for reference in self.references.values()
+            PhraseCounter(_letters(pa.array([exemplar]))[0]) for exemplar in self.exemplars.values()
         ]
         data, offsets = _letters(texts)
         sizes = np.diff(offsets)
@@ -125,7 +125,7 @@ class LanguageModel:
         rivals = np.vstack([bits, 8 * sizes])
         odds = np.exp2((rivals.min(axis=0) - rivals) / _BITS_PER_DOUBLING)
         return as_structs(
-            lang_pred=pa.array(self.references).take(bits.argmin(axis=0)),
+            lang_pred=pa.array(self.exemplars).take(bits.argmin(axis=0)),
             score=odds[:-1].max(axis=0) / odds.sum(axis=0),
             bits_per_byte=bits.min(axis=0) / sizes,
         )
@@ -136,18 +136,18 @@ def _has_letter() -> Column:
 
 
 def fit_languages(
-    examples: DataFrame, docs_per_language: int = 1000, reference_chars: int = 100_000, model_chars: int = 400_000
+    examples: DataFrame, docs_per_language: int = 1000, exemplar_chars: int = 100_000, model_chars: int = 400_000
 ) -> LanguageModel:
     """Learn from rows of ``text`` and ``lang``, leaving out those without a language or a letter.
 
-    A language's reference is made of equal excerpts from a sample of at most ``docs_per_language``
-    distinct texts. It has at most ``reference_chars`` characters, and all references together at most
+    A language's exemplar is made of equal excerpts from a sample of at most ``docs_per_language``
+    distinct texts. It has at most ``exemplar_chars`` characters, and all exemplars together at most
     ``model_chars``. A worker needs some 250 bytes of memory for each of those.
     """
     texts = examples.where(_has_letter()).select("lang", readable("text").alias("text"))
     sample = sample_per_group(texts, "lang", "text", docs_per_language)
     sample, found = materialize_measured(sample, languages=F.count_if(F.col("place") == 1))
-    per_language = min(reference_chars, model_chars // max(1, found["languages"]))
+    per_language = min(exemplar_chars, model_chars // max(1, found["languages"]))
     length = F.floor(per_language / F.count("*").over(Window.partitionBy("lang"))).cast("int")
     # The middle of a text is the least likely to be a header or a footer.
     excerpt = F.substring("text", F.greatest((F.length("text") - length) / 2 + 1, F.lit(1)).cast("int"), length)
@@ -158,7 +158,7 @@ def fit_languages(
 def _guess(docs: DataFrame, model: LanguageModel) -> Column:
     kind = "struct<lang_pred: string, score: double, bits_per_byte: double>"
     undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(kind)
-    if not model.references:
+    if not model.exemplars:
         return undetermined
     own_model = kept_by_workers(docs.sparkSession, model)
     return F.when(_has_letter(), per_text(lambda texts: own_model().identify(texts), kind)).otherwise(undetermined)
@@ -181,8 +181,8 @@ def keep_languages(
     By default all learned languages are wanted. A model that has learned none has no ground to reject
     anything but texts without a letter.
     """
-    if not model.references:
+    if not model.exemplars:
         return docs.where(_has_letter())
-    wanted = F.col("guess.lang_pred").isin(list(model.references if languages is None else languages))
+    wanted = F.col("guess.lang_pred").isin(list(model.exemplars if languages is None else languages))
     judged = docs.where(_has_letter()).select(F.struct("*").alias("row"), _guess(docs, model).alias("guess"))
     return judged.where(wanted & (F.col("guess.score") >= min_score)).select("row.*")

@@ -27,12 +27,12 @@ def model(spark):
 
 
 @given(st.text("abc", min_size=1, max_size=60), st.text("abcd", max_size=60))
-def test_phrases_are_the_longest_matches(reference, text):
+def test_phrases_are_the_longest_matches(exemplar, text):
     phrases, rest = 0, text
     while rest:
-        longest = max(length for length in range(len(rest) + 1) if rest[:length] in reference)
+        longest = max(length for length in range(len(rest) + 1) if rest[:length] in exemplar)
         phrases, rest = phrases + 1, rest[max(longest, 1) :]
-    counter = PhraseCounter(np.frombuffer(reference.encode(), np.uint8))
+    counter = PhraseCounter(np.frombuffer(exemplar.encode(), np.uint8))
     assert counter.phrases(np.frombuffer(text.encode() + b"\xff\xff", np.uint8)[:, None]).tolist() == [phrases]
 
 
@@ -52,7 +52,7 @@ def test_a_rare_language_holds_its_own_and_the_whole_text_counts(spark, model):
     texts.append(prose(chance, 3000) + prose(chance, 9000, SYLLABLES["bb"]))
     guesses = identify_languages(frame(spark, enumerate(texts)), model)
     assert_rows(guesses.selectExpr("doc_id", "lang_pred").where("score > 0.9"), enumerate(["aa", "bb", "cc", "bb"]))
-    assert list(model.references) == list(SYLLABLES) and "Exchange" not in physical_plan(guesses)
+    assert list(model.exemplars) == list(SYLLABLES) and "Exchange" not in physical_plan(guesses)
 
 
 def test_unwanted_and_unknown_languages_are_rejected(spark, model):

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -46,3 +47,18 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, odd_docs):
 def test_the_whole_pipeline_gives_full_sequences(spark, small_data):
     sequences = corpus_pipeline.run(spark, small_data).groupBy("sequence_id", "tier").agg(F.sum("length").alias("ids"))
     assert sequences.count() > 100 and sequences.where("ids != tier").count() <= 1
+
+
+def test_a_second_run_takes_up_after_the_last_finished_stage(spark, small_data, lake, monkeypatch):
+    calls = []
+
+    def stage(_, docs, __):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise OSError("lost the cluster")
+        return docs.limit(calls[-1] // 2)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    with pytest.raises(OSError):
+        corpus_pipeline.run(spark, small_data, lake.root)
+    assert corpus_pipeline.run(spark, small_data, lake.root).count() == 50 and calls == [200, 100, 100]

@@ -47,6 +47,7 @@ def test_the_job_finds_what_plain_patterns_find(spark, tmp_path):
 
 
 def test_a_token_counts_only_with_its_checksum_or_structure(spark):
+    # All these tokens and keys are made up for the test, and open nothing.
     body, key = "MadeUpForTheTest" + "0" * 14, bytes.fromhex("0488ade4") + bytes(74)
     crc = digits(zlib.crc32(body.encode()), string.digits + string.ascii_uppercase + string.ascii_lowercase, 6)
     base58 = re.sub("[0OIl]", "", string.digits + string.ascii_uppercase + string.ascii_lowercase)
