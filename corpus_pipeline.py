@@ -5,15 +5,20 @@ All but the last return rows of their input with all its columns, whatever those
 input gives an empty output.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskfuse.lake import materialize
+from riskfuse import filesystem
+from riskfuse.lake import Lake, discard_scratch
 from riskfuse.llm.documents import read_corpus_table
 from riskfuse.llm.exact_dedup import drop_exact_duplicates
 from riskfuse.llm.jaccard.join import drop_near_duplicates
 from riskfuse.llm.language import fit_languages, keep_languages
 from riskfuse.llm.mixing import Census, mix_sources, mixed_documents
 from riskfuse.llm.queries import MAX_REPEATS, pack_for_training, recipe_targets
+from riskfuse.session import build_session
+from riskfuse.sinks.files import overwrite_parquet
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +65,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the table ``documents`` through all stages, writing each result as Parquet and reading it again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take the table ``documents`` through all stages, writing each result as Parquet and reading it again.
+
+    The results go to a folder per stage in the processed zone of ``output_dir``, or of a new lake. A second
+    run into the same lake takes up after the last stage that was finished there.
+    """
+    lake, docs = Lake.at(spark, output_dir), read_corpus_table(spark, sf_dir, "documents")
+    finished = True
+    for name, stage in STAGES:
+        folder = lake.processed(name)
+        finished = finished and filesystem.exists(spark, f"{folder}/_SUCCESS")
+        docs = spark.read.parquet(folder) if finished else overwrite_parquet(stage(spark, docs, sf_dir), folder)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and remove the scratch tables that it made."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("lake", help="where the result of each stage goes")
+    args, spark = parser.parse_args(), build_session("corpus pipeline")
+    try:
+        run(spark, args.data, args.lake)
+    finally:
+        discard_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
