@@ -15,7 +15,7 @@ from riskfuse.plans.population.raster import valid_pixels
 from riskfuse.sources.geotiff import expand_lzw
 from riskfuse.sources.landing import list_landing_folder, read_landing_folder
 from riskfuse.sources.osm_pbf import block_elements, decode_blocks
-from tests.builders import landed, polygon, rectangle
+from tests.builders import landed
 from tests.support import assert_rows, rows_of, settings
 
 
