@@ -24,8 +24,8 @@ UNDETERMINED = "und"
 # Texts are parsed side by side in lanes of this many bytes. A phrase ends with its lane, in every language alike.
 _LANE_BYTES = 256
 
-# No UTF-8 holds this byte. It fills up a text's last lane.
-_FILLER = 0xFF
+# No UTF-8 holds these bytes. They fill up a text's last lane, and label an unused slot of an automaton.
+_FILLER, _NO_MOVE = 0xFF, 0xFE
 
 _SPACE = ord(" ")
 _LETTER_OR_SPACE = np.array([code if code > 127 or chr(code).isalpha() else _SPACE for code in range(256)], np.uint8)
@@ -71,48 +71,61 @@ def _suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return moves
 
 
+def _interleaved(states: list[dict[int, int]]) -> list[int]:
+    """A distinct place from 1 on for each state, such that no two moves share the slot at place plus byte."""
+    places, is_place, is_slot, front = [], bytearray(1024), bytearray(1024), 256
+    for moves in states:
+        lowest = min(moves, default=0)
+        place = front - lowest
+        while is_place[place] or any(is_slot[place + byte] for byte in moves):
+            place += 1
+        for marks in (is_place, is_slot):
+            marks.extend(bytes(place + lowest - front))
+        for byte in moves:
+            is_slot[place + byte] = True
+        is_place[place], front = True, place + lowest
+        places.append(place)
+    return places
+
+
 class PhraseCounter:
-    """An exemplar's suffix automaton as one table, in which a move that fails starts the next phrase.
+    """An exemplar's suffix automaton as flat arrays, in which a move that fails starts the next phrase.
 
-    An entry is the place of the next state's row, doubled, plus 1 if a phrase begins.
+    A state is a place in the arrays. It has a move for a byte if the slot so far on is labelled with that byte.
+    The place 0 has no moves.
     """
 
     def __init__(self, exemplar: np.ndarray):
-        alphabet, symbols = np.unique(exemplar, return_inverse=True)
-        unknown, filler, width = len(alphabet), len(alphabet) + 1, len(alphabet) + 2
         self.bits_per_phrase = math.log2(len(exemplar) + 256)
-        self._symbols = np.full(256, unknown, np.int32)
-        self._symbols[alphabet], self._symbols[_FILLER] = np.arange(len(alphabet)), filler
-
-        first_moves, *later_moves = _suffix_automaton(symbols.tolist())
-        restart = [2 * width * first_moves.get(symbol, 0) + (symbol != filler) for symbol in range(width)]
-        self._table = np.tile(np.array(restart, np.int32), len(later_moves) + 1)
-        for state, moves in enumerate(later_moves, start=1):
-            for symbol, target in moves.items():
-                self._table[state * width + symbol] = 2 * width * target
+        first_moves, *states = _suffix_automaton(exemplar.tolist())
+        places = [0, *_interleaved(states)]
+        self._restarts = np.array([places[first_moves.get(byte, 0)] for byte in range(256)], np.int32)
+        self._labels = np.full(max(places) + 256, _NO_MOVE, np.uint8)
+        self._targets = np.zeros(len(self._labels), np.int32)
+        for place, moves in zip(places[1:], states):
+            for byte, target in moves.items():
+                self._labels[place + byte], self._targets[place + byte] = byte, places[target]
 
     def phrases(self, lanes: np.ndarray) -> np.ndarray:
         """The number of phrases in each column of bytes. A byte that the exemplar lacks is one by itself."""
-        row, phrases = np.zeros((2, lanes.shape[1]), np.int32)
+        place, continued = np.zeros((2, lanes.shape[1]), np.int32)
         for step in lanes:
-            entry = self._table.take(row + self._symbols.take(step))
-            phrases += entry & 1
-            row = entry >> 1
-        return phrases
+            slot = place + step
+            moves = self._labels.take(slot) == step
+            place = np.where(moves, self._targets.take(slot), self._restarts.take(step))
+            continued += moves
+        return (lanes != _FILLER).sum(axis=0) - continued
 
 
 class LanguageModel:
-    """An exemplar for each language. The automata are built from them where they are first used."""
+    """An exemplar for each language, and its automaton."""
 
     def __init__(self, exemplars: Mapping[str, str]):
         self.exemplars = dict(sorted(exemplars.items()))
-        self._counters: list[PhraseCounter] = []
+        self._counters = [PhraseCounter(_letters(pa.array([text]))[0]) for text in self.exemplars.values()]
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
         """Each text's best language, the belief in it, and the cross entropy under it."""
-        self._counters = self._counters or [
-            PhraseCounter(_letters(pa.array([exemplar]))[0]) for exemplar in self.exemplars.values()
-        ]
         data, offsets = _letters(texts)
         sizes = np.diff(offsets)
         padding = -sizes % _LANE_BYTES
@@ -136,13 +149,13 @@ def _has_letter() -> Column:
 
 
 def fit_languages(
-    examples: DataFrame, docs_per_language: int = 1000, exemplar_chars: int = 100_000, model_chars: int = 400_000
+    examples: DataFrame, docs_per_language: int = 1000, exemplar_chars: int = 100_000, model_chars: int = 4_000_000
 ) -> LanguageModel:
     """Learn from rows of ``text`` and ``lang``, leaving out those without a language or a letter.
 
     A language's exemplar is made of equal excerpts from a sample of at most ``docs_per_language``
     distinct texts. It has at most ``exemplar_chars`` characters, and all exemplars together at most
-    ``model_chars``. A worker needs some 250 bytes of memory for each of those.
+    ``model_chars``. The model takes some 15 bytes for each of their bytes.
     """
     texts = examples.where(_has_letter()).select("lang", readable("text").alias("text"))
     sample = sample_per_group(texts, "lang", "text", docs_per_language)
