@@ -88,7 +88,7 @@ def connected_components(graph: Graph, edges_per_task: int = EDGES_PER_TASK) ->
         if graph.size > size_before / 2:
             # Places did not help. Meeting at a random end shrinks any graph by a steady factor.
             locality = F.least(*[F.xxhash64(end, F.lit(len(labels))) for end in ("src", "dst")])
-        tasks, edges = graph.task_count(edges_per_task), graph.edges.select("src", "dst", "place")
+        tasks, edges = max(1, math.ceil(graph.size / edges_per_task)), graph.edges.select("src", "dst", "place")
         ranges = edges.repartitionByRange(tasks, locality, "src", "dst") if tasks > 1 else edges.coalesce(1)
         members = materialize(ranges.mapInArrow(_join_up, "node long, root long, place long"))
         labels.append(members.groupBy("node").agg(F.min("root").alias("component")))
