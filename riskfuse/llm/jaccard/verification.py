@@ -111,7 +111,7 @@ class Verifier:
 
         homes = led.groupBy(F.col("node").alias("leader")).agg(F.min("leader")["node"].alias("cell"))
         housed = join_summary(led.withColumn("leader", F.col("leader.node")), homes, ["leader"])
-        members = housed.groupBy("cell", "node", "weight").agg(indexed)
+        members = materialize(housed.groupBy("cell", "node", "weight").agg(indexed))
         sized = join_summary(members, members.groupBy("cell").agg(self._blocks()), ["cell"])
         return sized.withColumn("component", F.col("node"))
 
