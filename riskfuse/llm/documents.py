@@ -8,9 +8,9 @@ from riskfuse.operators.joins import Lookup, join_lookup
 from riskfuse.sources.tables import table_path
 
 SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
+    "documents": {"doc_id": "long", "text": "string", "lang": "string", "source": "string"},
+    "labels": {"doc_id": "long", "quality": "int", "toxic": "int"},
+    "pages": {"page_id": "long", "url": "string", "html": "string"},
 }
 
 # A word is a run of anything but ASCII white space.
@@ -18,8 +18,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``SCHEMAS`` from a data folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One of ``SCHEMAS`` from a data folder, with those types and with any further columns that it has."""
+    table, kinds = spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name]
+    return table.withColumns({column: F.col(column).cast(kinds[column]) for column in table.columns if column in kinds})
 
 
 def text_or_empty() -> Column:
@@ -43,12 +44,12 @@ def fold(folds: int) -> Column:
 
 
 def with_label(
-    docs: DataFrame, labels: DataFrame, column: str, value: str = "text", docs_per_label: int = 50_000
+    docs: DataFrame, labels: DataFrame, column: str, value: str = "text", docs_per_label: int | None = None
 ) -> DataFrame:
     """Examples to learn from: the ``value`` and boolean ``label`` of documents marked 0 or 1 in a ``column`` of labels.
 
-    At most ``docs_per_label`` ids of each label are drawn, so the documents need no shuffle to meet them. A
-    document that is marked both ways counts as unmarked.
+    With ``docs_per_label``, only so many ids of each label are drawn, and the documents need no shuffle to meet
+    them. A document that is marked both ways counts as unmarked.
     """
     marks = (
         labels.where(F.col(column).isin(0, 1))
@@ -57,8 +58,9 @@ def with_label(
         .where("least = greatest")
         .select("doc_id", (F.col("least") == 1).alias("label"))
     )
-    drawn = sample_per_group(marks, "label", "doc_id", docs_per_label).drop("place")
-    return join_lookup(docs.select("doc_id", value), drawn, ["doc_id"]).select(value, "label")
+    if docs_per_label is not None:
+        marks = sample_per_group(marks, "label", "doc_id", docs_per_label).drop("place")
+    return join_lookup(docs.select("doc_id", value), marks, ["doc_id"]).select(value, "label")
 
 
 def without_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def find_exact_duplicates(
     Gives each row's ``doc_id``, the ``keep_id`` of the row that stays, the ``group_size``, whether
     it is ``kept`` itself, and the ``text_sha256`` of its text as given. The smallest id stays, or the
     largest; a null id only if there is no other. Exactly one row of a group is kept, even if rows
-    are repeated. Null and empty texts form one group.
+    are repeated. Null and empty texts form one group, and long texts are compared to their last byte.
+    Other columns are ignored, and an empty table gives no rows.
     """
     content = (normalise(text_or_empty()) if normalise else text_or_empty()).cast("binary")
     doc_id = F.col("doc_id").cast("long")

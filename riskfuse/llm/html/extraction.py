@@ -52,7 +52,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     menus, headers, footers, sidebars, notices, adverts, forms and comments. Character references are
     decoded, white space in a block becomes one space, and blocks are joined by a blank line. The text is
     empty for a page that is null or has no article. A page without a host, or of one that ``wrappers`` lacks,
-    is judged by itself. Copies of a page count once towards a wrapper.
+    is judged by itself. Copies of a page count once towards a wrapper, and each give a row, as does a null id.
+    Long pages are read whole, other columns are ignored, and an empty table gives no rows.
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers.select("host", "wrapper")
     hosted = pages.select(F.col("page_id").cast("long"), "url", _host(), readable("html").alias("html"))

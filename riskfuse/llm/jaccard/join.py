@@ -46,7 +46,8 @@ def find_near_duplicates(
     task; neither affects the result.
 
     A text that is null or has no word links with nothing, not even its like. Other repeated rows are
-    linked. A null id joins a component as any other, and names it only if there is no other id.
+    linked. A null id joins a component as any other, and names it only if there is no other id. A similarity
+    right at the threshold links. Long texts count whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must lie above 0 and at most at 1, and a shingle needs a word")

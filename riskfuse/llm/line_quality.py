@@ -160,6 +160,9 @@ def judge_lines(
     ``content_lines`` labels the lines with a word, ``content`` joins those that are content, and ``content_share``
     is their share of the words. A text is kept if it has not failed and reaches ``min_content_share``. A null
     or empty text has zeros throughout, and fails.
+
+    Each row is judged by itself and on its whole text, also if it is repeated or has a null id.
+    Other columns are ignored, and an empty table gives no rows.
     """
     measures = per_text(lambda texts: _measure(texts, chain), _MEASURES)
     measured = docs.select("doc_id", measures.alias("measures")).select("doc_id", "measures.*")

@@ -169,8 +169,9 @@ def mix_sources(census: Census, targets: Mapping[Source, float], max_repeats: fl
 
     Gives each row's ``doc_id``, ``row_key``, ``sources`` and ``size``, the words ``taken`` from it with
     repeats counted, and the ``credits`` of these to its sources. Targets are met to the word if the
-    documents allow it. One document per pattern at most is taken in part, and nothing of an empty one.
-    Repeated rows count as so many documents. The same seed gives the same mix, whatever the row order.
+    documents allow it. One document per pattern at most is taken in part, however long it is, and nothing
+    of a null or empty one. Repeated rows and rows with a null id count as so many documents. The same seed
+    gives the same mix, whatever the row order. Other columns are ignored, and an empty table gives no rows.
     """
     flow = route_words(census.patterns, {source: round(words) for source, words in targets.items()}, max_repeats)
     planned = join_lookup(_lined_up(census, seed), _cuts(census.sized.sparkSession, flow), ["pattern"])

@@ -161,7 +161,8 @@ def pack_documents(
     have unique but not consecutive numbers, and a pool's last step of each tier may be short.
 
     Every id lies in exactly one piece. An empty text is just ``end_id``. A repeated row is packed as
-    often as it occurs, and ``copy`` tells the repeats apart.
+    often as it occurs, and ``copy`` tells the repeats apart. A text of any length is packed whole, also under
+    a null id. Other columns are ignored, and an empty table gives no rows.
     """
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or devices < 1:

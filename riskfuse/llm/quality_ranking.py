@@ -100,7 +100,11 @@ class Ranking:
 
     @classmethod
     def of(cls, docs: DataFrame, weights: np.ndarray) -> "Ranking":
-        """Rank rows of ``doc_id`` and ``text``. Equal texts tie, and an empty one has the strength 0."""
+        """Rank rows of ``doc_id`` and ``text``. Equal texts tie, and a null or empty one has the strength 0.
+
+        Each row is judged by itself and on its whole text, also if it is repeated or has a null id.
+        Other columns are ignored, and an empty table gives no rows.
+        """
         strength = per_text(lambda texts: pa.array((_features(texts) * weights).sum(axis=1)), "double")
         strengths = materialize(docs.select("doc_id", strength.alias("strength")))
         bins, counts = np.array(sorted(strengths.groupBy(_bin()).count().collect()) or [(0, 1)]).T

@@ -110,21 +110,27 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return guesses.select("doc_id", held_out, "lang_pred", "score", "bits_per_byte")
 
 
-def predicted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality, learned from two thirds of the labels."""
+def predicted_quality(spark: SparkSession, data_dir: str, docs_per_label: int = 1000) -> DataFrame:
+    """Each document's quality, learned from two thirds of the labels.
+
+    The ranking is fitted on at most ``docs_per_label`` documents of each label, and the cut on all of them.
+    """
     docs, held_out = _documents(spark, data_dir), _held_out(3, 1)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    examples = materialize(with_label(docs, labels, "quality", docs_per_label=1000))
-    ranking = Ranking.of(docs, fit_ranker(preferences_from_labels(examples)))
+    examples = materialize(with_label(docs, labels, "quality", docs_per_label=docs_per_label))
+    ranking = Ranking.of(docs, fit_ranker(preferences_from_labels(examples, docs_per_label)))
     quantile = ranking.best_quantile(with_label(ranking.strengths, labels, "quality", "strength"))
     return ranking.classify(quantile).select("doc_id", held_out, "score", "predicted", "strength")
 
 
-def predicted_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity and its number of toxic passages, learned from four fifths of the labels."""
+def predicted_toxicity(spark: SparkSession, data_dir: str, docs_per_label: int = 50_000) -> DataFrame:
+    """Each document's toxicity and its number of toxic passages, learned from four fifths of the labels.
+
+    The model is fitted on at most ``docs_per_label`` documents of each label.
+    """
     docs, held_out = _documents(spark, data_dir), _held_out(5, 0)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    scored = score_toxicity(docs, fit_toxicity(with_label(docs, labels, "toxic")))
+    scored = score_toxicity(docs, fit_toxicity(with_label(docs, labels, "toxic", docs_per_label=docs_per_label)))
     return scored.select("doc_id", held_out, "score", "predicted", F.size("passages").alias("n_passages"))
 
 

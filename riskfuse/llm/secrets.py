@@ -135,6 +135,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = GENERIC_RULES + FORMAT
     A secret has a ``kind`` and spans the code points from ``start`` to before ``end``; the part to blank
     out begins at ``value_start``. They are listed by start, then in the order of the rules. The matches of
     one rule are the leftmost that do not overlap, taken before its check, while those of two rules may overlap.
+
+    Each row is judged by itself and on its whole text, also if it is repeated or has a null id.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if not rules or not all(rule.keywords for rule in rules):
         raise ValueError("a scan needs rules, and each rule a keyword")

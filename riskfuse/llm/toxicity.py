@@ -226,6 +226,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
     ``significance``. A passage is a segment that is significant by itself. It runs from the word ``start`` to
     before the word ``end``, counting what white space and ASCII punctuation separate. A text that is null, empty
     or without a significant token scores 0.
+
+    Each row is judged by itself and on its whole text, also if it is repeated or has a null id.
+    Other columns are ignored, and an empty table gives no rows.
     """
     verdict = per_text(lambda texts: model.judge(texts, significance), _VERDICT)
     judged = docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")

@@ -3,13 +3,30 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from riskfuse.lake import materialize
+from riskfuse.llm import queries
+from riskfuse.llm.documents import SCHEMAS
 from tests.llm.corpora import frame, odd_rows, prose
 
+JOBS = (
+    queries.packed_pieces,
+    queries.source_mix,
+    queries.exact_duplicate_groups,
+    queries.near_duplicate_groups,
+    queries.secret_spans,
+    queries.predicted_languages,
+    queries.predicted_quality,
+    queries.predicted_toxicity,
+    queries.line_quality_verdicts,
+    queries.page_texts,
+)
+
 
 def through_stages(spark, docs) -> dict[str, Counter]:
     """How often each id leaves each stage."""
@@ -44,6 +61,14 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, odd_docs):
     assert not any(through_stages(spark, docs.limit(0)).values())
 
 
+@pytest.mark.parametrize("rows", [0, 3])
+def test_every_job_takes_tables_that_are_empty_or_all_null(spark, tmp_path, rows):
+    for name, columns in SCHEMAS.items():
+        pq.write_table(pa.table(dict.fromkeys(columns, pa.nulls(rows))), tmp_path / f"{name}.parquet")
+    assert [len(job(spark, str(tmp_path)).collect()) for job in JOBS] == [rows] * len(JOBS)
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
 def test_the_whole_pipeline_gives_full_sequences(spark, small_data):
     sequences = corpus_pipeline.run(spark, small_data).groupBy("sequence_id", "tier").agg(F.sum("length").alias("ids"))
     assert sequences.count() > 100 and sequences.where("ids != tier").count() <= 1
