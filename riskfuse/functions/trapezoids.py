@@ -21,8 +21,8 @@ _NOISE = 1e-13
 # A rectangle is halved if it has more pairs of an edge and a slab than this, beyond some for each edge.
 _SPARE_PAIRS, _PAIRS_PER_EDGE = 2000, 8
 
-# Halving more often than this would go below the precision of the coordinates.
-_MAX_HALVINGS = 64
+# No halving separates edges that meet in one point, so the allowance doubles every so many halvings.
+_HALVINGS_PER_DOUBLING = 5
 
 
 def _sweep(edges: np.ndarray, cuts: np.ndarray, noise: float, layers: int, max_pairs: float) -> np.ndarray | None:
@@ -90,13 +90,14 @@ def _measure(edges: np.ndarray, frame: tuple[float, ...], layers: int, halvings:
     if not (edges[:, 5].astype(int) >> TARGET_BIT & 1).any():
         return np.zeros(layers + 1)
     cuts, noise = np.unique(np.clip(edges[:, :2], south, north)), _NOISE * max(map(abs, frame))
-    max_pairs = _SPARE_PAIRS + _PAIRS_PER_EDGE * len(edges) if halvings < _MAX_HALVINGS else np.inf
+    max_pairs = (_SPARE_PAIRS + _PAIRS_PER_EDGE * len(edges)) * 2 ** (halvings / _HALVINGS_PER_DOUBLING)
     if (surfaces := _sweep(edges, cuts, noise, layers, max_pairs)) is not None:
         return surfaces
     x, y = (west + east) / 2, (south + north) / 2
     across = (west, south, x, north), (x, south, east, north)
     upward = (west, south, east, y), (west, y, east, north)
-    return sum(_measure(_narrowed(edges, half), half, layers, halvings + 1) for half in (across, upward)[halvings % 2])
+    halves = across if east - west > north - south else upward
+    return sum(_measure(_narrowed(edges, half), half, layers, halvings + 1) for half in halves)
 
 
 def _surfaces(frames: pa.Array, edge_lists: pa.Array, layers: int) -> pa.Array:

@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 AREAS_PER_WINDOW = 256
 EDGES_PER_STRIP = 512
 
+# An edge is in no more strips than this on average, so the work stays in proportion to the input.
+_STRIPS_PER_EDGE = 8
+
 _TILE = ["tile_size", "tile_x", "tile_y"]
 _FRAME = ["west", "south", "east", "north"]
 _WINDOW = ["target_id", *_FRAME]
@@ -139,11 +142,15 @@ def _balanced(pieces: DataFrame, areas_per_window: int, edges_per_strip: int) ->
     # Cutting does not thin out areas that span much of the window.
     small = F.expr("2 * (max_lon - min_lon) < east - west AND 2 * (max_lat - min_lat) < north - south")
     share = F.expr("(least(north, max_lat) - greatest(south, min_lat)) / (max_lat - min_lat)")
+    edges = F.col("edge_count") * share
+    # Strips much lower than the edges are high would only multiply them.
+    height = F.least(F.col("band_height") / _BAND_EDGE_HEIGHTS / F.expr("north - south"), F.lit(1))
+    strips = F.sum(edges) / F.greatest(F.sum(edges * height) / _STRIPS_PER_EDGE, F.lit(edges_per_strip))
     while True:
         pieces = materialize(pieces)
         loads = pieces.groupBy(_WINDOW).agg(
             F.ceil(F.sqrt((F.count_if(small) + 1) / areas_per_window)).alias("_sides"),
-            F.ceil(F.sum(F.col("edge_count") * share) / edges_per_strip).alias("_strips"),
+            F.ceil(strips).alias("_strips"),
         )
         measures = {"sides": F.max("_sides"), "strips": F.zeroifnull(F.sum("_strips")), "size": total_bytes(loads)}
         loads, found = materialize_measured(loads, **measures)
