@@ -20,11 +20,18 @@ T = TypeVar("T")
 CHUNK_BYTES = 2**21
 
 
+def release_memory() -> None:
+    """Hand freed buffers back to the system. Arrow would keep them for as long as the worker lives, even idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def chunk_bounds(texts: pa.Array) -> Iterator[slice]:
     """Consecutive runs of whole texts, none of which exceeds ``CHUNK_BYTES`` by more than its last text."""
     chunk = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // CHUNK_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)]
-    return (slice(start, end) for start, end in pairwise(cuts))
+    for start, end in pairwise(cuts):
+        yield slice(start, end)
+    release_memory()
 
 
 def readable(text: Column | str) -> Column:

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskfuse.llm.batches import mixed, ranges
+from riskfuse.llm.batches import mixed, ranges, release_memory
 
 _SIGNED_SETS = "node long, size long, shingles array<long>, signatures array<long>, indexed long"
 
@@ -93,5 +93,6 @@ def signed_sets(shared: DataFrame, scheme: PrefixScheme) -> DataFrame:
                 signed.append((shingles if len(signatures) else shingles[:0], signatures, indexed))
             columns = dict(zip(("shingles", "signatures", "indexed"), zip(*signed)))
             yield pa.record_batch({"node": batch["node"], "size": batch["size"], **columns})
+        release_memory()
 
     return shared.mapInArrow(sign, _SIGNED_SETS)

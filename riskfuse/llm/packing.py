@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskfuse.lake import observed
-from riskfuse.llm.batches import kept_by_workers, offsets_of, owners_of, readable
+from riskfuse.llm.batches import kept_by_workers, offsets_of, owners_of, readable, release_memory
 from riskfuse.llm.tokens import TextEncoder
 from riskfuse.operators.joins import Lookup, join_lookup
 
@@ -171,7 +171,9 @@ def pack_documents(
     own_encoder = kept_by_workers(docs.sparkSession, encoder)
 
     def pack(rows: pa.Table) -> pa.Table:
-        return _pack_pool(rows, own_encoder(), end_id, tiers, devices)
+        pieces = _pack_pool(rows, own_encoder(), end_id, tiers, devices)
+        release_memory()
+        return pieces
 
     return _in_pools(texts, pool_bytes, seed).groupBy("pool").applyInArrow(pack, _PIECES)
 
