@@ -9,10 +9,11 @@ then laid end to end in a seeded order, and its flow is cut from that line, star
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -154,27 +155,26 @@ def _lined_up(census: Census, seed: int) -> DataFrame:
     return placed.withColumn("before", F.expr("earlier + so_far - size"))
 
 
-def _cuts(spark: SparkSession, flow: Mapping[Pattern, Mapping[Source, int]]) -> DataFrame:
-    """For each ``pattern``, 0 and then the ``ends`` of the parts of its line that its sources take in turn."""
-    cuts = [
-        (list(pattern), list(accumulate((routes.get(source, 0) for source in pattern), initial=0)))
-        for pattern, routes in flow.items()
-    ]
-    plan = spark.createDataFrame(cuts, "sources array<string>, ends array<long>")
-    return plan.select(F.to_json("sources").alias("pattern"), "ends")
+def per_pattern(spark: SparkSession, patterns: Iterable[Pattern], **columns: pa.Array) -> DataFrame:
+    """A small table of values for each of some patterns, to join on the column ``pattern``."""
+    table = pa.table({"pattern": pa.array(patterns, pa.list_(pa.string())), **columns})
+    return spark.createDataFrame(table).withColumn("pattern", F.to_json("pattern"))
 
 
 def mix_sources(census: Census, targets: Mapping[Source, float], max_repeats: float = 2, seed: int = 0) -> DataFrame:
     """Take each source's target of words from its documents, none more than ``max_repeats`` times.
 
-    Gives each row's ``doc_id``, ``row_key``, ``sources`` and ``size``, the words ``taken`` from it with
+    Gives each row's ``doc_id``, ``row_key``, ``pattern`` and ``size``, the words ``taken`` from it with
     repeats counted, and the ``credits`` of these to its sources. Targets are met to the word if the
     documents allow it. One document per pattern at most is taken in part, however long it is, and nothing
     of a null or empty one. Repeated rows and rows with a null id count as so many documents. The same seed
     gives the same mix, whatever the row order. Other columns are ignored, and an empty table gives no rows.
     """
     flow = route_words(census.patterns, {source: round(words) for source, words in targets.items()}, max_repeats)
-    planned = join_lookup(_lined_up(census, seed), _cuts(census.sized.sparkSession, flow), ["pattern"])
+    # A pattern's sources take consecutive parts of its line, from 0 on.
+    ends = [list(accumulate((flow[pattern].get(source, 0) for source in pattern), initial=0)) for pattern in flow]
+    cuts = per_pattern(census.sized.sparkSession, flow, ends=pa.array(ends, pa.list_(pa.int64())))
+    planned = join_lookup(_lined_up(census, seed), cuts, ["pattern"])
 
     def taken_by(position: Column) -> Column:
         """The document's words among the first so many of its pattern's endless line."""
@@ -187,7 +187,7 @@ def mix_sources(census: Census, targets: Mapping[Source, float], max_repeats: fl
         return F.struct(source.alias("source"), words.alias("words"))
 
     taken, credits = taken_by(F.element_at("ends", -1)), F.transform("sources", credit)
-    return planned.select("doc_id", "row_key", "sources", "size", taken.alias("taken"), credits.alias("credits"))
+    return planned.select("doc_id", "row_key", "pattern", "size", taken.alias("taken"), credits.alias("credits"))
 
 
 def mixed_documents(docs: DataFrame, census: Census, mix: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 from itertools import cycle
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from riskfuse.llm.html.extraction import extract_main_text
 from riskfuse.llm.jaccard.join import find_near_duplicates
 from riskfuse.llm.language import fit_languages, identify_languages
 from riskfuse.llm.line_quality import fit_line_chain, judge_lines, mark_lines_by_rule
-from riskfuse.llm.mixing import Census, Source, capped_targets, mix_sources
+from riskfuse.llm.mixing import Census, Source, capped_targets, mix_sources, per_pattern
 from riskfuse.llm.packing import pack_documents
 from riskfuse.llm.quality_ranking import Ranking, fit_ranker, preferences_from_labels
 from riskfuse.llm.secrets import GENERIC_RULES, find_secrets
@@ -65,14 +66,15 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, beside the size and target of its source."""
     census = Census.of(_documents(spark, data_dir))
-    targets = recipe_targets(census)
-    figures = [([source], size, targets[source]) for source, size in census.source_sizes.items()]
-    sources = spark.createDataFrame(figures, "sources array<string>, source_size long, target double")
-    # As JSON, a null source can be joined on.
-    as_json = {"sources": F.to_json("sources")}
-    mix = mix_sources(census, targets, MAX_REPEATS).withColumns(as_json)
-    described = join_lookup(mix, sources.withColumns(as_json), ["sources"])
-    return described.select("doc_id", "size", "source_size", "target", "taken")
+    sizes, targets = census.source_sizes, recipe_targets(census)
+    figures = per_pattern(
+        spark,
+        [(source,) for source in sizes],
+        source_size=pa.array(sizes.values(), pa.int64()),
+        target=pa.array(map(targets.get, sizes), pa.float64()),
+    )
+    mix = join_lookup(mix_sources(census, targets, MAX_REPEATS), figures, ["pattern"])
+    return mix.select("doc_id", "size", "source_size", "target", "taken")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
