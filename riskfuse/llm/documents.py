@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskfuse.llm.sampling import sample_per_group
+from riskfuse.llm.sampling import thin_per_group
 from riskfuse.operators.joins import Lookup, join_lookup
 from riskfuse.sources.tables import table_path
 
@@ -48,8 +48,8 @@ def with_label(
 ) -> DataFrame:
     """Examples to learn from: the ``value`` and boolean ``label`` of documents marked 0 or 1 in a ``column`` of labels.
 
-    With ``docs_per_label``, only so many ids of each label are drawn, and the documents need no shuffle to meet
-    them. A document that is marked both ways counts as unmarked.
+    With ``docs_per_label``, only about so many ids of each label are drawn, and the documents need no shuffle
+    to meet them. A document that is marked both ways counts as unmarked.
     """
     marks = (
         labels.where(F.col(column).isin(0, 1))
@@ -59,7 +59,7 @@ def with_label(
         .select("doc_id", (F.col("least") == 1).alias("label"))
     )
     if docs_per_label is not None:
-        marks = sample_per_group(marks, "label", "doc_id", docs_per_label).drop("place")
+        marks = thin_per_group(marks, "label", "doc_id", docs_per_label).drop("lot")
     return join_lookup(docs.select("doc_id", value), marks, ["doc_id"]).select(value, "label")
 
 

@@ -128,7 +128,7 @@ def predicted_quality(spark: SparkSession, data_dir: str, docs_per_label: int =
 def predicted_toxicity(spark: SparkSession, data_dir: str, docs_per_label: int = 50_000) -> DataFrame:
     """Each document's toxicity and its number of toxic passages, learned from four fifths of the labels.
 
-    The model is fitted on at most ``docs_per_label`` documents of each label.
+    Where a label has more documents than ``docs_per_label``, the model is fitted on about that many of them.
     """
     docs, held_out = _documents(spark, data_dir), _held_out(5, 0)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)

@@ -17,24 +17,39 @@ def _number_of_lots() -> Column:
     return F.approx_count_distinct("lot", 0.1).alias("lots")
 
 
-def _draw(drawn: DataFrame, groups: list[str], lots: Column | int, count: int) -> DataFrame:
-    # The margin makes it all but certain that enough rows are let through.
-    lucky = drawn.where(F.col("lot") / _LOTS * lots <= 2 * count + 20).dropDuplicates([*groups, "lot"])
-    return top_per_group(lucky, groups, ["lot"], count).drop("lot", "lots")
+def _is_drawn(lots: Column | int, count: int) -> Column:
+    return F.col("lot") / _LOTS * lots <= count
 
 
-def sample_rows(rows: DataFrame, content: Column | str, count: int) -> DataFrame:
-    """Up to ``count`` rows of distinct ``content``, numbered from 1 in ``place``.
+def _with_margin(count: int) -> int:
+    """How many rows to aim for, so that it is all but certain that ``count`` are drawn."""
+    return 2 * count + 20
 
-    Rows are drawn by a hash of their content. A first pass estimates how many there are, so that the
-    second lets only about twice ``count`` of them through to a shuffle, however large the table is.
-    """
-    drawn = _with_lots(rows, content)
-    return _draw(drawn, [], drawn.agg(_number_of_lots()).first()[0], count)
 
+def _first(drawn: DataFrame, groups: list[str], count: int) -> DataFrame:
+    return top_per_group(drawn.dropDuplicates([*groups, "lot"]), groups, ["lot"], count).drop("lot")
 
-def sample_per_group(rows: DataFrame, group: str, content: Column | str, count: int) -> DataFrame:
-    """As :func:`sample_rows`, for each non-null group."""
+
+def thin_per_group(rows: DataFrame, group: str, content: Column | str, count: int) -> DataFrame:
+    """The rows of about ``count`` distinct contents of each non-null group, with the ``lot`` that they drew.
+
+    A lot is a hash of the content. A first pass estimates each group's size, and the second only filters.
+    """
     drawn = _with_lots(rows.where(F.col(group).isNotNull()), content)
     sized = join_lookup(drawn, drawn.groupBy(group).agg(_number_of_lots()), [group])
-    return _draw(sized, [group], F.col("lots"), count)
+    return sized.where(_is_drawn(F.col("lots"), count)).drop("lots")
+
+
+def sample_per_group(rows: DataFrame, group: str, content: Column | str, count: int) -> DataFrame:
+    """Up to ``count`` rows of distinct ``content`` from each non-null group, numbered from 1 in ``place``.
+
+    Only about twice as many are shuffled, however large a group is.
+    """
+    return _first(thin_per_group(rows, group, content, _with_margin(count)), [group], count)
+
+
+def sample_rows(rows: DataFrame, content: Column | str, count: int) -> DataFrame:
+    """As :func:`sample_per_group`, with all rows in one group."""
+    drawn = _with_lots(rows, content)
+    (lots,) = drawn.agg(_number_of_lots()).first()
+    return _first(drawn.where(_is_drawn(lots, _with_margin(count))), [], count)
