@@ -55,8 +55,8 @@ def run_steps(
 
     Steps go by their function's name and must be safe to repeat. One that still fails after its
     retries, each ``retry_delay`` seconds later, ends the run with its error. ``resume`` skips the steps
-    that the last run completed before it failed or was stopped.
-    The result is that of the last step, or None after ``stop_after``.
+    that the last run completed before it failed or was stopped. The result is that of the last step, or
+    None after ``stop_after``.
     """
     names = [step.__name__ for step in steps]
     if stop_after not in (None, *names):
