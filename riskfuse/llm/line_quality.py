@@ -19,6 +19,7 @@ from riskfuse.llm.documents import WORD
 from riskfuse.llm.line_chain import LineChain
 from riskfuse.llm.sampling import sample_rows
 from riskfuse.llm.shapes import SHAPE_FEATURES, shape_features
+from riskfuse.operators.joins import join_lookup
 
 _SYMBOL = "[#*$%&|<>]"
 _SENTENCE_END = "[.!?…。\"'”»)]\\s*$"
@@ -107,7 +108,8 @@ def mark_lines_by_rule(
     copied_share = F.avg(F.col("recurs").cast("int")).over(Window.partitionBy("place"))
     repeats = F.col("number") > F.min("number").over(Window.partitionBy("place", "line"))
     boilerplate = _breaks_a_rule(F.col("line")) | repeats | (F.col("recurs") & (copied_share <= 0.5))
-    marked = lines.join(recurring, "line").select("place", F.struct("number", (~boilerplate).alias("mark")).alias("at"))
+    mark = F.struct("number", (~boilerplate).alias("mark"))
+    marked = join_lookup(lines, recurring, ["line"]).select("place", mark.alias("at"))
     marks = marked.groupBy("place").agg(F.array_sort(F.collect_list("at"))["mark"].alias("marks"))
     return materialize(sample.join(marks, "place").select("text", "marks"))
 
