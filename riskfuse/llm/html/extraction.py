@@ -1,6 +1,6 @@
 """The main text of web pages: induce a wrapper for each host, then read every page through its host's.
 
-Only a bounded sample of each host's pages is ever grouped, so a host with most of the crawl is no burden.
+Every page counts, but a host's pages are never gathered, so a host with most of the crawl is no burden.
 Wrappers are a table of their own, which can be stored and used again on the next crawl.
 """
 
@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfuse.llm.batches import readable
+from riskfuse.llm.html.induction import host_wrappers
 from riskfuse.llm.html.trees import parse_page
-from riskfuse.llm.html.wrappers import Slot, article_blocks, induce_wrapper
-from riskfuse.llm.sampling import sample_per_group
+from riskfuse.llm.html.wrappers import Slot, article_blocks
 from riskfuse.operators.joins import join_lookup
 
 
@@ -22,16 +22,9 @@ def _host() -> Column:
     return F.nullif(host, F.lit("")).alias("host")
 
 
-def induce_wrappers(pages: DataFrame, pages_per_host: int = 24) -> DataFrame:
-    """Each ``host`` with its ``wrapper``, from at most ``pages_per_host`` distinct rows of ``url`` and ``html``."""
-
-    def induce(sample: pa.Table) -> pa.Table:
-        wrapper = induce_wrapper(parse_page(html.as_py()) for html in sample.sort_by("place")["html"])
-        return pa.table({"host": sample["host"][:1], "wrapper": [wrapper.to_json()]})
-
-    hosted = pages.select(_host(), readable("html").alias("html"))
-    sample = sample_per_group(hosted, "host", "html", pages_per_host)
-    return sample.groupBy("host").applyInArrow(induce, "host string, wrapper string")
+def induce_wrappers(pages: DataFrame) -> DataFrame:
+    """Each ``host`` with its ``wrapper``, from all rows of ``url`` and ``html``. Copies of a page count once."""
+    return host_wrappers(pages.select(_host(), "html").where(F.col("host").isNotNull()))
 
 
 def _main_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""Inducing a site's wrapper from a few of its pages, and reading a page through it.
+"""Inducing a site's wrapper from its pages, and reading a page through it.
 
 The pages' trees are merged into one tree of slots by simple tree matching (Yang, 1991). Text that is the
 same in a slot from page to page is template. The article is the part of the tree where the varying text is.
@@ -8,26 +8,44 @@ import json
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field, replace
 
 import xxhash
 
 from riskfuse.llm.html.trees import HEADINGS, PROSE_TAGS, Node, Page
 
 # What stands in a slot on this share of the pages is template. Among plain paragraphs, two pages may agree by chance.
-_CONSTANT_SHARE = 0.8
+CONSTANT_SHARE = 0.8
 _PAGES_FOR_PLAIN_PROSE = 3
 
 
 @dataclass(eq=False)
 class Slot:
-    """A place in a site's pages: whether it holds ``content``, and the hashes of its ``constants``."""
+    """A place in a site's pages: whether it holds ``content``, and the hashes of its ``constants``.
+
+    So many ``pages`` have so many ``elements`` there, with ``varying_chars`` of text that no other page has
+    there. A ``stock`` slot only ever shows a few recurring texts.
+    """
 
     tag: str
     classes: list[str] = field(default_factory=list)
     children: list["Slot"] = field(default_factory=list)
     content: bool = False
     constants: list[int] = field(default_factory=list)
+    pages: int = 0
+    elements: int = 0
+    varying_chars: int = 0
+    stock: bool = False
+
+    @classmethod
+    def of(cls, node: Node) -> "Slot":
+        """The bare layout of a page's tree."""
+        return cls(node.tag, list(node.classes), [cls.of(child) for child in node.children.values()])
+
+    def as_node(self) -> Node:
+        """The inverse of :meth:`of`."""
+        children = {(at,): child.as_node() for at, child in enumerate(self.children)}
+        return Node(self.tag, tuple(self.classes), children=children)
 
     def descendants(self) -> Iterator["Slot"]:
         """The slot itself and all below it, parents first."""
@@ -37,7 +55,7 @@ class Slot:
 
     def to_json(self) -> str:
         """The wrapper as text."""
-        return json.dumps(asdict(self), separators=(",", ":"))
+        return json.dumps(self, default=lambda slot: {k: v for k, v in vars(slot).items() if v}, separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> "Slot":
@@ -55,7 +73,10 @@ def match_trees(slot: Slot, node: Node) -> list[tuple[Node, Slot]]:
         return []
     # For each number of the node's children, the best (pairs, children with the very same classes) so far.
     best = [([], 0)] * (len(node.children) + 1)
+    names = {name for child in node.children.values() for name in child.classes}
     for part in slot.children:
+        if part.classes and names.isdisjoint(part.classes):
+            continue
         above, best = best, best[:1]
         for before, child in enumerate(node.children.values()):
             choices = [above[before + 1], best[-1]]
@@ -66,109 +87,145 @@ def match_trees(slot: Slot, node: Node) -> list[tuple[Node, Slot]]:
     return [(node, slot), *best[-1][0]]
 
 
-@dataclass
-class _Evidence:
-    """What the example pages have in one slot."""
-
-    pages: int = 0
-    elements: int = 0
-    texts: Counter = field(default_factory=Counter)
-    varying_chars: int = 0
-
-
-class _Induction:
-    def __init__(self):
-        self._root, self._evidence, self._known = Slot("body"), defaultdict(_Evidence), set()
-
-    def add(self, page: Page) -> None:
-        """Merge a page into the tree, unless it has no new text: a copy would make an article look constant."""
-        texts = {block.text for block in page.blocks}
-        if texts <= self._known:
-            return
-        self._known |= texts
-        slots = dict(match_trees(self._root, page.root))
-        for node in page.root.descendants():
-            self._evidence[slots[node]].pages += 1
-            self._evidence[slots[node]].elements += node.elements
+def merge_trees(roots: Iterable[Node]) -> Slot:
+    """One tree that has a slot for every node of the given ones."""
+    tree = Slot("body")
+    for root in roots:
+        slots = dict(match_trees(tree, root))
+        for node in root.descendants():
             siblings, position = slots[node].children, 0
             for child in node.children.values():
                 if child not in slots:
                     slots[child] = Slot(child.tag, list(child.classes))
                     siblings.insert(position, slots[child])
                 position = siblings.index(slots[child]) + 1
-        for node, text in set(page.blocks):
-            self._evidence[slots[node]].texts[text] += 1
-
-    def wrapper(self) -> Slot:
-        template = {slot for slot in self._root.descendants() if self._settle_constants(slot)}
-        headlines = (slot for slot in self._root.descendants() if slot.tag == "h1" and self._weight(slot))
-        for slot in (*self._without_side_boxes(self._article(self._root)), *headlines):
-            slot.content = slot not in template
-        return self._root
-
-    def _settle_constants(self, slot: Slot) -> bool:
-        """Note the slot's constants, and tell whether it only ever shows a few stock texts."""
-        seen, plain_prose = self._evidence[slot], slot.tag in PROSE_TAGS and not slot.classes
-        needed = max(_PAGES_FOR_PLAIN_PROSE if plain_prose else 2, _CONSTANT_SHARE * seen.pages)
-        slot.constants = sorted(_hash(text) for text, pages in seen.texts.items() if pages >= needed)
-        seen.varying_chars = sum(len(text) for text, pages in seen.texts.items() if pages == 1)
-        recurring = sum(pages for pages in seen.texts.values() if pages > 1)
-        return not (plain_prose or slot.children) and recurring > _CONSTANT_SHARE * seen.texts.total()
-
-    def _repeats(self, slot: Slot) -> float:
-        return self._evidence[slot].elements / max(1, self._evidence[slot].pages)
-
-    def _weight(self, slot: Slot) -> float:
-        """The varying text below a slot. A list of records, such as comments or teasers, weighs as one of them."""
-        chars = self._evidence[slot].varying_chars + sum(map(self._weight, slot.children))
-        return chars / self._repeats(slot) if slot.children and slot.tag not in PROSE_TAGS else chars
-
-    def _containers(self, slot: Slot) -> list[Slot]:
-        return [child for child in slot.children if child.children and child.tag not in PROSE_TAGS]
-
-    def _loose_weight(self, slot: Slot) -> float:
-        """The varying text that stands in a slot itself, headings aside, and not in its containers."""
-        loose = {part for part in slot.children if part.tag not in HEADINGS} - set(self._containers(slot))
-        return self._evidence[slot].varying_chars + math.fsum(map(self._weight, loose))
-
-    def _article_marks(self, slot: Slot) -> int:
-        """How many of a varying headline, an article element and a main element lie below a slot."""
-        marked = (below for below in slot.descendants() if below.tag in ("h1", "article", "main"))
-        return len({below.tag for below in marked if self._repeats(below) == 1 and self._weight(below)})
-
-    def _article(self, slot: Slot) -> Slot:
-        """Go down to where the varying text is, as long as one container holds it and no paragraphs are left."""
-        containers = [part for part in self._containers(slot) if any(map(self._loose_weight, part.descendants()))]
-        if slot.tag == "article" or not containers:
-            return slot
-        best = max(containers, key=lambda c: (self._article_marks(c), not self._is_side_box(c), self._weight(c)))
-        is_one_of_many = sum(part.tag == best.tag == "section" for part in containers) > 1 or self._repeats(best) > 1.5
-        rivals = sum(self._weight(part) for part in containers if part is not best and not self._is_side_box(part))
-        # A container that is marked as the article needs far less of the text to be believed.
-        needed = self._loose_weight(slot) / 2 if self._article_marks(best) else 4 * self._loose_weight(slot) + rivals
-        holds_it = self._weight(best) > needed and not is_one_of_many
-        return self._article(best) if holds_it or best.tag in ("article", "main") else slot
-
-    def _is_side_box(self, slot: Slot) -> bool:
-        """Whether a slot just lists records, like comments: under a fixed heading, by a form, or on some pages."""
-        if slot.tag not in ("div", "section") or self._loose_weight(slot) or self._article_marks(slot):
-            return False
-        records = [part for part in self._containers(slot) if self._repeats(part) > 1]
-        framed = any(part.tag == "form" or (part.tag in HEADINGS and part.constants) for part in slot.children)
-        return framed or any(self._evidence[record].pages < self._evidence[slot].pages for record in records)
-
-    def _without_side_boxes(self, slot: Slot) -> Iterator[Slot]:
-        yield slot
-        for child in slot.children:
-            yield from () if self._is_side_box(child) else self._without_side_boxes(child)
+    return tree
+
+
+def hashed_texts(page: Page) -> set[tuple[Node, int, int]]:
+    """The node, hash and length of each of a page's distinct blocks."""
+    return {(node, _hash(text), len(text)) for node, text in page.blocks}
+
+
+def settle_constants(slot: Slot, frequent: Iterable[tuple[int, int]], recurring: int, total: int) -> None:
+    """Note a counted slot's constants, from the hashes of its ``frequent`` texts and the pages that have each.
+
+    Of the ``total`` of texts that pages have in the slot, ``recurring`` are there on another page too.
+    """
+    plain_prose = slot.tag in PROSE_TAGS and not slot.classes
+    needed = max(_PAGES_FOR_PLAIN_PROSE if plain_prose else 2, CONSTANT_SHARE * slot.pages)
+    slot.constants = sorted(text for text, pages in frequent if pages >= needed)
+    has_parts = any(child.pages for child in slot.children)
+    slot.stock = not (plain_prose or has_parts) and recurring > CONSTANT_SHARE * total
+
+
+def _repeats(slot: Slot) -> float:
+    return max(1, slot.elements) / max(1, slot.pages)
+
+
+def _weight(slot: Slot) -> float:
+    """The varying text below a slot. A list of records, such as comments or teasers, weighs as one of them."""
+    chars = slot.varying_chars + sum(map(_weight, slot.children))
+    return chars / _repeats(slot) if slot.children and slot.tag not in PROSE_TAGS else chars
+
+
+def _containers(slot: Slot) -> list[Slot]:
+    return [child for child in slot.children if child.children and child.tag not in PROSE_TAGS]
+
+
+def _loose_weight(slot: Slot) -> float:
+    """The varying text that stands in a slot itself, headings aside, and not in its containers."""
+    loose = {part for part in slot.children if part.tag not in HEADINGS} - set(_containers(slot))
+    return slot.varying_chars + math.fsum(map(_weight, loose))
+
+
+def _article_marks(slot: Slot) -> int:
+    """How many of a varying headline, an article element and a main element lie below a slot."""
+    marked = (below for below in slot.descendants() if below.tag in ("h1", "article", "main"))
+    # Among all pages of a large site, some have a second headline.
+    return len({below.tag for below in marked if CONSTANT_SHARE * _repeats(below) < 1 and _weight(below)})
+
+
+def _article(slot: Slot) -> Slot:
+    """Go down to where the varying text is, as long as one container holds it and no paragraphs are left."""
+    containers = [part for part in _containers(slot) if any(map(_loose_weight, part.descendants()))]
+    if slot.tag == "article" or not containers:
+        return slot
+    best = max(containers, key=lambda c: (_article_marks(c), not _is_side_box(c), _weight(c)))
+    is_one_of_many = sum(part.tag == best.tag == "section" for part in containers) > 1 or _repeats(best) > 1.5
+    rivals = sum(_weight(part) for part in containers if part is not best and not _is_side_box(part))
+    # A container that is marked as the article needs far less of the text to be believed.
+    needed = _loose_weight(slot) / 2 if _article_marks(best) else 4 * _loose_weight(slot) + rivals
+    holds_it = _weight(best) > needed and not is_one_of_many
+    return _article(best) if holds_it or best.tag in ("article", "main") else slot
+
+
+def _is_side_box(slot: Slot) -> bool:
+    """Whether a slot just lists records, like comments: under a fixed heading, by a form, or on some pages."""
+    if slot.tag not in ("div", "section") or _loose_weight(slot) or _article_marks(slot):
+        return False
+    records = [part for part in _containers(slot) if _repeats(part) > 1]
+    framed = any(part.tag == "form" or (part.tag in HEADINGS and part.constants) for part in slot.children)
+    return framed or any(record.pages < slot.pages for record in records)
+
+
+def _without_side_boxes(slot: Slot) -> Iterator[Slot]:
+    yield slot
+    for child in slot.children:
+        yield from () if _is_side_box(child) else _without_side_boxes(child)
+
+
+def _with_article(tree: Slot, slots: set[Slot]) -> Slot:
+    """A copy of those ``slots`` of a counted tree, with the article among them marked as content."""
+
+    def copy(slot: Slot) -> Slot:
+        return replace(slot, content=False, children=[copy(child) for child in slot.children if child in slots])
+
+    root = copy(tree)
+    headlines = (slot for slot in root.descendants() if slot.tag == "h1" and _weight(slot))
+    for slot in (*_without_side_boxes(_article(root)), *headlines):
+        slot.content = not slot.stock
+    return root
+
+
+def wrapper_of(tree: Slot) -> Slot:
+    """The wrapper of a tree whose slots are counted and settled."""
+
+    def goes_with(parent: Slot, slot: Slot) -> bool:
+        """A part that one page names in its own way needs no slot if it is read as its parent is."""
+        is_own = slot.pages == 1 < parent.pages and bool(slot.classes)
+        return is_own and all(below.content == parent.content for below in slot.descendants())
+
+    wrapper = _with_article(tree, {slot for slot in tree.descendants() if slot.pages})
+    for slot in wrapper.descendants():
+        slot.children = [child for child in slot.children if not goes_with(slot, child)]
+    return wrapper
 
 
 def induce_wrapper(pages: Iterable[Page]) -> Slot:
-    """The wrapper that some pages of one site have in common. From a single page, nothing is constant."""
-    induction = _Induction()
+    """The wrapper that some pages of one site have in common. From a single page, nothing is constant.
+
+    A page without any new text is passed over: a copy would make an article look constant.
+    """
+    distinct, known = [], set()
     for page in pages:
-        induction.add(page)
-    return induction.wrapper()
+        if new := {block.text for block in page.blocks} - known:
+            known |= new
+            distinct.append(page)
+    tree, texts = merge_trees(page.root for page in distinct), defaultdict(Counter)
+    for page in distinct:
+        slots = dict(match_trees(tree, page.root))
+        for node, slot in slots.items():
+            slot.pages += 1
+            slot.elements += node.elements
+        for node, text, chars in hashed_texts(page):
+            if node in slots:
+                texts[slots[node]][text, chars] += 1
+    for slot, seen in texts.items():
+        slot.varying_chars = sum(chars for (_, chars), holders in seen.items() if holders == 1)
+        recurring = [(text, holders) for (text, _), holders in seen.items() if holders > 1]
+        settle_constants(slot, recurring, sum(holders for _, holders in recurring), seen.total())
+    return wrapper_of(tree)
 
 
 def _content_nodes(page: Page, wrapper: Slot) -> dict[Node, Slot]:
@@ -180,14 +237,24 @@ def _content_nodes(page: Page, wrapper: Slot) -> dict[Node, Slot]:
     return {node: slot for node, slot in slots.items() if slot.content}
 
 
+def _readings(page: Page, wrapper: Slot) -> Iterator[Slot]:
+    """The wrapper, and then that of the page's own layout if the wrapper has slots for most of its text."""
+    yield wrapper
+    slots = {node: slot for node, slot in match_trees(wrapper, page.root) if slot.pages > 1}
+    if sum(len(text) if node in slots else -len(text) for node, text in page.blocks) > 0:
+        yield _with_article(wrapper, set(slots.values()))
+
+
 def article_blocks(page: Page, wrapper: Slot | None) -> list[str]:
     """The texts of the page's content slots, without their constants.
 
-    A page that does not fit the wrapper, or has none, is read through one induced from itself alone.
+    A page of another layout than the site's main one has its article chosen among the slots of that layout.
+    A page that fits neither, or has no wrapper, is read through one induced from itself alone.
     """
-    content = _content_nodes(page, wrapper) if wrapper else {}
-    if any(node in content and node.tag != "h1" for node, _ in page.blocks):
-        return [text for node, text in page.blocks if node in content and _hash(text) not in content[node].constants]
+    for reading in _readings(page, wrapper) if wrapper else ():
+        slots = _content_nodes(page, reading)
+        if any(node in slots and node.tag != "h1" for node, _ in page.blocks):
+            return [text for node, text in page.blocks if node in slots and _hash(text) not in slots[node].constants]
     constants = {constant for slot in wrapper.descendants() for constant in slot.constants} if wrapper else set()
     rest = Page(page.root, [block for block in page.blocks if _hash(block.text) not in constants])
     content = _content_nodes(rest, induce_wrapper([rest]))

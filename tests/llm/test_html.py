@@ -12,7 +12,7 @@ from riskfuse.llm import queries
 from riskfuse.llm.documents import read_corpus_table
 from riskfuse.llm.html.extraction import extract_main_text, induce_wrappers
 from riskfuse.llm.html.trees import parse_page
-from riskfuse.llm.html.wrappers import article_blocks, induce_wrapper, match_trees
+from riskfuse.llm.html.wrappers import Slot, article_blocks, induce_wrapper, match_trees
 from tests.llm.corpora import frame, prose
 from tests.support import assert_rows, rows_of
 
@@ -57,6 +57,24 @@ def test_articles_come_back_out_of_every_template(spark):
     assert_rows(extract_main_text(pages, induce_wrappers(pages.where("page_id % 5 = 0"))).drop("url"), expected)
 
 
+def test_the_rare_layouts_of_a_large_host_are_learned(spark):
+    chance, usual = random.Random(21), TEMPLATES["numbered.example"]
+    rare = [TEMPLATES["opaque.example"].replace("class=", f"class={name}").replace("story", name * 3) for name in "efg"]
+    made = [made_up_page(chance, template) for template in [usual] * 1200 + rare * 12]
+    rows = [(at, f"https://large.example/{at}", page) for at, (page, _) in enumerate(made)]
+    found = extract_main_text(frame(spark, rows, PAGES)).select("page_id", "text")
+    assert_rows(found, [(at, article) for at, (_, article) in enumerate(made)])
+
+
+def test_every_distinct_page_counts_once_towards_the_wrapper(spark):
+    chance = random.Random(22)
+    made = [made_up_page(chance, TEMPLATES["opaque.example"])[0] for _ in range(100)]
+    made += made[:30] + [f"{page}<!-- again -->" for page in made[:30]]
+    pages = frame(spark, [(at, "https://a.example", page) for at, page in enumerate(made)], PAGES)
+    [(_, wrapper)] = rows_of(induce_wrappers(pages))
+    assert Slot.from_json(wrapper).pages == 100
+
+
 def test_the_job_gives_the_blocks_of_each_article(spark, medium_data):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
