@@ -92,24 +92,33 @@ def _bounded_sample(rows: DataFrame, docs: int, doc_chars: int) -> DataFrame:
     return sample_rows(rows.where(F.length("text") <= doc_chars), "text", docs)
 
 
+def _holders(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``line_hash`` of each of the lines with its ``holders``: the distinct texts of all ``docs`` that have it."""
+    hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), hashes.alias("hashes"))
+    held = texts.select("text_hash", F.explode_outer("hashes").alias("line_hash"))
+    wanted = join_lookup(held, lines.select("line_hash").distinct(), ["line_hash"], "semi")
+    return wanted.groupBy("line_hash").agg(F.count_distinct("text_hash").alias("holders"))
+
+
 def mark_lines_by_rule(
     docs: DataFrame, sample_docs: int = 1000, sample_doc_chars: int = 20_000, min_recurrence: int = 3
 ) -> DataFrame:
     """Examples to learn from where nobody has marked any: ``text``, and ``marks`` that are true for content lines.
 
     At most ``sample_docs`` distinct texts of up to ``sample_doc_chars`` are drawn. A line is boilerplate if it
-    breaks a rule of thumb, repeats a line of its own text, or recurs in ``min_recurrence`` texts that are not
-    mostly made of such lines, as near copies are.
+    breaks a rule of thumb, repeats a line of its own text, or recurs in ``min_recurrence`` texts, unless its own is
+    mostly made of such lines, as near copies are. Recurrence is counted over all distinct texts, of any length.
     """
     sample = materialize(_bounded_sample(docs.select("text"), sample_docs, sample_doc_chars))
     lines = sample.select("place", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.where(F.col("line").rlike(WORD))
-    recurring = lines.groupBy("line").agg((F.count_distinct("place") >= min_recurrence).alias("recurs"))
+    lines = lines.where(F.col("line").rlike(WORD)).withColumn("line_hash", F.xxhash64("line"))
+    recurring = _holders(lines, docs).select("line_hash", (F.col("holders") >= min_recurrence).alias("recurs"))
     copied_share = F.avg(F.col("recurs").cast("int")).over(Window.partitionBy("place"))
     repeats = F.col("number") > F.min("number").over(Window.partitionBy("place", "line"))
     boilerplate = _breaks_a_rule(F.col("line")) | repeats | (F.col("recurs") & (copied_share <= 0.5))
     mark = F.struct("number", (~boilerplate).alias("mark"))
-    marked = join_lookup(lines, recurring, ["line"]).select("place", mark.alias("at"))
+    marked = join_lookup(lines, recurring, ["line_hash"]).select("place", mark.alias("at"))
     marks = marked.groupBy("place").agg(F.array_sort(F.collect_list("at"))["mark"].alias("marks"))
     return materialize(sample.join(marks, "place").select("text", "marks"))
 

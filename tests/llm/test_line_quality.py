@@ -77,6 +77,15 @@ def test_a_line_is_labelled_by_its_neighbours_too(spark):
         fit_line_chain(frame(spark, [(text, [True])], "text string, marks array<boolean>"))
 
 
+def test_recurrence_is_counted_over_all_distinct_texts(spark):
+    chance = random.Random(23)
+    notice, quote = prose(chance, 9), prose(chance, 9)
+    drawn = "\n".join([prose(chance, 40), quote, prose(chance, 40), notice])
+    too_long_to_draw = [f"{prose(chance, 5000)}\n{line}" for line in (notice, notice, quote)]
+    marked = mark_lines_by_rule(frame(spark, enumerate([drawn, *too_long_to_draw * 3])))
+    assert [tuple(row) for row in marked.collect()] == [(drawn, [True, True, True, False])]
+
+
 def test_with_nothing_to_learn_from_every_line_is_content(odd_docs, no_docs):
     chain = fit_line_chain(mark_lines_by_rule(no_docs))
     assert judge_lines(odd_docs, chain).where("content_share != int(n_words > 0)").isEmpty()
