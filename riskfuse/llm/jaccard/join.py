@@ -37,6 +37,7 @@ def find_near_duplicates(
     threshold: float = 0.8,
     class_limits: tuple[int, ...] = (32, 1024),
     block_sets: int = 256,
+    count_links: bool = False,
 ) -> DataFrame:
     """Group the rows of ``doc_id`` and ``text`` that are linked by a Jaccard similarity of ``threshold`` or more.
 
@@ -45,6 +46,9 @@ def find_near_duplicates(
     frequencies beyond which shingles are indexed in pairs, triples and so on, and ``block_sets`` bounds a
     task; neither affects the result.
 
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row links with. That takes a
+    comparison for every pair of distinct texts in a group of near copies, which the components do not need.
+
     A text that is null or has no word links with nothing, not even its like. Other repeated rows are
     linked. A null id joins a component as any other, and names it only if there is no other id. A similarity
     right at the threshold links. Long texts count whole, other columns are ignored, and an empty table gives no rows.
@@ -61,9 +65,13 @@ def find_near_duplicates(
     texts = join_lookup(docs, nodes, ["text_sha256"], where=F.col("doc_id").eqNullSafe(F.col("least_id")))
     shared = shared_shingles(texts.select("node", "text").dropDuplicates(["node"]), shingle_words)
     sets = materialize(signed_sets(shared, PrefixScheme(exact, class_limits)))
-    labels = Verifier(sets, exact, block_sets).components()
+    verifier = Verifier(sets, exact, block_sets)
+    labels = verifier.components()
 
     labelled = nodes.rows.join(sets.select("node", "size"), "node", "left").join(labels, "node", "left")
+    if count_links:
+        labelled = labelled.join(verifier.link_counts(nodes.rows), "node", "left")
+        labelled = labelled.withColumn("links", F.zeroifnull("links") + F.col("copies") - 1)
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")).where("size > 0"))
     groups = labelled.groupBy("component").agg(F.min("least_id").alias("group_id"), F.sum("copies").alias("rows"))
     grouped = unsettled.join(join_summary(labelled, groups, ["component"]), "text_sha256", "left")
@@ -72,6 +80,7 @@ def find_near_duplicates(
         F.zeroifnull("size").alias("n_shingles"),
         F.coalesce("group_id", "doc_id").alias("component_id"),
         F.coalesce("rows", F.lit(1)).alias("group_size"),
+        *([F.zeroifnull("links").alias("n_links")] if count_links else []),
         "text_sha256",
     )
 

@@ -8,10 +8,14 @@ signature and are not yet connected, and returns only the links that connect som
 Most cells are one tile. A crowded one is dealt at random into tiles that each get the leader too, which
 joins up a group of near copies in linear time. What then remains outside the cell's largest component
 is compared with all the rest, block against block, so no link between two components is missed.
+
+Counting links cannot pass over pairs that are connected already. It compares all blocks of a cell with each
+other, and a tile returns one sum for each of its sets.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import count
 
 import numpy as np
@@ -20,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfuse.lake import materialize, materialize_measured
-from riskfuse.llm.batches import dense_codes, flat_lists, offsets_of, ranges, run_sums
+from riskfuse.llm.batches import dense_codes, flat_lists, offsets_of, owners_of, ranges, run_sums
 from riskfuse.operators.components import Graph, connected_components
 from riskfuse.operators.joins import join_summary
 
@@ -30,6 +34,9 @@ _NOT_INDEXED, _IN_LARGEST = 1, 2
 # With no more than this many blocks outside a cell's largest component, another random deal saves nothing.
 _FEW_BLOCKS = 4
 
+# The overlaps in a tile are a product of matrices, taken over this many shingles at a time.
+_SHINGLES_AT_ONCE = 4096
+
 _LINK = pa.schema({"src": pa.int64(), "dst": pa.int64(), "place": pa.int64()})
 
 
@@ -69,6 +76,38 @@ def _new_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.Table.from_pylist(links, _LINK)
 
 
+def _all_overlaps(lists: pa.ChunkedArray, left: slice, right: slice) -> np.ndarray:
+    """How many elements each list on the ``left`` shares with each other one on the ``right``."""
+    values, offsets = flat_lists(lists)
+    codes = dense_codes(values)
+    is_shared = np.bincount(codes) > 1
+    owners, columns = owners_of(offsets)[is_shared[codes]], (np.cumsum(is_shared) - 1)[codes[is_shared[codes]]]
+    overlaps, width = np.zeros((left.stop - left.start, right.stop - right.start), np.int64), int(is_shared.sum())
+    for start in range(0, width, _SHINGLES_AT_ONCE):
+        now = (start <= columns) & (columns < start + _SHINGLES_AT_ONCE)
+        has = np.zeros((len(lists), min(_SHINGLES_AT_ONCE, width - start)), np.float32)
+        has[owners[now], columns[now] - start] = 1
+        overlaps += (has[left] @ has[right].T).astype(np.int64)
+    return overlaps
+
+
+def _linked_rows(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """For each set, the copies of those that it links with in the tile's other block, or in its only one."""
+    tile = tile.sort_by("block")
+    size, copies, block = (tile[name].to_numpy() for name in ("size", "copies", "block"))
+    first = int((block == block[0]).sum())
+    left, right = slice(0, first), slice(0 if tile["other"][0].as_py() == block[0] else first, len(tile))
+    overlap = _all_overlaps(tile["shingles"], left, right)
+    linked = overlap * threshold.denominator >= (size[left, None] + size[right] - overlap) * threshold.numerator
+    # A pair that meets in several cells counts in the first of them.
+    linked &= _all_overlaps(tile["earlier_cells"], left, right) == 0
+    linked = np.triu(linked, 1) if left == right else linked
+    links = np.zeros(len(tile), np.int64)
+    links[left] += linked @ copies[right]
+    links[right] += copies[left] @ linked
+    return pa.table({"node": tile["node"], "links": links}).filter(links > 0)
+
+
 @dataclass(frozen=True)
 class Verifier:
     """Finds the components of signed ``sets``. A block holds ``block_sets`` sets or ``block_shingles`` shingles."""
@@ -80,7 +119,7 @@ class Verifier:
 
     def components(self) -> DataFrame:
         """Each ``node`` that has a link, with a number for its ``component``."""
-        members, found = materialize_measured(self._cells(), crowded=F.count_if(F.col("blocks") > 1))
+        members, found = self._members
         pieces, links = found["crowded"], None
         for seed in count():
             links = self._verify(self._dealt_at_random(members, seed), links)
@@ -96,6 +135,31 @@ class Verifier:
         all_links = self._verify(self._block_against_block(members), links)
         return labels if all_links.size == links.size else materialize(connected_components(all_links))
 
+    def link_counts(self, copies: DataFrame) -> DataFrame:
+        """Each ``node`` that has a link, with the sum of the ``copies`` of all nodes that it ``links`` with."""
+        threshold, (members, _) = self.threshold, self._members
+
+        def count_links(tile: pa.Table) -> pa.Table:
+            return _linked_rows(tile, threshold)
+
+        cells = members.groupBy("node").agg(F.collect_set("cell").alias("cells"))
+        placed = members.join(cells, "node").join(copies.select("node", "copies"), "node").hint("shuffle_hash")
+        own = F.pmod(F.xxhash64("node"), "blocks")
+        tiles = (
+            self.sets.select("node", "size", "shingles")
+            .join(placed, "node")
+            .withColumns({"block": own, "earlier_cells": F.filter("cells", lambda cell: cell < F.col("cell"))})
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("tile", F.least("block", "other") * F.col("blocks") + F.greatest("block", "other"))
+            .select("cell", "tile", "block", "other", "node", "size", "copies", "shingles", "earlier_cells")
+        )
+        sums = tiles.groupBy("cell", "tile").applyInArrow(count_links, "node long, links long")
+        return sums.groupBy("node").agg(F.sum("links").alias("links"))
+
+    @cached_property
+    def _members(self) -> tuple[DataFrame, dict]:
+        return materialize_measured(self._cells(), crowded=F.count_if(F.col("blocks") > 1))
+
     def _cells(self) -> DataFrame:
         """The members of each cell, each with its share of a block, and the ``blocks`` that the cell takes."""
         postings = self.sets.select(

@@ -83,8 +83,9 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, linked by 85% of their four-word shingles."""
-    return find_near_duplicates(_documents(spark, data_dir), shingle_words=4, threshold=0.85).drop("text_sha256")
+    """Each document's group of near duplicates, linked by 85% of their four-word shingles, and its number of links."""
+    groups = find_near_duplicates(_documents(spark, data_dir), shingle_words=4, threshold=0.85, count_links=True)
+    return groups.drop("text_sha256")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,10 +25,12 @@ WITH RECURSIVE words AS (
 ), links AS (
     SELECT src, dst FROM shared JOIN sizes one ON one.doc_id = src JOIN sizes other ON other.doc_id = dst
     WHERE 100 * overlap >= 85 * (one.n_shingles + other.n_shingles - overlap)
+), degrees AS (
+    SELECT src AS doc_id, count(*) AS partners FROM links WHERE src != dst GROUP BY src
 ), reach AS (
     SELECT doc_id, doc_id AS reached FROM documents
     UNION SELECT doc_id, dst FROM reach JOIN links ON src = reached
 )
-SELECT doc_id, n_shingles, min(reached) AS component_id, count(*) AS group_size
-FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(reached) AS component_id, count(*) AS group_size, coalesce(partners, 0) AS n_links
+FROM sizes JOIN reach USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY ALL
 """

@@ -2,7 +2,7 @@
 
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -52,6 +52,21 @@ def test_components_are_those_of_all_pairs(spark, width, threshold, block_sets):
     assert_rows(found.drop("text_sha256"), all_pairs(texts, width, threshold))
 
 
+@pytest.mark.parametrize("threshold, block_sets", [("0.5", 2), ("0.8", 256)])
+def test_link_counts_are_those_of_all_pairs(spark, threshold, block_sets):
+    chance, texts = random.Random(26), []
+    for words in (12, 40, 90):
+        family = [prose(chance, words)]
+        for _ in range(30):
+            family.append(edited(chance, chance.choice([family[0], family[-1]]), chance.randrange(4)))
+        texts += [*family, family[0].upper(), prose(chance, words)]
+    sets = [set(pairwise(text.lower().split())) for text in texts]
+    expected = [sum(len(one & other) >= Fraction(threshold) * len(one | other) for other in sets) - 1 for one in sets]
+    docs = frame(spark, enumerate([*texts, "", "", None]))
+    found = find_near_duplicates(docs, 2, float(threshold), (3, 20), block_sets, count_links=True)
+    assert_rows(found.select("doc_id", "n_links"), enumerate([*expected, 0, 0, 0]))
+
+
 def test_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(23)]
     docs = frame(spark, [(1, " ".join(words)), (2, " ".join(words[:20])), (3, " ".join(words[4:]))])
