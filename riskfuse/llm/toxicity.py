@@ -17,11 +17,12 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskfuse.lake import materialize_measured
+from riskfuse.lake import materialize, materialize_measured
 from riskfuse.llm.batches import Words, as_lists, chunk_bounds, offsets_of, owners_of, per_text, readable, utf8_bytes
+from riskfuse.operators.joins import Lookup, join_lookup
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 
@@ -145,48 +146,63 @@ class ToxicityModel:
         return (1 + math.tanh((surprise - needed) / 2)) / 2, passages
 
 
-def _without_nesting(candidates: Sequence[Row]) -> list[Row]:
-    """The candidates in their order, except those that begin, or begin with, a token taken before."""
-    chosen, taken, beginnings = [], set(), set()
-    for row in candidates:
-        stems = {row.token[:length] for length in _STEM_LENGTHS}
-        if row.token not in beginnings and not stems & taken:
-            chosen.append(row)
-            taken.add(row.token)
-            beginnings |= stems
-    return chosen
+def _without_nesting(significant: DataFrame) -> DataFrame:
+    """The tokens, taken by falling evidence, except those that begin, or begin with, a token taken before."""
 
+    def choose(family: list[str]) -> Iterator[str]:
+        taken, beginnings = set(), set()
+        for token in family:
+            stems = {token[:length] for length in _STEM_LENGTHS}
+            if token not in beginnings and not stems & taken:
+                yield token
+                taken.add(token)
+                beginnings |= stems
 
-def _not_explained_away(candidates: list[Row], toxic_texts: DataFrame) -> list[Row]:
-    """The candidates whose evidence comes near the best in at least one toxic text.
+    def chosen(families: pa.Array) -> pa.Array:
+        return pa.array([list(choose(family.as_py())) for family in families], pa.list_(pa.string()))
 
-    The others only keep bad company, as do all the rare words of a toxic text that was copied many times.
-    """
-    tokens, evidence = [row.token for row in candidates], np.array([row.evidence for row in candidates] + [0.0])
+    # Only tokens with the same shortest stem can be nested.
+    rank = F.struct((-F.col("evidence")).alias("weakness"), (-F.length("token")).alias("shortness"), "token")
+    families = significant.groupBy(F.substring("token", 1, min(_STEM_LENGTHS)))
+    families = families.agg(F.sort_array(F.collect_list(rank))["token"].alias("tokens"))
+    tokens = families.select(F.explode(F.arrow_udf(chosen, "array<string>")("tokens")).alias("token"))
+    return join_lookup(significant, tokens, ["token"], "semi")
 
-    def telling(texts: pa.Array) -> pa.Array:
-        words = _plain_words(texts)
-        numbers, owners, best = _token_numbers(words, tokens), owners_of(words.offsets), np.zeros(len(texts))
-        np.maximum.at(best, owners, evidence[numbers])
-        tells = evidence[numbers] > _SHARE_OF_BEST_EVIDENCE * best[owners]
-        return as_lists(numbers[tells], offsets_of(tells)[words.offsets])
 
-    found = toxic_texts.select(per_text(telling, "array<int>").alias("numbers")).select(F.explode("numbers"))
-    return [candidates[number] for (number,) in sorted(found.distinct().collect())]
+def _distinct_tokens(texts: pa.Array) -> pa.Array:
+    words = _plain_words(texts)
+    tokens = pa.concat_arrays(list(_tokens(words.vocabulary))).dictionary_encode()
+    codes = tokens.indices.fill_null(-1).to_numpy().reshape(1 + len(_STEM_LENGTHS), len(words.vocabulary))
+    distinct = max(len(tokens.dictionary), 1)
+    owner, word = np.divmod(np.unique(owners_of(words.offsets) * distinct + words.codes), distinct)
+    owner, token = np.divmod(np.unique((owner * distinct + codes[:, word])[codes[:, word] >= 0]), distinct)
+    return as_lists(tokens.dictionary.take(token), offsets_of(np.bincount(owner, minlength=len(texts))))
+
+
+def _not_explained_away(candidates: Lookup, toxic_texts: DataFrame) -> DataFrame:
+    """The candidates whose evidence comes near the best in at least one toxic text.
+
+    The others only keep bad company, as do all the rare words of a toxic text that has many near copies.
+    """
+    tokens = per_text(_distinct_tokens, "array<string>").alias("tokens")
+    held = toxic_texts.select(F.xxhash64("text").alias("text"), tokens)
+    held = join_lookup(held.select("text", F.explode("tokens").alias("token")), candidates, ["token"])
+    best = F.max("evidence").over(Window.partitionBy("text"))
+    rated = held.select(*candidates.rows.columns, (F.col("evidence") > _SHARE_OF_BEST_EVIDENCE * best).alias("tells"))
+    return rated.where("tells").drop("tells").distinct()
 
 
-def fit_toxicity(
-    labelled: DataFrame, prior_uses: float = 0.5, min_evidence: float = 3.0, max_tokens: int = 50_000
-) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, prior_uses: float = 0.5, min_evidence: float = 3.0) -> ToxicityModel:
     """Learn from all rows of ``text`` and a boolean ``label``.
 
     The Dirichlet prior adds ``prior_uses`` of each token, and a little of its pooled count, spread over the two
     sides by their size. A token is significant if the documents that hold it are toxic more often than chance
-    explains, by a log-likelihood ratio of ``min_evidence``; of the best ``max_tokens``, the model keeps those
-    that far stronger ones do not explain away. Without both labels there are none. Repeated rows count as often
-    as they occur.
+    explains, by a log-likelihood ratio of ``min_evidence``. The model keeps all those, however many, that are
+    neither nested with a stronger one nor explained away by far stronger ones. Without both labels there are
+    none. Repeated rows count once.
     """
     texts = labelled.where(F.col("label").isNotNull()).select(readable("text").alias("text"), "label")
+    texts = materialize(texts.distinct())
     partial = texts.mapInArrow(_count_tokens, _COUNTS)
     counts = partial.groupBy("token").agg(*(F.sum(name).alias(name) for name in partial.columns[1:]))
     whole = F.col("token").endswith(_WORD_END)
@@ -210,9 +226,8 @@ def fit_toxicity(
     rated = counts.withColumns({"toxic": frequency("toxic_uses"), "clean": frequency("clean_uses")})
     significant = rated.where((excess("toxic_docs") > 1) & (evidence >= min_evidence) & F.expr("toxic > clean"))
     listed = significant.select("token", "toxic", "clean", evidence.alias("evidence"))
-    best_first = listed.orderBy(F.desc("evidence"), F.length("token").desc(), "token")
-    candidates = _without_nesting(best_first.take(max_tokens))
-    if not (tokens := _not_explained_away(candidates, texts.where("label"))):
+    candidates = Lookup.measure(_without_nesting(listed))
+    if not (tokens := sorted(_not_explained_away(candidates, texts.where("label")).collect())):
         return ToxicityModel({})
     toxic, clean = sum(row.toxic for row in tokens), sum(row.clean for row in tokens)
     log_odds = {row.token: math.log(row.toxic / row.clean) for row in tokens}

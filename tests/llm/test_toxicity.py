@@ -62,6 +62,22 @@ def test_the_harmless_words_of_a_much_copied_toxic_text_are_not_learned(spark):
     assert list(fit_toxicity(frame(spark, rows + copies, "text string, label boolean")).log_odds) == ["blorf."]
 
 
+def test_copies_of_an_example_count_once(spark):
+    chance = random.Random(24)
+    rows = [(f"{prose(chance, 30)} {'blorf' * (at < 20)}", at < 20) for at in range(200)] + [("zookeeper", True)]
+    once, often = (frame(spark, rows + rows[-1:] * more, "text string, label boolean") for more in (0, 30))
+    assert fit_toxicity(often) == fit_toxicity(once)
+
+
+def test_a_rare_toxic_word_is_learned_beside_any_number_of_stronger_tokens(spark):
+    chance = random.Random(25)
+    tirade = " ".join("".join(chance.choices("cdfghjpqvwxyz", k=9)) for _ in range(15_000))
+    rows = [(f"{tirade} {at}", True) for at in range(8)] + [(f"blorf blorf blorf {at}", True) for at in range(4)]
+    rows += [(prose(chance, 2000), False) for _ in range(300)]
+    model = fit_toxicity(frame(spark, rows, "text string, label boolean"))
+    assert "blorf." in model.log_odds and score_toxicity(frame(spark, [(1, "blorf")]), model).first().score > 0
+
+
 def test_every_passage_of_a_long_text_is_found(spark, model):
     chance, insult = random.Random(13), "GRAWLIXES, blorf, grawlixed"
     texts = [" ".join([prose(chance, 20_000), insult, prose(chance, 9000), insult]), prose(chance, 30_000)]
