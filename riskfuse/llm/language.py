@@ -33,6 +33,13 @@ _LETTER_OR_SPACE = np.array([code if code > 127 or chr(code).isalpha() else _SPA
 # Phrases are coarse evidence, so this many bits of lead are taken to double a language's odds.
 _BITS_PER_DOUBLING = 4
 
+# A language's usual cost is that which this share of its texts keep to. Its limit lies this part of the way
+# from there to plain bytes, which leaves room for names and quotations but not for another language.
+_USUAL_SHARE, _LEEWAY = 0.9, 0.25
+
+# The cost of a short text scatters, so one of n bytes may exceed the limit by this many bits times the root of n.
+_SCATTER_BITS = 4
+
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes in lower case, with one space for whatever else is ASCII, and their offsets."""
@@ -118,10 +125,10 @@ class PhraseCounter:
 
 
 class LanguageModel:
-    """An exemplar for each language, and its automaton."""
+    """An exemplar for each language, its automaton, and where known the ``limits`` of its texts in bits a byte."""
 
-    def __init__(self, exemplars: Mapping[str, str]):
-        self.exemplars = dict(sorted(exemplars.items()))
+    def __init__(self, exemplars: Mapping[str, str], limits: Mapping[str, float] | None = None):
+        self.exemplars, self.limits = dict(sorted(exemplars.items())), dict(limits or {})
         self._counters = [PhraseCounter(_letters(pa.array([text]))[0]) for text in self.exemplars.values()]
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
@@ -149,23 +156,43 @@ def _has_letter() -> Column:
 
 
 def fit_languages(
-    examples: DataFrame, docs_per_language: int = 1000, exemplar_chars: int = 100_000, model_chars: int = 4_000_000
+    examples: DataFrame,
+    docs_per_language: int = 1000,
+    exemplar_chars: int = 100_000,
+    model_chars: int = 4_000_000,
+    calibrate: bool = True,
 ) -> LanguageModel:
     """Learn from rows of ``text`` and ``lang``, leaving out those without a language or a letter.
 
     A language's exemplar is made of equal excerpts from a sample of at most ``docs_per_language``
     distinct texts. It has at most ``exemplar_chars`` characters, and all exemplars together at most
     ``model_chars``. The model takes some 15 bytes for each of their bytes.
+
+    With ``calibrate``, each language of two or more texts also gets the limit that :func:`keep_languages` rejects by.
     """
     texts = examples.where(_has_letter()).select("lang", readable("text").alias("text"))
     sample = sample_per_group(texts, "lang", "text", docs_per_language)
     sample, found = materialize_measured(sample, languages=F.count_if(F.col("place") == 1))
     per_language = min(exemplar_chars, model_chars // max(1, found["languages"]))
+    return LanguageModel(_exemplars(sample, per_language), _limits(sample, per_language) if calibrate else None)
+
+
+def _exemplars(sample: DataFrame, per_language: int) -> dict[str, str]:
     length = F.floor(per_language / F.count("*").over(Window.partitionBy("lang"))).cast("int")
     # The middle of a text is the least likely to be a header or a footer.
     excerpt = F.substring("text", F.greatest((F.length("text") - length) / 2 + 1, F.lit(1)).cast("int"), length)
     joined = F.array_join(F.array_sort(F.collect_list("excerpt")), " ")
-    return LanguageModel(dict(sample.select("lang", excerpt.alias("excerpt")).groupBy("lang").agg(joined).collect()))
+    return dict(sample.select("lang", excerpt.alias("excerpt")).groupBy("lang").agg(joined).collect())
+
+
+def _limits(sample: DataFrame, per_language: int) -> dict[str, float]:
+    """The most bits a byte for each language, from what every fourth text costs under exemplars made without them."""
+    held_out = F.col("place") % 4 == 2
+    trial = LanguageModel(_exemplars(sample.where(~held_out), per_language))
+    guesses = sample.where(held_out).select("lang", _guess(sample, trial).alias("guess"))
+    recognised = guesses.where(F.col("lang") == F.col("guess.lang_pred"))
+    usual = recognised.groupBy("lang").agg(F.percentile("guess.bits_per_byte", _USUAL_SHARE))
+    return {lang: cost + _LEEWAY * max(8 - cost, 0) for lang, cost in usual.collect()}
 
 
 def _guess(docs: DataFrame, model: LanguageModel) -> Column:
@@ -191,6 +218,9 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, unchanged, whose ``text`` is in one of the ``languages`` with at least ``min_score``.
 
+    A text that costs more bits a byte than the limit of its best language is in none that was learned, and goes.
+    A language without a limit is judged by the score alone.
+
     By default all learned languages are wanted. A model that has learned none has no ground to reject
     anything but texts without a letter.
     """
@@ -198,4 +228,7 @@ def keep_languages(
         return docs.where(_has_letter())
     wanted = F.col("guess.lang_pred").isin(list(model.exemplars if languages is None else languages))
     judged = docs.where(_has_letter()).select(F.struct("*").alias("row"), _guess(docs, model).alias("guess"))
-    return judged.where(wanted & (F.col("guess.score") >= min_score)).select("row.*")
+    limits = F.create_map(*(F.lit(x) for lang in model.exemplars for x in (lang, model.limits.get(lang, math.inf))))
+    scatter = _SCATTER_BITS / F.sqrt(F.octet_length("row.text"))
+    fits = F.col("guess.bits_per_byte") <= limits[F.col("guess.lang_pred")] + scatter
+    return judged.where(wanted & fits & (F.col("guess.score") >= min_score)).select("row.*")

@@ -109,7 +109,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from the labels of three quarters of them."""
     docs, held_out = _documents(spark, data_dir), _held_out(4, 2)
-    guesses = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    guesses = identify_languages(docs, fit_languages(docs.where(~held_out), calibrate=False))
     return guesses.select("doc_id", held_out, "lang_pred", "score", "bits_per_byte")
 
 

@@ -64,6 +64,15 @@ def test_unwanted_and_unknown_languages_are_rejected(spark, model):
     assert_rows(keep_languages(docs, LanguageModel({})).select("doc_id"), [(0,), (1,), (2,)])
 
 
+@pytest.mark.parametrize("unlearned", ["en", "fr"])
+def test_an_unlearned_language_in_the_same_script_is_rejected(spark, medium_data, unlearned):
+    docs = read_corpus_table(spark, medium_data, "documents").where("length(text) > 200")
+    kept = keep_languages(docs, fit_languages(docs.where(docs.lang != unlearned)))
+    before, after = (dict(rows_of(some.groupBy("lang").count())) for some in (docs, kept))
+    assert after.get(unlearned, 0) < 0.03 * before.pop(unlearned)
+    assert all(after[lang] > 0.98 * count for lang, count in before.items())
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = LanguageModel({"later": "the same words", "earlier": "the same words"})
     guess = identify_languages(frame(spark, [(1, "the same words")]), twins).first()
