@@ -82,11 +82,14 @@ class VersionedTable:
         update_when: Column | None = None,
         delete_when: Column | None = None,
         delete_absent: bool = False,
+        compact: bool = False,
+        notes: dict[str, Any] | None = None,
     ) -> DataFrame:
         """Apply :func:`merge_rows` and return the table, with what this merge did as ``action``.
 
         Only the partitions in which a row changes are rewritten. While the changed keys fit a broadcast,
-        the other rows of those partitions go from their old files to the new ones unshuffled.
+        the other rows of those partitions go from their old files to the new ones unshuffled. That can add a
+        file to a partition with every merge; ``compact`` shuffles those rows too, for tables that are merged often.
         """
         stamp, part = F.lit(self.version + 1), self._part.cast("string")
 
@@ -109,8 +112,10 @@ class VersionedTable:
             bystanders = [join_lookup(self.read(parts), touched, keys, "anti")]
             kept = {name: at for name, at in self._manifest["folders"].items() if name not in parts}
 
-        remaining = self._by_partition(changes.where(F.col("action") != DELETED))
-        self._publish(union_all([remaining, *bystanders]), kept, {})
+        remaining = changes.where(F.col("action") != DELETED)
+        if compact:
+            remaining, bystanders = union_all([remaining, *bystanders]), []
+        self._publish(union_all([self._by_partition(remaining), *bystanders]), kept, notes or {})
         action = F.when(F.col("merged_in") == self.version, F.col("action")).otherwise(KEPT)
         return self.read().withColumn("action", action).drop("merged_in")
 
@@ -132,7 +137,12 @@ class VersionedTable:
 
     def _by_partition(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, so that not every task writes a file to every partition."""
-        return rows.withColumn("part", self._part).hint("rebalance", "part").drop("part") if self._partitioned else rows
+        if not self._partitioned:
+            return rows
+        # Spark ignores the hint without adaptive execution, which it turns off in the batches of a stateful stream.
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+            return rows.repartition(self._part)
+        return rows.withColumn("part", self._part).hint("rebalance", "part").drop("part")
 
     def _partitions_in(self, folder: str) -> dict[str, str]:
         names = filesystem.list_names(self._spark, f"{self._root}/{folder}")

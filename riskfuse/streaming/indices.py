@@ -1,6 +1,6 @@
 """Vulnerability indices that follow their inputs as these arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfuse.functions.grid import CELL
@@ -18,9 +18,10 @@ from riskfuse.streaming.runner import read_written, run_available, write_batch
 
 _SCORES = "fetch_id bigint, region_code string, year int, population int, uvi double"
 
-# The stored density index is partitioned into blocks of one degree. Blocks that lie a multiple of 64
-# apart share a partition, which bounds their number.
-_CELLS_PER_BLOCK, _BLOCKS_PER_AXIS = 100, 64
+# The stored density index is partitioned into blocks of one degree. Blocks that lie a multiple of the
+# table's stride apart share a partition, which bounds their number.
+_CELLS_PER_BLOCK, _STRIDES = 100, (4, 8, 16, 32, 64)
+CELLS_PER_PARTITION = 2**18
 
 
 def score_report_stream(
@@ -46,18 +47,34 @@ def score_report_stream(
     return read_written(spark, output, _SCORES)
 
 
-def track_grid_density(reports: DataFrame, nodes: DataFrame, lake: Lake) -> DataFrame:
+def _cell_store(spark: SparkSession, root: str, stride: int) -> VersionedTable:
+    row, column = (F.pmod(floor_div(F.col(axis), _CELLS_PER_BLOCK), F.lit(stride)) for axis in CELL)
+    return VersionedTable(spark, root, row * stride + column)
+
+
+def track_grid_density(
+    reports: DataFrame, nodes: DataFrame, lake: Lake, cells_per_partition: int = CELLS_PER_PARTITION
+) -> DataFrame:
     """Keep the density index current while reports and nodes arrive, and return the stored table.
 
     The stream's state is two counts per cell, where a join of the streams would have to keep every
     row. Each batch emits the new totals of the cells that changed, so a replay stores the same rows.
+
+    A batch writes one file for each partition that it touches. So the table has few partitions however wide
+    an area it covers, and is laid out anew whenever they average more than ``cells_per_partition``.
     """
     root, index = lake.curated("grid_density_current"), density_index(reports, nodes)
-    row, column = (F.pmod(floor_div(F.col(axis), _CELLS_PER_BLOCK), F.lit(_BLOCKS_PER_AXIS)) for axis in CELL)
 
     def upsert(changed: DataFrame, _batch: int) -> None:
-        cells = VersionedTable(changed.sparkSession, root, row * _BLOCKS_PER_AXIS + column)
-        cells.merge(changed, CELL)
+        stored = VersionedTable(changed.sparkSession, root)
+        # A table that was written without a note of its stride has the longest.
+        stride = stored.notes.get("stride", _STRIDES[-1]) if stored.version else _STRIDES[0]
+        cells = _cell_store(changed.sparkSession, root, stride)
+        size = cells.merge(changed, CELL, compact=True, notes={"stride": stride}).count()
+        fitting = next((each for each in _STRIDES if size <= each**2 * cells_per_partition), _STRIDES[-1])
+        if fitting != stride:
+            cells = _cell_store(changed.sparkSession, root, fitting)
+            cells.replace(cells.read(), stride=fitting)
         cells.retire()
 
     run_available(index, upsert, lake.progress("grid_density"), "update")

@@ -122,6 +122,14 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table):
     assert table().folders(["0", "1"]) == untouched
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_partition_gets_one_file_however_many_tasks_hold_its_rows(spark, lake, adaptive):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    merged = VersionedTable(session, lake.root, F.col("id") % 3).merge(session.range(30, numPartitions=4), ["id"])
+    assert (merged.count(), len(merged.inputFiles())) == (30, 3)
+
+
 def test_rows_that_change_nothing_rewrite_nothing(spark, table):
     before = table().folders()
     incoming = spark.range(40).withColumn("value", F.expr("CASE WHEN id = 5 THEN 'new' WHEN id < 30 THEN 'old' END"))

@@ -6,6 +6,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskfuse.operators.alarms import AlarmRule
 from riskfuse.plans.grid.sql import DENSITY_INDEX
@@ -78,6 +79,46 @@ def test_a_batch_of_one_cell_rewrites_one_block(spark, deliver, lake):
     assert (len(folders[1]), len(folders[1] - folders[0])) == (3, 1)
 
 
+@pytest.fixture
+def track_places(deliver, lake):
+    """Delivers a report and a node at each place, and returns the density index."""
+
+    def track(places: list[tuple[float, float]], **options):
+        points = [{"lat": lat, "lon": lon} for lat, lon in places]
+        reports = deliver("weather_reports", [report(at, "2025-01-01", coord=point) for at, point in enumerate(points)])
+        nodes = deliver("map_nodes", [node(at, **point) for at, point in enumerate(points)])
+        return track_grid_density(reports, nodes, lake, **options).drop("uvi")
+
+    return track
+
+
+PLACES = [(lat + 0.5, lon + 0.5) for lat in range(-5, 5) for lon in range(-5, 5)]
+
+
+def test_the_files_of_a_small_index_grow_neither_with_its_area_nor_with_its_batches(track_places):
+    for wave in range(3):
+        index = track_places(PLACES[wave::3])
+        assert len(index.inputFiles()) == 16
+    assert_rows(index, [(*place, 1) for place in PLACES])
+
+
+def test_a_growing_index_gets_more_partitions_and_keeps_each_cell_once(track_places):
+    assert len(track_places(PLACES[::2], cells_per_partition=4).inputFiles()) == 8
+    assert len(track_places(PLACES[1::2], cells_per_partition=4).inputFiles()) == 64
+    index = track_places(PLACES[:7], cells_per_partition=4)
+    assert_rows(index, [(*place, 4 if place in PLACES[:7] else 1) for place in PLACES])
+
+
+def test_an_index_without_a_note_of_its_layout_is_taken_over(spark, track_places, lake):
+    track_places(PLACES)
+    blocks = F.expr("pmod(floor(cell_row / 100), 64) * 64 + pmod(floor(cell_col / 100), 64)")
+    cells = VersionedTable(spark, lake.curated("grid_density_current"), blocks)
+    cells.replace(cells.read())
+    index = track_places(PLACES[:7])
+    assert_rows(index, [(*place, 4 if place in PLACES[:7] else 1) for place in PLACES])
+    assert (len(cells.folders()), len(index.inputFiles())) == (100, 16)
+
+
 def test_each_observation_is_passed_on_once(replayed, lake, odd_data):
     output = replayed(lambda reports: deduplicate_stream(reports, lake), weather_reports=("fetched_at", "fetch_id"))
     assert_matches_sql(output.select("id", "dt", "fetch_id", "name", "main.temp"), odd_data, sql.FIRST_FETCHES)
