landing_to_vulnerability_index: put the box's ways together once

Symptom: The boundaries step found the ways near the box and looked up their nodes twice, once for relations and once for closed ways.
Evidence: On 1.49M map elements the job read 8,134,995 rows; three scans of the nodes made up 3.9M of them, and the nodes (26 MB) and all way entries (11 MB) were each shuffled twice.
Fix: One pass tests the box and stores the lines of member ways and area ways together; outlines and assemble_relations both start from those lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1503 -> 1252 s, shuffle 1.90 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 8.58 -> 6.28 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 5439 -> 4812 s, shuffle 11.68 -> 6.64 GB, spill 0.32 -> 0.00 GB, read 54.10 -> 36.90 GB, longest task 95 -> 88 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 1367 -> 1434 s, shuffle 1.90 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 8.58 -> 6.28 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -9,11 +9,11 @@ from riskfuse.functions.tags import tag
 from riskfuse.lake import Lake, materialize
 from riskfuse.operators.columns import union_all
 from riskfuse.plans.areas.layer import in_degrees, store_layer
-from riskfuse.plans.areas.outlines import area_layer, outlines
+from riskfuse.plans.areas.outlines import area_layer, area_ways, outlines
 from riskfuse.plans.areas.relations import assemble_relations
 from riskfuse.plans.ingest.maps import NODES, WAYS, ingest_extracts
 from riskfuse.plans.maps.nodes import current_nodes
-from riskfuse.plans.maps.ways import current_elements, nodes_among, relation_members, way_entries, ways_among
+from riskfuse.plans.maps.ways import current_elements, nodes_among, relation_members, way_entries, way_lines, ways_among
 from riskfuse.sinks.files import overwrite_parquet
 from riskfuse.sources.tables import read_table
 
@@ -28,19 +28,23 @@ def is_area_relation() -> Column:
 def mapped_areas(nodes: DataFrame, elements: DataFrame, relations: DataFrame, box: Box, lake: Lake) -> DataFrame:
     """The area ways among the current ``elements``, and the ``relations``, that have a node in the box.
 
-    Each has its ``tags`` and its ``wkb``, which is null for a relation that cannot be assembled.
+    Each has its ``tags`` and its ``wkb``, which is null for a relation that cannot be assembled. The ways of
+    both kinds of area are found and put together in one pass.
     """
     ways, members = ways_among(elements), relation_members(relations)
     way_nodes = way_entries(ways)
     in_box = current_nodes(nodes).where(Box(*box).holds(F.col("lat"), F.col("lon")))
-    near = members.join(way_nodes.join(in_box, F.col("node_id") == F.col("id"), "semi"), "way_id", "semi")
-    assembled = assemble_relations(members.join(near, "relation_id", "semi"), way_nodes, nodes, lake)
+    near = way_nodes.join(in_box, F.col("node_id") == F.col("id"), "semi")
+    near_members = members.join(members.join(near, "way_id", "semi"), "relation_id", "semi").distinct()
+    wanted = union_all([near_members, area_ways(ways.join(near, "way_id", "semi"))])
+    lines = materialize(wanted.join(way_lines(wanted, way_nodes, nodes, box), "way_id", "left"))
+    assembled = assemble_relations(lines.where(F.isnotnull("relation_id")), way_nodes, nodes, lake)
     tags = relations.where("kind = 'relation'").selectExpr("kind AS element", "id", "tags")
     one_ring = {"element": F.lit("way"), "id": F.col("way_id"), "polygons": F.lit(1), "holes": F.lit(0)}
     shapes = union_all(
         [
             assembled.join(tags, F.col("relation_id") == F.col("id")),
-            outlines(ways, way_nodes, nodes, box).withColumns(one_ring),
+            outlines(lines.where(F.isnull("relation_id")), way_nodes, nodes, box).withColumns(one_ring),
         ]
     )
     described = shapes.withColumns({"layer": area_layer(), "name": tag("name"), "srid": F.lit(LON_LAT)})

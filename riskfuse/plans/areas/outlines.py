@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfuse.functions.geometry import point, signed_area
+from riskfuse.functions.geometry import signed_area
 from riskfuse.functions.grid import GREATER_LONDON, WORLD, Box
 from riskfuse.functions.projections import LON_LAT
 from riskfuse.functions.tags import tag
 from riskfuse.functions.wkb import to_wkb
 from riskfuse.lake import Lake
 from riskfuse.operators.columns import with_column_once
-from riskfuse.plans.maps.nodes import current_nodes
+from riskfuse.plans.maps.ways import way_lines
 from riskfuse.sinks.files import overwrite_parquet
 from riskfuse.sources.tables import read_tables
 
@@ -29,38 +29,34 @@ def area_ways(ways: DataFrame) -> DataFrame:
     return tagged.select("way_id", "layer", tag("name").alias("name"), "tags").distinct()
 
 
+def _area_lines(ways: DataFrame, way_nodes: DataFrame, nodes: DataFrame, box: Box) -> DataFrame:
+    """The area ways that some version of a node ties to the box, with their lines."""
+    if "line" in ways.columns:
+        return ways
+    in_box, candidates = Box(*box).holds(F.col("lat"), F.col("lon")), area_ways(ways)
+    if box != WORLD:
+        near = way_nodes.join(nodes.where(in_box).select(F.col("id").alias("node_id")), "node_id", "semi")
+        candidates = candidates.join(near, "way_id", "semi")
+    return way_lines(candidates, way_nodes, nodes, box).join(area_ways(ways), "way_id")
+
+
 def outlines(ways: DataFrame, way_nodes: DataFrame, nodes: DataFrame, box: Box = WORLD) -> DataFrame:
     """The closed, fully located area ways that have a node in the box, whole, as ``wkb`` and with all ``tags``.
 
     Only the ways that some version of a node ties to the box are put together at all. What one task
-    gathers for a way is the ring that its result row holds anyway.
+    gathers for a way is the ring that its result row holds anyway. Rows of :func:`area_ways` that come
+    with their :func:`way_lines` for this box are not put together again.
     """
-    in_box, candidates = Box(*box).holds(F.col("lat"), F.col("lon")), area_ways(ways)
-    if box != WORLD:
-        near = way_nodes.join(nodes.where(in_box).select(F.col("id").alias("node_id")), "node_id", "semi")
-        candidates = candidates.join(near, "way_id", "semi")
-    entries = (
-        way_nodes.join(candidates, "way_id", "semi")
-        .distinct()
-        .join(current_nodes(nodes), F.col("node_id") == F.col("id"), "left")
-    )
-    vertex = F.struct("seq", point(F.col("lon"), F.col("lat")).alias("point"))
-    rings = entries.groupBy("way_id").agg(
-        F.count("*").cast("int").alias("points"),
-        F.sort_array(F.collect_list(vertex))["point"].alias("ring"),
-        (F.min_by("node_id", "seq") == F.max_by("node_id", "seq")).alias("closed"),
-        F.every(F.isnotnull("id")).alias("complete"),
-        F.some(in_box).alias("in_box"),
-    )
-    return rings.where("points >= 4 AND closed AND complete AND in_box").join(area_ways(ways), "way_id").select(
+    lines = _area_lines(ways, way_nodes, nodes, box).withColumn("points", F.array_size("line"))
+    return lines.where("points >= 4 AND first = last AND in_box").select(
         "way_id",
         "layer",
         "name",
         "tags",
         "points",
-        F.abs(signed_area(F.col("ring"))).alias("area_deg2"),
+        F.abs(signed_area(F.col("line"))).alias("area_deg2"),
         F.lit(LON_LAT).alias("srid"),
-        to_wkb(F.array(F.array("ring"))).alias("wkb"),
+        to_wkb(F.array(F.array("line"))).alias("wkb"),
     )
 
 

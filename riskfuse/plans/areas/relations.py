@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from riskfuse.functions.geometry import part_counts, plane_area, point, signed_area
+from riskfuse.functions.geometry import part_counts, plane_area, signed_area
 from riskfuse.functions.nesting import shell_numbers
 from riskfuse.functions.wkb import to_wkb
 from riskfuse.lake import Lake, materialize
 from riskfuse.operators.columns import aliased, with_column_once
-from riskfuse.plans.maps.nodes import current_nodes
+from riskfuse.plans.maps.ways import way_lines
 from riskfuse.sinks.files import overwrite_parquet
 
 _RINGS = pa.list_(pa.list_(pa.struct({"way_id": pa.int64(), "backwards": pa.bool_()})))
@@ -60,19 +60,10 @@ def _in_order(value: Column, *order: Column | str) -> Column:
 
 def _member_lines(members: DataFrame, way_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each member with its ``first`` and ``last`` node and its ``line``, null if any of it is missing."""
-    line = _in_order(point(F.col("lon"), F.col("lat")), "seq")
-    lines = (
-        way_nodes.join(members, "way_id", "semi")
-        .distinct()
-        .join(current_nodes(nodes), F.col("node_id") == F.col("id"), "left")
-        .groupBy("way_id")
-        .agg(
-            F.min_by("node_id", "seq").alias("first"),
-            F.max_by("node_id", "seq").alias("last"),
-            F.when(F.every(F.isnotnull("id")), line).alias("line"),
-        )
-    )
-    return members.select("relation_id", "way_id").distinct().join(lines, "way_id", "left")
+    if "line" in members.columns:
+        return members
+    lines = way_lines(members, way_nodes, nodes).drop("in_box")
+    return materialize(members.select("relation_id", "way_id").distinct().join(lines, "way_id", "left"))
 
 
 def _rings(lines: DataFrame) -> DataFrame:
@@ -119,9 +110,10 @@ def assemble_relations(members: DataFrame, way_nodes: DataFrame, nodes: DataFram
 
     A relation is 'incomplete' without ways or if a way or node is missing, 'open' unless all its ways close
     into rings, and 'invalid' if those make no valid multipolygon. An ok one also has its numbers of
-    ``polygons``, ``holes`` and ``points``, and its surface in plane degrees as ``area_deg2``.
+    ``polygons``, ``holes`` and ``points``, and its surface in plane degrees as ``area_deg2``. Members that are
+    stored with their :func:`way_lines`, each once, are not put together again.
     """
-    lines = materialize(_member_lines(members, way_nodes, nodes))
+    lines = _member_lines(members, way_nodes, nodes)
     relations = lines.groupBy("relation_id").agg(F.every(F.isnotnull("line")).alias("complete"))
     nested = _rings(lines).withColumn("shells", shell_numbers(F.col("rings")))
     shaped = with_column_once(nested, "geometry", _polygons(F.col("rings"), F.col("shells")))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfuse.functions.grid import WORLD
+from riskfuse.functions.geometry import point
+from riskfuse.functions.grid import WORLD, Box
 from riskfuse.operators.latest import latest_per_key
+from riskfuse.plans.maps.nodes import current_nodes
 
 
 def current_elements(ingested: DataFrame) -> DataFrame:
@@ -27,6 +29,27 @@ def way_entries(ways: DataFrame) -> DataFrame:
     return ways.select("way_id", F.posexplode("refs").alias("seq", "node_id"))
 
 
+def way_lines(wanted: DataFrame, way_nodes: DataFrame, nodes: DataFrame, box: Box = WORLD) -> DataFrame:
+    """One row per wanted ``way_id`` that has entries, with its ``first`` and ``last`` node and its ``line``.
+
+    The line is null if a node is missing. ``in_box`` says whether any of the nodes lies in the box.
+    """
+    lat, lon = F.col("lat"), F.col("lon")
+    line = F.sort_array(F.collect_list(F.struct("seq", point(lon, lat).alias("point"))))["point"]
+    return (
+        way_nodes.join(wanted, "way_id", "semi")
+        .distinct()
+        .join(current_nodes(nodes), F.col("node_id") == F.col("id"), "left")
+        .groupBy("way_id")
+        .agg(
+            F.min_by("node_id", "seq").alias("first"),
+            F.max_by("node_id", "seq").alias("last"),
+            F.when(F.every(F.isnotnull("id")), line).alias("line"),
+            F.some(Box(*box).holds(lat, lon)).alias("in_box"),
+        )
+    )
+
+
 def relation_members(elements: DataFrame) -> DataFrame:
     """One row per ``relation_id`` and member ``way_id``, which is null for a relation without ways."""
     relations = elements.where("kind = 'relation'")
