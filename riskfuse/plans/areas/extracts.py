boundaries_from_extracts: go from files to current nodes without repeats

Symptom: Between the landed files and the node lookup each choice was made twice: which files are new, which are corrupt, and which version of a node is the newest.
Evidence: All 1.49M elements were shuffled (48 MB) and 1.41M copied to scratch, then the nodes were shuffled again (26 MB) to pick the same versions; the 333,650 XML elements just written were read back only for their file names.
Fix: Each choice is made once. Only ways and relations go to scratch, and a node's version is picked in the shuffle that its lookup needs anyway, with the same tie-break.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1224 -> 1076 s, shuffle 1.88 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 4.60 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 4675 -> 4619 s, shuffle 11.55 -> 6.51 GB, spill 0.00 -> 0.00 GB, read 44.05 -> 27.54 GB, longest task 84 -> 104 s, peak JVM execution memory of a task 1007 -> 638 MB; with hot keys, at 1 GB of input CPU 1174 -> 918 s, shuffle 1.88 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 4.60 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -51,10 +51,20 @@ def mapped_areas(nodes: DataFrame, elements: DataFrame, relations: DataFrame, bo
     return described.select(*_LAYER_COLUMNS, "srid", "wkb")
 
 
+def _ingested_map(files: DataFrame, lake: Lake) -> tuple[DataFrame, DataFrame]:
+    """Ingest the new extracts, and return every version of the nodes, and the current ways and relations.
+
+    A node's newest version is left to the join that looks the node up, whose shuffle then serves both.
+    """
+    ingested = ingest_extracts(files, lake)
+    elements = current_elements(ingested.where("kind != 'node'"))
+    return nodes_among(ingested), materialize(elements.select("kind", "id", "tags", "refs"))
+
+
 def layer_from_extracts(files: DataFrame, lake: Lake, box: Box = WORLD) -> DataFrame:
     """Ingest the new extracts among the files, and replace the stored layer with the box's areas as they are now."""
-    elements = materialize(current_elements(ingest_extracts(files, lake)))
-    areas = mapped_areas(nodes_among(elements), elements, elements.where(is_area_relation()), box, lake)
+    nodes, elements = _ingested_map(files, lake)
+    areas = mapped_areas(nodes, elements, elements.where(is_area_relation()), box, lake)
     return overwrite_parquet(areas.where(F.isnotnull("polygons")), lake.processed("extract_areas"))
 
 
@@ -81,11 +91,11 @@ def boundary_table_from_lake(spark: SparkSession, lake: Lake, box: Box = GREATER
 def boundaries_from_relations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assemble the boundaries that landed extracts map as many separate ways into valid multipolygons."""
     lake = Lake.at(spark, output_dir)
-    elements = materialize(current_elements(ingest_extracts(read_table(spark, data_dir, "map_extracts"), lake)))
+    nodes, elements = _ingested_map(read_table(spark, data_dir, "map_extracts"), lake)
     relations = elements.where((F.col("kind") == "relation") & is_area_relation())
     members, way_nodes = relation_members(relations), way_entries(ways_among(elements))
     names = relations.select(F.col("id").alias("relation_id"), tag("name").alias("name"))
-    return names.join(assemble_relations(members, way_nodes, nodes_among(elements), lake), "relation_id").select(
+    return names.join(assemble_relations(members, way_nodes, nodes, lake), "relation_id").select(
         "relation_id", "name", "status", "polygons", "holes", "area_deg2", F.hex("wkb").alias("wkb_hex")
     )
 

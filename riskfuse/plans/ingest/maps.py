@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskfuse.functions.grid import WORLD, Box
 from riskfuse.lake import Lake, cached, observed
+from riskfuse.operators.joins import Lookup
 from riskfuse.operators.partitioning import spread
 from riskfuse.sinks.files import append_parquet, not_yet_in
 from riskfuse.sources import osm_pbf, osm_xml
@@ -57,25 +58,39 @@ ELEMENTS = MapTable("map_elements", [*NODES.kinds, *WAYS.kinds], [*WAYS.columns,
 
 
 def ingest_xml(
-    files: DataFrame, lake: Lake, table: MapTable = NODES, box: Box | None = None, min_bytes: int = 0
+    files: DataFrame,
+    lake: Lake,
+    table: MapTable = NODES,
+    box: Box | None = None,
+    min_bytes: int = 0,
+    all_new: bool = False,
 ) -> DataFrame:
-    """Append the elements of each new XML extract, list the skipped files, and return the table."""
-    elements = osm_xml.read_elements(spread(table.new_files(files, lake)), table.kinds, min_bytes)
+    """Append the elements of each new XML extract, list the skipped files, and return the table.
+
+    With ``all_new`` the caller has picked the new files already, and the table is not searched for them again.
+    """
+    new_files = files if all_new else table.new_files(files, lake)
+    elements = osm_xml.read_elements(spread(new_files), table.kinds, min_bytes)
     with cached(elements.select("object_key", "bytes", "status", *table.columns)) as parsed:
         table.list_skipped(parsed, lake)
         return table.append(parsed, lake, box)
 
 
 def ingest_pbf(
-    files: DataFrame, lake: Lake, table: MapTable = NODES, box: Box | None = None, min_bytes: int = 0
+    files: DataFrame,
+    lake: Lake,
+    table: MapTable = NODES,
+    box: Box | None = None,
+    min_bytes: int = 0,
+    all_new: bool = False,
 ) -> DataFrame:
     """The same for binary extracts, given with a binary ``body`` or as the listing of their folder."""
-    sized = with_size(table.new_files(files, lake))
+    sized = with_size(files if all_new else table.new_files(files, lake))
     judged = sized.withColumn("status", skip_reason(osm_pbf.SUFFIX, F.col("bytes"), min_bytes))
     with cached(osm_pbf.decode_blocks(judged.where(F.isnull("status")), table.kinds)) as blocks:
-        corrupt = corrupt_files(blocks).drop("reason")
-        table.list_skipped(corrupt.unionByName(judged.select(corrupt.columns)), lake)
-        return table.append(osm_pbf.block_elements(intact_chunks(blocks)), lake, box)
+        corrupt = Lookup.measure(corrupt_files(blocks).drop("reason"))
+        table.list_skipped(corrupt.rows.unionByName(judged.select(corrupt.rows.columns)), lake)
+        return table.append(osm_pbf.block_elements(intact_chunks(blocks, corrupt)), lake, box)
 
 
 def ingest_extracts(files: DataFrame, lake: Lake) -> DataFrame:
@@ -83,9 +98,10 @@ def ingest_extracts(files: DataFrame, lake: Lake) -> DataFrame:
 
     The files have a binary ``body``. One is taken if its name ends in either suffix and all of it can be read.
     """
-    is_binary = F.col("object_key").endswith(osm_pbf.SUFFIX)
-    ingest_xml(files.where(~is_binary).withColumn("body", F.col("body").cast("string")), lake, ELEMENTS)
-    return ingest_pbf(files.where(is_binary), lake, ELEMENTS)
+    new_files, is_binary = ELEMENTS.new_files(files, lake), F.col("object_key").endswith(osm_pbf.SUFFIX)
+    texts = new_files.where(~is_binary).withColumn("body", F.col("body").cast("string"))
+    ingest_xml(texts, lake, ELEMENTS, all_new=True)
+    return ingest_pbf(new_files.where(is_binary), lake, ELEMENTS, all_new=True)
 
 
 def map_nodes_ingest(

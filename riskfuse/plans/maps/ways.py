@@ -14,9 +14,14 @@ def current_elements(ingested: DataFrame) -> DataFrame:
     return latest_per_key(ingested, ["id", "kind"], "version", "object_key").where("NOT deleted")
 
 
-def nodes_among(elements: DataFrame) -> DataFrame:
-    """The nodes that have a valid location."""
-    return elements.where((F.col("kind") == "node") & WORLD.holds(F.col("lat"), F.col("lon")))
+def nodes_among(ingested: DataFrame) -> DataFrame:
+    """Every version of the nodes, without a location where that is not valid or the version deletes the node.
+
+    The ``version`` includes the file's key, so that :func:`current_nodes` breaks ties as :func:`current_elements` does.
+    """
+    has_location = ~F.col("deleted") & WORLD.holds(F.col("lat"), F.col("lon"))
+    location = [F.when(has_location, F.col(axis)).alias(axis) for axis in ("lat", "lon")]
+    return ingested.where("kind = 'node'").select("id", F.struct("version", "object_key").alias("version"), *location)
 
 
 def ways_among(elements: DataFrame) -> DataFrame:

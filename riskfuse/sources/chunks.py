@@ -18,7 +18,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskfuse.operators.joins import join_lookup
+from riskfuse.operators.joins import Lookup, join_lookup
 from riskfuse.operators.partitioning import tasks_for
 from riskfuse.sources.landing import UNREADABLE, with_size
 from riskfuse.sources.records import Record, map_records
@@ -124,6 +124,9 @@ def corrupt_files(chunks: DataFrame) -> DataFrame:
     return corrupt.agg(F.lit(UNREADABLE).alias("status"), F.min("reason").alias("reason"))
 
 
-def intact_chunks(chunks: DataFrame) -> DataFrame:
-    """The chunks of the files that could be decoded in full. Cache them first, as they are read twice."""
-    return join_lookup(chunks, corrupt_files(chunks).select("object_key"), ["object_key"], "anti")
+def intact_chunks(chunks: DataFrame, corrupt: Lookup | None = None) -> DataFrame:
+    """The chunks of the files that could be decoded in full.
+
+    Cache them first, as they are read once more to find the ``corrupt`` files unless those are given.
+    """
+    return join_lookup(chunks, corrupt or corrupt_files(chunks).select("object_key"), ["object_key"], "anti")
