boundaries_from_relations: stop rereading relations and their lines

Symptom: Area relations were picked out of all ways and relations three times, and their member lines were read a third time only to tell open from incomplete.
Evidence: Three scans of 158,757 rows each parsed the same tags for 17,601 relations, and joining the status back shuffled all finished geometry again (7 MB).
Fix: What is known about a relation is worked out once and passed on: the area relations are stored apart, never broadcast, and those without rings go through assembly as one row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1510 -> 1092 s, shuffle 1.75 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 4.63 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 336 -> 218 MB; at 6 GB of input CPU 6710 -> 5876 s, shuffle 10.58 -> 8.34 GB, spill 0.32 -> 0.00 GB, read 39.63 -> 27.73 GB, longest task 123 -> 109 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 1340 -> 1282 s, shuffle 1.75 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 4.63 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 336 -> 218 MB.

@@ -74,11 +74,12 @@ def _shells(rings: list[np.ndarray]) -> list[int] | None:
 
 
 def _all_shells(ring_lists: pa.Array) -> pa.Array:
-    return pa.array([_shells([_sides(ring.values) for ring in rings]) for rings in ring_lists], pa.list_(pa.int32()))
+    shells = [_shells([_sides(ring.values) for ring in rings]) if rings.is_valid else None for rings in ring_lists]
+    return pa.array(shells, pa.list_(pa.int32()))
 
 
 def shell_numbers(rings: Column) -> Column:
-    """For each of one or more rings, the position of its shell; null if they make no valid multipolygon.
+    """For each of one or more rings, the position of its shell; null for null, or if they make no valid multipolygon.
 
     A ring inside an odd number of others is a hole in the innermost, and any other is its own shell. Rings
     may touch each other at points. They may not cross, share a stretch, meet themselves or enclose nothing.

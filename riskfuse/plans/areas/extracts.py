@@ -51,20 +51,23 @@ def mapped_areas(nodes: DataFrame, elements: DataFrame, relations: DataFrame, bo
     return described.select(*_LAYER_COLUMNS, "srid", "wkb")
 
 
-def _ingested_map(files: DataFrame, lake: Lake) -> tuple[DataFrame, DataFrame]:
-    """Ingest the new extracts, and return every version of the nodes, and the current ways and relations.
+def _ingested_map(files: DataFrame, lake: Lake) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Ingest the new extracts; return all node versions, the current ways and relations, and the area relations.
 
-    A node's newest version is left to the join that looks the node up, whose shuffle then serves both.
+    A node's newest version is left to the join that looks the node up, whose shuffle then serves both. The
+    area relations are few and needed several times, so they are stored apart.
     """
     ingested = ingest_extracts(files, lake)
-    elements = current_elements(ingested.where("kind != 'node'"))
-    return nodes_among(ingested), materialize(elements.select("kind", "id", "tags", "refs"))
+    elements = materialize(current_elements(ingested.where("kind != 'node'")).select("kind", "id", "tags", "refs"))
+    relations = materialize(elements.where((F.col("kind") == "relation") & is_area_relation()))
+    # The hint stops the planner from broadcasting the relations' many members by the table's compressed size.
+    return nodes_among(ingested), elements, relations.hint("merge")
 
 
 def layer_from_extracts(files: DataFrame, lake: Lake, box: Box = WORLD) -> DataFrame:
     """Ingest the new extracts among the files, and replace the stored layer with the box's areas as they are now."""
-    nodes, elements = _ingested_map(files, lake)
-    areas = mapped_areas(nodes, elements, elements.where(is_area_relation()), box, lake)
+    nodes, elements, relations = _ingested_map(files, lake)
+    areas = mapped_areas(nodes, elements, relations, box, lake)
     return overwrite_parquet(areas.where(F.isnotnull("polygons")), lake.processed("extract_areas"))
 
 
@@ -91,8 +94,7 @@ def boundary_table_from_lake(spark: SparkSession, lake: Lake, box: Box = GREATER
 def boundaries_from_relations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assemble the boundaries that landed extracts map as many separate ways into valid multipolygons."""
     lake = Lake.at(spark, output_dir)
-    nodes, elements = _ingested_map(read_table(spark, data_dir, "map_extracts"), lake)
-    relations = elements.where((F.col("kind") == "relation") & is_area_relation())
+    nodes, elements, relations = _ingested_map(read_table(spark, data_dir, "map_extracts"), lake)
     members, way_nodes = relation_members(relations), way_entries(ways_among(elements))
     names = relations.select(F.col("id").alias("relation_id"), tag("name").alias("name"))
     return names.join(assemble_relations(members, way_nodes, nodes, lake), "relation_id").select(

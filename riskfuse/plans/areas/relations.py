@@ -50,7 +50,7 @@ def _chain(ways: list[dict]) -> list[list[tuple[int, bool]]] | None:
 
 
 def _chain_all(relations: pa.Array) -> pa.Array:
-    return pa.array([_chain(ways) for ways in relations.to_pylist()], _RINGS)
+    return pa.array([ways and _chain(ways) for ways in relations.to_pylist()], _RINGS)
 
 
 def _in_order(value: Column, *order: Column | str) -> Column:
@@ -67,26 +67,27 @@ def _member_lines(members: DataFrame, way_nodes: DataFrame, nodes: DataFrame) ->
 
 
 def _rings(lines: DataFrame) -> DataFrame:
-    """The ``rings`` of the relations that close. Only end nodes are gathered to find them, not points."""
+    """Whether each relation is ``complete`` and ``closed``, and if so its ``rings``.
+
+    Only end nodes are gathered to find them, not points. A relation without rings passes through as one row.
+    """
+    complete, closed = (F.every(F.isnotnull(name)) for name in ("line", "ring"))
     chained = F.arrow_udf(_chain_all, from_arrow_type(_RINGS))("ways")
     line = F.when(F.col("backwards"), F.reverse("line")).otherwise(F.col("line"))
     fresh_points = F.slice(line, F.when(F.col("step") == 0, 1).otherwise(2), F.size("line"))
+    relation = ["relation_id", "complete"]
     return (
         lines.groupBy("relation_id")
-        .agg(
-            _in_order(F.struct("way_id", "first", "last")).alias("ways"),
-            F.every(F.isnotnull("line")).alias("complete"),
-        )
-        .where("complete")
-        .select("relation_id", chained.alias("chains"))
-        .select("relation_id", F.posexplode("chains").alias("number", "chain"))
-        .select("relation_id", "number", F.posexplode("chain").alias("step", "way"))
-        .select("relation_id", "number", "step", "way.*")
-        .join(lines, ["relation_id", "way_id"])
-        .groupBy("relation_id", "number")
+        .agg(complete.alias("complete"), F.when(complete, _in_order(F.struct("way_id", "first", "last"))).alias("ways"))
+        .select(*relation, chained.alias("chains"))
+        .select(*relation, F.posexplode_outer("chains").alias("number", "chain"))
+        .select(*relation, "number", F.posexplode_outer("chain").alias("step", "way"))
+        .select(*relation, "number", "step", "way.*")
+        .join(lines, ["relation_id", "way_id"], "left")
+        .groupBy(*relation, "number")
         .agg(F.flatten(_in_order(fresh_points, "step")).alias("ring"))
-        .groupBy("relation_id")
-        .agg(_in_order(F.col("ring"), "number").alias("rings"))
+        .groupBy(*relation)
+        .agg(closed.alias("closed"), F.when(closed, _in_order(F.col("ring"), "number")).alias("rings"))
     )
 
 
@@ -113,19 +114,16 @@ def assemble_relations(members: DataFrame, way_nodes: DataFrame, nodes: DataFram
     ``polygons``, ``holes`` and ``points``, and its surface in plane degrees as ``area_deg2``. Members that are
     stored with their :func:`way_lines`, each once, are not put together again.
     """
-    lines = _member_lines(members, way_nodes, nodes)
-    relations = lines.groupBy("relation_id").agg(F.every(F.isnotnull("line")).alias("complete"))
-    nested = _rings(lines).withColumn("shells", shell_numbers(F.col("rings")))
+    nested = _rings(_member_lines(members, way_nodes, nodes)).withColumn("shells", shell_numbers(F.col("rings")))
     shaped = with_column_once(nested, "geometry", _polygons(F.col("rings"), F.col("shells")))
     geometry, counts = F.col("geometry"), part_counts(F.col("geometry"))
+    fault = F.when(F.col("closed"), "invalid").when(F.col("complete"), "open").otherwise("incomplete")
     measures = {
-        "status": F.when(geometry.isNull(), "invalid").otherwise("ok"),
+        "status": F.when(geometry.isNull(), fault).otherwise("ok"),
         "polygons": counts["polygons"],
         "holes": counts["rings"] - counts["polygons"],
         "points": counts["points"],
         "area_deg2": plane_area(geometry),
         "wkb": to_wkb(geometry),
     }
-    assembled = relations.join(shaped.select("relation_id", *aliased(measures)), "relation_id", "left")
-    status = F.coalesce("status", F.when(F.col("complete"), "open").otherwise("incomplete"))
-    return overwrite_parquet(assembled.withColumn("status", status).drop("complete"), lake.processed("relations"))
+    return overwrite_parquet(shaped.select("relation_id", *aliased(measures)), lake.processed("relations"))

@@ -111,3 +111,13 @@ def test_relations_are_chained_nested_and_wound(spark, tables, lake):
             (6, "incomplete", None),
         ],
     )
+
+
+def test_relations_without_rings_keep_their_status_despite_null_and_repeated_keys(spark, tables, lake):
+    nodes = [node(1, 0.0, 0.0), node(2, 0.0, 1.0), node(3, 1.0, 1.0), node(4, None, 1.0), node(None, 2.0, 2.0)]
+    entries = ways(boundary={1: [1, 2, 3, 1], 2: [1, 2], 3: [1, 4, 2], 4: [1, None, 2], 5: [1]})["way_nodes"]
+    inputs = read_tables(spark, tables(map_nodes=nodes * 2, way_nodes=entries * 2), "way_nodes", "map_nodes")
+    members = [(None, 1), (1, None), (2, 1), (2, None), (3, 1), (3, 2), (4, 2), (4, 3), (5, 2), (5, 4), (6, 5)]
+    result = assemble_relations(spark.createDataFrame(members * 2, "relation_id long, way_id long"), *inputs, lake)
+    statuses = {None: "open", 3: "open", 6: "invalid"} | dict.fromkeys([1, 2, 4, 5], "incomplete")
+    assert_rows(result, [(*outcome, *[None] * 5) for outcome in statuses.items()])
